@@ -27,9 +27,13 @@ def quoted_tags(printed: Column) -> Column:
     return F.regexp_extract_all(printed, F.lit(QUOTED_TAG), 0)
 
 
-def normalize_tag(quoted: Column) -> Column:
-    """One piece of a printed list without its quotes and outer spaces, in lower case."""
-    return F.lower(F.trim(F.substring(quoted, 2, F.length(quoted) - 2)))
+def tag_set(printed: Column) -> Column:
+    """The tags of a printed list, trimmed and in lower case, each once and none empty."""
+    tags = F.transform(
+        quoted_tags(printed),
+        lambda quoted: F.lower(F.trim(F.substring(quoted, 2, F.length(quoted) - 2))),
+    )
+    return F.array_remove(F.array_distinct(tags), "")
 
 
 def words(text: Column) -> Column:

@@ -42,7 +42,8 @@ def _walk_in_rows(links: DataFrame, chain: Sequence[str]) -> DataFrame:
 
     def extend(path: Column, _: Column) -> Column:
         wanted = F.try_element_at(path, F.lit(-1))["next_token"]
-        return F.array_union(path, F.filter(members, lambda link: link["token"] == wanted))
+        longer = F.concat(path, F.filter(members, lambda link: link["token"] == wanted))
+        return F.when(F.array_contains(path["token"], wanted), path).otherwise(longer)
 
     head = F.filter(members, lambda link: link["token"].isNull())
     so_far = Window.partitionBy(*chain).orderBy("position")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import lookup_join, salted_join
@@ -12,7 +12,7 @@ from reelstats.storage.scratch import stage
 # A basket with more items than this is wide, and is cut into blocks of about this size.
 BLOCK_ITEMS = 128
 
-_PAIR = ["item_a", "item_b", "support_a", "support_b"]
+_PAIR = ["item_a", "item_b"]
 _MEMBER = ["basket", "item"]
 
 
@@ -20,27 +20,36 @@ def frequent_pairs(members: DataFrame, min_support: int) -> DataFrame:
     """The pairs of items that at least `min_support` baskets share, counted exactly.
 
     `members` has distinct (`basket`, `item`) rows with the basket's `value`. It is read several
-    times, so stage it. The result has `item_a` < `item_b`, their own numbers of baskets `support_a`
-    and `support_b`, the number they share as `support`, and those baskets' `avg_value`.
+    times, so stage it. The result has `item_a` < `item_b`, the number of baskets that they share as
+    `support`, how many times more that is than chance as `lift`, and those baskets' `avg_value`.
 
-    Only pairs that can reach `min_support` are formed. Rare items are dropped first. Wide baskets
-    would still cost the square of their width, so each item is held back from the
-    `min_support - 1` widest of them. No frequent pair is missed, because the narrowest of its
-    baskets holds back neither item. What was held back is then counted by lookups.
+    Rare items are dropped before any pair is formed, and a narrow basket then yields a bounded
+    number of pairs. A wide one would cost the square of its width, so each item is held back from
+    the `min_support - 1` widest of its wide baskets. No frequent pair is missed, because the
+    narrowest of its baskets holds back neither item. What was held back is then counted by lookups.
     """
+    widths = members.groupBy("basket").agg(F.count("*").alias("width"))
+    baskets, widest = widths.agg(F.count("*"), F.max("width")).first()
     supports = members.groupBy("item").agg(F.count("*").alias("support"))
-    frequent = supports.where(F.col("support") >= min_support)
+    frequent = stage(supports.where(F.col("support") >= min_support), "frequent-items")
     kept = salted_join(members, frequent, ["item"], weight="support", spread_by="basket")
-    widths = members.groupBy("basket").agg(F.count("*").alias("width"))
-    wide_baskets = widths.where(F.col("width") > BLOCK_ITEMS)
 
-    if wide_baskets.isEmpty():
-        tallies = _tally(_pairs_by_block(kept.withColumn("width", F.lit(None).cast("long"))))
-    else:
+    if baskets and widest > BLOCK_ITEMS:
+        wide_baskets = widths.where(F.col("width") > BLOCK_ITEMS)
         sized = stage(lookup_join(kept, wide_baskets, ["basket"], "left"), "pair-members")
         tallies = _tally_around_wide_baskets(sized, min_support)
-    return tallies.where(F.col("support") >= min_support).select(
-        *_PAIR, "support", F.try_divide("value_sum", "value_count").alias("avg_value")
+    else:
+        tallies = _tally(_pairs_within(kept, "basket"))
+
+    pairs = tallies.where(F.col("support") >= min_support)
+    for item in _PAIR:
+        pairs = lookup_join(pairs, frequent.toDF(item, f"{item}_support"), [item])
+    by_chance = F.col("item_a_support").cast("double") * F.col("item_b_support")
+    return pairs.select(
+        *_PAIR,
+        "support",
+        (F.col("support") * float(baskets) / by_chance).alias("lift"),
+        F.try_divide("value_sum", "value_count").alias("avg_value"),
     )
 
 
@@ -52,43 +61,44 @@ def _tally(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_block(members: DataFrame) -> DataFrame:
-    """One row per pair and basket, built from arrays that hold at most two blocks of a basket.
-
-    A narrow basket (null `width`) is a single block. In a wide one, an item meets each block in a
-    group of its own, which spreads the basket over many tasks.
-    """
-    blocks = F.coalesce(F.ceil(F.col("width") / BLOCK_ITEMS), F.lit(1))
-    meetings = (
-        members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy(
-            "basket",
-            "value",
-            F.least("block", "other_block").alias("low"),
-            F.greatest("block", "other_block").alias("high"),
-        )
-        .agg(F.sort_array(F.collect_list(F.struct("item", "support", "block"))).alias("items"))
-    )
+def _pairs_within(members: DataFrame, *group: str) -> DataFrame:
+    """The ordered pairs of each group, which must be a narrow basket or two blocks of a wide one."""
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     return (
-        meetings.select("*", F.posexplode("items").alias("position", "a"))
-        .select("value", "low", "high", "a", F.explode(later_items).alias("b"))
-        .where((F.col("low") == F.col("high")) | (F.col("a.block") != F.col("b.block")))
-        .select("a.item", "b.item", "a.support", "b.support", "value")
-        .toDF(*_PAIR, "value")
+        members.groupBy(*group, "value")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("*", F.posexplode("items").alias("position", "item_a"))
+        .select(*group, "value", "item_a", F.explode(later_items).alias("item_b"))
     )
 
 
+def _pairs_by_block(wide: DataFrame) -> DataFrame:
+    """The pairs of wide baskets. Each two blocks meet in a group, and so a task, of their own."""
+
+    def block_of(item: str) -> Column:
+        return F.pmod(F.xxhash64(item), "blocks")
+
+    meetings = (
+        wide.withColumn("blocks", F.ceil(F.col("width") / BLOCK_ITEMS))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least(block_of("item"), "other"))
+        .withColumn("high", F.greatest(block_of("item"), "other"))
+    )
+    belongs_here = (F.col("low") == F.col("high")) | (block_of("item_a") != block_of("item_b"))
+    pairs = _pairs_within(meetings, "basket", "blocks", "low", "high").where(belongs_here)
+    return pairs.drop("blocks", "low", "high")
+
+
 def _tally_around_wide_baskets(members: DataFrame, min_support: int) -> DataFrame:
-    wide = members.where(F.col("width").isNotNull())
+    """`_tally` for the pairs that can be frequent. `width` is null for narrow baskets."""
+    narrow, wide = members.where(F.isnull("width")), members.where(F.isnotnull("width"))
     widest = top_per_group(wide, ["item"], [F.desc("width"), "basket"], min_support - 1)
     held_back = stage(widest.select(*_MEMBER, "value"), "pair-held-back")
-
-    def without_held_back(rows: DataFrame) -> DataFrame:
-        return rows.join(held_back, _MEMBER, "left_anti")
-
-    found = stage(_tally(_pairs_by_block(without_held_back(members))), "pair-candidates")
+    released = wide.join(held_back, _MEMBER, "left_anti")
+    found = stage(
+        _tally(_pairs_within(narrow, "basket").unionByName(_pairs_by_block(released))),
+        "pair-candidates",
+    )
 
     def missed(held_item: str, other_item: str, others: DataFrame) -> DataFrame:
         baskets = held_back.withColumnRenamed("item", held_item)
@@ -97,10 +107,9 @@ def _tally_around_wide_baskets(members: DataFrame, min_support: int) -> DataFram
         return probes.join(holders, ["basket", other_item], "left_semi")
 
     # A basket that holds back both items is counted by the first lookup only.
-    missed_a = missed("item_a", "item_b", wide)
-    missed_b = missed("item_b", "item_a", without_held_back(wide))
+    rest = missed("item_a", "item_b", wide).unionByName(missed("item_b", "item_a", released))
     return (
-        found.unionByName(_tally(missed_a.unionByName(missed_b)))
+        found.unionByName(_tally(rest))
         .groupBy(*_PAIR)
         .agg(*[F.sum(name).alias(name) for name in ("support", "value_sum", "value_count")])
     )

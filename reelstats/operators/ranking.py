@@ -56,9 +56,12 @@ def number_rows(
     shifts = slices.select(
         *groups, _SLICE, (_before_slice("_rows", groups) - F.col("_first_row")).alias("_shift")
     )
-    return small_lookup_join(sliced, shifts, [*groups, _SLICE]).select(
-        *frame.columns, (F.col("_row") + F.col("_shift") + start).alias(name)
-    )
+    if groups:
+        shifted = small_lookup_join(sliced, shifts, [*groups, _SLICE])
+    else:
+        # One row per shuffle partition, so there is no size to check.
+        shifted = sliced.join(F.broadcast(shifts), _SLICE)
+    return shifted.select(*frame.columns, (F.col("_row") + F.col("_shift") + start).alias(name))
 
 
 def running_totals(frame: DataFrame, order: Column, measures: Sequence[str]) -> DataFrame:
@@ -70,19 +73,15 @@ def running_totals(frame: DataFrame, order: Column, measures: Sequence[str]) ->
     return _accumulate(sliced, _slice_offsets(sliced, [], measures), [], order, measures)
 
 
-def exact_medians(
-    frame: DataFrame, groups: Sequence[str], value: str, weight: str | None = None
-) -> DataFrame:
+def exact_medians(levels: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
     """Each group's `median` of a finite `value`, and the number of `observations` behind it.
 
-    An even number gives the mean of the middle two. A row stands for `weight` observations, or for
-    one. Nulls are skipped. Only the one or two slices that hold a group's middle are sorted.
+    `levels` has one row per group and value, which was observed `weight` times. An even number
+    gives the mean of the middle two, and nulls are skipped. Only the one or two slices that hold a
+    group's middle are sorted.
     """
-    counts = (
-        frame.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
-        .withColumn(_SLICE, _magnitude_slice(F.col(value)))
+    counts = levels.where(F.col(value).isNotNull()).select(
+        *groups, value, F.col(weight).alias("n"), _magnitude_slice(F.col(value)).alias(_SLICE)
     )
 
     def holds_middle(before: Column, size: Column) -> Column:
@@ -93,7 +92,7 @@ def exact_medians(
     )
     return (
         _accumulate(counts, middle_slices, groups, F.col(value), ["n"])
-        .where((F.col("n") > 0) & holds_middle(F.col("n_through") - F.col("n"), F.col("n")))
+        .where(holds_middle(F.col("n_through") - F.col("n"), F.col("n")))
         .groupBy(*groups)
         .agg(F.avg(value).alias("median"), F.max("n_total").alias("observations"))
     )

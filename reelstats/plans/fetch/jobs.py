@@ -96,9 +96,9 @@ def fetch_snapshot(
 def _wanted_ids(
     channel_pages: DataFrame, playlist_pages: DataFrame, quota: Quota | None
 ) -> DataFrame:
-    listed = quota_picks(playlist_pages, quota) if quota else listed_ids(playlist_pages)
     visited = uploads_playlists(channel_pages).select("playlist_id").distinct()
-    return lookup_join(listed, visited, ["playlist_id"], "left_semi").select("video_id").distinct()
+    pages = lookup_join(playlist_pages, visited, ["playlist_id"], "left_semi")
+    return (quota_picks(pages, quota) if quota else listed_ids(pages)).select("video_id").distinct()
 
 
 def store_video_details(video_pages: DataFrame, destination: str) -> tuple[DataFrame, int]:

@@ -14,31 +14,37 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.measures import engagement, finite
 from reelstats.functions.parsing import parse_snapshot_time
-from reelstats.functions.text import normalize_tag, quoted_tags
+from reelstats.functions.text import tag_set
 from reelstats.functions.times import day_name, utc_date, utc_hour
+from reelstats.operators.joins import lookup_join
 from reelstats.schemas import DOUBLE
 from reelstats.sources.landing import read_table
 
 SLOT = ("day_name", "publish_hour")
 
 
-def greatest_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key among the rows with a `video_id`, with each other column's greatest value."""
-    values = [
-        F.max(finite(F.col(field.name)) if field.dataType == DOUBLE else field.name).alias(field.name)
-        for field in rows.schema
-        if field.name not in keys
-    ]
-    return rows.where(F.col("video_id").isNotNull()).groupBy(*keys).agg(*values)
+def greatest_values(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Each column's greatest value, and any `extra` aggregates, per key. Rows need a `video_id`."""
+    values = [name for name in rows.columns if name not in keys]
+    return (
+        usable_rows(rows).groupBy(*keys).agg(*[F.max(name).alias(name) for name in values], *extra)
+    )
+
 
+def usable_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have a `video_id`, with their non-finite numbers as null."""
+    numbers = [field.name for field in rows.schema if field.dataType == DOUBLE]
+    identified = rows.where(F.col("video_id").isNotNull())
+    return identified.withColumns({name: finite(F.col(name)) for name in numbers})
 
-def videos_of(snapshot: DataFrame) -> DataFrame:
+
+def videos_of(snapshot: DataFrame, *extra: Column) -> DataFrame:
     """One row per video, with `published_at` as its latest readable time and its `engagement`.
 
     Spark reads and aggregates only the columns that a report goes on to use.
     """
     timed = snapshot.withColumn("published_at", parse_snapshot_time(F.col("published_at")))
-    return with_engagement(greatest_values(timed, ["video_id"]))
+    return with_engagement(greatest_values(timed, ["video_id"], *extra))
 
 
 def read_videos(spark: SparkSession, landing: str) -> DataFrame:
@@ -51,15 +57,23 @@ def readings_of(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return greatest_values(feed.select("run_id", "video_id", *columns), ["run_id", "video_id"])
 
 
-def tags_of(snapshot: DataFrame) -> DataFrame:
-    """Each video's distinct, normalised tags from all of its rows: (`video_id`, `tag`)."""
-    return (
-        snapshot.where(F.col("video_id").isNotNull())
-        .select("video_id", F.explode(quoted_tags(F.col("tags"))).alias("quoted"))
-        .select("video_id", normalize_tag(F.col("quoted")).alias("tag"))
-        .where(F.col("tag") != "")
-        .distinct()
+def tagged_videos(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per video and `tag` in any of its printed lists, with the video's `columns`.
+
+    Nearly every video has a single list, which is unpacked in place. Only the tags of videos whose
+    rows disagree are shuffled to remove repeats.
+    """
+    videos = videos_of(snapshot, (F.min("tags") != F.max("tags")).alias("lists_differ"))
+
+    def unpack(lists: DataFrame) -> DataFrame:
+        return lists.select("video_id", *columns, F.explode(tag_set(F.col("tags"))).alias("tag"))
+
+    several_lists = lookup_join(
+        snapshot.select("video_id", "tags").dropna(),
+        videos.where("lists_differ").drop("tags"),
+        ["video_id"],
     )
+    return unpack(videos.where("NOT lists_differ")).unionByName(unpack(several_lists).distinct())
 
 
 def with_engagement(videos: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.plans.grains import readings_of
+from reelstats.plans.grains import usable_rows
 from reelstats.storage.merged_table import MergedTable
 
 STATE_COLUMNS = ("channel_title", "title", "view_count", "like_count", "comment_count")
@@ -27,7 +27,7 @@ class VideoState:
         self._upsert(snapshot.withColumn("run_id", F.lit(None).cast("long")), seeded=True)
 
     def merge(self, feed: DataFrame) -> None:
-        """Merge whole runs."""
+        """Merge rows of any runs. Late rows of the stored run complete its reading."""
         self._upsert(feed, seeded=False)
 
     def merge_backlog(self, feed: DataFrame, batches: int = BACKLOG_BATCHES) -> None:
@@ -53,15 +53,13 @@ class VideoState:
         return self._table.read().withColumn("outcome", outcome).drop("seeded")
 
     def _upsert(self, rows: DataFrame, seeded: bool) -> None:
-        self._table.upsert(readings_of(rows, STATE_COLUMNS).withColumn("seeded", F.lit(seeded)))
+        self._table.upsert(usable_rows(rows).withColumn("seeded", F.lit(seeded)))
 
 
-def _newest_readings(readings: DataFrame) -> DataFrame:
-    return (
-        readings.groupBy("video_id")
-        .agg(
-            F.max(F.struct("run_id", *STATE_COLUMNS)).alias("newest"),
-            F.bool_or("seeded").alias("seeded"),
-        )
-        .select("video_id", "newest.*", "seeded")
+def _newest_readings(rows: DataFrame) -> DataFrame:
+    """Each column's greatest value within a video's greatest run, in a single aggregation."""
+    return rows.groupBy("video_id").agg(
+        F.max("run_id").alias("run_id"),
+        *[F.max(F.struct("run_id", name))[name].alias(name) for name in STATE_COLUMNS],
+        F.bool_or("seeded").alias("seeded"),
     )

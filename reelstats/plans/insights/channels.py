@@ -75,10 +75,11 @@ def breakout_videos(videos: DataFrame, factor: float = BREAKOUT_FACTOR) -> DataF
         ),
         "viewed-videos",
     )
-    medians = exact_medians(viewed, ["channel_title"], "view_count").where(F.col("median") > 0)
+    levels = viewed.groupBy("channel_title", "view_count").count()
+    medians = stage(exact_medians(levels, ["channel_title"], "view_count", "count"), "medians")
     return (
         salted_join(viewed, medians, ["channel_title"], weight="observations", spread_by="video_id")
-        .where(F.col("view_count") >= factor * F.col("median"))
+        .where((F.col("median") > 0) & (F.col("view_count") >= factor * F.col("median")))
         .select(
             *viewed.columns,
             F.col("median").alias("median_views"),

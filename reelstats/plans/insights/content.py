@@ -60,7 +60,7 @@ def engagement_by_duration(videos: DataFrame) -> DataFrame:
         (F.sum(F.col("view_count") * F.col("ties")) / F.sum("ties")).alias("avg_views"),
         (F.sum("engagement_sum") / F.sum("ties")).alias("avg_engagement"),
     )
-    return means.join(exact_medians(levels, ["band"], "view_count", weight="ties"), "band").select(
+    return means.join(exact_medians(levels, ["band"], "view_count", "ties"), "band").select(
         "band", "videos", "avg_views", F.col("median").alias("median_views"), "avg_engagement"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
@@ -109,19 +109,21 @@ def monthly_trend(videos: DataFrame) -> DataFrame:
 
 def upload_cadence(videos: DataFrame) -> DataFrame:
     """Each channel's first and last upload, and the mean, exact median and longest gap in hours."""
-    moments = stage(_upload_moments(videos), "upload-moments")
-    gaps = _upload_gaps(moments)
-    extents = moments.groupBy("channel_title").agg(
-        F.sum("uploads").alias("uploads"), F.min("at").alias("first"), F.max("at").alias("last")
+    gaps = stage(
+        _upload_gaps(videos)
+        .groupBy("channel_title", "gap")
+        .agg(F.sum("uploads").alias("uploads"), F.min("at").alias("first"), F.max("at").alias("last")),
+        "upload-gaps",
     )
-    longest = gaps.groupBy("channel_title").agg(F.max("gap").alias("longest"))
-    medians = exact_medians(gaps, ["channel_title"], "gap", weight="gaps")
-
-    channels = extents
-    for statistic in (longest, medians):
-        channels = lookup_join(channels, statistic, ["channel_title"], "left")
+    channels = gaps.groupBy("channel_title").agg(
+        F.sum("uploads").alias("uploads"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("gap").alias("longest"),
+    )
+    medians = exact_medians(gaps, ["channel_title"], "gap", "uploads")
     mean_gap = F.try_divide(F.col("last") - F.col("first"), F.col("uploads") - 1)
-    return channels.select(
+    return lookup_join(channels, medians, ["channel_title"], "left").select(
         "channel_title",
         "uploads",
         F.timestamp_seconds("first").alias("first_upload"),
@@ -132,32 +134,31 @@ def upload_cadence(videos: DataFrame) -> DataFrame:
     )
 
 
-def _upload_moments(videos: DataFrame) -> DataFrame:
-    """Each second `at` which a channel uploaded, with the `gap` to the one before in its span."""
-    within_span = Window.partitionBy("channel_title", "span").orderBy("at")
-    return (
+def _upload_gaps(videos: DataFrame) -> DataFrame:
+    """How many `uploads` a channel made `at` a second, `gap` seconds after its previous one.
+
+    The gap is null for a channel's first upload. Gaps are taken within spans of time and then
+    between the spans, so that no task orders all uploads of a channel.
+    """
+    at = F.col("at")
+    moments = (
         videos.where(F.col("published_at").isNotNull())
         .groupBy("channel_title", F.unix_seconds("published_at").alias("at"))
-        .agg(F.count("*").alias("uploads"))
-        .withColumn("span", F.floor(F.col("at") / _SPAN_SECONDS))
-        .withColumn("gap", F.col("at") - F.lag("at").over(within_span))
+        .count()
+        .withColumn("span", F.floor(at / _SPAN_SECONDS))
     )
-
-
-def _upload_gaps(moments: DataFrame) -> DataFrame:
-    """Every `gap` in seconds, with the number of `gaps` that the row stands for."""
-
-    def gap(seconds: Column, times: Column) -> Column:
-        return F.struct(seconds.cast("long").alias("gap"), times.cast("long").alias("gaps"))
-
-    simultaneous = gap(F.lit(0), F.col("uploads") - 1)
-    within_spans = moments.select(
-        "channel_title", F.inline(F.array(gap(F.col("gap"), F.lit(1)), simultaneous))
+    previous = F.lag(at).over(Window.partitionBy("channel_title", "span").orderBy(at))
+    # Of the uploads in one second, the first follows the previous second and the rest follow it.
+    first_and_rest = F.expr("stack(2, since, 1L, 0L, count - 1)")
+    within_spans = (
+        moments.withColumn("since", at - previous)
+        .select("channel_title", at, first_and_rest.alias("gap", "uploads"))
+        .where(F.col("gap").isNotNull() & (F.col("uploads") > 0))
     )
     previous_end = F.lag("end").over(Window.partitionBy("channel_title").orderBy("span"))
     between_spans = (
         moments.groupBy("channel_title", "span")
-        .agg(F.min("at").alias("start"), F.max("at").alias("end"))
-        .select("channel_title", (F.col("start") - previous_end).alias("gap"), F.lit(1).alias("gaps"))
+        .agg(F.min(at).alias("at"), F.max(at).alias("end"))
+        .select("channel_title", at, (at - previous_end).alias("gap"), F.lit(1).alias("uploads"))
     )
-    return within_spans.unionByName(between_spans).where(F.col("gaps") > 0)
+    return within_spans.unionByName(between_spans)

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.times import utc_date
-from reelstats.operators.joins import lookup_join
 from reelstats.operators.pairs import frequent_pairs
-from reelstats.plans.grains import tags_of, videos_of
+from reelstats.plans.grains import tagged_videos, videos_of
 from reelstats.storage.scratch import stage
 
 MIN_VIDEOS_PER_PAIR = 5
@@ -19,7 +18,7 @@ SKETCH_LOG_REGISTERS = 14
 def tag_performance(snapshot: DataFrame) -> DataFrame:
     """Each tag's videos and channels, and their mean views and engagement."""
     return (
-        _tagged_videos(snapshot)
+        tagged_videos(snapshot, ["channel_title", "view_count", "engagement"])
         .groupBy("tag")
         .agg(
             F.count("*").alias("videos"),
@@ -36,16 +35,15 @@ def tag_pairs(snapshot: DataFrame, min_videos: int = MIN_VIDEOS_PER_PAIR) -> Dat
     `lift` is how many times more often the two meet than independent tags would.
     """
     members = stage(
-        _tagged_videos(snapshot).select("video_id", "tag", "view_count").toDF("basket", "item", "value"),
-        "video-tags",
+        tagged_videos(snapshot, ["view_count"]).toDF("basket", "value", "item"), "video-tags"
     )
-    tagged_videos = members.agg(F.count_distinct("basket").cast("double")).scalar()
+    videos_with_tags = members.agg(F.count_distinct("basket").cast("double")).scalar()
     by_chance = F.col("support_a").cast("double") * F.col("support_b")
     return frequent_pairs(members, min_videos).select(
         F.col("item_a").alias("tag_a"),
         F.col("item_b").alias("tag_b"),
         F.col("support").alias("videos"),
-        (F.col("support") * tagged_videos / by_chance).alias("lift"),
+        (F.col("support") * videos_with_tags / by_chance).alias("lift"),
         F.col("avg_value").alias("avg_views"),
     )
 
@@ -62,15 +60,12 @@ def variety_by_period(snapshot: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(value, SKETCH_LOG_REGISTERS).alias(name)
 
     month = F.substring(utc_date(F.col("published_at")).cast("string"), 1, 7)
-    videos = (
-        videos_of(snapshot)
-        .where(F.col("published_at").isNotNull())
-        .select("video_id", "channel_title", month.alias("month"))
-    )
-    tags = lookup_join(tags_of(snapshot), videos, ["video_id"]).select("month", "tag")
+    videos = videos_of(snapshot).select("published_at", "video_id", "channel_title")
+    tags = tagged_videos(snapshot, ["published_at"]).drop("video_id")
     months = (
         videos.unionByName(tags, allowMissingColumns=True)
-        .groupBy("month")
+        .where(F.col("published_at").isNotNull())
+        .groupBy(month.alias("month"))
         .agg(F.count("video_id").alias("videos"), sketch("tag"), sketch("channel_title"))
     )
     periods = F.array("month", F.substring("month", 1, 4), F.lit("all"))
@@ -83,7 +78,3 @@ def variety_by_period(snapshot: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("channel_title")).alias("distinct_channels"),
         )
     )
-
-
-def _tagged_videos(snapshot: DataFrame) -> DataFrame:
-    return lookup_join(tags_of(snapshot), videos_of(snapshot), ["video_id"])

@@ -6,12 +6,12 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.schemas import BIGINT, DOUBLE, STRING, struct
 
-# Terms are collinear if their correlation matrix has an eigenvalue below this.
+# Terms are constant or collinear if their scaled covariance matrix has an eigenvalue below this.
 COLLINEARITY = 1e-11
 
 _RESULT = struct(term=STRING, coefficient=DOUBLE, videos=BIGINT)
@@ -21,7 +21,7 @@ def engagement_regression(videos: DataFrame) -> DataFrame:
     """Ordinary least squares of engagement on duration, tags, title length, captions and HD.
 
     All coefficients are null if the fit is not unique. MLlib would return one of the many solutions
-    then, so the covariances are aggregated here, in one pass, and solved directly.
+    then, so the normal equations are summed here, in one pass, and solved directly.
     """
     terms = {
         "log_duration": F.log1p("duration_secs"),
@@ -30,37 +30,35 @@ def engagement_regression(videos: DataFrame) -> DataFrame:
         "caption": F.col("caption"),
         "hd": F.col("definition") == "hd",
     }
-    names = [*terms, "engagement"]
-    covariances = [F.covar_pop(a, b) for a, b in combinations_with_replacement(names, 2)]
-    moments = (
+    variables = {"intercept": F.lit(1), **terms, "engagement": F.col("engagement")}
+    products = [F.sum(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(variables, 2)]
+    count, sums = (
         videos.where(F.col("duration_secs") >= 0)
-        .select(*[term.cast("double").alias(name) for name, term in terms.items()], "engagement")
+        .select(*[value.cast("double").alias(name) for name, value in variables.items()])
         .dropna()
-        .agg(
-            F.count("*").alias("videos"),
-            F.array(*[F.min(name) < F.max(name) for name in terms]).alias("varying"),
-            F.array(*map(F.avg, names)).alias("means"),
-            F.array(*covariances).alias("covariances"),
-        )
+        .agg(F.count("*"), F.array(*products))
         .first()
     )
-    coefficients = _solve(moments) or [None] * len(names)
-    columns = [["intercept", *terms], coefficients, [moments.videos] * len(names)]
+    names = ["intercept", *terms]
+    coefficients = _solve(sums, len(variables)) if count else None
+    columns = [names, coefficients or [None] * len(names), [count] * len(names)]
     return videos.sparkSession.createDataFrame(pa.table(columns, names=_RESULT.names), _RESULT)
 
 
-def _solve(moments: Row) -> list[float] | None:
-    """The intercept and slopes, from moments whose last variable is the target."""
-    if not all(moments.varying):
-        return None
-    means = np.array(moments.means)
-    covariance = np.zeros((len(means), len(means)))
-    upper = np.triu_indices(len(means))
-    covariance[upper] = covariance.T[upper] = moments.covariances
+def _solve(sums: list[float], size: int) -> list[float] | None:
+    """The intercept and slopes, from the summed products of (1, the terms, the target)."""
+    moments = np.zeros((size, size))
+    upper = np.triu_indices(size)
+    moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
+    means = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(means, means)
 
-    scale = np.sqrt(np.diag(covariance)[:-1])
-    correlation = covariance[:-1, :-1] / np.outer(scale, scale)
-    if np.linalg.eigvalsh(correlation)[0] < COLLINEARITY:
+    # Scaling by each term's magnitude makes the test independent of its unit.
+    scale = np.sqrt(np.diag(moments)[1:-1])
+    if not scale.all():
+        return None
+    scaled = covariance[:-1, :-1] / np.outer(scale, scale)
+    if np.linalg.eigvalsh(scaled)[0] < COLLINEARITY:
         return None
-    slopes = np.linalg.solve(correlation, covariance[:-1, -1] / scale) / scale
+    slopes = np.linalg.solve(scaled, covariance[:-1, -1] / scale) / scale
     return [means[-1] - slopes @ means[:-1], *slopes]

@@ -74,24 +74,20 @@ def duplicate_videos(snapshot: DataFrame) -> DataFrame:
     """The videos with several rows, how many survive cleaning, and where those disagree."""
     rows = fill_missing(snapshot).where(F.col("video_id").isNotNull())
     compared = [name for name in rows.columns if name != "video_id"]
-    versions = (
-        rows.withColumns({name: fingerprint(F.col(name)) for name in ("description", "tags")})
-        .groupBy(*rows.columns)
-        .count()
+    # The ids alone tell which videos repeat. Only those videos' wide rows need comparing.
+    repeated = stage(
+        rows.groupBy("video_id").count().where(F.col("count") > 1).drop("count"), "repeated-videos"
     )
+    versions = lookup_join(rows, repeated, ["video_id"], "left_semi").groupBy(*rows.columns).count()
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
-    return (
-        versions.groupBy("video_id")
-        .agg(
-            F.sum("count").alias("raw_rows"),
-            F.count("*").alias("clean_rows"),
-            names_where({name: varies(name) for name in compared}).alias("differing_columns"),
-        )
-        .where(F.col("raw_rows") > 1)
+    return versions.groupBy("video_id").agg(
+        F.sum("count").alias("raw_rows"),
+        F.count("*").alias("clean_rows"),
+        names_where({name: varies(name) for name in compared}).alias("differing_columns"),
     )
 
 
