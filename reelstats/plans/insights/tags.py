@@ -37,13 +37,11 @@ def tag_pairs(snapshot: DataFrame, min_videos: int = MIN_VIDEOS_PER_PAIR) -> Dat
     members = stage(
         tagged_videos(snapshot, ["view_count"]).toDF("basket", "value", "item"), "video-tags"
     )
-    videos_with_tags = members.agg(F.count_distinct("basket").cast("double")).scalar()
-    by_chance = F.col("support_a").cast("double") * F.col("support_b")
     return frequent_pairs(members, min_videos).select(
         F.col("item_a").alias("tag_a"),
         F.col("item_b").alias("tag_b"),
         F.col("support").alias("videos"),
-        (F.col("support") * videos_with_tags / by_chance).alias("lift"),
+        "lift",
         F.col("avg_value").alias("avg_views"),
     )
 
