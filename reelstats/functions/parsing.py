@@ -6,9 +6,6 @@ text is matched against its form first.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -72,9 +69,9 @@ def page_time_to_snapshot_time(text: Column) -> Column:
 
 def parse_duration(text: Column) -> Column:
     """The seconds of an ISO 8601 duration. Years and months have no fixed length and give null."""
-    # An absent unit is extracted as empty text, which the leading zero turns into 0.
-    units = [
-        F.concat(F.lit("0"), F.regexp_extract(text, DURATION_FORM, group)).cast("double") * seconds
-        for group, seconds in enumerate(_UNIT_SECONDS, start=1)
-    ]
-    return F.when(text.rlike(DURATION_FORM), reduce(add, units))
+    # An absent unit leaves its group empty, which the leading zero turns into 0.
+    amounts = F.regexp_replace(
+        F.when(text.rlike(DURATION_FORM), text), DURATION_FORM, "0$1 0$2 0$3 0$4 0$5"
+    )
+    units = F.split(amounts, " ").cast("array<double>")
+    return sum(units[position] * seconds for position, seconds in enumerate(_UNIT_SECONDS))

@@ -7,33 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import lookup_join
-from reelstats.storage.scratch import stage, stage_and_measure
+from reelstats.operators.joins import broadcast_if_small, lookup_join
+from reelstats.storage.scratch import stage_and_measure
 
 # A chain of up to this many links is walked inside one row. Longer ones are walked by joins.
 SHORT_CHAIN_LINKS = 512
 
 
-def walk_chains(links: DataFrame, chain: Sequence[str], max_steps: int | None = None) -> DataFrame:
+def walk_chains(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     """The links that a walk from the head of each chain reaches, and where it reaches them.
 
     A link has the `chain` columns, a `token` that is unique in its chain and null for the head, the
-    `next_token`, and a `weight`. A walk ends at a null or unknown `next_token`, before a link that
-    it has visited, or after `max_steps` links. The result has the `chain` columns, `token`,
-    `step_no` from 1, and `weight_before`, the summed weight of the earlier steps.
+    `next_token`, and a `weight`. `links` is read several times, so stage it. A walk ends at a null
+    or unknown `next_token`, or before a link that it has visited. The result has the `chain`
+    columns, `token`, `step_no` from 1, and `weight_before`, the summed weight of the earlier steps.
     """
-    sizes = links.groupBy(*chain).agg(F.count("*").alias("links"))
-    sized, (longest,) = stage_and_measure(
-        lookup_join(links.select(*chain, "token", "next_token", "weight"), sizes, chain),
-        "chain-links",
-        F.max("links"),
-    )
-    is_short = F.col("links") <= SHORT_CHAIN_LINKS
-    steps = _walk_in_rows(sized.where(is_short), chain)
-    if longest and longest > SHORT_CHAIN_LINKS:
-        far = _walk_by_doubling(sized.where(~is_short), chain, max_steps or longest)
-        steps = steps.unionByName(far)
-    return steps.where(F.col("step_no") <= max_steps) if max_steps else steps
+    oversized = links.groupBy(*chain).count().where(F.col("count") > SHORT_CHAIN_LINKS)
+    long_chains, (found,) = stage_and_measure(oversized, "long-chains", F.count("*"))
+    if not found:
+        return _walk_in_rows(links, chain)
+    long_chains = broadcast_if_small(long_chains)
+    short = lookup_join(links, long_chains, chain, "left_anti")
+    long = lookup_join(links, long_chains, chain, "left_semi")
+    return _walk_in_rows(short, chain).unionByName(_walk_by_doubling(long, chain))
 
 
 def _walk_in_rows(links: DataFrame, chain: Sequence[str]) -> DataFrame:
@@ -60,50 +56,59 @@ def _walk_in_rows(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     )
 
 
-def _walk_by_doubling(links: DataFrame, chain: Sequence[str], max_steps: int) -> DataFrame:
+def _walk_by_doubling(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     """Pointer doubling: a chain of n links takes log2(n) passes and is never held by one task.
 
-    Before each pass, `reached` holds the first `stride` steps of every walk, and `jumps` leads from
-    any link to the token `stride` links further on, with the weight in between.
+    Before each pass, the first `stride` links of every walk have their `step_no`, and every link
+    knows its `jump`, the token `stride` links further on, with the `weight` in between.
     """
-    link_key = [*chain, "token"]
-    reached = links.where(F.col("token").isNull()).select(
-        *link_key, F.lit(1).cast("long").alias("step_no"), F.lit(0).cast("long").alias("weight_before")
-    )
-    jumps = links.where(F.col("next_token").isNotNull()).select(
-        *link_key, "next_token", F.col("weight").cast("long")
+    is_head = F.col("token").isNull()
+    state = links.select(
+        *chain,
+        "token",
+        F.col("next_token").alias("jump"),
+        F.col("weight").cast("long"),
+        F.when(is_head, 1).cast("long").alias("step_no"),
+        F.when(is_head, 0).cast("long").alias("weight_before"),
     )
-    stride = 1
-    while stride < max_steps:
-        if stride > 1:
-            jumps = stage(_double_jumps(jumps, chain), "chain-jumps")
-        further = lookup_join(reached, jumps, link_key).select(
-            *chain,
-            F.col("next_token").alias("token"),
-            (F.col("step_no") + stride).alias("step_no"),
-            (F.col("weight_before") + F.col("weight")).alias("weight_before"),
-        )
-        first_visits = (
-            reached.unionByName(further)
-            .groupBy(*link_key)
-            .agg(
-                F.min("step_no").alias("step_no"),
-                F.min_by("weight_before", "step_no").alias("weight_before"),
-            )
-        )
-        reached, (furthest,) = stage_and_measure(first_visits, "chain-steps", F.max("step_no"))
+    stride = furthest = 1
+    while furthest == stride:
+        doubled = _double_stride(state, chain, stride)
+        state, (furthest,) = stage_and_measure(doubled, "chain-steps", F.max("step_no"))
         stride *= 2
-        if (furthest or 0) < stride:
-            break
-    # The last jump of a broken chain leads to a token that no link has.
-    return lookup_join(reached, links.select(*link_key), link_key, "left_semi")
+    return state.where(F.col("step_no").isNotNull()).drop("jump", "weight")
 
 
-def _double_jumps(jumps: DataFrame, chain: Sequence[str]) -> DataFrame:
-    onward = jumps.toDF(*chain, "next_token", "onward_token", "onward_weight")
-    return lookup_join(jumps, onward, [*chain, "next_token"]).select(
-        *chain,
+def _double_stride(state: DataFrame, chain: Sequence[str], stride: int) -> DataFrame:
+    """Each link takes over the jump of the link that it jumps to, and tells that link its step."""
+    targets = state.where(F.col("token").isNotNull()).select(
+        *chain, F.col("token").alias("jump"), F.struct("jump", "weight").alias("target")
+    )
+    hops = lookup_join(state, targets, [*chain, "jump"], "left")
+    extended = F.struct(
         "token",
-        F.col("onward_token").alias("next_token"),
-        (F.col("weight") + F.col("onward_weight")).alias("weight"),
+        "target.jump",
+        (F.col("weight") + F.col("target.weight")).alias("weight"),
+        "step_no",
+        "weight_before",
+    )
+    arrival = F.struct(
+        F.col("jump").alias("token"),
+        F.lit(None).alias("jump"),
+        F.lit(None).alias("weight"),
+        (F.col("step_no") + stride).alias("step_no"),
+        (F.col("weight_before") + F.col("weight")).alias("weight_before"),
+    )
+    arrives = F.col("step_no").isNotNull() & F.col("target").isNotNull()
+    updates = F.when(arrives, F.array(extended, arrival)).otherwise(F.array(extended))
+    # A loop arrives at links that have a step already. Their first visit is the one that counts.
+    return (
+        hops.select(*chain, F.inline(updates))
+        .groupBy(*chain, "token")
+        .agg(
+            F.max("jump").alias("jump"),
+            F.max("weight").alias("weight"),
+            F.min("step_no").alias("step_no"),
+            F.min_by("weight_before", "step_no").alias("weight_before"),
+        )
     )

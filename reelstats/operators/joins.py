@@ -14,17 +14,11 @@ from pyspark.sql import functions as F
 # The most text that a DataFrame may hold to be broadcast or handled by one task.
 SMALL_BYTES = 16 * 1024 * 1024
 # A salted key is spread so that each part holds about this many facts.
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 50_000
 # The heaviest keys that are salted. Any other key holds less than 1/SALTED_KEYS of the facts.
 SALTED_KEYS = 10_000
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Measure a DataFrame, in a job of its own, against `SMALL_BYTES`."""
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= SMALL_BYTES
-
-
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -39,15 +33,15 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def small_lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join to a lookup that is cheap to compute and expected to be small.
+def is_small(stored: DataFrame) -> bool:
+    """Measure a stored table, uncompressed and in a job of its own, against `SMALL_BYTES`."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= SMALL_BYTES
 
-    Spark would learn that size only after shuffling the facts. Measuring first spares the shuffle;
-    a lookup that turns out large is joined like any other.
-    """
-    return lookup_join(facts, F.broadcast(lookup) if is_small(lookup) else lookup, keys, how)
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored lookup for broadcast if it measures small. A large one is joined by shuffle."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def salted_join(

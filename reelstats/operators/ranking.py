@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.measures import zero_if_null
-from reelstats.operators.joins import lookup_join, small_lookup_join
+from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.storage.scratch import stage
 
 # Numbers are sliced by their logarithm, which suits heavy tails and takes no pass over the data.
@@ -56,12 +56,11 @@ def number_rows(
     shifts = slices.select(
         *groups, _SLICE, (_before_slice("_rows", groups) - F.col("_first_row")).alias("_shift")
     )
-    if groups:
-        shifted = small_lookup_join(sliced, shifts, [*groups, _SLICE])
-    else:
-        # One row per shuffle partition, so there is no size to check.
-        shifted = sliced.join(F.broadcast(shifts), _SLICE)
-    return shifted.select(*frame.columns, (F.col("_row") + F.col("_shift") + start).alias(name))
+    # Without groups there is one row per shuffle partition, and so no size to check.
+    shifts = broadcast_if_small(stage(shifts, "slice-shifts")) if groups else F.broadcast(shifts)
+    return lookup_join(sliced, shifts, [*groups, _SLICE]).select(
+        *frame.columns, (F.col("_row") + F.col("_shift") + start).alias(name)
+    )
 
 
 def running_totals(frame: DataFrame, order: Column, measures: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from reelstats.functions.measures import zero_if_null
 from reelstats.operators.joins import lookup_join
 from reelstats.plans.fetch.channels import uploads_playlists
 from reelstats.plans.fetch.playlists import Quota, listed_ids, quota_picks
-from reelstats.plans.fetch.videos import item_faults, unreadable_value_count, wide_rows
+from reelstats.plans.fetch.videos import item_faults, wide_rows
 from reelstats.sources.landing import read_table
 from reelstats.sources.pages import VIDEO_FIELDS, drop_repeated_pages, video_entries, video_items
 from reelstats.sources.snapshot_csv import write_snapshot
@@ -66,29 +66,24 @@ def fetch_snapshot(
     entries = video_entries(drop_repeated_pages(pages("video_pages")))
     if listed_only:
         wanted = _wanted_ids(pages("channel_pages"), pages("playlist_pages"), quota)
-        entries = lookup_join(entries, wanted.withColumn("wanted", F.lit(True)), ["video_id"], "left")
+        entries = lookup_join(entries, wanted, ["video_id"], "left")
     else:
         entries = entries.withColumn("wanted", F.lit(True))
 
-    is_item = F.col("item_no").isNotNull()
-    is_written = is_item & F.col("wanted").isNotNull()
-    counts = Observation()
-    counted = entries.select(
-        "readable",
-        "item_no",
-        "wanted",
-        "video_id",
-        *VIDEO_FIELDS,
-        unreadable_value_count().alias("unreadable_values"),
-    ).observe(
-        counts,
-        F.count_if(is_written).alias("rows_written"),
-        F.count_if(is_item & ~is_written).alias("unlisted_items"),
+    is_item, is_wanted = F.col("item_no").isNotNull(), F.col("wanted").isNotNull()
+    left_out, written = Observation(), Observation()
+    entries = entries.select("readable", "item_no", "wanted", "video_id", *VIDEO_FIELDS).observe(
+        left_out,
+        F.count_if(is_item & ~is_wanted).alias("unlisted_items"),
         F.count_if(~F.col("readable")).alias("unreadable_pages"),
+    )
+    rows = wide_rows(entries.where(is_item & is_wanted)).observe(
+        written,
+        F.count("*").alias("rows_written"),
         zero_if_null(F.sum("unreadable_values")).alias("unreadable_values"),
     )
-    write_snapshot(wide_rows(counted.where(is_written)), destination)
-    report = FetchReport(run_id=run_id, **counts.get)
+    write_snapshot(rows, destination)
+    report = FetchReport(run_id=run_id, **left_out.get, **written.get)
     logger.info("wrote snapshot %s: %s", destination, report)
     return report
 
@@ -98,11 +93,12 @@ def _wanted_ids(
 ) -> DataFrame:
     visited = uploads_playlists(channel_pages).select("playlist_id").distinct()
     pages = lookup_join(playlist_pages, visited, ["playlist_id"], "left_semi")
-    return (quota_picks(pages, quota) if quota else listed_ids(pages)).select("video_id").distinct()
+    listed = quota_picks(pages, quota) if quota else listed_ids(pages)
+    return listed.select("video_id").distinct().withColumn("wanted", F.lit(True))
 
 
 def store_video_details(video_pages: DataFrame, destination: str) -> tuple[DataFrame, int]:
-    """Write every video item as unconverted text. Return the table and the unreadable pages' count."""
+    """Write every video item as unconverted text. Also return how many pages were unreadable."""
     columns = ["page_id", "item_no", "run_id", "video_id", *VIDEO_FIELDS]
     counts = Observation()
     items = (

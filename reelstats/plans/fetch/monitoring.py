@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import lookup_join, small_lookup_join
+from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.plans.fetch.channels import uploads_playlists
 from reelstats.plans.fetch.playlists import listed_ids
 from reelstats.schemas import STRING, struct
 from reelstats.sources.pages import body_items, comment_texts, drop_repeated_pages, video_items
+from reelstats.storage.scratch import stage
 
 
 def run_progress(
@@ -40,10 +41,8 @@ def run_progress(
             F.count("commented").alias("commented_videos"),
         )
     )
-    walked_runs = playlist_pages.select("run_id").distinct()
-    channels = uploads_playlists(
-        small_lookup_join(channel_pages, walked_runs, ["run_id"], "left_semi")
-    )
+    walked_runs = broadcast_if_small(stage(playlist_pages.select("run_id").distinct(), "runs"))
+    channels = uploads_playlists(channel_pages.join(walked_runs, "run_id", "left_semi"))
     measures = ["listed_videos", "detailed_videos", "commented_videos"]
     return (
         lookup_join(channels, counts, playlist, "left")

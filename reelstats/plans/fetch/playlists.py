@@ -11,6 +11,7 @@ from reelstats.functions.measures import zero_if_null
 from reelstats.operators.chains import walk_chains
 from reelstats.operators.joins import lookup_join
 from reelstats.sources.pages import playlist_listings
+from reelstats.storage.scratch import stage
 
 _PLAYLIST = ["run_id", "playlist_id"]
 _REQUEST = [*_PLAYLIST, "token"]
@@ -48,20 +49,53 @@ def playlist_videos(playlist_pages: DataFrame) -> DataFrame:
 
 
 def quota_picks(playlist_pages: DataFrame, quota: Quota) -> DataFrame:
-    """The ids that the quota allows for each playlist and run, numbered in order by `pick_no`."""
-    allowed = F.when(
-        F.col("token").isNull(), F.slice("video_ids", 1, quota.first_page_items)
-    ).otherwise(F.col("video_ids"))
-    pages = _last_answers(playlist_pages).withColumn("video_ids", F.array_compact(allowed))
-    steps = walk_chains(_as_links(pages), _PLAYLIST, max_steps=quota.pages)
-    return (
-        lookup_join(pages, steps, _REQUEST)
-        .select("*", F.posexplode("video_ids").alias("position", "video_id"))
-        .select(
+    """The ids that the quota allows for each playlist and run, numbered in order by `pick_no`.
+
+    Each allowed page takes one join, so a walk stays a small row however long its playlist is.
+    """
+    answers = _last_answers(playlist_pages)
+    later_pages = answers.where(F.col("token").isNotNull())
+    walks = answers.where(F.col("token").isNull()).select(
+        *_PLAYLIST,
+        F.col("next_token").alias("token"),
+        F.array("next_token").alias("followed"),
+        _picks(F.slice("video_ids", 1, quota.first_page_items), page_no=1).alias("picks"),
+    )
+    next_token = F.col("next_token")
+    for page_no in range(2, quota.pages + 1):
+        walks = walks.join(later_pages, _REQUEST, "left").select(
             *_PLAYLIST,
-            (F.col("weight_before") + F.col("position") + 1).cast("int").alias("pick_no"),
-            F.col("step_no").cast("int").alias("page_no"),
-            "video_id",
+            F.when(~F.array_contains("followed", next_token), next_token).alias("token"),
+            F.array_append("followed", next_token).alias("followed"),
+            F.concat("picks", _picks(F.col("video_ids"), page_no)).alias("picks"),
+        )
+    return walks.select(*_PLAYLIST, F.posexplode("picks").alias("position", "pick")).select(
+        *_PLAYLIST, (F.col("position") + 1).alias("pick_no"), "pick.*"
+    )
+
+
+def _picks(video_ids: Column, page_no: int) -> Column:
+    return F.transform(
+        F.coalesce(F.array_compact(video_ids), F.array()),
+        lambda video_id: F.struct(F.lit(page_no).alias("page_no"), video_id.alias("video_id")),
+    )
+
+
+def quota_coverage(playlist_pages: DataFrame, quota: Quota) -> DataFrame:
+    """How many of each playlist's videos the quota picks, and how many of the newest it passes by.
+
+    The quota takes only the top of page 1, so what it misses is not just the oldest videos.
+    """
+    video = [*_PLAYLIST, "video_id"]
+    picked = quota_picks(playlist_pages, quota).groupBy(*video).agg(F.lit(True).alias("picked"))
+    return (
+        playlist_videos(playlist_pages)
+        .join(picked, video, "left")
+        .groupBy(*_PLAYLIST)
+        .agg(
+            F.count("*").alias("listed_videos"),
+            F.count("picked").alias("picked_videos"),
+            F.count_if(F.col("on_first_page") & F.isnull("picked")).alias("missed_on_first_page"),
         )
     )
 
@@ -72,20 +106,17 @@ def page_walk(playlist_pages: DataFrame) -> DataFrame:
     `walk_end` is 'complete' at the last page, 'broken' at a token without a page, 'loop' at a page
     already visited and 'no_start' without a first page. Pages never reached have no place.
     """
-    links = _as_links(_last_answers(playlist_pages))
+    items = zero_if_null(F.array_size("video_ids"))
+    links = stage(_last_answers(playlist_pages, items.alias("weight")), "page-links")
     pages = lookup_join(links, walk_chains(links, _PLAYLIST), _REQUEST, "left")
-    last_steps = (
-        pages.where(F.col("step_no").isNotNull())
-        .groupBy(*_PLAYLIST)
-        .agg(F.max_by("next_token", "step_no").alias("token"))
-    )
-    endings = lookup_join(last_steps, links, _REQUEST, "left").select(
-        *_PLAYLIST,
-        F.when(F.col("token").isNull(), "complete")
-        .when(F.col("page_id").isNull(), "broken")
-        .otherwise("loop")
-        .alias("walk_end"),
+    # Only a loop points to the same page twice, and only a last page points nowhere.
+    walk_end = (
+        F.when(F.count("next_token") < F.count("*"), "complete")
+        .when(F.count_distinct("next_token") < F.count("*"), "loop")
+        .otherwise("broken")
     )
+    reached = pages.where(F.col("step_no").isNotNull())
+    endings = reached.groupBy(*_PLAYLIST).agg(walk_end.alias("walk_end"))
     return lookup_join(pages, endings, _PLAYLIST, "left").select(
         "page_id",
         *_PLAYLIST,
@@ -95,16 +126,12 @@ def page_walk(playlist_pages: DataFrame) -> DataFrame:
     )
 
 
-def _last_answers(playlist_pages: DataFrame) -> DataFrame:
-    """One page per request. A retry supersedes the earlier answers."""
-    answer = F.struct("page_id", F.col("next_page_token").alias("next_token"), "video_ids")
+def _last_answers(playlist_pages: DataFrame, contents: Column | str = "video_ids") -> DataFrame:
+    """One page per request, with its `contents`. A retry supersedes the earlier answers."""
+    answer = F.struct("page_id", F.col("next_page_token").alias("next_token"), contents)
     return (
         playlist_listings(playlist_pages)
         .groupBy(*_PLAYLIST, F.col("page_token").alias("token"))
         .agg(F.max_by(answer, "page_id").alias("answer"))
         .select(*_REQUEST, "answer.*")
     )
-
-
-def _as_links(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("weight", zero_if_null(F.array_size("video_ids"))).drop("video_ids")

@@ -70,6 +70,11 @@ def playlist_quota_ids(spark: SparkSession, landing: str) -> DataFrame:
     return playlists.quota_picks(read_table(spark, landing, "playlist_pages"), playlists.Quota())
 
 
+def playlist_quota_coverage(spark: SparkSession, landing: str) -> DataFrame:
+    """How many of each playlist's videos the request quota picks, and how many it misses."""
+    return playlists.quota_coverage(read_table(spark, landing, "playlist_pages"), playlists.Quota())
+
+
 def playlist_page_walk(spark: SparkSession, landing: str) -> DataFrame:
     """Playlist pages in the order of their tokens, and which walks are incomplete."""
     return playlists.page_walk(read_table(spark, landing, "playlist_pages"))

@@ -142,6 +142,14 @@ FROM listings WHERE page_id IN (SELECT page_id FROM last_pages) GROUP BY ALL
 
 QUOTA_PICKS = f"WITH RECURSIVE {_PICKS} SELECT * FROM picks"
 
+QUOTA_COVERAGE = f"""
+SELECT run_id, playlist_id, count(DISTINCT video_id) AS listed_videos,
+       count(DISTINCT video_id) FILTER (pick_no IS NOT NULL) AS picked_videos,
+       count(*) FILTER (pick_no IS NULL AND on_first_page) AS missed_on_first_page
+FROM ({PLAYLIST_VIDEOS}) LEFT JOIN ({QUOTA_PICKS}) USING (run_id, playlist_id, video_id)
+GROUP BY ALL
+"""
+
 PAGE_WALK = f"""
 WITH RECURSIVE {_WALK}, endings AS (
     SELECT run_id, playlist_id,
@@ -187,7 +195,12 @@ FROM comment_answers WHERE list_count(texts[:10]) = len(texts[:10])
 QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY run_id DESC, page_id DESC) = 1
 """
 
-_REQUIRED = {"id": "video_id", "title": "title", "publishedAt": "published_at", "duration": "duration"}
+_REQUIRED = {
+    "id": "video_id",
+    "title": "title",
+    "publishedAt": "published_at",
+    "duration": "duration",
+}
 _FORMS = {
     "viewCount": ("view_count", number),
     "likeCount": ("like_count", number),

@@ -51,18 +51,22 @@ def with_features(items: DataFrame) -> DataFrame:
 
 
 def wide_rows(items: DataFrame) -> DataFrame:
-    """Video items as snapshot rows: `with_features`, and time and tags as a snapshot spells them."""
-    return with_features(items).withColumns(
+    """Video items as snapshot rows, with their features and the snapshot's spelling of values.
+
+    `unreadable_values` counts an item's values that were there, but lost for lack of their form.
+    """
+    rows = with_features(items.withColumn("given", _count_present(*_PARSERS))).withColumns(
         {
             "published_at": page_time_to_snapshot_time(F.col("published_at")),
             "tags": print_tags(F.col("tags")),
         }
     )
+    kept = _count_present(*COUNTS, "published_at", "duration_secs", "caption")
+    return rows.withColumn("unreadable_values", F.col("given") - kept).drop("given")
 
 
-def unreadable_value_count() -> Column:
-    """How many values of a video item are there but lack their form."""
-    return sum(_is_unreadable(name).cast("int") for name in _PARSERS)
+def _count_present(*names: str) -> Column:
+    return sum(F.col(name).isNotNull().cast("int") for name in names)
 
 
 def item_faults() -> Column:

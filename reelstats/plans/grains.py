@@ -60,20 +60,21 @@ def readings_of(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def tagged_videos(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per video and `tag` in any of its printed lists, with the video's `columns`.
 
-    Nearly every video has a single list, which is unpacked in place. Only the tags of videos whose
-    rows disagree are shuffled to remove repeats.
+    A video's greatest list is unpacked in place, and for nearly every video that is all. Only the
+    further tags of videos whose rows disagree are shuffled to remove repeats.
     """
     videos = videos_of(snapshot, (F.min("tags") != F.max("tags")).alias("lists_differ"))
+    lists = snapshot.select("video_id", F.col("tags").alias("other_tags")).dropna()
+    own_tags = tag_set(F.col("tags"))
+    further_tags = F.array_except(tag_set(F.col("other_tags")), own_tags)
 
-    def unpack(lists: DataFrame) -> DataFrame:
-        return lists.select("video_id", *columns, F.explode(tag_set(F.col("tags"))).alias("tag"))
+    def unpack(rows: DataFrame, tags: Column) -> DataFrame:
+        return rows.select("video_id", *columns, F.explode(tags).alias("tag"))
 
-    several_lists = lookup_join(
-        snapshot.select("video_id", "tags").dropna(),
-        videos.where("lists_differ").drop("tags"),
-        ["video_id"],
-    )
-    return unpack(videos.where("NOT lists_differ")).unionByName(unpack(several_lists).distinct())
+    # Both branches use the same aggregates, so they share one scan and shuffle of the videos.
+    listed = videos.where(F.col("lists_differ").isNotNull())
+    disputed = lookup_join(lists, videos.where("lists_differ"), ["video_id"])
+    return unpack(listed, own_tags).unionByName(unpack(disputed, further_tags).distinct())
 
 
 def with_engagement(videos: DataFrame) -> DataFrame:

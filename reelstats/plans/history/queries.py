@@ -49,3 +49,8 @@ def channel_name_groups(spark: SparkSession, landing: str) -> DataFrame:
 def refresh_schedule_audit(spark: SparkSession, landing: str) -> DataFrame:
     """Missed ticks, runs that landed nothing and snapshots that landed late."""
     return schedule.audit_schedule(*read_tables(spark, landing, "fetch_runs", "snapshot_feed"))
+
+
+def snapshot_health_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Each snapshot's size and gaps, to spot one that should not replace the warehouse."""
+    return schedule.snapshot_health(read_table(spark, landing, "snapshot_feed"))

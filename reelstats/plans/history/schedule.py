@@ -1,4 +1,4 @@
-"""Whether the five-minute refresh keeps its schedule."""
+"""Whether the five-minute refresh keeps its schedule and lands whole snapshots."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.measures import zero_if_null
 from reelstats.functions.times import seconds_between
-from reelstats.operators.joins import small_lookup_join
+from reelstats.operators.joins import broadcast_if_small
+from reelstats.plans.grains import readings_of
+from reelstats.storage.scratch import stage
 
 REFRESH_SECONDS = 300
 
@@ -27,7 +29,7 @@ def audit_schedule(
         .select("run_id", F.min("first_landed_at").over(later_runs).alias("overtaken_at"))
     )
     landed = (
-        small_lookup_join(feed, deadlines, ["run_id"])
+        feed.join(broadcast_if_small(stage(deadlines, "run-deadlines")), "run_id")
         .groupBy("run_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -46,3 +48,26 @@ def audit_schedule(
         seconds_between(F.col("triggered_at"), F.col("last_landed_at")).alias("lag_secs"),
         zero_if_null("overtaken_rows").alias("overtaken_rows"),
     )
+
+
+def snapshot_health(feed: DataFrame) -> DataFrame:
+    """Each snapshot's size and gaps, and how its number of videos compares with the run before.
+
+    Every snapshot replaces the warehouse whole, so one that is cut short or has lost a field shows
+    on the dashboards at once. `viewless_share` is the share of its videos without views, and
+    `lost_share` the share that would get no `info` row.
+    """
+    in_info = F.col("definition").isNotNull() & F.col("caption").isNotNull()
+    rows = feed.withColumn("in_info", in_info)
+    videos = F.col("videos")
+    return (
+        readings_of(rows, ["channel_title", "view_count", "in_info"])
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("videos"),
+            F.count_distinct("channel_title").alias("channels"),
+            F.avg(F.col("view_count").isNull().cast("int")).alias("viewless_share"),
+            F.avg((~F.col("in_info")).cast("int")).alias("lost_share"),
+        )
+        .withColumn("size_ratio", videos / F.lag(videos).over(Window.orderBy("run_id")))
+    )

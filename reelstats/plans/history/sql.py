@@ -101,3 +101,14 @@ SELECT run_id, CASE WHEN step > 0 THEN step - 1 WHEN step <= 0 THEN 0 END AS mis
        count(*) FILTER (overtaken) AS overtaken_rows
 FROM ticks LEFT JOIN landed USING (run_id) GROUP BY run_id, step, triggered_at
 """
+
+SNAPSHOT_HEALTH = f"""
+WITH {READINGS}, in_info AS (
+    SELECT run_id, count(DISTINCT video_id) AS kept FROM snapshot_feed
+    WHERE definition IS NOT NULL AND caption IS NOT NULL GROUP BY run_id)
+SELECT run_id, count(*) AS videos, count(DISTINCT channel_title) AS channels,
+       1 - count(view_count) / count(*) AS viewless_share,
+       1 - coalesce(max(kept), 0) / count(*) AS lost_share,
+       count(*) / lag(count(*)) OVER (ORDER BY run_id) AS size_ratio
+FROM readings LEFT JOIN in_info USING (run_id) GROUP BY run_id
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import fingerprint, names_where
 from reelstats.functions.times import SECONDS_PER_HOUR, seconds_between
-from reelstats.operators.joins import small_lookup_join
+from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.plans.grains import readings_of
+from reelstats.storage.scratch import stage
 
 TRACKED_COLUMNS = (
     "channel_title",
@@ -31,17 +32,16 @@ def changes_between_runs(feed: DataFrame) -> DataFrame:
     """The videos that each run 'added', 'removed' or 'changed' since the run before it.
 
     Each reading looks back for what changed and ahead for whether it is about to vanish, so the
-    feed is read once and never joined to itself.
+    runs are never joined to each other.
     """
     run = F.col("run_id")
     by_run = Window.orderBy("run_id")
-    neighbours = feed.select("run_id").distinct().withColumns(
-        {"run_before": F.lag(run).over(by_run), "run_after": F.lead(run).over(by_run)}
-    )
+    adjacent = {"run_before": F.lag(run).over(by_run), "run_after": F.lead(run).over(by_run)}
+    runs = stage(feed.select("run_id").distinct().withColumns(adjacent), "runs")
     readings = readings_of(feed, TRACKED_COLUMNS).withColumns(
         {name: fingerprint(F.col(name)) for name in ("description", "tags")}
     )
-    compared = small_lookup_join(readings, neighbours, ["run_id"]).withColumns(
+    compared = lookup_join(readings, broadcast_if_small(runs), ["run_id"]).withColumns(
         {
             "was_there": _previous("run_id").eqNullSafe(F.col("run_before")),
             "stays": F.lead(run).over(_video_history()).eqNullSafe(F.col("run_after")),
@@ -70,10 +70,10 @@ def changes_between_runs(feed: DataFrame) -> DataFrame:
 
 def view_growth(feed: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Each reading's gain in views and likes over the video's previous reading that had views."""
-    readings = readings_of(feed, ["view_count", "like_count"]).where(F.col("view_count").isNotNull())
+    readings = readings_of(feed, ["view_count", "like_count"]).dropna(subset=["view_count"])
     elapsed = F.col("elapsed_secs")
     return (
-        small_lookup_join(readings, fetch_runs, ["run_id"], "left")
+        lookup_join(readings, broadcast_if_small(fetch_runs), ["run_id"], "left")
         .select(
             "video_id",
             "run_id",

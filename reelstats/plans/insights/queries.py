@@ -109,6 +109,11 @@ def tag_performance(spark: SparkSession, landing: str) -> DataFrame:
     return tags.tag_performance(read_table(spark, landing, "video_snapshot"))
 
 
+def channel_best_tags(spark: SparkSession, landing: str) -> DataFrame:
+    """The three tags under which each channel's own videos drew the most engagement."""
+    return tags.best_tags(read_table(spark, landing, "video_snapshot"))
+
+
 def tag_pair_performance(spark: SparkSession, landing: str) -> DataFrame:
     """The tags that at least five videos carry together, with their lift and views."""
     return tags.tag_pairs(read_table(spark, landing, "video_snapshot"))

@@ -193,6 +193,20 @@ SELECT tag, count(*) AS videos, count(DISTINCT channel_title) AS channels,
 FROM video_tags JOIN videos USING (video_id) GROUP BY tag
 """
 
+BEST_TAGS = f"""
+WITH {VIDEOS}, {VIDEO_TAGS}, tried AS (
+    SELECT channel_title, tag, count(*) AS videos, avg(engagement) AS tag_engagement
+    FROM video_tags JOIN videos USING (video_id)
+    WHERE engagement IS NOT NULL GROUP BY ALL HAVING count(*) >= 3)
+SELECT channel_title,
+       row_number() OVER (PARTITION BY channel_title
+                          ORDER BY round(tag_engagement, 6) DESC, tag)::INT AS rank_no,
+       tag, videos, tag_engagement, tag_engagement / nullif(usual, 0) AS lift
+FROM tried
+JOIN (SELECT channel_title, avg(engagement) AS usual FROM videos GROUP BY ALL) USING (channel_title)
+QUALIFY rank_no <= 3
+"""
+
 TAG_PAIRS = f"""
 WITH {VIDEOS}, {VIDEO_TAGS}, counted AS (
     SELECT *, count(*) OVER (PARTITION BY tag) AS uses FROM video_tags)

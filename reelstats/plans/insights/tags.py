@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.text import tag_set
 from reelstats.functions.times import utc_date
+from reelstats.operators.joins import lookup_join
 from reelstats.operators.pairs import frequent_pairs
+from reelstats.operators.ranking import top_per_group
 from reelstats.plans.grains import tagged_videos, videos_of
 from reelstats.storage.scratch import stage
 
+TAGS_PER_CHANNEL = 3
+MIN_VIDEOS_PER_TAG = 3
 MIN_VIDEOS_PER_PAIR = 5
 # Sketches of 2^14 registers have a standard error of 0.8%.
 SKETCH_LOG_REGISTERS = 14
@@ -29,6 +34,32 @@ def tag_performance(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def best_tags(
+    snapshot: DataFrame, count: int = TAGS_PER_CHANNEL, min_videos: int = MIN_VIDEOS_PER_TAG
+) -> DataFrame:
+    """For each channel, the tags with the best mean engagement among those it has tried enough.
+
+    `lift` compares that mean with the one of all the channel's videos, tagged or not.
+    """
+    counted = ["channel_title", "engagement"]
+    tried = (
+        tagged_videos(snapshot, counted)
+        .dropna(subset=counted)
+        .groupBy("channel_title", "tag")
+        .agg(F.count("*").alias("videos"), F.avg("engagement").alias("tag_engagement"))
+        .where(F.col("videos") >= min_videos)
+    )
+    # Six decimals keep the order in which doubles were summed from deciding a tie.
+    best_first = [F.round("tag_engagement", 6).desc(), "tag"]
+    usual = videos_of(snapshot).groupBy("channel_title").agg(F.avg("engagement").alias("usual"))
+    return (
+        top_per_group(tried, ["channel_title"], best_first, count)
+        .join(usual, "channel_title")
+        .withColumn("lift", F.try_divide("tag_engagement", "usual"))
+        .select("channel_title", "rank_no", "tag", "videos", "tag_engagement", "lift")
+    )
+
+
 def tag_pairs(snapshot: DataFrame, min_videos: int = MIN_VIDEOS_PER_PAIR) -> DataFrame:
     """The tags that at least `min_videos` videos carry together, and those videos' mean views.
 
@@ -49,7 +80,8 @@ def tag_pairs(snapshot: DataFrame, min_videos: int = MIN_VIDEOS_PER_PAIR) -> Dat
 def variety_by_period(snapshot: DataFrame) -> DataFrame:
     """Videos, and estimates of their distinct tags and channels, by month, by year and in all.
 
-    Rows are sketched once, by month. The years and the total are unions of those sketches.
+    Rows are sketched once, by month. The years and the total are unions of those sketches. A sketch
+    ignores repeats, so the tags of a video's rows need not be merged first.
     """
 
     def sketch(name: str) -> Column:
@@ -58,12 +90,14 @@ def variety_by_period(snapshot: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(value, SKETCH_LOG_REGISTERS).alias(name)
 
     month = F.substring(utc_date(F.col("published_at")).cast("string"), 1, 7)
-    videos = videos_of(snapshot).select("published_at", "video_id", "channel_title")
-    tags = tagged_videos(snapshot, ["published_at"]).drop("video_id")
+    videos = videos_of(snapshot).select(month.alias("month"), "video_id", "channel_title")
+    tags = lookup_join(snapshot.select("video_id", "tags").dropna(), videos, ["video_id"]).select(
+        "month", F.explode(tag_set(F.col("tags"))).alias("tag")
+    )
     months = (
         videos.unionByName(tags, allowMissingColumns=True)
-        .where(F.col("published_at").isNotNull())
-        .groupBy(month.alias("month"))
+        .where(F.col("month").isNotNull())
+        .groupBy("month")
         .agg(F.count("video_id").alias("videos"), sketch("tag"), sketch("channel_title"))
     )
     periods = F.array("month", F.substring("month", 1, 4), F.lit("all"))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.moments import cross_products
 from reelstats.schemas import BIGINT, DOUBLE, STRING, struct
 
 # Terms are constant or collinear if their scaled covariance matrix has an eigenvalue below this.
@@ -30,26 +29,21 @@ def engagement_regression(videos: DataFrame) -> DataFrame:
         "caption": F.col("caption"),
         "hd": F.col("definition") == "hd",
     }
-    variables = {"intercept": F.lit(1), **terms, "engagement": F.col("engagement")}
-    products = [F.sum(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(variables, 2)]
-    count, sums = (
+    examples = (
         videos.where(F.col("duration_secs") >= 0)
-        .select(*[value.cast("double").alias(name) for name, value in variables.items()])
+        .select(*[term.cast("double").alias(name) for name, term in terms.items()], "engagement")
         .dropna()
-        .agg(F.count("*"), F.array(*products))
-        .first()
     )
+    products = cross_products(examples, examples.columns)
+    count = int(products[0, 0])
     names = ["intercept", *terms]
-    coefficients = _solve(sums, len(variables)) if count else None
+    coefficients = _solve(products / count) if count else None
     columns = [names, coefficients or [None] * len(names), [count] * len(names)]
     return videos.sparkSession.createDataFrame(pa.table(columns, names=_RESULT.names), _RESULT)
 
 
-def _solve(sums: list[float], size: int) -> list[float] | None:
-    """The intercept and slopes, from the summed products of (1, the terms, the target)."""
-    moments = np.zeros((size, size))
-    upper = np.triu_indices(size)
-    moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
+def _solve(moments: np.ndarray) -> list[float] | None:
+    """The intercept and slopes, from the mean products of (1, the terms, the target)."""
     means = moments[0, 1:]
     covariance = moments[1:, 1:] - np.outer(means, means)
 

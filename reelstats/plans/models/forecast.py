@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.measures import zero_if_null
 from reelstats.functions.times import DAY_NAMES, SECONDS_PER_DAY, utc_date
-from reelstats.operators.joins import lookup_join
+from reelstats.operators.joins import salted_join
+from reelstats.operators.moments import cross_products
 from reelstats.storage.scratch import stage, stage_and_measure
 
 logger = logging.getLogger(__name__)
@@ -25,6 +26,11 @@ TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 WEIGHT_PRIOR_VIDEOS = 200
 CHANNEL_PRIOR_VIDEOS = 0.5
 
+_KNOWN_AT_RELEASE = ("published_at", "duration_secs", "tags_count", "definition", "caption")
+_RESULT_COLUMNS = ("video_id", "channel_title", "log_views", "predicted_log_views")
+# Stands in for the variance of a constant feature, so that its weight comes out as 0.
+_LEAST_VARIANCE = 1e-3
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -45,57 +51,49 @@ def forecast_views(videos: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> For
     regression is fitted within channels, so the habits of large channels do not pass for effects.
     """
     is_training = F.col("published_at") < F.lit(cutoff)
+    log_views = F.log1p("view_count").alias("log_views")
     examples, (training_videos, newest_second) = stage_and_measure(
         videos.where(F.col("published_at").isNotNull() & (F.col("view_count") >= 0)).select(
-            "video_id",
-            "channel_title",
-            F.log1p("view_count").alias("log_views"),
-            *("published_at", "duration_secs", "tags_count", "definition", "caption"),
+            "video_id", "channel_title", log_views, *_KNOWN_AT_RELEASE
         ),
         "forecast-examples",
         F.count_if(is_training),
         F.max(F.unix_seconds("published_at")),
     )
-    columns = ["video_id", "channel_title", "log_views", "predicted_log_views"]
     if not training_videos:
         nothing = examples.where(is_training).withColumn("predicted_log_views", F.lit(0.0))
-        return Forecast(nothing.select(*columns), None, None)
+        return Forecast(nothing.select(*_RESULT_COLUMNS), None, None)
 
     features = _features(newest_second)
+    variables = [*features, "log_views"]
     examples = examples.withColumns(features)
-    means = [F.avg(name).alias(f"mean_{name}") for name in (*features, "log_views")]
-    training = examples.where(is_training)
     channels = stage(
-        training.groupBy("channel_title").agg(F.count("*").alias("videos"), *means), "channel-means"
-    )
-    weights = _fit_weights(lookup_join(training, channels, ["channel_title"]), [*features], training_videos)
-
-    def explained(prefix: str = "") -> Column:
-        return sum(F.col(prefix + name) * weight for name, weight in weights.items())
-
-    levels = channels.select(
-        "channel_title",
-        "videos",
-        "mean_log_views",
-        (F.col("mean_log_views") - explained("mean_")).alias("level"),
+        examples.groupBy("channel_title").agg(
+            F.count_if(is_training).alias("older"),
+            F.count_if(~is_training).alias("newer"),
+            *[F.avg(F.when(is_training, F.col(name))).alias(name) for name in variables],
+        ),
+        "channel-means",
     )
-    overall_level, overall_mean = levels.agg(
-        *[F.sum(F.col(name) * F.col("videos")) / training_videos for name in ("level", "mean_log_views")]
-    ).first()
-    trust = F.col("videos") / (F.col("videos") + CHANNEL_PRIOR_VIDEOS)
-    predicted = overall_level + zero_if_null(trust * (F.col("level") - overall_level)) + explained()
-
-    known = levels.where(F.col("channel_title").isNotNull())
+    weights, overall_level, overall_mean = _fit(examples.where(is_training), channels, variables)
+
+    explained = sum(F.col(name) * weight for name, weight in zip(features, weights, strict=True))
+    known_mean = F.when(F.col("channel_title").isNotNull(), F.col("log_views"))
+    trust = F.col("older") / (F.col("older") + CHANNEL_PRIOR_VIDEOS)
+    level = overall_level + zero_if_null(trust * (known_mean - explained - overall_level))
+    baseline = F.coalesce(known_mean, F.lit(overall_mean))
+    levels = channels.select("channel_title", "newer", level.alias("level"), baseline.alias("mean"))
+    newer = examples.where(~is_training).withColumn("explained", explained)
     scored, errors = stage_and_measure(
-        lookup_join(examples.where(~is_training), known, ["channel_title"], "left")
-        .withColumn("predicted_log_views", predicted)
-        .select(*columns, F.coalesce("mean_log_views", F.lit(overall_mean)).alias("baseline")),
+        salted_join(newer, levels, ["channel_title"], weight="newer", spread_by="video_id")
+        .withColumn("predicted_log_views", F.col("level") + F.col("explained"))
+        .select(*_RESULT_COLUMNS, "mean"),
         "forecast",
         _error("predicted_log_views"),
-        _error("baseline"),
+        _error("mean"),
     )
     logger.info("forecast error in log views: model %s, baseline %s", *errors)
-    return Forecast(scored.select(*columns), *errors)
+    return Forecast(scored.select(*_RESULT_COLUMNS), *errors)
 
 
 def _features(newest_second: int) -> dict[str, Column]:
@@ -124,20 +122,22 @@ def _features(newest_second: int) -> dict[str, Column]:
     return {name: zero_if_null(value.cast("double")) for name, value in features.items()}
 
 
-def _fit_weights(training: DataFrame, features: list[str], videos: int) -> dict[str, float]:
-    def centred(name: str) -> Column:
-        return F.col(name) - F.col(f"mean_{name}")
+def _fit(
+    training: DataFrame, channels: DataFrame, variables: Sequence[str]
+) -> tuple[list[float], float, float]:
+    """The features' weights, and the overall level and mean of the last variable.
 
-    regression = LinearRegression(
-        solver="normal", fitIntercept=True, regParam=WEIGHT_PRIOR_VIDEOS / videos
-    )
-    model = regression.fit(
-        training.select(
-            array_to_vector(F.array(*map(centred, features))).alias("features"),
-            centred("log_views").alias("label"),
-        )
-    )
-    return dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+    The spread within channels is the total less that of the channels' means, so the videos need
+    not be joined to their channels.
+    """
+    total = cross_products(training, variables)
+    between = cross_products(channels.where(F.col("older") > 0), variables, weight="older")
+    videos, within = total[0, 0], (total - between)[1:, 1:]
+    variances = np.maximum(np.diag(within)[:-1] / videos, _LEAST_VARIANCE)
+    penalty = WEIGHT_PRIOR_VIDEOS * np.diag(variances)
+    weights = np.linalg.solve(within[:-1, :-1] + penalty, within[:-1, -1])
+    means = total[0, 1:] / videos
+    return weights.tolist(), float(means[-1] - weights @ means[:-1]), float(means[-1])
 
 
 def _error(prediction: str) -> Column:

@@ -15,7 +15,7 @@ from reelstats.plans.fetch.jobs import FetchReport, fetch_snapshot
 from reelstats.plans.snapshots.cleaning import clean_rows
 from reelstats.plans.warehouse.audits import table_sizes
 from reelstats.plans.warehouse.star import build_star
-from reelstats.sources.snapshot_csv import read_snapshot
+from reelstats.sources.snapshot_csv import is_unfinished, read_snapshot
 from reelstats.storage.scratch import scratch_scope, stage
 from reelstats.storage.table_set import TableSet
 
@@ -34,15 +34,19 @@ class LoadedTable:
 def load_snapshot(snapshot: DataFrame, destination: str, run_id: int | None = None) -> TableSet:
     """Clean a snapshot that is stored as a table and replace the six tables with it."""
     warehouse = TableSet(snapshot.sparkSession, destination)
-    warehouse.replace(build_star(clean_rows(snapshot)), run_id)
+    with scratch_scope(warehouse.spark):
+        warehouse.replace(build_star(clean_rows(snapshot)), run_id)
     return warehouse
 
 
 def load_snapshot_folder(spark: SparkSession, folder: str, destination: str) -> list[LoadedTable]:
     """Clean the CSV snapshot in `folder`, replace the six tables with it and report their sizes.
 
-    Raises `TableLoadError`, with their names, if any tables could not be written.
+    Raises `TableLoadError`, with their names, if any tables could not be written. A folder that is
+    still being written, or whose writer failed, is refused: loading it would empty the warehouse.
     """
+    if is_unfinished(spark, folder):
+        raise ValueError(f"the snapshot in {folder} has not been written completely")
     warehouse = TableSet(spark, destination)
     with scratch_scope(spark):
         # The text is parsed once. Each table then reads only its own columns of the staged rows.

@@ -12,10 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import is_small, lookup_join
+from reelstats.operators.joins import broadcast_if_small, is_small, lookup_join
 from reelstats.operators.ranking import number_rows
 from reelstats.plans.grains import greatest_values, with_engagement
-from reelstats.schemas import BOOLEAN, SNAPSHOT, STAR_TABLES
+from reelstats.schemas import SNAPSHOT, STAR_TABLES
+from reelstats.storage.scratch import stage
 
 Star = Mapping[str, DataFrame]
 
@@ -42,10 +43,13 @@ def build_info(clean: DataFrame, keep_unknown: bool = False) -> dict[str, DataFr
     `keep_unknown` it points to the dimension's null member instead.
     """
     info = clean if keep_unknown else clean.dropna(subset=list(DIMENSIONS))
+    # One pass finds the members of both dimensions. Free text in a column can make them many.
+    found = stage(clean.select(*DIMENSIONS).distinct(), "dimension-members")
+    few_members = is_small(found)
     dimensions = {}
     for name in DIMENSIONS:
-        members, key = clean.select(name).distinct(), f"{name}_id"
-        if SNAPSHOT[name].dataType == BOOLEAN or is_small(members):
+        members, key = found.select(name).distinct(), f"{name}_id"
+        if few_members:
             dimension = members.withColumn(key, F.row_number().over(Window.orderBy(name)) - 1)
             info = lookup_join(info, F.broadcast(dimension), [name])
         else:
@@ -64,7 +68,7 @@ def resolve_info(star: Star) -> DataFrame:
     """`info` with the `definition` and `caption` that its ids stand for."""
     info = star["info"]
     for name in DIMENSIONS:
-        info = lookup_join(info, star[name], [f"{name}_id"])
+        info = lookup_join(info, broadcast_if_small(star[name]), [f"{name}_id"])
     return info
 
 

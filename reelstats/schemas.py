@@ -55,14 +55,14 @@ SNAPSHOT_FEED = StructType([*struct(run_id=BIGINT, landed_at=TIMESTAMP), *SNAPSH
 
 _PAGE = {"page_id": BIGINT, "run_id": BIGINT, "landed_at": TIMESTAMP}
 
-_CHANNEL_ITEM = struct(
+_LANDED_CHANNEL = struct(
     id=STRING,
     snippet=struct(title=STRING),
     statistics=struct(subscriber_count=STRING, view_count=STRING, video_count=STRING),
     content_details=struct(related_playlists=struct(uploads=STRING)),
 )
 
-_PLAYLIST_ITEM = struct(content_details=struct(video_id=STRING))
+_LANDED_LISTING = struct(content_details=struct(video_id=STRING))
 
 # The tables of a landing folder, by name.
 LANDED_TABLES = {
@@ -70,19 +70,38 @@ LANDED_TABLES = {
     "snapshot_feed": SNAPSHOT_FEED,
     "snapshot_files": struct(file_id=BIGINT, landed_at=TIMESTAMP, csv_text=STRING),
     "fetch_runs": struct(run_id=BIGINT, triggered_at=TIMESTAMP),
-    "channel_pages": struct(**_PAGE, page_items=ArrayType(_CHANNEL_ITEM)),
+    "channel_pages": struct(**_PAGE, page_items=ArrayType(_LANDED_CHANNEL)),
     "playlist_pages": struct(
         **_PAGE,
         playlist_id=STRING,
         page_token=STRING,
         next_page_token=STRING,
-        page_items=ArrayType(_PLAYLIST_ITEM),
+        page_items=ArrayType(_LANDED_LISTING),
     ),
     "video_pages": struct(**_PAGE, http_status=INT, body=STRING),
     "comment_pages": struct(**_PAGE, video_id=STRING, http_status=INT, body=STRING),
 }
 
-# The keys kept from one item of a video answer, as the service spells them in its JSON.
+# One line of a fetcher's call log. The endpoint is channels, playlistItems, videos or
+# commentThreads, and the request holds those of its parameters that the answer does not repeat.
+CALL = struct(
+    **_PAGE,
+    endpoint=STRING,
+    request=struct(playlistId=STRING, pageToken=STRING, videoId=STRING),
+    http_status=INT,
+    body=STRING,
+)
+
+# The keys kept from one item of each kind of answer, as the service spells them in its JSON.
+CHANNEL_ITEM = struct(
+    id=STRING,
+    snippet=struct(title=STRING),
+    statistics=struct(subscriberCount=STRING, viewCount=STRING, videoCount=STRING),
+    contentDetails=struct(relatedPlaylists=struct(uploads=STRING)),
+)
+
+PLAYLIST_ITEM = struct(contentDetails=struct(videoId=STRING))
+
 VIDEO_ITEM = struct(
     id=STRING,
     snippet=struct(
@@ -98,7 +117,6 @@ VIDEO_ITEM = struct(
     contentDetails=struct(duration=STRING, definition=STRING, caption=STRING),
 )
 
-# The one key kept from a thread of a comment answer.
 COMMENT_THREAD = struct(snippet=struct(topLevelComment=struct(snippet=struct(textOriginal=STRING))))
 
 # The target schemas of the warehouse, by table name.

@@ -17,6 +17,11 @@ def read_tables(spark: SparkSession, landing: str, *names: str) -> list[DataFram
     return [read_table(spark, landing, name) for name in names]
 
 
+def append_table(rows: DataFrame, landing: str, name: str) -> None:
+    """Add rows to a landed table, matching their columns to its declared schema by name."""
+    rows.to(LANDED_TABLES[name]).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+
 def stream_table(
     spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

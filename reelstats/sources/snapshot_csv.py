@@ -1,7 +1,7 @@
 """The CSV snapshot that the fetch job hands to the load job.
 
 A snapshot is a folder of files, each with a header and records of the 19 snapshot columns. Fields
-may span lines, so a file cannot be split and parallelism comes from the number of files.
+may span lines, so a file cannot be split. The writers here keep files short for that reason.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from reelstats.functions.measures import finite
 from reelstats.functions.parsing import parse_as
 from reelstats.schemas import BIGINT, DOUBLE, SNAPSHOT, STRING, struct
+from reelstats.storage import files
+
+# About one input split of typical records.
+RECORDS_PER_FILE = 200_000
 
 # The header of a snapshot file: the file format's names for the snapshot columns, in their order.
 HEADER = (
@@ -80,19 +84,24 @@ def write_snapshot(snapshot: DataFrame, folder: str) -> None:
     The format has no spelling for NaN and the infinities, so they are written as missing.
     """
     fields = [
-        (finite(F.col(column.name)) if column.dataType == DOUBLE else F.col(column.name)).alias(name)
-        for name, column in zip(HEADER, SNAPSHOT, strict=True)
+        finite(F.col(column.name)) if column.dataType == DOUBLE else F.col(column.name)
+        for column in SNAPSHOT
     ]
-    snapshot.select(*fields).write.mode("overwrite").options(**_DIALECT).csv(folder)
+    writer = snapshot.select(*fields).toDF(*HEADER).write.mode("overwrite")
+    writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+
+
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has begun to write the folder and has not committed it."""
+    begun = files.exists(spark, f"{folder}/_temporary")
+    return begun and not files.exists(spark, f"{folder}/_SUCCESS")
 
 
 def split_records(snapshot_files: DataFrame) -> DataFrame:
-    """The raw `record`s of files that were landed as table rows, without headers and blank lines."""
-    records = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
-    return (
-        snapshot_files.select("file_id", F.posexplode(records).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-    )
+    """The raw `record`s of files that were landed as table rows; no headers or blank lines."""
+    records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
+    numbered = snapshot_files.select("file_id", records.alias("record_no", "record"))
+    return numbered.where(F.col("record_no") > 0)
 
 
 def split_fields(record: Column) -> Column:
@@ -109,18 +118,18 @@ def field_text(field: Column) -> Column:
 def unpack_files(snapshot_files: DataFrame, folder: str, with_file_id: bool = False) -> None:
     """Turn files that were landed as table rows back into a snapshot folder.
 
-    Records are copied as they are, faults included, but into one file per task: millions of small
-    files would cost more to list than to read. With `with_file_id`, each record is led by the id
-    of the file that it came from.
+    Records are copied as they are, faults included, but into files of an even size: millions of
+    small files would cost more to list than to read, and a huge one would be read by one task.
+    With `with_file_id`, each record is led by the id of the file that it came from.
     """
     lead = ["file_id"] if with_file_id else []
     record = F.col("record")
     # A file that was cut off inside quotes must not swallow the records that now follow it.
     closed = F.when(record.rlike(_CUT_OFF_RECORD), F.concat(record, F.lit('"'))).otherwise(record)
     # The lower 33 bits of this id count the rows of a task.
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    opens_file = F.monotonically_increasing_id() % (1 << 33) % RECORDS_PER_FILE == 0
     header = F.when(opens_file, ",".join([*lead, *HEADER]))
     lines = split_records(snapshot_files).select(
         F.concat_ws("\n", header, F.concat_ws(",", *lead, closed))
     )
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+    lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)

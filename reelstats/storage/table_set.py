@@ -8,7 +8,7 @@ between two tables leaves them on different snapshots. A table set therefore has
 
 Readers use the side with the higher release number. A refresh overwrites the other side and writes
 its `release.json` last. One job at a time may write a set. A reader's files stay in place until
-the second refresh after it started.
+the second refresh after it started. `publish` gives the tables fixed names for SQL clients.
 """
 
 from __future__ import annotations
@@ -55,6 +55,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._database_file = f"{path}/database.txt"
 
     def release(self) -> Release | None:
         """The release that readers see, or None before the first."""
@@ -74,10 +75,11 @@ class TableSet:
         release = self._current()
         return {name: self._read_table(release, name) for name in release.schemas}
 
-    def create_views(self) -> None:
-        """Make the current tables available to Spark SQL under their names."""
-        for name, table in self.read_all().items():
-            table.createOrReplaceTempView(name)
+    def publish(self, database: str) -> None:
+        """Expose each table as the catalog view `<database>.<name>`, which follows refreshes."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        self._point_views(database)
+        files.write_text(self.spark, self._database_file, database)
 
     def replace(self, tables: Mapping[str, DataFrame], run_id: int | None = None) -> None:
         """Write the tables side by side and release them.
@@ -111,6 +113,17 @@ class TableSet:
         )
         files.write_text(self.spark, self._release_file(_side(number)), json.dumps(asdict(release)))
         logger.info("released %s in %s", ", ".join(tables), self.path)
+        if files.exists(self.spark, self._database_file):
+            self._point_views(files.read_text(self.spark, self._database_file))
+
+    def _point_views(self, database: str) -> None:
+        release = self._current()
+        for name in release.schemas:
+            view = f"{database}.{_quoted(name)}"
+            folder = _quoted(self._table_folder(release.number, name))
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW IDENTIFIER(?) AS SELECT * FROM parquet.{folder}", [view]
+            )
 
     def _current(self) -> Release:
         release = self.release()
@@ -143,6 +156,10 @@ def _side(number: int) -> str:
     return _SIDES[number % len(_SIDES)]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def replace_table(table: DataFrame, path: str, name: str) -> DataFrame:
     """Keep one table in a set of its own, and return what was written."""
     tables = TableSet(table.sparkSession, path)

@@ -26,6 +26,7 @@ STATEMENTS = {
     fetch.channel_uploads_playlist: fetch_sql.WORK_LIST,
     fetch.playlist_video_ids: fetch_sql.PLAYLIST_VIDEOS,
     fetch.playlist_quota_ids: fetch_sql.QUOTA_PICKS,
+    fetch.playlist_quota_coverage: fetch_sql.QUOTA_COVERAGE,
     fetch.playlist_page_walk: fetch_sql.PAGE_WALK,
     fetch.video_details: fetch_sql.VIDEO_DETAILS,
     fetch.video_features: fetch_sql.VIDEO_FEATURES,
@@ -71,6 +72,7 @@ STATEMENTS = {
     insights.duration_band_engagement: insights_sql.ENGAGEMENT_BY_DURATION,
     insights.feature_correlations: insights_sql.CORRELATIONS,
     insights.tag_performance: insights_sql.TAG_PERFORMANCE,
+    insights.channel_best_tags: insights_sql.BEST_TAGS,
     insights.tag_pair_performance: insights_sql.TAG_PAIRS,
     insights.channel_comment_words: insights_sql.COMMENT_WORDS,
     history.video_state_upsert: history_sql.VIDEO_STATE,
@@ -80,6 +82,7 @@ STATEMENTS = {
     history.channel_growth: history_sql.CHANNEL_GROWTH,
     history.channel_name_groups: history_sql.NAME_GROUPS,
     history.refresh_schedule_audit: history_sql.SCHEDULE_AUDIT,
+    history.snapshot_health_report: history_sql.SNAPSHOT_HEALTH,
     streaming.scheduled_refresh_stream: streaming_sql.NEWEST_COUNT_TABLE,
     streaming.video_pages_stream: streaming_sql.NEWEST_VIDEO_DETAILS,
     streaming.channel_views_stream: streaming_sql.CHANNEL_VIEW_SERIES,
