@@ -6,19 +6,31 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.catalog import QUERIES
-from reelstats.plans.fetch.jobs import fetch_snapshot, screen_videos
+from reelstats.plans.fetch.intake import land_calls, land_snapshot
+from reelstats.plans.fetch.jobs import (
+    fetch_snapshot,
+    screen_videos,
+    store_comment_lists,
+    store_video_details,
+)
 from reelstats.plans.fetch.playlists import Quota
-from reelstats.plans.history.state import VideoState
+from reelstats.plans.history.state import merge_into_state
+from reelstats.plans.history.videos import store_title_history
 from reelstats.plans.insights.dashboard import refresh_dashboards
 from reelstats.plans.snapshots.archive import archive_snapshots
+from reelstats.plans.snapshots.cleaning import store_clean_snapshot
+from reelstats.plans.snapshots.quality import validate_files
+from reelstats.plans.snapshots.repair import store_repaired_snapshot
 from reelstats.plans.warehouse.jobs import fetch_and_load, load_snapshot_folder
 from reelstats.plans.warehouse.keys import extend_channel_dimension
+from reelstats.schemas import LANDED_TABLES
 from reelstats.session import build_session
 from reelstats.sources.landing import read_table
+from reelstats.sources.snapshot_csv import unpack_files, write_snapshot
 from reelstats.storage.scratch import scratch_scope
 from reelstats.storage.table_set import TableSet
 from reelstats.streaming.channel_views import LiveChannelViews
@@ -26,6 +38,24 @@ from reelstats.streaming.trending import LiveTrending
 from reelstats.streaming.video_details import LiveVideoDetails
 from reelstats.streaming.warehouse import LiveWarehouse
 
+_SNAPSHOT_TABLES = ("snapshot_feed", "video_snapshot")
+
+# The jobs of the form job(rows, output), with the landed tables that each takes, the default first.
+TABLE_JOBS = {
+    "details": (store_video_details, ("video_pages",)),
+    "screen": (screen_videos, ("video_pages",)),
+    "comments": (store_comment_lists, ("comment_pages",)),
+    "validate": (validate_files, ("snapshot_files",)),
+    "unpack": (unpack_files, ("snapshot_files",)),
+    "export": (write_snapshot, ("video_snapshot",)),
+    "clean": (store_clean_snapshot, ("video_snapshot",)),
+    "repair": (store_repaired_snapshot, ("video_snapshot",)),
+    "archive": (archive_snapshots, _SNAPSHOT_TABLES),
+    "merge-state": (merge_into_state, _SNAPSHOT_TABLES),
+    "key-channels": (extend_channel_dimension, _SNAPSHOT_TABLES),
+    "title-history": (store_title_history, ("snapshot_feed",)),
+}
+
 LIVE_TABLES = {
     "warehouse": LiveWarehouse,
     "video-details": LiveVideoDetails,
@@ -34,9 +64,11 @@ LIVE_TABLES = {
 }
 
 _PATHS = {
+    "log": "file or folder of the fetcher's call log",
     "landing": "folder of the landed Parquet tables",
     "snapshot": "folder of the CSV snapshot",
     "warehouse": "folder of the six warehouse tables",
+    "tables": "folder of a warehouse, of dashboards or of another set of tables",
     "output": "folder that the result is kept in",
 }
 
@@ -46,15 +78,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _build_parser().parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:26} {query.__doc__}")
+            print(f"{name:26} {_summary(query)}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelstats").setLevel(logging.INFO)
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
         options.run(spark, options)
 
 
+def _land_calls(spark: SparkSession, options: Namespace) -> None:
+    """Add a fetcher's raw call log to the four page tables."""
+    land_calls(spark, options.log, options.landing)
+
+
+def _land_snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Add a CSV snapshot to the feed that the history jobs and live tables read."""
+    land_snapshot(spark, options.snapshot, options.landing, options.run_id)
+
+
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Turn a run's landed pages into the CSV snapshot."""
     quota = Quota() if options.quota else None
@@ -76,30 +118,23 @@ def _dashboards(spark: SparkSession, options: Namespace) -> None:
     refresh_dashboards(TableSet(spark, options.warehouse), options.output)
 
 
-def _screen(spark: SparkSession, options: Namespace) -> None:
-    """Write the sound and the faulty fetched videos apart."""
-    screen_videos(_read_runs(spark, options, "video_pages"), options.output)
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Expose stored tables as catalog views that follow every refresh."""
+    TableSet(spark, options.tables).publish(options.database)
 
 
-def _archive(spark: SparkSession, options: Namespace) -> None:
-    """Add the landed snapshots to the archive."""
-    archive_snapshots(_read_runs(spark, options, "snapshot_feed"), options.output)
-
-
-def _merge_state(spark: SparkSession, options: Namespace) -> None:
-    """Merge the landed snapshots into the current-state video table."""
-    VideoState(spark, options.output).merge_backlog(_read_runs(spark, options, "snapshot_feed"))
-
-
-def _key_channels(spark: SparkSession, options: Namespace) -> None:
-    """Give new channel titles the next keys of the channel dimension."""
-    extend_channel_dimension(_read_runs(spark, options, "snapshot_feed"), options.output)
+def _table_job(spark: SparkSession, options: Namespace) -> None:
+    rows = read_table(spark, options.landing, options.table)
+    if options.run_id is not None:
+        rows = rows.where(F.col("run_id") == options.run_id)
+    options.job(rows, options.output)
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current, every five minutes."""
-    table = LIVE_TABLES[options.table](spark, options.output)
-    stream = table.start(options.landing, once=options.once, files_per_batch=options.files_per_batch)
+    stream = LIVE_TABLES[options.table](spark, options.output).start(
+        options.landing, once=options.once, files_per_batch=options.files_per_batch
+    )
     stream.awaitTermination()
 
 
@@ -112,34 +147,40 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _read_runs(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
-    table = read_table(spark, options.landing, name)
-    return table if options.run_id is None else table.where(F.col("run_id") == options.run_id)
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
 
 
 def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reelstats", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, run: Callable, *paths: str, default_run: str = "") -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+    def add(name: str, run: Callable, *paths: str, job: Callable | None = None) -> ArgumentParser:
+        summary = _summary(job or run)
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(run=run, job=job, run_id=None)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
-        if default_run:
-            command.add_argument("--run-id", type=int, help=f"default: {default_run}")
         return command
 
-    fetch = add("fetch", _fetch, "landing", "snapshot", default_run="the newest run")
+    add("land-calls", _land_calls, "log", "landing")
+    land = add("land-snapshot", _land_snapshot, "snapshot", "landing")
+    land.add_argument("--run-id", type=int, required=True, help="the run that took the snapshot")
+
+    fetch = add("fetch", _fetch, "landing", "snapshot")
     fetch.add_argument("--quota", action="store_true", help="keep only the videos within the quota")
     add("load", _load, "snapshot", "warehouse")
-    both = ("landing", "snapshot", "warehouse")
-    add("fetch-and-load", _fetch_and_load, *both, default_run="the newest run")
+    both = add("fetch-and-load", _fetch_and_load, "landing", "snapshot", "warehouse")
+    for command in (fetch, both):
+        command.add_argument("--run-id", type=int, help="default: the newest run")
     add("dashboards", _dashboards, "warehouse", "output")
-    add("screen", _screen, "landing", "output", default_run="all runs")
-    add("archive", _archive, "landing", "output", default_run="all runs")
-    add("merge-state", _merge_state, "landing", "output", default_run="all runs")
-    add("key-channels", _key_channels, "landing", "output", default_run="all runs")
+    add("publish", _publish, "tables").add_argument("--database", required=True)
+
+    for name, (job, tables) in TABLE_JOBS.items():
+        command = add(name, _table_job, "landing", "output", job=job)
+        command.add_argument("--table", choices=tables, default=tables[0])
+        if "run_id" in LANDED_TABLES[tables[0]].names:
+            command.add_argument("--run-id", type=int, help="default: all runs")
 
     follow = add("follow", _follow, "landing", "output")
     follow.add_argument("table", choices=LIVE_TABLES)

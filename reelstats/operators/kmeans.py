@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 STARTS = 40
@@ -28,9 +28,9 @@ _NOISE = 1e-24
 
 
 def fit_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -> np.ndarray:
-    """Up to `k` centres for points scaled to mean 0 and variance 1; fewer if there are fewer points.
+    """`k` centres for points that are scaled to mean 0 and variance 1.
 
-    `points` is read once per pass, so stage it.
+    Fewer distinct points give fewer centres. `points` is read once per pass, so stage it.
     """
     if len(axes) > _MAX_DIMENSIONS:
         raise ValueError(f"the grid is bounded for up to {_MAX_DIMENSIONS} dimensions")
@@ -61,10 +61,7 @@ def fit_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -
         loosest = max(clusters, key=lambda cluster: cluster.spread * cluster.size)
         if len(clusters) < k and loosest.spread > _NOISE:
             moved = np.vstack([moved, loosest.outlier])
-        elif all(
-            np.sum((centres[cluster.cluster] - cluster.mean) ** 2) <= _SETTLED * cluster.spread + _NOISE
-            for cluster in clusters
-        ):
+        elif all(_has_settled(centres[cluster.cluster], cluster) for cluster in clusters):
             break
         centres = moved
     return centres
@@ -72,16 +69,21 @@ def fit_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -
 
 def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
     """A point's squared `distance` to its nearest centre, and that centre's number as `cluster`."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre, strict=True))
+
     candidates = [
-        F.struct(
-            sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre, strict=True)).alias("distance"),
-            F.lit(number).alias("cluster"),
-        )
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster"))
         for number, centre in enumerate(centres.tolist())
     ]
     return F.array_min(F.array(*candidates))
 
 
+def _has_settled(centre: np.ndarray, cluster: Row) -> bool:
+    return np.sum((centre - cluster.mean) ** 2) <= _SETTLED * cluster.spread + _NOISE
+
+
 def _grid_index(axis: str) -> Column:
     index = F.floor(F.asinh(axis) * _GRID_STEPS)
     return F.greatest(F.least(index, F.lit(_GRID_REACH)), F.lit(-_GRID_REACH))

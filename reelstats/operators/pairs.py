@@ -62,7 +62,7 @@ def _tally(occurrences: DataFrame) -> DataFrame:
 
 
 def _pairs_within(members: DataFrame, *group: str) -> DataFrame:
-    """The ordered pairs of each group, which must be a narrow basket or two blocks of a wide one."""
+    """The ordered pairs of each group: a narrow basket, or two blocks of a wide one."""
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     return (
         members.groupBy(*group, "value")

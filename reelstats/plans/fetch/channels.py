@@ -20,9 +20,8 @@ def work_list(channel_pages: DataFrame) -> DataFrame:
     More than one playlist means that a channel is hidden behind another one's name.
     """
     titles = _first_appearances(channel_pages)
-    return number_rows(titles, ["page_id", "item_no"], "visit_no", groups=["run_id"], start=1).select(
-        "run_id", "channel_title", "playlist_id", "visit_no", "playlists"
-    )
+    visits = number_rows(titles, ["page_id", "item_no"], "visit_no", groups=["run_id"], start=1)
+    return visits.select("run_id", "channel_title", "playlist_id", "visit_no", "playlists")
 
 
 def _first_appearances(channel_pages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Land a fetcher's raw call log as the four page tables.
+"""Fill a landing folder from what a fetcher leaves behind: its call log and its CSV snapshots.
 
-The fetcher needs no knowledge of Parquet or of the answers' contents. It writes one JSON line per
+The fetcher needs no knowledge of Parquet or of the answers' contents. It logs one JSON line per
 call, with the fields of `schemas.CALL` and the body exactly as it was received.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from reelstats.schemas import CALL, CHANNEL_ITEM, LANDED_TABLES, PLAYLIST_ITEM
 from reelstats.sources.landing import append_table
 from reelstats.sources.pages import body_items
+from reelstats.sources.snapshot_csv import read_snapshot
 from reelstats.storage.scratch import scratch_scope, stage_and_measure
 
 logger = logging.getLogger(__name__)
@@ -70,3 +71,9 @@ def page_tables(calls: DataFrame) -> dict[str, DataFrame]:
         "video_pages": answers("videos"),
         "comment_pages": answers("commentThreads").dropna(subset=["video_id"]),
     }
+
+
+def land_snapshot(spark: SparkSession, folder: str, landing: str, run_id: int) -> None:
+    """Append the CSV snapshot in `folder` to the snapshot feed, as the rows of one run."""
+    arrival = {"run_id": F.lit(run_id), "landed_at": F.current_timestamp()}
+    append_table(read_snapshot(spark, folder).withColumns(arrival), landing, "snapshot_feed")

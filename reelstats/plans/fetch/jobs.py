@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.measures import zero_if_null
 from reelstats.operators.joins import lookup_join
 from reelstats.plans.fetch.channels import uploads_playlists
+from reelstats.plans.fetch.comments import latest_comment_lists
 from reelstats.plans.fetch.playlists import Quota, listed_ids, quota_picks
 from reelstats.plans.fetch.videos import item_faults, wide_rows
 from reelstats.sources.landing import read_table
@@ -113,6 +114,11 @@ def store_video_details(video_pages: DataFrame, destination: str) -> tuple[DataF
     return details, counts.get["unreadable_pages"]
 
 
+def store_comment_lists(comment_pages: DataFrame, destination: str) -> DataFrame:
+    """Replace the table of each video's first comments, and return it."""
+    return replace_table(latest_comment_lists(comment_pages), destination, "comments")
+
+
 def screen_videos(video_pages: DataFrame, destination: str) -> ScreenedVideos:
     """Write each video item to `verdict=sound` or, with its `faults`, to `verdict=quarantined`.
 

@@ -11,7 +11,6 @@ from reelstats.sources.landing import read_table, read_tables
 from reelstats.sources.pages import channel_items, drop_repeated_pages, video_items
 from reelstats.sources.snapshot_csv import read_snapshot
 from reelstats.storage.scratch import scratch_path
-from reelstats.storage.table_set import replace_table
 
 
 def fetch_snapshot_job(spark: SparkSession, landing: str) -> DataFrame:
@@ -116,8 +115,8 @@ def listed_video_lookup(spark: SparkSession, landing: str) -> DataFrame:
 
 def video_comment_lists(spark: SparkSession, landing: str) -> DataFrame:
     """Replace the table of each video's first ten comments and return it."""
-    lists = comments.latest_comment_lists(read_table(spark, landing, "comment_pages"))
-    return replace_table(lists, scratch_path(spark, "comments"), "comments")
+    pages = read_table(spark, landing, "comment_pages")
+    return jobs.store_comment_lists(pages, scratch_path(spark, "comments"))
 
 
 def video_item_quarantine(spark: SparkSession, landing: str) -> DataFrame:

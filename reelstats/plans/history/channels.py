@@ -18,7 +18,7 @@ _GAINS = {
 
 
 def channel_growth(channel_pages: DataFrame) -> DataFrame:
-    """For each channel id, how far each statistic moved from its first readable value to its last."""
+    """Per channel id, how far each statistic moved from its first readable value to its last."""
 
     def runs_with(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col("run_id"))

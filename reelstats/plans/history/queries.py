@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans.history import channels, schedule, videos
-from reelstats.plans.history.state import VideoState
+from reelstats.plans.history import channels, schedule, state, videos
 from reelstats.sources.landing import read_table, read_tables
 from reelstats.storage.scratch import scratch_path
-from reelstats.storage.table_set import replace_table
 
 
 def video_state_upsert(spark: SparkSession, landing: str) -> DataFrame:
     """Seed a current-state table from the first snapshot, merge the later runs and return it."""
-    state = VideoState(spark, scratch_path(spark, "video-state"))
-    state.seed(read_table(spark, landing, "video_snapshot"))
-    state.merge_backlog(read_table(spark, landing, "snapshot_feed"))
-    return state.read()
+    snapshot, feed = read_tables(spark, landing, "video_snapshot", "snapshot_feed")
+    destination = scratch_path(spark, "video-state")
+    state.merge_into_state(snapshot, destination)
+    return state.merge_into_state(feed, destination)
 
 
 def snapshot_changes(spark: SparkSession, landing: str) -> DataFrame:
@@ -31,8 +29,8 @@ def video_view_growth(spark: SparkSession, landing: str) -> DataFrame:
 
 def video_title_history(spark: SparkSession, landing: str) -> DataFrame:
     """Write the versions of each video's title and channel name, and return them."""
-    history = videos.title_history(read_table(spark, landing, "snapshot_feed"))
-    return replace_table(history, scratch_path(spark, "title-history"), "title_history")
+    feed = read_table(spark, landing, "snapshot_feed")
+    return videos.store_title_history(feed, scratch_path(spark, "title-history"))
 
 
 def channel_growth(spark: SparkSession, landing: str) -> DataFrame:

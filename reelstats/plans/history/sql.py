@@ -12,7 +12,9 @@ FROM (FROM videos UNION ALL BY NAME FROM readings)
 QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY run_id DESC NULLS LAST) = 1
 """
 
-_TRACKED = "channel_title title description tags view_count like_count comment_count definition caption"
+_TRACKED = (
+    "channel_title title description tags view_count like_count comment_count definition caption"
+)
 _DIFFERENCES = {name: f"n.{name} IS DISTINCT FROM o.{name}" for name in _TRACKED.split()}
 
 CHANGES_BETWEEN_RUNS = f"""

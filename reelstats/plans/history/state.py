@@ -56,6 +56,19 @@ class VideoState:
         self._table.upsert(usable_rows(rows).withColumn("seeded", F.lit(seeded)))
 
 
+def merge_into_state(snapshots: DataFrame, destination: str) -> DataFrame:
+    """Merge snapshots into the current-state video table, and return it.
+
+    A snapshot without a `run_id` column seeds the table.
+    """
+    state = VideoState(snapshots.sparkSession, destination)
+    if "run_id" in snapshots.columns:
+        state.merge_backlog(snapshots)
+    else:
+        state.seed(snapshots)
+    return state.read()
+
+
 def _newest_readings(rows: DataFrame) -> DataFrame:
     """Each column's greatest value within a video's greatest run, in a single aggregation."""
     return rows.groupBy("video_id").agg(

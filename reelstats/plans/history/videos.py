@@ -14,6 +14,7 @@ from reelstats.functions.times import SECONDS_PER_HOUR, seconds_between
 from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.plans.grains import readings_of
 from reelstats.storage.scratch import stage
+from reelstats.storage.table_set import replace_table
 
 TRACKED_COLUMNS = (
     "channel_title",
@@ -109,6 +110,11 @@ def title_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def store_title_history(feed: DataFrame, destination: str) -> DataFrame:
+    """Replace the table of each video's versions of title and channel name, and return it."""
+    return replace_table(title_history(feed), destination, "title_history")
+
+
 def _video_history() -> WindowSpec:
     return Window.partitionBy("video_id").orderBy("run_id")
 

@@ -16,6 +16,8 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
+_RANKED_VIDEO = ("channel_title", "rank_no", "video_id", "title", "view_count")
+
 
 def average_views(videos: DataFrame) -> DataFrame:
     """Channels ranked by their mean views per video. Ties share a rank; unknown views have none."""
@@ -38,14 +40,14 @@ def top_videos(videos: DataFrame, count: int = VIDEOS_PER_CHANNEL) -> DataFrame:
     """Each channel's most viewed videos."""
     viewed = videos.where(F.col("view_count").isNotNull())
     ranked = top_per_group(viewed, ["channel_title"], [F.desc("view_count"), "video_id"], count)
-    return ranked.select("channel_title", "rank_no", "video_id", "title", "view_count")
+    return ranked.select(*_RANKED_VIDEO)
 
 
 def least_engaging(videos: DataFrame, count: int = VIDEOS_PER_CHANNEL) -> DataFrame:
     """Each channel's videos with the fewest likes and comments per thousand views."""
     engaged = videos.where(F.col("engagement").isNotNull())
     ranked = top_per_group(engaged, ["channel_title"], ["engagement", "video_id"], count)
-    return ranked.select("channel_title", "rank_no", "video_id", "title", "view_count", "engagement")
+    return ranked.select(*_RANKED_VIDEO, "engagement")
 
 
 def view_ranking(videos: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How the make-up of a video relates to its views and engagement. `videos` has one row per video."""
+"""How a video's make-up relates to its views and engagement. `videos` has one row per video."""
 
 from __future__ import annotations
 
@@ -82,12 +82,12 @@ def correlations(videos: DataFrame) -> DataFrame:
     # Rows without values, so that a pair that no video has is still listed.
     pairs = videos.sparkSession.range(len(names), numPartitions=1).toDF("pair_no")
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    measure_a, measure_b = (F.lit(list(side))[F.col("pair_no")] for side in zip(*names, strict=True))
+    pair = F.lit([list(pair) for pair in names])[F.col("pair_no")]
     return (
         videos.select(F.inline(F.array(*points)))
         .dropna()
         .unionByName(pairs, allowMissingColumns=True)
         .groupBy("pair_no")
         .agg(F.count("x").alias("videos"), F.when(both_vary, F.corr("x", "y")).alias("correlation"))
-        .select(measure_a.alias("measure_a"), measure_b.alias("measure_b"), "videos", "correlation")
+        .select(pair[0].alias("measure_a"), pair[1].alias("measure_b"), "videos", "correlation")
     )

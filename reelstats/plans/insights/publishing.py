@@ -83,7 +83,7 @@ def release_slots(videos: DataFrame, min_videos: int = MIN_VIDEOS_PER_SLOT) -> D
 
 
 def monthly_trend(videos: DataFrame) -> DataFrame:
-    """Each channel's uploads and mean views by month, with a running total and a three-month mean."""
+    """Each channel's uploads and mean views by month, with a running total and a moving mean."""
     month = F.col("publish_month")
     months = (
         videos.where(F.col("published_at").isNotNull())
@@ -97,22 +97,24 @@ def monthly_trend(videos: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("channel_title").orderBy("month_no")
     recent = history.rangeBetween(1 - TREND_MONTHS, Window.currentRow)
+    moving_mean = F.try_divide(F.sum("views").over(recent), F.sum("viewed").over(recent))
     return months.withColumn("month_no", F.year(month) * 12 + F.month(month)).select(
         "channel_title",
         "publish_month",
         "uploads",
         F.sum("uploads").over(history).alias("uploads_to_date"),
         F.try_divide("views", "viewed").alias("avg_views"),
-        F.try_divide(F.sum("views").over(recent), F.sum("viewed").over(recent)).alias("avg_views_3m"),
+        moving_mean.alias("avg_views_3m"),
     )
 
 
 def upload_cadence(videos: DataFrame) -> DataFrame:
     """Each channel's first and last upload, and the mean, exact median and longest gap in hours."""
+    first, last = F.min("at").alias("first"), F.max("at").alias("last")
     gaps = stage(
         _upload_gaps(videos)
         .groupBy("channel_title", "gap")
-        .agg(F.sum("uploads").alias("uploads"), F.min("at").alias("first"), F.max("at").alias("last")),
+        .agg(F.sum("uploads").alias("uploads"), first, last),
         "upload-gaps",
     )
     channels = gaps.groupBy("channel_title").agg(

@@ -49,17 +49,13 @@ def assign_topics(videos: DataFrame, topics: int = TOPICS, seed: int = 0) -> Dat
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="counts")
     rarity = Vectors.dense(np.log(video_count / np.array(list(vocabulary.values()))))
     weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-    vectors = stage(
-        weigher.transform(counter.transform(documents)).select(*carried, "features"), "video-vectors"
-    )
+    weighted = weigher.transform(counter.transform(documents))
+    vectors = stage(weighted.select(*carried, "features"), "video-vectors")
     has_terms = F.size(F.unwrap_udt("features")["values"]) > 0
 
     clustering = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=seed)
     model = clustering.fit(vectors.where(has_terms))
-    labels = [
-        ", ".join(terms[index] for index in np.argsort(-centre)[:TERMS_PER_TOPIC] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
+    labels = [_top_terms(centre, terms) for centre in model.clusterCenters()]
     return (
         model.transform(vectors.where(has_terms))
         .withColumn("top_terms", F.lit(labels)[F.col("topic")])
@@ -82,5 +78,10 @@ def topic_performance(assigned: DataFrame) -> DataFrame:
 def _vocabulary(documents: DataFrame, video_count: int) -> dict[str, int]:
     """The most widely used of the telling words, with the number of videos that use each."""
     usage = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = usage.where(F.col("count").between(MIN_VIDEOS_PER_TERM, MAX_SHARE_PER_TERM * video_count))
-    return dict(telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE))
+    is_telling = F.col("count").between(MIN_VIDEOS_PER_TERM, MAX_SHARE_PER_TERM * video_count)
+    return dict(usage.where(is_telling).orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE))
+
+
+def _top_terms(centre: np.ndarray, terms: list[str]) -> str:
+    heaviest = np.argsort(-centre)[:TERMS_PER_TOPIC]
+    return ", ".join(terms[index] for index in heaviest if centre[index] > 0)

@@ -9,7 +9,6 @@ from reelstats.plans.snapshots import archive, cleaning, quality, repair
 from reelstats.sources.landing import read_table, read_tables
 from reelstats.sources.snapshot_csv import read_snapshot, unpack_files, write_snapshot
 from reelstats.storage.scratch import scratch_path
-from reelstats.storage.table_set import replace_table
 
 
 def snapshot_csv_read(spark: SparkSession, landing: str) -> DataFrame:
@@ -60,8 +59,8 @@ def duplicate_video_audit(spark: SparkSession, landing: str) -> DataFrame:
 
 def derived_column_repair(spark: SparkSession, landing: str) -> DataFrame:
     """Write the snapshot with its derived columns repaired, and return the rows that changed."""
-    repaired = repair.repair_derived_columns(read_table(spark, landing, "video_snapshot"))
-    written = replace_table(repaired, scratch_path(spark, "repaired"), "repaired_snapshot")
+    snapshot = read_table(spark, landing, "video_snapshot")
+    written = repair.store_repaired_snapshot(snapshot, scratch_path(spark, "repaired"))
     return written.where(F.col("repaired") != "").select(
         "video_id",
         "publish_day_name",

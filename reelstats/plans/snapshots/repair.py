@@ -10,6 +10,7 @@ from reelstats.functions.parsing import parse_duration, parse_snapshot_time
 from reelstats.functions.text import names_where, quoted_tags
 from reelstats.functions.times import written_day_name
 from reelstats.schemas import SNAPSHOT, STRING
+from reelstats.storage.table_set import replace_table
 
 # A stored number within this share of the recomputed one differs only by how it was printed.
 RELATIVE_TOLERANCE = 1e-6
@@ -42,6 +43,11 @@ def repair_derived_columns(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def store_repaired_snapshot(snapshot: DataFrame, destination: str) -> DataFrame:
+    """Write the whole snapshot with its derived columns repaired, and return it."""
+    return replace_table(repair_derived_columns(snapshot), destination, "repaired_snapshot")
+
+
 def _is_stale(name: str, fresh: Column) -> Column:
     stored = F.col(name)
     if SNAPSHOT[name].dataType == STRING:

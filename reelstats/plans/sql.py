@@ -145,7 +145,8 @@ VIDEO_ITEMS = f"""video_items AS (
 
 COMMENT_ANSWERS = f"""comment_answers AS (
     SELECT page_id, run_id, video_id,
-           [thread ->> '$.snippet.topLevelComment.snippet.textOriginal' FOR thread IN items] AS texts
+           [thread ->> '$.snippet.topLevelComment.snippet.textOriginal' FOR thread IN items]
+               AS texts
     FROM {answers("comment_pages")} WHERE items IS NOT NULL)"""
 
 # Records and fields are found by counting quotes: a separator counts only after an even number.

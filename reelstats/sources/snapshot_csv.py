@@ -64,7 +64,13 @@ def read_snapshot(spark: SparkSession, folder: str, with_file_id: bool = False)
 
     An empty, missing or unreadable field is null and extra fields are ignored, so a bad record
     stops nothing. Set `with_file_id` for a folder that `unpack_files` wrote with that option.
+
+    A folder that Spark has begun to write and has not committed is refused. It would read as an
+    empty snapshot, and loading that would empty the warehouse.
     """
+    begun = files.exists(spark, f"{folder}/_temporary")
+    if begun and not files.exists(spark, f"{folder}/_SUCCESS"):
+        raise ValueError(f"the snapshot in {folder} has not been written completely")
     lead = {"file_id": BIGINT} if with_file_id else {}
     fields = (
         spark.read.schema(struct(**lead, **dict.fromkeys(HEADER, STRING)))
@@ -91,12 +97,6 @@ def write_snapshot(snapshot: DataFrame, folder: str) -> None:
     writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
-def is_unfinished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has begun to write the folder and has not committed it."""
-    begun = files.exists(spark, f"{folder}/_temporary")
-    return begun and not files.exists(spark, f"{folder}/_SUCCESS")
-
-
 def split_records(snapshot_files: DataFrame) -> DataFrame:
     """The raw `record`s of files that were landed as table rows; no headers or blank lines."""
     records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))

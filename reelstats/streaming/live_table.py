@@ -40,7 +40,8 @@ class LiveTable(ABC):
 
         The checkpoint is kept with the result, so a new start resumes where the last one stopped.
         """
-        trigger = {"availableNow": True} if once else {"processingTime": f"{REFRESH_SECONDS} seconds"}
+        interval = f"{REFRESH_SECONDS} seconds"
+        trigger = {"availableNow": True} if once else {"processingTime": interval}
         return (
             self.prepare(stream_table(self.spark, landing, self.source, files_per_batch))
             .writeStream.foreachBatch(self._apply_batch)

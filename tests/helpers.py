@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,12 @@ def frame(spark: SparkSession, records: Iterable, schema: str | StructType) -> D
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def failing(spark: SparkSession, column: str = "value") -> DataFrame:
+    """A table of one text column whose only task fails."""
+    outage = F.when(F.col("id") == 0, F.raise_error("made-up outage")).otherwise("")
+    return spark.range(1, numPartitions=1).select(outage.alias(column))
+
+
 def land(folder: Path, name: str, records: Iterable[Mapping]) -> str:
     """Add one file to a table of the landing folder, and return that folder."""
     table_folder = folder / f"{name}.parquet"

@@ -67,8 +67,10 @@ PAGE_TIMES = [
     "2023-12-31T23:59:59.5-08:00",
 ]
 DURATIONS = [None, "", "P", "PT", "P1M", "10:05", "P0D", "P2W", "P1DT2H", "PT1H2M3S", "PT4.5S"]
+SECONDS = [None, math.nan, -1.0, 0.0, 4.5, 60.0, 240.0, 1200.0, 3600.0, 3723.0]
 COUNTS = [None, math.nan, math.inf, 0.0, 1.0, 2.0, 7.0, 7.0, 40.0, 20000001.0, 2.0**33]
-NUMBER_TEXTS = [None, "", "0", "12", " 12 ", "2.5e3", "+7", "1,204", "12K", "inf", "NaN", "3d", "5."]
+UNREADABLE_NUMBERS = ["1,204", "12K", "inf", "NaN", "3d", "5."]
+NUMBER_TEXTS = [None, "", "0", "12", " 12 ", "2.5e3", "+7", *UNREADABLE_NUMBERS]
 FLAG_TEXTS = [None, "", "true", "false", "True", "FALSE", "yes", "1", " true"]
 DEFINITIONS = [None, "", "hd", "hd", "HD", "sd"]
 BROKEN_BODIES = [
@@ -151,7 +153,7 @@ def _wide_row(random, video_ids):
         "definition": pick(DEFINITIONS),
         "caption": pick([None, True, False, False]),
         "publish_day_name": pick([None, "Monday", "Friday", "Sunday", "monday"]),
-        "duration_secs": pick([None, math.nan, -1.0, 0.0, 4.5, 60.0, 240.0, 1200.0, 3600.0, 3723.0]),
+        "duration_secs": pick(SECONDS),
         "tags_count": pick([None, 0, 3, 5]),
         "title_length": pick([None, 0, 1, 4, 17]),
     }
@@ -229,7 +231,9 @@ def _video_page(random):
             publishedAt=PAGE_TIMES,
         )
         counts = ("viewCount", "likeCount", "favouriteCount", "favoriteCount", "commentCount")
-        details = _json_object(random, duration=DURATIONS, definition=DEFINITIONS, caption=FLAG_TEXTS)
+        details = _json_object(
+            random, duration=DURATIONS, definition=DEFINITIONS, caption=FLAG_TEXTS
+        )
         video = _json_object(
             random,
             id=VIDEO_IDS[:36],
