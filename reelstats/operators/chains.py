@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import broadcast_if_small, lookup_join
+from reelstats.operators.groups import split_heavy_groups
+from reelstats.operators.joins import lookup_join
 from reelstats.storage.scratch import stage_and_measure
 
 # A chain of up to this many links is walked inside one row. Longer ones are walked by joins.
@@ -22,14 +23,9 @@ def walk_chains(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     or unknown `next_token`, or before a link that it has visited. The result has the `chain`
     columns, `token`, `step_no` from 1, and `weight_before`, the summed weight of the earlier steps.
     """
-    oversized = links.groupBy(*chain).count().where(F.col("count") > SHORT_CHAIN_LINKS)
-    long_chains, (found,) = stage_and_measure(oversized, "long-chains", F.count("*"))
-    if not found:
-        return _walk_in_rows(links, chain)
-    long_chains = broadcast_if_small(long_chains)
-    short = lookup_join(links, long_chains, chain, "left_anti")
-    long = lookup_join(links, long_chains, chain, "left_semi")
-    return _walk_in_rows(short, chain).unionByName(_walk_by_doubling(long, chain))
+    short, long = split_heavy_groups(links, chain, SHORT_CHAIN_LINKS)
+    steps = _walk_in_rows(short, chain)
+    return steps if long is None else steps.unionByName(_walk_by_doubling(long, chain))
 
 
 def _walk_in_rows(links: DataFrame, chain: Sequence[str]) -> DataFrame:

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelstats.functions.measures import zero_if_null
+from reelstats.operators.groups import split_heavy_groups
 from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.storage.scratch import stage
 
 # Numbers are sliced by their logarithm, which suits heavy tails and takes no pass over the data.
-# A slice spans a thousandth of its values, and all finite doubles make fewer than 1.5M slices.
-SLICES_PER_LOG_UNIT = 1_000
+# A slice spans a hundredth of its values. Counts below ten billion make about 2,300 slices, and all
+# finite doubles fewer than 150,000.
+SLICES_PER_LOG_UNIT = 100
 
 _SLICE = "_slice"
 
@@ -53,9 +55,8 @@ def number_rows(
     slices = sliced.groupBy(*groups, _SLICE).agg(
         F.count("*").alias("_rows"), F.min("_row").alias("_first_row")
     )
-    shifts = slices.select(
-        *groups, _SLICE, (_before_slice("_rows", groups) - F.col("_first_row")).alias("_shift")
-    )
+    rows_before = _sum_before("_rows", Window.partitionBy(*groups).orderBy(_SLICE))
+    shifts = slices.select(*groups, _SLICE, (rows_before - F.col("_first_row")).alias("_shift"))
     # Without groups there is one row per shuffle partition, and so no size to check.
     shifts = broadcast_if_small(stage(shifts, "slice-shifts")) if groups else F.broadcast(shifts)
     return lookup_join(sliced, shifts, [*groups, _SLICE]).select(
@@ -72,54 +73,68 @@ def running_totals(frame: DataFrame, order: Column, measures: Sequence[str]) ->
     return _accumulate(sliced, _slice_offsets(sliced, [], measures), [], order, measures)
 
 
-def exact_medians(levels: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
+def exact_medians(
+    stored: DataFrame, groups: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Each group's `median` of a finite `value`, and the number of `observations` behind it.
 
-    `levels` has one row per group and value, which was observed `weight` times. An even number
-    gives the mean of the middle two, and nulls are skipped. Only the one or two slices that hold a
-    group's middle are sorted.
+    A row stands for `weight` observations, or for one. An even number of them gives the mean of the
+    middle two, and nulls are skipped. A light group is sorted whole. Of a heavy one, only the
+    distinct values in the one or two slices that hold its middle are sorted.
     """
-    counts = levels.where(F.col(value).isNotNull()).select(
-        *groups, value, F.col(weight).alias("n"), _magnitude_slice(F.col(value)).alias(_SLICE)
+    observed = stored.where(F.col(value).isNotNull()).select(
+        *groups, value, (F.col(weight) if weight else F.lit(1)).alias("n")
     )
-
-    def holds_middle(before: Column, size: Column) -> Column:
-        return (2 * before <= F.col("n_total")) & (2 * (before + size) >= F.col("n_total"))
-
-    middle_slices = _slice_offsets(counts, groups, ["n"]).where(
-        holds_middle(F.col("n_before"), F.col("n_inside"))
+    light, heavy = split_heavy_groups(observed, groups)
+    by_value = Window.partitionBy(*groups).orderBy(value)
+    placed = light.withColumns(
+        {"n_through": _sum_through("n", by_value), "n_total": _sum_of_all("n", by_value)}
     )
+    if heavy is not None:
+        levels = heavy.groupBy(*groups, value).agg(F.sum("n").alias("n"))
+        sliced = levels.withColumn(_SLICE, _magnitude_slice(F.col(value)))
+        middle_slices = _slice_offsets(sliced, groups, ["n"]).where(
+            _holds_middle(F.col("n_before"), F.col("n_before") + F.col("n_inside"))
+        )
+        placed = placed.unionByName(_accumulate(sliced, middle_slices, groups, F.col(value), ["n"]))
     return (
-        _accumulate(counts, middle_slices, groups, F.col(value), ["n"])
-        .where(holds_middle(F.col("n_through") - F.col("n"), F.col("n")))
+        placed.where(_holds_middle(F.col("n_through") - F.col("n"), F.col("n_through")))
         .groupBy(*groups)
         .agg(F.avg(value).alias("median"), F.max("n_total").alias("observations"))
     )
 
 
+def _holds_middle(before: Column, through: Column) -> Column:
+    return F.col("n_total").between(2 * before, 2 * through)
+
+
 def _magnitude_slice(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * SLICES_PER_LOG_UNIT)
 
 
-def _before_slice(measure: str, groups: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return zero_if_null(F.sum(measure).over(earlier))
+def _sum_before(measure: str, ordered: WindowSpec) -> Column:
+    return zero_if_null(F.sum(measure).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _sum_through(measure: str, ordered: WindowSpec) -> Column:
+    return F.sum(measure).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _sum_of_all(measure: str, ordered: WindowSpec) -> Column:
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(measure).over(everything)
 
 
 def _slice_offsets(sliced: DataFrame, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """For each slice, every measure's sum inside it, before it and over its whole group."""
-    whole_group = (
-        Window.partitionBy(*groups)
-        .orderBy(_SLICE)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    by_slice = Window.partitionBy(*groups).orderBy(_SLICE)
     slices = sliced.groupBy(*groups, _SLICE).agg(*[F.sum(name).alias(name) for name in measures])
     return slices.select(
         *groups,
         _SLICE,
         *[F.col(name).alias(f"{name}_inside") for name in measures],
-        *[_before_slice(name, groups).alias(f"{name}_before") for name in measures],
-        *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in measures],
+        *[_sum_before(name, by_slice).alias(f"{name}_before") for name in measures],
+        *[_sum_of_all(name, by_slice).alias(f"{name}_total") for name in measures],
     )
 
 
@@ -131,15 +146,11 @@ def _accumulate(
     measures: Sequence[str],
 ) -> DataFrame:
     """Running totals for the rows of the slices that `offsets` lists."""
-    so_far = (
-        Window.partitionBy(*groups, _SLICE)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(order)
     return lookup_join(sliced, offsets, [*groups, _SLICE]).select(
         *[name for name in sliced.columns if name != _SLICE],
         *[
-            (F.col(f"{name}_before") + F.sum(name).over(so_far)).alias(f"{name}_through")
+            (F.col(f"{name}_before") + _sum_through(name, in_slice)).alias(f"{name}_through")
             for name in measures
         ],
         *[f"{name}_total" for name in measures],

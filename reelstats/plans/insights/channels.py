@@ -77,8 +77,7 @@ def breakout_videos(videos: DataFrame, factor: float = BREAKOUT_FACTOR) -> DataF
         ),
         "viewed-videos",
     )
-    levels = viewed.groupBy("channel_title", "view_count").count()
-    medians = stage(exact_medians(levels, ["channel_title"], "view_count", "count"), "medians")
+    medians = stage(exact_medians(viewed, ["channel_title"], "view_count"), "medians")
     return (
         salted_join(viewed, medians, ["channel_title"], weight="observations", spread_by="video_id")
         .where((F.col("median") > 0) & (F.col("view_count") >= factor * F.col("median")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans.grains import read_videos
 from reelstats.plans.insights import audience, channels, content, dashboard, publishing, tags
+from reelstats.plans.insights.cadence import upload_cadence
 from reelstats.plans.warehouse.jobs import load_snapshot
 from reelstats.sources.landing import read_table, read_tables
 from reelstats.storage.scratch import scratch_path
@@ -81,7 +82,7 @@ def channel_release_slot(spark: SparkSession, landing: str) -> DataFrame:
 
 def channel_upload_cadence(spark: SparkSession, landing: str) -> DataFrame:
     """The gaps between each channel's uploads."""
-    return publishing.upload_cadence(read_videos(spark, landing))
+    return upload_cadence(read_videos(spark, landing))
 
 
 def channel_monthly_trend(spark: SparkSession, landing: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import chains, joins, pairs, ranking
+from reelstats.operators import chains, groups, joins, pairs, ranking
 from reelstats.operators.components import connected_components
 from reelstats.operators.moments import cross_products
 from tests.helpers import assert_same_rows, executed_plan, frame, rows
@@ -82,7 +82,9 @@ def test_running_totals_within_and_across_slices(spark):
     ]
 
 
-def test_medians_are_exact(spark):
+@pytest.mark.parametrize("light_group_rows", [10_000, 1])
+def test_medians_are_exact(spark, monkeypatch, light_group_rows):
+    monkeypatch.setattr(groups, "LIGHT_GROUP_ROWS", light_group_rows)
     random = Random(2)
     samples = {
         "one": [3.0],

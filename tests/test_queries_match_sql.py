@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelstats.operators import chains, groups, joins, pairs
 from reelstats.plans.fetch import queries as fetch
 from reelstats.plans.fetch import sql as fetch_sql
 from reelstats.plans.history import queries as history
@@ -93,3 +94,29 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, any_landing, query):
     assert_matches_sql(query(spark, any_landing), STATEMENTS[query], any_landing)
+
+
+SIZE_AWARE_QUERIES = [
+    fetch.channel_uploads_playlist,
+    fetch.playlist_page_walk,
+    warehouse.star_info,
+    insights.channel_breakout_videos,
+    insights.channel_upload_cadence,
+    insights.duration_band_engagement,
+    insights.tag_pair_performance,
+    insights.video_view_ranking,
+    history.snapshot_changes,
+]
+
+
+@pytest.mark.parametrize("query", SIZE_AWARE_QUERIES, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_when_everything_counts_as_large(
+    spark, messy_landing, settings, monkeypatch, query
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(groups, "LIGHT_GROUP_ROWS", 2)
+    monkeypatch.setattr(chains, "SHORT_CHAIN_LINKS", 2)
+    monkeypatch.setattr(pairs, "BLOCK_ITEMS", 2)
+    assert_matches_sql(query(spark, messy_landing), STATEMENTS[query], messy_landing)
