@@ -105,7 +105,9 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Replace the six warehouse tables with a CSV snapshot."""
-    load_snapshot_folder(spark, options.snapshot, options.warehouse)
+    load_snapshot_folder(
+        spark, options.snapshot, options.warehouse, options.run_id, resume=options.resume
+    )
 
 
 def _fetch_and_load(spark: SparkSession, options: Namespace) -> None:
@@ -169,7 +171,9 @@ def _build_parser() -> ArgumentParser:
 
     fetch = add("fetch", _fetch, "landing", "snapshot")
     fetch.add_argument("--quota", action="store_true", help="keep only the videos within the quota")
-    add("load", _load, "snapshot", "warehouse")
+    load = add("load", _load, "snapshot", "warehouse")
+    load.add_argument("--run-id", type=int, help="the run that took the snapshot")
+    load.add_argument("--resume", action="store_true", help="finish a failed load of that run")
     both = add("fetch-and-load", _fetch_and_load, "landing", "snapshot", "warehouse")
     for command in (fetch, both):
         command.add_argument("--run-id", type=int, help="default: the newest run")

@@ -200,7 +200,7 @@ WITH {VIDEOS}, {VIDEO_TAGS}, tried AS (
     WHERE engagement IS NOT NULL GROUP BY ALL HAVING count(*) >= 3)
 SELECT channel_title,
        row_number() OVER (PARTITION BY channel_title
-                          ORDER BY round(tag_engagement, 6) DESC, tag)::INT AS rank_no,
+                          ORDER BY tag_engagement::FLOAT DESC, tag)::INT AS rank_no,
        tag, videos, tag_engagement, tag_engagement / nullif(usual, 0) AS lift
 FROM tried
 JOIN (SELECT channel_title, avg(engagement) AS usual FROM videos GROUP BY ALL) USING (channel_title)

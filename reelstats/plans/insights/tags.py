@@ -49,8 +49,8 @@ def best_tags(
         .agg(F.count("*").alias("videos"), F.avg("engagement").alias("tag_engagement"))
         .where(F.col("videos") >= min_videos)
     )
-    # Six decimals keep the order in which doubles were summed from deciding a tie.
-    best_first = [F.round("tag_engagement", 6).desc(), "tag"]
+    # Tags on the same videos tie. Single precision keeps the order of summing from deciding that.
+    best_first = [F.col("tag_engagement").cast("float").desc(), "tag"]
     usual = videos_of(snapshot).groupBy("channel_title").agg(F.avg("engagement").alias("usual"))
     return (
         top_per_group(tried, ["channel_title"], best_first, count)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.text import words
 from reelstats.storage.scratch import stage, stage_and_measure
 
-TOPICS = 12
+TOPICS = 24
 TERMS_PER_TOPIC = 8
 # The model's size is TOPICS * VOCABULARY_SIZE numbers, whatever the number of videos.
 VOCABULARY_SIZE = 20_000

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans.fetch.jobs import FetchReport, fetch_snapshot
-from reelstats.plans.snapshots.cleaning import clean_rows
+from reelstats.plans.snapshots.cleaning import UNUSED_COLUMNS, clean_rows
 from reelstats.plans.warehouse.audits import table_sizes
 from reelstats.plans.warehouse.star import build_star
 from reelstats.sources.snapshot_csv import read_snapshot
@@ -31,24 +31,33 @@ class LoadedTable:
     column_count: int
 
 
-def load_snapshot(snapshot: DataFrame, destination: str, run_id: int | None = None) -> TableSet:
-    """Clean a snapshot that is stored as a table and replace the six tables with it."""
+def load_snapshot(
+    snapshot: DataFrame, destination: str, run_id: int | None = None, *, resume: bool = False
+) -> TableSet:
+    """Clean a snapshot that is stored as a table and replace the six tables with it.
+
+    Raises `TableLoadError`, with their names, if any tables could not be written. With `resume`, a
+    second attempt at the same run writes only those.
+    """
     warehouse = TableSet(snapshot.sparkSession, destination)
     with scratch_scope(warehouse.spark):
-        warehouse.replace(build_star(clean_rows(snapshot)), run_id)
+        warehouse.replace(build_star(clean_rows(snapshot)), run_id, resume=resume)
     return warehouse
 
 
-def load_snapshot_folder(spark: SparkSession, folder: str, destination: str) -> list[LoadedTable]:
-    """Clean the CSV snapshot in `folder`, replace the six tables with it and report their sizes.
-
-    Raises `TableLoadError`, with their names, if any tables could not be written.
-    """
-    warehouse = TableSet(spark, destination)
+def load_snapshot_folder(
+    spark: SparkSession,
+    folder: str,
+    destination: str,
+    run_id: int | None = None,
+    *,
+    resume: bool = False,
+) -> list[LoadedTable]:
+    """`load_snapshot` for the CSV snapshot in `folder`. Report the sizes of the loaded tables."""
     with scratch_scope(spark):
         # The text is parsed once. Each table then reads only its own columns of the staged rows.
-        clean = stage(clean_rows(read_snapshot(spark, folder)), "clean-snapshot")
-        warehouse.replace(build_star(clean))
+        snapshot = stage(read_snapshot(spark, folder).drop(*UNUSED_COLUMNS), "snapshot")
+        warehouse = load_snapshot(snapshot, destination, run_id, resume=resume)
     sizes = [LoadedTable(*row) for row in table_sizes(warehouse.read_all()).collect()]
     logger.info("loaded %s: %s", destination, sizes)
     return sizes
@@ -62,4 +71,4 @@ def fetch_and_load(
     The stages share nothing but that folder, so `load_snapshot_folder` can be run again alone.
     """
     fetched = fetch_snapshot(spark, landing, folder, run_id, listed_only=False)
-    return fetched, load_snapshot_folder(spark, folder, destination)
+    return fetched, load_snapshot_folder(spark, folder, destination, fetched.run_id)

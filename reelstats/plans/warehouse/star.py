@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.groups import split_heavy_groups
 from reelstats.operators.joins import broadcast_if_small, is_small, lookup_join
 from reelstats.operators.ranking import number_rows
 from reelstats.plans.grains import greatest_values, with_engagement
@@ -73,11 +74,19 @@ def resolve_info(star: Star) -> DataFrame:
 
 
 def reassemble(star: Star) -> DataFrame:
-    """The wide view: every combination of a video's rows in `info` and the detail tables."""
-    # The tables in which a video seldom has two rows share one partitioning. `count` has a row for
-    # every reading, so it comes last, in a join that can split a video with very many of them.
-    narrow = resolve_info(star).join(star["publish_info"], "video_id")
-    wide = lookup_join(star["count"], narrow.join(star["description"], "video_id"), ["video_id"])
+    """The wide view: every combination of a video's rows in `info` and the detail tables.
+
+    Each table is shuffled once. `count` has a row for every reading, so the videos with very many
+    of them are set apart, for a join that can be split.
+    """
+    described = resolve_info(star)
+    for name in ("publish_info", "description"):
+        described = described.join(star[name], "video_id")
+    light, heavy = split_heavy_groups(star["count"].dropna(subset=["video_id"]), ["video_id"])
+    wide = light.join(described, "video_id")
+    if heavy is not None:
+        few = described.join(heavy.select("video_id").distinct(), "video_id", "left_semi")
+        wide = wide.unionByName(lookup_join(heavy, few, ["video_id"]))
     return wide.select(*[name for name in SNAPSHOT.names if name in wide.columns])
 
 

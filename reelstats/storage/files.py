@@ -23,9 +23,11 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The contents of a small text file."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small text file, or None if there is no such file."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

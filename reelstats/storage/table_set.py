@@ -81,18 +81,28 @@ class TableSet:
         self._point_views(database)
         files.write_text(self.spark, self._database_file, database)
 
-    def replace(self, tables: Mapping[str, DataFrame], run_id: int | None = None) -> None:
+    def replace(
+        self, tables: Mapping[str, DataFrame], run_id: int | None = None, *, resume: bool = False
+    ) -> None:
         """Write the tables side by side and release them.
 
         Every table is tried. If any fails, nothing is released and `TableLoadError` names the
-        failed ones; the same call can then simply be made again.
+        failed ones; the same call can then simply be made again. With `resume`, it keeps the tables
+        that the failed call completed for the same run, so that run's rows must not have changed.
         """
         previous = self.release()
         number = previous.number + 1 if previous else 0
+        receipt = None if run_id is None else f"release {number} of run {run_id}"
 
         def write(name: str) -> int:
             folder = self._table_folder(number, name)
-            tables[name].write.mode("overwrite").parquet(folder)
+            receipt_file = f"{folder}/_receipt"
+            if resume and receipt and files.read_text(self.spark, receipt_file) == receipt:
+                logger.info("keeping %s from the earlier attempt", folder)
+            else:
+                tables[name].write.mode("overwrite").parquet(folder)
+                if receipt:
+                    files.write_text(self.spark, receipt_file, receipt)
             return files.total_bytes(self.spark, folder)
 
         with ThreadPoolExecutor(len(tables)) as pool:
@@ -113,8 +123,8 @@ class TableSet:
         )
         files.write_text(self.spark, self._release_file(_side(number)), json.dumps(asdict(release)))
         logger.info("released %s in %s", ", ".join(tables), self.path)
-        if files.exists(self.spark, self._database_file):
-            self._point_views(files.read_text(self.spark, self._database_file))
+        if database := files.read_text(self.spark, self._database_file):
+            self._point_views(database)
 
     def _point_views(self, database: str) -> None:
         release = self._current()
@@ -133,10 +143,11 @@ class TableSet:
 
     def _read_release(self, side: str) -> Release | None:
         path = self._release_file(side)
-        if not files.exists(self.spark, path):
+        text = files.read_text(self.spark, path)
+        if text is None:
             return None
         try:
-            return Release(**json.loads(files.read_text(self.spark, path)))
+            return Release(**json.loads(text))
         except json.JSONDecodeError:
             logger.warning("ignoring the unfinished release %s", path)
             return None

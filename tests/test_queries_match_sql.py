@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL returns, on each kind of landing folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelstats.operators import chains, groups, joins, pairs
@@ -92,14 +94,24 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_landing, query):
-    assert_matches_sql(query(spark, any_landing), STATEMENTS[query], any_landing)
+def test_query_matches_its_sql(spark, sample_landing, messy_landing, empty_landing, query):
+    def compare(landing):
+        try:
+            assert_matches_sql(query(spark, landing), STATEMENTS[query], landing)
+        except Exception as error:
+            error.add_note(f"on the tables in {landing}")
+            raise
+
+    # Small jobs leave most cores idle, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [sample_landing, messy_landing, empty_landing]))
 
 
 SIZE_AWARE_QUERIES = [
     fetch.channel_uploads_playlist,
     fetch.playlist_page_walk,
     warehouse.star_info,
+    warehouse.star_reassembly,
     insights.channel_breakout_videos,
     insights.channel_upload_cadence,
     insights.duration_band_engagement,

@@ -32,6 +32,23 @@ def test_a_failed_table_is_named_and_no_table_changes(spark, tmp_path):
     assert (tables.release().run_id, contents(tables)) == (2, {"a": 2, "b": 2})
 
 
+@pytest.mark.parametrize(
+    ("failed_run", "resumed_run", "rows_of_b"), [(2, 2, 2), (2, 3, 3), (None, None, 3)]
+)
+def test_resuming_keeps_only_the_work_for_the_same_run(
+    spark, tmp_path, failed_run, resumed_run, rows_of_b
+):
+    tables = TableSet(spark, str(tmp_path))
+    for _ in range(2):
+        tables.replace({"a": spark.range(1), "b": spark.range(1), "c": spark.range(1)}, failed_run)
+    with pytest.raises(TableLoadError):
+        tables.replace({"a": failing(spark), "b": spark.range(2)}, failed_run)
+
+    tables.replace(dict.fromkeys("abc", spark.range(3)), resumed_run, resume=True)
+
+    assert contents(tables) == {"a": 3, "b": rows_of_b, "c": 3}
+
+
 def test_a_half_written_release_is_ignored(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tables.replace({"a": spark.range(1)})

@@ -75,7 +75,8 @@ def test_the_six_tables_are_the_same_after_every_load(spark, folder, tmp_path):
         ]
 
 
-def test_a_failed_reload_is_recovered_by_running_it_again(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("resume", [False, True])
+def test_a_failed_reload_is_recovered_by_running_it_again(spark, tmp_path, monkeypatch, resume):
     def shown(warehouse):
         star = warehouse.read_all()
         return rows(resolve_info(star).join(star["count"], "video_id"), "video_id", "definition")
@@ -87,11 +88,12 @@ def test_a_failed_reload_is_recovered_by_running_it_again(spark, tmp_path, monke
     newer = one_video(spark, "new", "hd")
     with monkeypatch.context() as outage, pytest.raises(TableLoadError) as raised:
         outage.setattr(jobs, "build_star", without_definition)
-        jobs.load_snapshot(newer, str(tmp_path))
+        jobs.load_snapshot(newer, str(tmp_path), run_id=2)
 
     assert list(raised.value.failures) == ["definition"]
     assert shown(warehouse) == [("old", "sd")]
-    assert shown(jobs.load_snapshot(newer, str(tmp_path))) == [("new", "hd")]
+    jobs.load_snapshot(newer, str(tmp_path), run_id=2, resume=resume)
+    assert shown(warehouse) == [("new", "hd")]
 
 
 def test_large_dimensions_get_the_same_ids_as_small_ones(spark, folder, monkeypatch):
