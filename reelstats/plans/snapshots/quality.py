@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 from reelstats.functions.measures import zero_if_null
 from reelstats.functions.parsing import parse_as
 from reelstats.functions.text import fingerprint, names_where
-from reelstats.operators.joins import lookup_join
+from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.plans.snapshots.cleaning import fill_missing
 from reelstats.schemas import SNAPSHOT, STRING
 from reelstats.sources.snapshot_csv import field_text, split_fields, split_records
@@ -80,7 +80,8 @@ def duplicate_videos(snapshot: DataFrame) -> DataFrame:
     repeated = stage(
         rows.groupBy("video_id").count().where(F.col("count") > 1).drop("count"), "repeated-videos"
     )
-    versions = lookup_join(rows, repeated, ["video_id"], "left_semi").groupBy(*rows.columns).count()
+    suspects = lookup_join(rows, broadcast_if_small(repeated), ["video_id"], "left_semi")
+    versions = suspects.groupBy(*rows.columns).count()
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)

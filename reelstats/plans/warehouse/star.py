@@ -49,12 +49,13 @@ def build_info(clean: DataFrame, keep_unknown: bool = False) -> dict[str, DataFr
     few_members = is_small(found)
     dimensions = {}
     for name in DIMENSIONS:
-        members, key = found.select(name).distinct(), f"{name}_id"
+        members, key = found.select(name), f"{name}_id"
         if few_members:
-            dimension = members.withColumn(key, F.row_number().over(Window.orderBy(name)) - 1)
+            place = F.dense_rank().over(Window.orderBy(name))
+            dimension = members.withColumn(key, place - 1).distinct()
             info = lookup_join(info, F.broadcast(dimension), [name])
         else:
-            dimension = number_rows(members, [name], key)
+            dimension = number_rows(members.distinct(), [name], key)
             info = lookup_join(info, dimension, [name])
         dimensions[name] = conform(dimension, name)
     return {"info": conform(info, "info").distinct(), **dimensions}

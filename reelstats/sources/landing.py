@@ -26,7 +26,8 @@ def stream_table(
     spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A landed table as a stream of its files; `files_per_batch` paces work on a backlog."""
-    reader = spark.readStream.schema(LANDED_TABLES[name])
+    # By default, Spark skips a new file whose time stamp is a week behind the newest one.
+    reader = spark.readStream.schema(LANDED_TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a glob that matches it.

@@ -1,5 +1,6 @@
 """Live tables end the same whatever the arrival order, the batches and the restarts."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,6 +72,16 @@ def test_each_unreadable_page_is_quarantined_once(spark, messy_landing, tmp_path
     assert_matches_sql(details.quarantine.read().select("page_id", "body"), unreadable, landing)
 
 
+def test_a_file_that_was_written_long_before_it_landed_still_counts(spark, tmp_path):
+    series = LiveChannelViews(spark, str(tmp_path / "output"))
+    series.catch_up(land(tmp_path, "snapshot_feed", [{"run_id": 1, "video_id": "a"}]))
+    seen = set(tmp_path.glob("snapshot_feed.parquet/*"))
+    land(tmp_path, "snapshot_feed", [{"run_id": 1, "video_id": "b"}])
+    (restored,) = set(tmp_path.glob("snapshot_feed.parquet/*")) - seen
+    os.utime(restored, (0, 0))
+    assert rows(series.catch_up(str(tmp_path)), "videos") == [(2,)]
+
+
 def test_a_scheduled_stream_takes_in_what_has_landed_and_keeps_running(spark, tmp_path):
     landing = land(tmp_path, "snapshot_feed", [{"run_id": 1, "video_id": "a", "view_count": 5.0}])
     series = LiveChannelViews(spark, str(tmp_path / "output"))
