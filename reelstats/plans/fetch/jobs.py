@@ -17,6 +17,7 @@ from reelstats.plans.fetch.videos import item_faults, wide_rows
 from reelstats.sources.landing import read_table
 from reelstats.sources.pages import VIDEO_FIELDS, drop_repeated_pages, video_entries, video_items
 from reelstats.sources.snapshot_csv import write_snapshot
+from reelstats.storage.files import check_replaceable
 from reelstats.storage.table_set import replace_table
 
 logger = logging.getLogger(__name__)
@@ -124,6 +125,7 @@ def screen_videos(video_pages: DataFrame, destination: str) -> ScreenedVideos:
 
     One write fills both folders, so every item ends in exactly one of them.
     """
+    check_replaceable(video_pages.sparkSession, destination, "verdict=*")
     items = (
         video_items(drop_repeated_pages(video_pages))
         .withColumn("faults", item_faults())

@@ -17,6 +17,8 @@ from reelstats.storage import files
 # About one input split of typical records.
 RECORDS_PER_FILE = 200_000
 
+_FILE_NAMES = ("part-*.csv", "part-*.txt")
+
 # The header of a snapshot file: the file format's names for the snapshot columns, in their order.
 HEADER = (
     "video_id",
@@ -89,6 +91,7 @@ def write_snapshot(snapshot: DataFrame, folder: str) -> None:
 
     The format has no spelling for NaN and the infinities, so they are written as missing.
     """
+    files.check_replaceable(snapshot.sparkSession, folder, *_FILE_NAMES)
     fields = [
         finite(F.col(column.name)) if column.dataType == DOUBLE else F.col(column.name)
         for column in SNAPSHOT
@@ -122,6 +125,7 @@ def unpack_files(snapshot_files: DataFrame, folder: str, with_file_id: bool = Fa
     small files would cost more to list than to read, and a huge one would be read by one task.
     With `with_file_id`, each record is led by the id of the file that it came from.
     """
+    files.check_replaceable(snapshot_files.sparkSession, folder, *_FILE_NAMES)
     lead = ["file_id"] if with_file_id else []
     record = F.col("record")
     # A file that was cut off inside quotes must not swallow the records that now follow it.

@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark's writers leave in a folder beside the data.
+_WRITER_MARKS = ("_SUCCESS", "_temporary", ".spark-staging-*")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -17,6 +20,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the absolute form that means the same to every client."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def check_replaceable(spark: SparkSession, folder: str, *own_names: str) -> None:
+    """Refuse a destination that holds anything but `own_names`, the globs of a job's own output.
+
+    Spark's overwrite empties a folder whatever is in it, so a mistyped path would lose data.
+    """
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return
+    alternatives = ",".join([*own_names, *_WRITER_MARKS])
+    _, expected = _resolve(spark, f"{folder}/{{{alternatives}}}")
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(expected)):
+        raise FileExistsError(f"{folder} holds files that this job did not write")
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     file_system, location = _resolve(spark, folder)

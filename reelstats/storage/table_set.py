@@ -130,7 +130,7 @@ class TableSet:
         release = self._current()
         for name in release.schemas:
             view = f"{database}.{_quoted(name)}"
-            folder = _quoted(self._table_folder(release.number, name))
+            folder = _quoted(files.qualified(self.spark, self._table_folder(release.number, name)))
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW IDENTIFIER(?) AS SELECT * FROM parquet.{folder}", [view]
             )

@@ -60,10 +60,20 @@ def test_an_export_replaces_the_previous_one(spark, tmp_path):
     assert rows(read_snapshot(spark, str(tmp_path)), "video_id") == [("new",)]
 
 
-def test_an_uncommitted_snapshot_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("destination", [".", "notes.csv"])
+def test_an_export_never_replaces_what_it_did_not_write(spark, tmp_path, destination):
+    (tmp_path / "notes.csv").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_snapshot(frame(spark, [], SNAPSHOT), str(tmp_path / destination))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
+def test_an_uncommitted_snapshot_is_refused_until_it_is_written_again(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     with pytest.raises(ValueError, match="not been written completely"):
         read_snapshot(spark, str(tmp_path))
+    write_snapshot(frame(spark, [{}], SNAPSHOT), str(tmp_path))
+    assert read_snapshot(spark, str(tmp_path)).count() == 1
 
 
 def test_a_bad_field_costs_only_itself(spark, tmp_path):

@@ -70,6 +70,7 @@ def test_published_views_follow_every_refresh(spark, tmp_path):
     for size in (2, 3, 4):
         TableSet(spark, str(tmp_path)).replace({"count": spark.range(size)})
         assert spark.sql("SELECT * FROM followed.count").count() == size
+    assert f"file:{tmp_path}" in spark.sql("SHOW CREATE TABLE followed.count").first()[0]
 
 
 def test_a_merged_table_ignores_order_and_repeats_and_stays_compact(spark, tmp_path):
