@@ -57,24 +57,31 @@ def readings_of(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return greatest_values(feed.select("run_id", "video_id", *columns), ["run_id", "video_id"])
 
 
-def tagged_videos(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
+def tagged_videos(
+    snapshot: DataFrame, columns: Sequence[str], with_null_tag: bool = False
+) -> DataFrame:
     """One row per video and `tag` in any of its printed lists, with the video's `columns`.
 
+    `with_null_tag` adds one row with a null tag for every video, tagged or not, by which the videos
+    can be counted in the same pass.
+
     A video's greatest list is unpacked in place, and for nearly every video that is all. Only the
     further tags of videos whose rows disagree are shuffled to remove repeats.
     """
     videos = videos_of(snapshot, (F.min("tags") != F.max("tags")).alias("lists_differ"))
     lists = snapshot.select("video_id", F.col("tags").alias("other_tags")).dropna()
-    own_tags = tag_set(F.col("tags"))
+    disputed = lookup_join(lists, videos.where("lists_differ"), ["video_id"])
+
+    # Both branches use both aggregates of the lists, so they share one shuffle of the videos.
+    own_tags = tag_set(F.when(F.col("lists_differ").isNull(), "[]").otherwise(F.col("tags")))
     further_tags = F.array_except(tag_set(F.col("other_tags")), own_tags)
+    if with_null_tag:
+        own_tags = F.array_append(own_tags, F.lit(None))
 
     def unpack(rows: DataFrame, tags: Column) -> DataFrame:
         return rows.select("video_id", *columns, F.explode(tags).alias("tag"))
 
-    # Both branches use the same aggregates, so they share one scan and shuffle of the videos.
-    listed = videos.where(F.col("lists_differ").isNotNull())
-    disputed = lookup_join(lists, videos.where("lists_differ"), ["video_id"])
-    return unpack(listed, own_tags).unionByName(unpack(disputed, further_tags).distinct())
+    return unpack(videos, own_tags).unionByName(unpack(disputed, further_tags).distinct())
 
 
 def with_engagement(videos: DataFrame) -> DataFrame:

@@ -60,10 +60,9 @@ def name_groups(snapshots: DataFrame) -> DataFrame:
 
     anchored = F.when(F.col("channel_title") == F.col("anchor"), F.col("videos"))
     titles = links.groupBy("channel_title").agg(F.sum(anchored).alias("anchored_videos"))
+    labelled = titles.join(components.toDF("channel_title", "component"), "channel_title", "left")
     members = stage(
-        titles.join(components.toDF("channel_title", "component"), "channel_title", "left")
-        .withColumn("component", F.coalesce("component", "channel_title")),
-        "title-components",
+        labelled.withColumn("component", F.coalesce("component", "channel_title")), "title-groups"
     )
     groups = members.groupBy("component").agg(
         F.min("channel_title").alias("group_title"),

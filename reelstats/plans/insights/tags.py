@@ -81,21 +81,23 @@ def variety_by_period(snapshot: DataFrame) -> DataFrame:
     Rows are sketched once, by month. The years and the total are unions of those sketches.
     """
 
-    def sketch(name: str) -> Column:
+    def sketch(value: Column) -> Column:
         # Hashed first, because a sketch would skip empty text.
-        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_agg(value, SKETCH_LOG_REGISTERS).alias(name)
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_LOG_REGISTERS)
 
-    month = F.substring(utc_date(F.col("published_at")).cast("string"), 1, 7)
-    videos = videos_of(snapshot).select("published_at", "video_id", "channel_title")
-    tags = tagged_videos(snapshot, ["published_at"]).drop("video_id")
+    once_per_video = F.col("tag").isNull()
     months = (
-        videos.unionByName(tags, allowMissingColumns=True)
+        tagged_videos(snapshot, ["published_at", "channel_title"], with_null_tag=True)
         .where(F.col("published_at").isNotNull())
-        .groupBy(month.alias("month"))
-        .agg(F.count("video_id").alias("videos"), sketch("tag"), sketch("channel_title"))
+        .groupBy(F.trunc(utc_date(F.col("published_at")), "month").alias("month"))
+        .agg(
+            F.count_if(once_per_video).alias("videos"),
+            sketch(F.col("tag")).alias("tag"),
+            sketch(F.when(once_per_video, F.col("channel_title"))).alias("channel_title"),
+        )
     )
-    periods = F.array("month", F.substring("month", 1, 4), F.lit("all"))
+    first_day = F.col("month").cast("string")
+    periods = F.array(F.substring(first_day, 1, 7), F.substring(first_day, 1, 4), F.lit("all"))
     return (
         months.withColumn("period_label", F.explode(periods))
         .groupBy("period_label")

@@ -21,14 +21,12 @@ from reelstats.storage.scratch import stage, stage_and_measure
 logger = logging.getLogger(__name__)
 
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
-# Each weight is pulled towards 0, and each channel towards the overall level, as if by this many
-# videos. The pull protects small inputs and fades on large ones.
+# Each weight is pulled towards 0 as if by this many videos, which protects small inputs.
 WEIGHT_PRIOR_VIDEOS = 200
-CHANNEL_PRIOR_VIDEOS = 0.5
 
 _KNOWN_AT_RELEASE = ("published_at", "duration_secs", "tags_count", "definition", "caption")
 _RESULT_COLUMNS = ("video_id", "channel_title", "log_views", "predicted_log_views")
-# Stands in for the variance of a constant feature, so that its weight comes out as 0.
+# Stands in for a variance of 0, so that constant inputs leave nothing undefined.
 _LEAST_VARIANCE = 1e-3
 
 
@@ -75,22 +73,17 @@ def forecast_views(videos: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> For
         ),
         "channel-means",
     )
-    weights, overall_level, overall_mean = _fit(examples.where(is_training), channels, variables)
-
+    weights, squared_error = _fit_weights(examples.where(is_training), channels, variables)
     explained = sum(F.col(name) * weight for name, weight in zip(features, weights, strict=True))
-    known_mean = F.when(F.col("channel_title").isNotNull(), F.col("log_views"))
-    trust = F.col("older") / (F.col("older") + CHANNEL_PRIOR_VIDEOS)
-    level = overall_level + zero_if_null(trust * (known_mean - explained - overall_level))
-    baseline = F.coalesce(known_mean, F.lit(overall_mean))
-    levels = channels.select("channel_title", "newer", level.alias("level"), baseline.alias("mean"))
+    levels = _channel_levels(channels.withColumn("explained", explained), squared_error)
     newer = examples.where(~is_training).withColumn("explained", explained)
     scored, errors = stage_and_measure(
         salted_join(newer, levels, ["channel_title"], weight="newer", spread_by="video_id")
         .withColumn("predicted_log_views", F.col("level") + F.col("explained"))
-        .select(*_RESULT_COLUMNS, "mean"),
+        .select(*_RESULT_COLUMNS, "baseline"),
         "forecast",
         _error("predicted_log_views"),
-        _error("mean"),
+        _error("baseline"),
     )
     logger.info("forecast error in log views: model %s, baseline %s", *errors)
     return Forecast(scored.select(*_RESULT_COLUMNS), *errors)
@@ -122,10 +115,10 @@ def _features(newest_second: int) -> dict[str, Column]:
     return {name: zero_if_null(value.cast("double")) for name, value in features.items()}
 
 
-def _fit(
+def _fit_weights(
     training: DataFrame, channels: DataFrame, variables: Sequence[str]
-) -> tuple[list[float], float, float]:
-    """The features' weights, and the overall level and mean of the last variable.
+) -> tuple[list[float], float]:
+    """The weights that predict the last variable within channels, and the squared error left.
 
     The spread within channels is the total less that of the channels' means, so the videos need
     not be joined to their channels.
@@ -136,8 +129,41 @@ def _fit(
     variances = np.maximum(np.diag(within)[:-1] / videos, _LEAST_VARIANCE)
     penalty = WEIGHT_PRIOR_VIDEOS * np.diag(variances)
     weights = np.linalg.solve(within[:-1, :-1] + penalty, within[:-1, -1])
-    means = total[0, 1:] / videos
-    return weights.tolist(), float(means[-1] - weights @ means[:-1]), float(means[-1])
+    residual = np.append(-weights, 1)
+    return weights.tolist(), float(residual @ within @ residual)
+
+
+def _channel_levels(channels: DataFrame, squared_error: float) -> DataFrame:
+    """Each channel's `level`, and the `baseline` prediction that the model has to beat.
+
+    A channel's own level is trusted as far as channels really differ, compared with the noise in a
+    mean of so many videos (empirical Bayes). Null and unseen channels get the usual level.
+    """
+    older, own_level = F.col("older"), F.col("log_views") - F.col("explained")
+    overall = (
+        channels.where(older > 0)
+        .agg(
+            (F.sum(F.col("log_views") * older) / F.sum(older)).alias("log_views"),
+            F.avg(own_level).alias("level"),
+            F.var_pop(own_level).alias("level_variance"),
+            F.avg(1 / older).alias("noise_share"),
+            F.sum(older - 1).alias("degrees_of_freedom"),
+        )
+        .first()
+    )
+    noise = squared_error / max(overall.degrees_of_freedom, 1)
+    # The part put down to noise is only an estimate, and must not explain the channels away.
+    apparent = max(overall.level_variance, _LEAST_VARIANCE)
+    signal = max(apparent - noise * overall.noise_share, apparent / 2)
+
+    is_known = F.col("channel_title").isNotNull() & (older > 0)
+    trusted = (own_level - overall.level) * signal / (signal + noise / older)
+    return channels.select(
+        "channel_title",
+        "newer",
+        (F.when(is_known, trusted).otherwise(0) + overall.level).alias("level"),
+        F.when(is_known, F.col("log_views")).otherwise(overall.log_views).alias("baseline"),
+    )
 
 
 def _error(prediction: str) -> Column:

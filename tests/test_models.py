@@ -113,6 +113,26 @@ def test_the_forecast_beats_channel_means_without_seeing_the_answers(spark, samp
     assert_same_rows(rows(blind.predictions, *columns), rows(forecast.predictions, *columns))
 
 
+@pytest.mark.parametrize(("channel_spread", "noise"), [(0.2, 2.0), (2.0, 0.2)])
+def test_the_forecast_comes_close_to_the_noise_however_much_channels_differ(
+    spark, tmp_path, channel_spread, noise
+):
+    random = Random(9)
+    levels = [random.gauss(15, channel_spread) for _ in range(300)]
+    records = [
+        {
+            "channel_title": f"c{number}",
+            "published_at": f"{year}-03-01 00:00:00Z",
+            "view_count": math.exp(random.gauss(level, noise)),
+        }
+        for number, level in enumerate(levels)
+        for year in [2023] * 3 + [2024] * 10
+    ]
+    forecast = forecast_views(read_videos(spark, land_videos(tmp_path, records)))
+    level_uncertainty = 1 / (1 / channel_spread**2 + 3 / noise**2)
+    assert forecast.model_error < 1.05 * math.sqrt(noise**2 + level_uncertainty)
+
+
 def test_the_forecast_needs_one_older_video(spark, tmp_path):
     newer = {"video_id": "new", "published_at": "2024-01-01 00:00:00Z", "view_count": 0.0}
     older = {"video_id": "old", "published_at": "2023-12-31 23:59:59Z", "view_count": 9.0}
