@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.measures import zero_if_null
 from reelstats.operators.chains import walk_chains
-from reelstats.operators.joins import lookup_join
+from reelstats.operators.joins import lookup_join, salted_join
 from reelstats.sources.pages import playlist_listings
 from reelstats.storage.scratch import stage
 
@@ -108,21 +108,22 @@ def page_walk(playlist_pages: DataFrame) -> DataFrame:
     """
     items = zero_if_null(F.array_size("video_ids"))
     links = stage(_last_answers(playlist_pages, items.alias("weight")), "page-links")
-    pages = lookup_join(links, walk_chains(links, _PLAYLIST), _REQUEST, "left")
-    # Only a loop points to the same page twice, and only a last page points nowhere.
+    pages = stage(lookup_join(links, walk_chains(links, _PLAYLIST), _REQUEST, "left"), "page-steps")
+    # Only a last page points nowhere, and only a loop points to the same page twice.
+    reached, followed = F.count("step_no"), F.when(F.isnotnull("step_no"), F.col("next_token"))
     walk_end = (
-        F.when(F.count("next_token") < F.count("*"), "complete")
-        .when(F.count_distinct("next_token") < F.count("*"), "loop")
+        F.when(reached == 0, "no_start")
+        .when(F.count(followed) < reached, "complete")
+        .when(F.count_distinct(followed) < reached, "loop")
         .otherwise("broken")
     )
-    reached = pages.where(F.col("step_no").isNotNull())
-    endings = reached.groupBy(*_PLAYLIST).agg(walk_end.alias("walk_end"))
-    return lookup_join(pages, endings, _PLAYLIST, "left").select(
+    endings = pages.groupBy(*_PLAYLIST).agg(F.count("*").alias("pages"), walk_end.alias("walk_end"))
+    return salted_join(pages, endings, _PLAYLIST, weight="pages", spread_by="page_id").select(
         "page_id",
         *_PLAYLIST,
         F.col("step_no").cast("int").alias("page_no"),
         F.col("weight_before").alias("items_before"),
-        F.coalesce("walk_end", F.lit("no_start")).alias("walk_end"),
+        "walk_end",
     )
 
 

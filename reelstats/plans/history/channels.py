@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.components import connected_components
-from reelstats.operators.joins import lookup_join
+from reelstats.operators.joins import lookup_join, salted_join
 from reelstats.sources.pages import channel_items
 from reelstats.storage.scratch import stage
 
@@ -69,4 +69,6 @@ def name_groups(snapshots: DataFrame) -> DataFrame:
         F.count("*").alias("group_titles"),
         F.sum("anchored_videos").alias("group_videos"),
     )
-    return lookup_join(members, groups, ["component"]).drop("component", "anchored_videos")
+    return salted_join(
+        members, groups, ["component"], weight="group_titles", spread_by="channel_title"
+    ).drop("component", "anchored_videos")

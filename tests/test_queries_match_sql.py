@@ -110,6 +110,7 @@ def test_query_matches_its_sql(spark, sample_landing, messy_landing, empty_landi
 SIZE_AWARE_QUERIES = [
     fetch.channel_uploads_playlist,
     fetch.playlist_page_walk,
+    snapshots.duplicate_video_audit,
     warehouse.star_info,
     warehouse.star_reassembly,
     insights.channel_breakout_videos,
@@ -118,6 +119,7 @@ SIZE_AWARE_QUERIES = [
     insights.tag_pair_performance,
     insights.video_view_ranking,
     history.snapshot_changes,
+    history.channel_name_groups,
 ]
 
 
