@@ -7,10 +7,13 @@ its own. Filter the lookup where nulls must not match.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.storage.scratch import stage_and_measure
+
 # The most text that a DataFrame may hold to be broadcast or handled by one task.
 SMALL_BYTES = 16 * 1024 * 1024
 # A salted key is spread so that each part holds about this many facts.
@@ -35,8 +38,7 @@ def lookup_join(
 
 def is_small(stored: DataFrame) -> bool:
     """Measure a stored table, uncompressed and in a job of its own, against `SMALL_BYTES`."""
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= SMALL_BYTES
+    return (stored.agg(_total_bytes()).first()[0] or 0) <= SMALL_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -44,10 +46,35 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
+class Lookup(NamedTuple):
+    """A staged table and what was measured while it was written."""
+
+    table: DataFrame
+    row_count: int
+    small: bool
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The table, marked for broadcast if it is small."""
+        return F.broadcast(self.table) if self.small else self.table
+
+
+def stage_lookup(frame: DataFrame, label: str) -> Lookup:
+    """Stage the narrow side of a join, and measure it against `SMALL_BYTES` in the same pass."""
+    table, (row_count, size) = stage_and_measure(frame, label, F.count("*"), _total_bytes())
+    return Lookup(table, row_count, (size or 0) <= SMALL_BYTES)
+
+
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], *, weight: str, spread_by: str
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    weight: str,
+    spread_by: str | Column,
 ) -> DataFrame:
-    """Inner-join facts to their own summary, whose `weight` column counts the facts of each key.
+    """Join facts to their own summary, whose `weight` column counts the facts of each key.
 
     The facts of a heavy key are spread by the hash of `spread_by` over as many salts as their
     number calls for, and only the summary rows of those keys are repeated.
@@ -65,4 +92,23 @@ def salted_join(
     salted_lookup = lookup_join(lookup, heavy, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return lookup_join(salted_facts, salted_lookup, [*keys, "_salt"]).drop("_salt")
+    return lookup_join(salted_facts, salted_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def summary_join(
+    facts: DataFrame,
+    summary: Lookup,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    weight: str,
+    spread_by: str | Column,
+) -> DataFrame:
+    """A `salted_join` that leaves the facts where they are if the summary is small."""
+    if summary.small:
+        return lookup_join(facts, summary.join_side, keys, how)
+    return salted_join(facts, summary.table, keys, how, weight=weight, spread_by=spread_by)
+
+
+def _total_bytes() -> Column:
+    return F.sum(F.octet_length(F.to_json(F.struct("*"))))

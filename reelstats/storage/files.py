@@ -60,14 +60,29 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a writer just left in `folder` the suffix of their real format."""
+    file_system, pattern = _resolve(spark, f"{folder}/part-*{old}")
+    for status in file_system.globStatus(pattern):
+        written = status.getPath()
+        _, renamed = _resolve(spark, written.toString().removesuffix(old) + new)
+        if not file_system.rename(written, renamed):
+            raise OSError(f"could not rename {written.toString()}")
+
+
 class OwnFolder:
     """A folder that this process made, which is the only kind that it may remove."""
 

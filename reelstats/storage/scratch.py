@@ -25,7 +25,7 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
-    return f"{_scope_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -43,10 +43,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a DataFrame now and return it as a scan of the written rows."""
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -61,7 +61,8 @@ def stage_and_measure(
     return staged, [observation.get[name] for name in names]
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Only a session on a single machine may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
