@@ -53,11 +53,9 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def run_sql(sql: str, landing: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a landing folder."""
     with duckdb.connect() as database:
-        for name in LANDED_TABLES:
-            path = Path(landing, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(landing).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
