@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -70,11 +72,32 @@ def equal_keys(sorted_keys: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray,
     return np.repeat(found, counts), ranges(first[found], counts)
 
 
+class SetFilter:
+    """Tells in which of up to 32 sets a 64-bit hash may be. It never misses a member."""
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        bits = min(sum(map(len, sets)).bit_length() + 6, 24)
+        self._shift = 64 - bits
+        self._table = np.zeros(1 << bits, np.uint32)
+        for number, hashes in enumerate(sets):
+            self._table[hashes >> self._shift] |= 1 << number
+
+    def masks(self, hashes: np.ndarray) -> np.ndarray:
+        """For each hash, a number whose bit `i` is set if it may be in set `i`."""
+        return self._table.take((hashes >> self._shift).view(np.int64))
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Ragged data as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def struct_lists(rows: np.ndarray, row_count: int, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+    """A list of structs for each of `row_count` rows, given the row of each struct in order."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return list_array(structs, np.searchsorted(rows, np.arange(row_count + 1)))
+
+
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """Ragged numbers as an Arrow array of their bytes."""
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]

@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import warc
+from reelstats.llm.decontamination import find_leaks
 from reelstats.llm.exact_dedup import find_exact_copies
+from reelstats.llm.languages import fit_language_model, identify_languages
+from reelstats.llm.licenses import find_licenses
 from reelstats.llm.line_dedup import remove_repeated_chunks
+from reelstats.llm.near_dedup import find_near_copies
+from reelstats.llm.packing import pack_documents
+from reelstats.llm.shingles import Similarity
+from reelstats.llm.site_templates import extract_main_text
 from reelstats.llm.token_counts import Vocabulary, count_tokens
+from reelstats.llm.token_ids import TokenEncoder
 from reelstats.storage.scratch import scratch_path, stage
 
 WORD_PIECE_FILE = "piece_bpe_32k.model"
+TRAINING_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,11 +40,21 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def training_encoder(tokenizer_dir: str | None = None) -> TokenEncoder:
+    """The encoder of the training sequences."""
+    return TokenEncoder(tokenizer_path(TRAINING_TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT_ID)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the multi-line chunks that occurred earlier in the corpus."""
     return remove_repeated_chunks(read_corpus_table(spark, folder, "documents"))
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the license notices in it."""
+    return find_licenses(read_corpus_table(spark, folder, "documents"))
+
+
 def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back, and describe each page's full payload."""
     archives = scratch_path(spark, "archives")
@@ -50,6 +70,35 @@ def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.drop("stated_digest")
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the third that is `held_out`."""
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    return identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans"
+    )
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article as plain text."""
+    return extract_main_text(read_corpus_table(spark, folder, "pages"))
+
+
+def retrieval_packing(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4,096 ids, with their checksum."""
+    docs = read_corpus_table(spark, folder, "documents")
+    pieces = pack_documents(docs, training_encoder(tokenizer_dir))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component under links of 85% in shingles of three words."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return find_near_copies(docs, Similarity(shingle_words=3, threshold=0.85))
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's length in greedy word pieces."""
     vocabulary = Vocabulary.load(tokenizer_path(WORD_PIECE_FILE, tokenizer_dir))
@@ -59,3 +108,9 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id of the copy that stays."""
     return find_exact_copies(read_corpus_table(spark, folder, "documents"))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark items that it holds a copy of."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return find_leaks(docs, read_corpus_table(spark, folder, "benchmark"))

@@ -35,29 +35,52 @@ def map_texts(
 ) -> DataFrame:
     """Map pieces of `rows` to the columns of `schema`, which `compute` returns in order."""
     supply_package(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _pieces(batch[text]):
-                yield record_batch(compute(batch[piece]), arrow_schema)
+            for piece in _pieces(batch[text], PIECE_BYTES):
+                yield record_batch(compute(batch[piece]), fields)
 
     return rows.mapInArrow(run, schema)
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], Sequence], schema: str
+    spark: SparkSession,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Callable[[Column], Column]:
-    """A column function from a text to a struct of `schema`, whose fields `compute` returns."""
+    """A column function from a text to a struct of `schema`, whose fields `compute` returns.
+
+    `compute` is broadcast, so it may be the method of a model whose size the caller has bounded.
+    """
     supply_package(spark)
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
+    fields, shared = arrow_schema(schema), spark.sparkContext.broadcast(compute)
+
+    def run(texts: pa.Array) -> pa.Array:
+        computed = [shared.value(texts[piece]) for piece in _pieces(texts, piece_bytes)]
+        return pa.concat_arrays([record_batch(part, fields).to_struct_array() for part in computed])
+
+    return F.arrow_udf(run, schema)
+
+
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.Table], Sequence], schema: str
+) -> DataFrame:
+    """Map each group, whose size the caller has bounded, to the columns of `schema`."""
+    supply_package(rows.sparkSession)
+    fields = arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(record_batch(compute(group), fields))
+
+    return rows.groupBy(key).applyInArrow(run, schema)
 
-    def run(texts):
-        pieces = [record_batch(compute(texts[piece]), arrow_schema) for piece in _pieces(texts)]
-        return pa.concat_arrays([piece.to_struct_array() for piece in pieces])
 
-    return F.arrow_udf(run, struct)
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema in Spark's notation."""
+    return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
@@ -90,8 +113,8 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> No
             archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
 
 
-def _pieces(texts: pa.Array) -> list[slice]:
+def _pieces(texts: pa.Array, piece_bytes: int) -> list[slice]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    piece_numbers = (np.cumsum(sizes) - sizes) // PIECE_BYTES
+    piece_numbers = (np.cumsum(sizes) - sizes) // piece_bytes
     firsts = np.flatnonzero(np.diff(piece_numbers, prepend=-1)).tolist()
     return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]

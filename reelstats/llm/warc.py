@@ -17,11 +17,9 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelstats.llm.corpus import identified, text_or_empty
-from reelstats.llm.tasks import PIECE_BYTES, map_texts, record_batch, supply_package
+from reelstats.llm.tasks import PIECE_BYTES, arrow_schema, map_texts, record_batch, supply_package
 from reelstats.operators.joins import salted_join, stage_lookup, summary_join
 from reelstats.storage.files import change_suffixes
 from reelstats.storage.scratch import stage
@@ -104,7 +102,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A record without a page id gets the hash of its record id. A damaged file raises an error.
     """
     supply_package(spark)
-    schema = to_arrow_schema(StructType.fromDDL(_RECORD_SCHEMA))
+    schema = arrow_schema(_RECORD_SCHEMA)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelstats.llm.arrays import GOLDEN, bounds_of, mix, ranges, reduce_rows, unpack_binary
 
@@ -100,6 +101,24 @@ class Words:
         return start - origin, end - origin
 
 
+def folded_words(texts: pa.Array) -> Words:
+    """The `letters_and_digits` of texts, spelled alike in upper and lower case."""
+    lower = pc.utf8_lower(texts)
+    folded = pc.replace_substring(pc.replace_substring(lower, "ß", "ss"), "ς", "σ")
+    return Words.of(folded, letters_and_digits)
+
+
+def folded_spans(
+    texts: pa.Array, folded: Words, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`Words.spans` for `folded_words`, in the texts as given, whose words may be shorter."""
+    rows = folded.text_of(first)
+    wanted, places = np.unique(rows, return_inverse=True)
+    given = Words.of(texts.take(wanted), letters_and_digits)
+    shift = given.bounds[places] - folded.bounds[rows]
+    return given.spans(first + shift, last + shift)
+
+
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """For each word, the hash of the `size` words from there on, whichever text they belong to."""
     runs = hashes.copy()
