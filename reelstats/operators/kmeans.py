@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 STARTS = 40
-MAX_PASSES = 50
+# A fit that has not settled after this many passes is an error.
+MAX_PASSES = 500
 
 # Cells are a sixth of a standard deviation wide near the mean and wider in the tails. An axis has
 # 2 * _GRID_REACH + 1 of them, so three dimensions make at most 68,921 cells.
@@ -22,11 +23,15 @@ _GRID_STEPS = 6
 _GRID_REACH = 20
 _MAX_DIMENSIONS = 3
 # A centre has settled once its squared move is below this share of its cluster's variance.
-_SETTLED = 1e-5
+TOLERANCE = 1e-5
 # Squared distances below this are floating-point noise.
 _NOISE = 1e-24
 
 
+class NotSettledError(RuntimeError):
+    """A clustering was still moving when its passes ran out."""
+
+
 def fit_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -> np.ndarray:
     """`k` centres for points that are scaled to mean 0 and variance 1.
 
@@ -62,9 +67,9 @@ def fit_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -
         if len(clusters) < k and loosest.spread > _NOISE:
             moved = np.vstack([moved, loosest.outlier])
         elif all(_has_settled(centres[cluster.cluster], cluster) for cluster in clusters):
-            break
+            return centres
         centres = moved
-    return centres
+    raise NotSettledError(f"the {k} centres still move after {MAX_PASSES} passes")
 
 
 def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
@@ -81,7 +86,7 @@ def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def _has_settled(centre: np.ndarray, cluster: Row) -> bool:
-    return np.sum((centre - cluster.mean) ** 2) <= _SETTLED * cluster.spread + _NOISE
+    return np.sum((centre - cluster.mean) ** 2) <= TOLERANCE * cluster.spread + _NOISE
 
 
 def _grid_index(axis: str) -> Column:

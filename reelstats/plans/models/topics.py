@@ -2,66 +2,51 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import words
+from reelstats.operators.cosine_kmeans import fit_cosine_clusters
+from reelstats.operators.ranking import top_per_group
 from reelstats.storage.scratch import stage, stage_and_measure
 
+logger = logging.getLogger(__name__)
+
 TOPICS = 24
 TERMS_PER_TOPIC = 8
-# The model's size is TOPICS * VOCABULARY_SIZE numbers, whatever the number of videos.
-VOCABULARY_SIZE = 20_000
-MIN_VIDEOS_PER_TERM = 3
-# Words in a larger share of the videos are filler, in whatever language.
-MAX_SHARE_PER_TERM = 0.5
+# Every term is hashed to a bucket, so the model has TOPICS * BUCKETS numbers for any vocabulary.
+BUCKETS = 1 << 16
 
 _LINK = r"https?://\S+"
 
 
-def assign_topics(videos: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+def assign_topics(videos: DataFrame, topics: int = TOPICS, buckets: int = BUCKETS) -> DataFrame:
     """Each video's `topic` and that topic's `top_terms`, with its channel, views and engagement.
 
-    Videos are clustered by the angle between the TF-IDF vectors of their whole title, description
-    and tags. A video without a single telling word has a null topic.
+    Videos are clustered by the angle between the IDF-weighted sets of all words in their title,
+    description and tags. Only a video without any word has a null topic.
     """
     text = F.regexp_replace(F.concat_ws(" ", "title", "description", "tags"), _LINK, " ")
+    hashed = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(buckets)))
     carried = ["video_id", "channel_title", "view_count", "engagement"]
-    documents, (video_count,) = stage_and_measure(
-        videos.select(*carried, F.array_distinct(words(F.lower(text))).alias("terms")),
+    documents, (worded,) = stage_and_measure(
+        videos.select(*carried, F.array_distinct(words(F.lower(text))).alias("terms")).withColumn(
+            "buckets", F.array_distinct(hashed)
+        ),
         "video-terms",
-        F.count("*"),
-    )
-    vocabulary = _vocabulary(documents, video_count)
-    untold = documents.select(
-        *carried,
-        F.lit(None).cast("int").alias("topic"),
-        F.lit(None).cast("string").alias("top_terms"),
-    )
-    if not vocabulary:
-        return untold
-
-    terms = list(vocabulary)
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="counts")
-    rarity = Vectors.dense(np.log(video_count / np.array(list(vocabulary.values()))))
-    weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-    weighted = weigher.transform(counter.transform(documents))
-    vectors = stage(weighted.select(*carried, "features"), "video-vectors")
-    has_terms = F.size(F.unwrap_udt("features")["values"]) > 0
-
-    clustering = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=seed)
-    model = clustering.fit(vectors.where(has_terms))
-    labels = [_top_terms(centre, terms) for centre in model.clusterCenters()]
-    return (
-        model.transform(vectors.where(has_terms))
-        .withColumn("top_terms", F.lit(labels)[F.col("topic")])
-        .unionByName(vectors.where(~has_terms), allowMissingColumns=True)
-        .select(*untold.columns)
+        F.count_if(F.size("terms") > 0),
     )
+    topic = F.lit(None).cast("int")
+    if worded:
+        clusters = fit_cosine_clusters(documents, _rarity(documents, worded, buckets), topics)
+        logger.info("topics settled in %d passes at cost %.4f", clusters.passes, clusters.cost)
+        topic = clusters.nearest(videos.sparkSession, F.col("buckets"))
+    assigned = documents.withColumn("topic", topic)
+    labels = F.broadcast(_top_terms(assigned.where(F.size("terms") > 0), worded))
+    return assigned.join(labels, "topic", "left").select(*carried, "topic", "top_terms")
 
 
 def topic_performance(assigned: DataFrame) -> DataFrame:
@@ -75,13 +60,25 @@ def topic_performance(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(documents: DataFrame, video_count: int) -> dict[str, int]:
-    """The most widely used of the telling words, with the number of videos that use each."""
-    usage = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    is_telling = F.col("count").between(MIN_VIDEOS_PER_TERM, MAX_SHARE_PER_TERM * video_count)
-    return dict(usage.where(is_telling).orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE))
-
-
-def _top_terms(centre: np.ndarray, terms: list[str]) -> str:
-    heaviest = np.argsort(-centre)[:TERMS_PER_TOPIC]
-    return ", ".join(terms[index] for index in heaviest if centre[index] > 0)
+def _rarity(documents: DataFrame, video_count: int, buckets: int) -> np.ndarray:
+    """Each bucket's inverse document frequency, which is above 0 even if every video has it."""
+    usage = documents.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    used, videos = (column.to_numpy() for column in usage.toArrow().columns)
+    return np.log((video_count + 1) / np.maximum(np.bincount(used, videos, buckets), 1))
+
+
+def _top_terms(assigned: DataFrame, video_count: int) -> DataFrame:
+    """One row per topic with the terms that it uses much, and more than the other topics do."""
+    # No word is empty, so the empty term counts a topic's videos.
+    uses = assigned.select("topic", F.explode(F.array_append("terms", "")).alias("term"))
+    counts = stage(uses.groupBy("topic", "term").count(), "topic-terms")
+    sizes = counts.where(F.col("term") == "").select("topic", F.col("count").alias("size"))
+    usual = F.sum("count").over(Window.partitionBy("term")) / video_count
+    telling = (
+        counts.join(F.broadcast(sizes), "topic")
+        .withColumn("score", F.col("count") * F.log(F.col("count") / F.col("size") / usual))
+        .where(F.col("score") > 0)
+    )
+    best = top_per_group(telling, ["topic"], [F.desc("score"), "term"], TERMS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"]
+    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))

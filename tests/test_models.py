@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators import cosine_kmeans, kmeans
 from reelstats.plans.grains import read_videos
 from reelstats.plans.models import queries
 from reelstats.plans.models.forecast import TRAINING_CUTOFF, forecast_views
@@ -216,3 +217,38 @@ def test_every_video_is_counted_in_one_topic(spark, any_landing):
     topics = rows(queries.content_topics(spark, any_landing), "topic", "videos")
     assert len(dict(topics)) == len(topics)
     assert sum(videos for _, videos in topics) == len(videos_where(any_landing, "true"))
+
+
+def test_rare_terms_count_however_many_commoner_ones_there_are(spark, tmp_path):
+    random = Random(9)
+    common = ["".join(random.choices("abcdefghij", k=9)) for _ in range(21_000)]
+    rare = "ферзь ладья пешка конь слон король".split()
+    records = [{"description": " ".join(common[part::3])} for part in range(3) for _ in range(20)]
+    records += [{"channel_title": "chess", "title": " ".join(random.sample(rare, 4))} for _ in range(15)]
+    assigned = assign_topics(read_videos(spark, land_videos(tmp_path, records)), topics=4)
+    found = rows(assigned, "channel_title", "topic", "top_terms")
+    assert None not in {topic for _, topic, _ in found}
+    assert {frozenset(terms.split(", ")) for chess, _, terms in found if chess} == {frozenset(rare)}
+
+
+def test_a_single_video_has_a_topic(spark, tmp_path):
+    videos = read_videos(spark, land_videos(tmp_path, [{"title": "soup"}]))
+    assert rows(assign_topics(videos), "topic") == [(0,)]
+
+
+def test_topics_agree_with_the_subjects_that_editors_gave(spark, sample_landing):
+    subjects = spark.read.parquet(f"{sample_landing}/video_subjects.parquet").dropna()
+    judged = assign_topics(read_videos(spark, sample_landing)).join(subjects, "video_id").toPandas()
+    table = pd.crosstab(judged.topic, judged.subject)
+    assert table.max(axis=1).sum() / len(judged) > 0.8
+
+
+@pytest.mark.parametrize(
+    ("operator", "query"),
+    [(kmeans, queries.channel_segments), (cosine_kmeans, queries.content_topics)],
+)
+def test_a_clustering_that_has_not_settled_says_so(spark, sample_landing, monkeypatch, operator, query):
+    monkeypatch.setattr(operator, "MAX_PASSES", 1)
+    monkeypatch.setattr(operator, "TOLERANCE", -1)
+    with pytest.raises(kmeans.NotSettledError, match="after 1 passes"):
+        query(spark, sample_landing)
