@@ -8,12 +8,13 @@ video that was read with two different counts has two rows in `count` and one in
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.groups import split_heavy_groups
 from reelstats.operators.joins import broadcast_if_small, is_small, lookup_join
+from reelstats.operators.products import product_join
 from reelstats.operators.ranking import number_rows
 from reelstats.plans.grains import greatest_values, with_engagement
 from reelstats.schemas import SNAPSHOT, STAR_TABLES
@@ -75,19 +76,8 @@ def resolve_info(star: Star) -> DataFrame:
 
 
 def reassemble(star: Star) -> DataFrame:
-    """The wide view: every combination of a video's rows in `info` and the detail tables.
-
-    Each table is shuffled once. `count` has a row for every reading, so the videos with very many
-    of them are set apart, for a join that can be split.
-    """
-    described = resolve_info(star)
-    for name in ("publish_info", "description"):
-        described = described.join(star[name], "video_id")
-    light, heavy = split_heavy_groups(star["count"].dropna(subset=["video_id"]), ["video_id"])
-    wide = light.join(described, "video_id")
-    if heavy is not None:
-        few = described.join(heavy.select("video_id").distinct(), "video_id", "left_semi")
-        wide = wide.unionByName(lookup_join(heavy, few, ["video_id"]))
+    """The wide view: every combination of a video's rows in `info` and the detail tables."""
+    wide = product_join([resolve_info(star), *[star[name] for name in DETAIL_TABLES]], "video_id")
     return wide.select(*[name for name in SNAPSHOT.names if name in wide.columns])
 
 
@@ -100,3 +90,15 @@ def videos_of_star(star: Star) -> DataFrame:
         greatest_values(star[name], ["video_id"]) for name in ("info", "count", "publish_info")
     )
     return with_engagement(info.join(count, "video_id").join(publish_info, "video_id"))
+
+
+def video_directory(star: Star) -> DataFrame:
+    """One line for each video in `info`, to look it up by: who shows it how, its text and views."""
+    parts = [
+        resolve_info(star).select("video_id", "channel_title", *DIMENSIONS),
+        star["description"].select("video_id", "description"),
+        star["publish_info"].select("video_id", "publish_day_name"),
+        star["count"].select("video_id", "view_count", "title_length"),
+    ]
+    videos = [greatest_values(part, ["video_id"]) for part in parts]
+    return reduce(lambda left, right: left.join(right, "video_id"), videos)
