@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import lookup_join
+from reelstats.operators.joins import Lookup, lookup_join, stage_lookup
 from reelstats.storage.scratch import stage, stage_and_measure
 
 # Labels are written out after this many joins, to keep the plan shallow.
@@ -21,16 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     member of the component.
     """
     remaining, edge_count = _stage_edges(edges)
-    merges = [_merge_targets(remaining, seed=0)]
+    if not edge_count:
+        return remaining.toDF("node", "component")
+    merges: list[Lookup] = []
     while edge_count:
+        merges.append(_merge_targets(remaining, seed=len(merges)))
         remaining, edge_count = _stage_edges(_contract(remaining, merges[-1]))
-        if edge_count:
-            merges.append(_merge_targets(remaining, seed=len(merges)))
 
-    labels = merges.pop()
+    labels = merges.pop().table
     for joins, merge in enumerate(reversed(merges), start=1):
         later = labels.toDF("component", "final")
-        labels = lookup_join(merge, later, ["component"], "left").select(
+        labels = lookup_join(merge.table, later, ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
         if joins % _JOINS_PER_STAGE == 0:
@@ -45,21 +46,22 @@ def _stage_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return staged, edge_count
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int) -> Lookup:
     """The node that each node merges into. Hashes, unlike random numbers, survive a task retry."""
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    return (
+    targets = (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("target"))
         .groupBy("node")
         .agg(F.min("target")["node"].alias("component"))
     )
+    return stage_lookup(targets, "component-merges")
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
     for end in ("a", "b"):
-        edges = lookup_join(edges, merge.toDF(end, "component"), [end])
+        edges = lookup_join(edges, merge.join_side.toDF(end, "component"), [end])
         edges = edges.withColumn(end, F.col("component")).drop("component")
     return edges

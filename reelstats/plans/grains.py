@@ -16,9 +16,10 @@ from reelstats.functions.measures import engagement, finite
 from reelstats.functions.parsing import parse_snapshot_time
 from reelstats.functions.text import tag_set
 from reelstats.functions.times import day_name, utc_date, utc_hour
-from reelstats.operators.joins import lookup_join
+from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.schemas import DOUBLE
 from reelstats.sources.landing import read_table
+from reelstats.storage.scratch import stage
 
 SLOT = ("day_name", "publish_hour")
 
@@ -57,31 +58,35 @@ def readings_of(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return greatest_values(feed.select("run_id", "video_id", *columns), ["run_id", "video_id"])
 
 
-def tagged_videos(
-    snapshot: DataFrame, columns: Sequence[str], with_null_tag: bool = False
-) -> DataFrame:
-    """One row per video and `tag` in any of its printed lists, with the video's `columns`.
+class TaggedVideos:
+    """A snapshot's `videos`, staged with some of their columns, and the tags in all their lists."""
 
-    `with_null_tag` adds one row with a null tag for every video, tagged or not, by which the videos
-    can be counted in the same pass.
+    def __init__(self, snapshot: DataFrame, columns: Sequence[str]) -> None:
+        videos = videos_of(snapshot, (F.min("tags") != F.max("tags")).alias("lists_differ"))
+        self._columns = ["video_id", *columns]
+        self._lists = snapshot.select("video_id", F.col("tags").alias("other_tags")).dropna()
+        self.videos = stage(videos.select(*self._columns, "tags", "lists_differ"), "tagged-videos")
 
-    A video's greatest list is unpacked in place, and for nearly every video that is all. Only the
-    further tags of videos whose rows disagree are shuffled to remove repeats.
-    """
-    videos = videos_of(snapshot, (F.min("tags") != F.max("tags")).alias("lists_differ"))
-    lists = snapshot.select("video_id", F.col("tags").alias("other_tags")).dropna()
-    disputed = lookup_join(lists, videos.where("lists_differ"), ["video_id"])
+    def tags(self, with_null_tag: bool = False) -> DataFrame:
+        """One row per video and `tag`, with the video's columns.
+
+        `with_null_tag` adds one row with a null tag for every video, tagged or not, by which the
+        videos can be counted in the same pass.
 
-    # Both branches use both aggregates of the lists, so they share one shuffle of the videos.
-    own_tags = tag_set(F.when(F.col("lists_differ").isNull(), "[]").otherwise(F.col("tags")))
-    further_tags = F.array_except(tag_set(F.col("other_tags")), own_tags)
-    if with_null_tag:
-        own_tags = F.array_append(own_tags, F.lit(None))
+        A video's greatest list is unpacked in place, and for nearly every video that is all. Only
+        the further tags of videos whose rows disagree are shuffled to remove repeats.
+        """
+        disputed = broadcast_if_small(self.videos.where("lists_differ"))
+        other_lists = lookup_join(self._lists, disputed, ["video_id"])
+        own_tags = tag_set(F.coalesce("tags", F.lit("[]")))
+        further_tags = F.array_except(tag_set(F.col("other_tags")), own_tags)
+        if with_null_tag:
+            own_tags = F.array_append(own_tags, F.lit(None))
 
-    def unpack(rows: DataFrame, tags: Column) -> DataFrame:
-        return rows.select("video_id", *columns, F.explode(tags).alias("tag"))
+        def unpack(rows: DataFrame, tags: Column) -> DataFrame:
+            return rows.select(*self._columns, F.explode(tags).alias("tag"))
 
-    return unpack(videos, own_tags).unionByName(unpack(disputed, further_tags).distinct())
+        return unpack(self.videos, own_tags).union(unpack(other_lists, further_tags).distinct())
 
 
 def with_engagement(videos: DataFrame) -> DataFrame:

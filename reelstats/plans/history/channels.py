@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.components import connected_components
-from reelstats.operators.joins import lookup_join, salted_join
+from reelstats.operators.joins import broadcast_if_small, lookup_join, salted_join
 from reelstats.sources.pages import channel_items
 from reelstats.storage.scratch import stage
 
@@ -48,14 +48,7 @@ def name_groups(snapshots: DataFrame) -> DataFrame:
     after its least title.
     """
     named = snapshots.select("video_id", "channel_title").dropna()
-    # Linking a video's titles to the least of them connects the same groups as linking every two.
-    anchors = named.groupBy("video_id").agg(F.min("channel_title").alias("anchor"))
-    links = stage(
-        lookup_join(named.distinct(), anchors, ["video_id"])
-        .groupBy("channel_title", "anchor")
-        .agg(F.count("*").alias("videos")),
-        "title-links",
-    )
+    links = stage(_title_links(named), "title-links")
     components = connected_components(links.select("channel_title", "anchor").toDF("a", "b"))
 
     anchored = F.when(F.col("channel_title") == F.col("anchor"), F.col("videos"))
@@ -72,3 +65,20 @@ def name_groups(snapshots: DataFrame) -> DataFrame:
     return salted_join(
         members, groups, ["component"], weight="group_titles", spread_by="channel_title"
     ).drop("component", "anchored_videos")
+
+
+def _title_links(named: DataFrame) -> DataFrame:
+    """How many `videos` have each title together with each `anchor`, the least of their titles.
+
+    Linking a video's titles to the least connects the same groups as linking every two. Nearly all
+    videos have one title and are counted in the first pass; only the others are looked up again.
+    """
+    anchored = named.groupBy("video_id").agg(
+        F.min("channel_title").alias("anchor"), F.max("channel_title").alias("last_title")
+    )
+    id_if_renamed = F.when(F.col("anchor") != F.col("last_title"), F.col("video_id"))
+    counted = stage(anchored.groupBy("anchor", id_if_renamed.alias("video_id")).count(), "anchors")
+    renamed = broadcast_if_small(counted.dropna().drop("count"))
+    several = lookup_join(named, renamed, ["video_id"]).distinct().groupBy("channel_title", "anchor")
+    single = counted.where(F.col("video_id").isNull()).select("anchor", "anchor", "count")
+    return several.count().union(single).toDF("channel_title", "anchor", "videos")

@@ -82,12 +82,14 @@ def correlations(videos: DataFrame) -> DataFrame:
     # Rows without values, so that a pair that no video has is still listed.
     pairs = videos.sparkSession.range(len(names), numPartitions=1).toDF("pair_no")
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    # Spark's own `corr` raises on a constant measure, even where its result is not used.
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     pair = F.lit([list(pair) for pair in names])[F.col("pair_no")]
     return (
         videos.select(F.inline(F.array(*points)))
         .dropna()
         .unionByName(pairs, allowMissingColumns=True)
         .groupBy("pair_no")
-        .agg(F.count("x").alias("videos"), F.when(both_vary, F.corr("x", "y")).alias("correlation"))
+        .agg(F.count("x").alias("videos"), F.when(both_vary, pearson).alias("correlation"))
         .select(pair[0].alias("measure_a"), pair[1].alias("measure_b"), "videos", "correlation")
     )

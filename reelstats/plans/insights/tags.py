@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.times import utc_date
 from reelstats.operators.pairs import frequent_pairs
 from reelstats.operators.ranking import top_per_group
-from reelstats.plans.grains import tagged_videos, videos_of
+from reelstats.plans.grains import TaggedVideos
 from reelstats.storage.scratch import stage
 
 TAGS_PER_CHANNEL = 3
@@ -21,7 +21,8 @@ SKETCH_LOG_REGISTERS = 14
 def tag_performance(snapshot: DataFrame) -> DataFrame:
     """Each tag's videos and channels, and their mean views and engagement."""
     return (
-        tagged_videos(snapshot, ["channel_title", "view_count", "engagement"])
+        TaggedVideos(snapshot, ["channel_title", "view_count", "engagement"])
+        .tags()
         .groupBy("tag")
         .agg(
             F.count("*").alias("videos"),
@@ -40,8 +41,9 @@ def best_tags(
     `lift` compares that mean with the one of all the channel's videos, tagged or not.
     """
     counted = ["channel_title", "engagement"]
+    tagged = TaggedVideos(snapshot, counted)
     tried = (
-        tagged_videos(snapshot, counted)
+        tagged.tags()
         .dropna(subset=counted)
         .groupBy("channel_title", "tag")
         .agg(F.count("*").alias("videos"), F.avg("engagement").alias("tag_engagement"))
@@ -49,7 +51,7 @@ def best_tags(
     )
     # Tags on the same videos tie. Single precision keeps the order of summing from deciding that.
     best_first = [F.col("tag_engagement").cast("float").desc(), "tag"]
-    usual = videos_of(snapshot).groupBy("channel_title").agg(F.avg("engagement").alias("usual"))
+    usual = tagged.videos.groupBy("channel_title").agg(F.avg("engagement").alias("usual"))
     return (
         top_per_group(tried, ["channel_title"], best_first, count)
         .join(usual, "channel_title")
@@ -64,7 +66,7 @@ def tag_pairs(snapshot: DataFrame, min_videos: int = MIN_VIDEOS_PER_PAIR) -> Dat
     `lift` is how many times more often the two meet than independent tags would.
     """
     members = stage(
-        tagged_videos(snapshot, ["view_count"]).toDF("basket", "value", "item"), "video-tags"
+        TaggedVideos(snapshot, ["view_count"]).tags().toDF("basket", "value", "item"), "video-tags"
     )
     return frequent_pairs(members, min_videos).select(
         F.col("item_a").alias("tag_a"),
@@ -87,7 +89,8 @@ def variety_by_period(snapshot: DataFrame) -> DataFrame:
 
     once_per_video = F.col("tag").isNull()
     months = (
-        tagged_videos(snapshot, ["published_at", "channel_title"], with_null_tag=True)
+        TaggedVideos(snapshot, ["published_at", "channel_title"])
+        .tags(with_null_tag=True)
         .where(F.col("published_at").isNotNull())
         .groupBy(F.trunc(utc_date(F.col("published_at")), "month").alias("month"))
         .agg(
