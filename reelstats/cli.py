@@ -6,7 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.catalog import QUERIES
@@ -17,7 +17,7 @@ from reelstats.plans.fetch.jobs import (
     store_comment_lists,
     store_video_details,
 )
-from reelstats.plans.fetch.playlists import Quota
+from reelstats.plans.fetch.refetch import plan_refetch
 from reelstats.plans.history.state import merge_into_state
 from reelstats.plans.history.videos import store_title_history
 from reelstats.plans.insights.dashboard import refresh_dashboards
@@ -27,10 +27,10 @@ from reelstats.plans.snapshots.quality import validate_files
 from reelstats.plans.snapshots.repair import store_repaired_snapshot
 from reelstats.plans.warehouse.jobs import fetch_and_load, load_snapshot_folder
 from reelstats.plans.warehouse.keys import extend_channel_dimension
-from reelstats.schemas import LANDED_TABLES
+from reelstats.schemas import CALL, LANDED_TABLES
 from reelstats.session import build_session
 from reelstats.sources.landing import read_table
-from reelstats.sources.snapshot_csv import unpack_files, write_snapshot
+from reelstats.sources.snapshot_csv import export_run, unpack_files, write_snapshot
 from reelstats.storage.scratch import scratch_scope
 from reelstats.storage.table_set import TableSet
 from reelstats.streaming.channel_views import LiveChannelViews
@@ -45,6 +45,7 @@ TABLE_JOBS = {
     "details": (store_video_details, ("video_pages",)),
     "screen": (screen_videos, ("video_pages",)),
     "comments": (store_comment_lists, ("comment_pages",)),
+    "refetch": (plan_refetch, ("call_log",)),
     "validate": (validate_files, ("snapshot_files",)),
     "unpack": (unpack_files, ("snapshot_files",)),
     "export": (write_snapshot, ("video_snapshot",)),
@@ -89,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _land_calls(spark: SparkSession, options: Namespace) -> None:
     """Add a fetcher's raw call log to the four page tables."""
-    land_calls(spark, options.log, options.landing)
+    land_calls(spark.read.load(options.log, options.format, CALL), options.landing)
 
 
 def _land_snapshot(spark: SparkSession, options: Namespace) -> None:
@@ -99,8 +100,12 @@ def _land_snapshot(spark: SparkSession, options: Namespace) -> None:
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Turn a run's landed pages into the CSV snapshot."""
-    quota = Quota() if options.quota else None
-    fetch_snapshot(spark, options.landing, options.snapshot, options.run_id, quota=quota)
+    fetch_snapshot(spark, options.landing, options.snapshot, options.run_id)
+
+
+def _export_run(spark: SparkSession, options: Namespace) -> None:
+    """Write one run of the snapshot feed as the CSV snapshot."""
+    export_run(read_table(spark, options.landing, "snapshot_feed"), options.run_id, options.snapshot)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -121,10 +126,16 @@ def _dashboards(spark: SparkSession, options: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Expose stored tables as catalog views that follow every refresh."""
+    """Expose stored tables in a persistent catalog, as views that follow every refresh."""
     TableSet(spark, options.tables).publish(options.database)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a statement over stored tables by their names, without any catalog."""
+    TableSet(spark, options.tables).attach()
+    _deliver(spark.sql(options.statement), options.output)
+
+
 def _table_job(spark: SparkSession, options: Namespace) -> None:
     rows = read_table(spark, options.landing, options.table)
     if options.run_id is not None:
@@ -142,9 +153,12 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query, and write its result or show its first rows."""
-    result = QUERIES[options.name](spark, options.landing)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(QUERIES[options.name](spark, options.landing), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -165,12 +179,13 @@ def _build_parser() -> ArgumentParser:
             command.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
         return command
 
-    add("land-calls", _land_calls, "log", "landing")
+    calls = add("land-calls", _land_calls, "log", "landing")
+    calls.add_argument("--format", choices=("json", "parquet"), default="json")
     land = add("land-snapshot", _land_snapshot, "snapshot", "landing")
-    land.add_argument("--run-id", type=int, required=True, help="the run that took the snapshot")
+    for command in (land, add("export-run", _export_run, "landing", "snapshot")):
+        command.add_argument("--run-id", type=int, required=True, help="the snapshot's run")
 
     fetch = add("fetch", _fetch, "landing", "snapshot")
-    fetch.add_argument("--quota", action="store_true", help="keep only the videos within the quota")
     load = add("load", _load, "snapshot", "warehouse")
     load.add_argument("--run-id", type=int, help="the run that took the snapshot")
     load.add_argument("--resume", action="store_true", help="finish a failed load of that run")
@@ -193,6 +208,9 @@ def _build_parser() -> ArgumentParser:
 
     query = add("query", _query, "landing")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see `reelstats list`")
-    query.add_argument("--output", metavar="PATH", help="new folder for the result, as Parquet")
+    sql = add("sql", _sql, "tables")
+    sql.add_argument("statement")
+    for command in (query, sql):
+        command.add_argument("--output", metavar="PATH", help="new Parquet folder for the result")
     commands.add_parser("list", help="List the queries.")
     return parser

@@ -8,18 +8,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A tag of a printed list ends at the next quote of the kind that opened it.
-QUOTED_TAG = "'[^']*'|\"[^\"]*\""
+QUOTED_TAG = "e?'[^']*'|\"[^\"]*\""
 WORD = r"[\p{L}\p{M}]+"
 
+# How a tag that holds both kinds of quote is spelled inside e'...', in the order of writing.
+_ESCAPES = (("\\", r"\x5c"), ("'", r"\x27"))
+
 
 def print_tags(tags: Column) -> Column:
-    """An array of tags as text that is both JSON and a printed list.
+    """An array of tags as a printed list such as `['12" vinyl', "cook's"]`.
 
-    Quotes and backslashes inside a tag are written as Unicode escapes, so `from_json` restores the
-    array exactly and `quoted_tags` still finds one piece per tag.
+    Each tag stands unchanged in the kind of quote that it lacks. Only one that has both kinds is
+    escaped, and marked with an `e` before its quote. A null is printed as `None`.
     """
-    printed = F.replace(F.to_json(tags), F.lit(r"\\"), F.lit(r"\u005c"))
-    return F.replace(printed, F.lit(r"\""), F.lit(r"\u0022"))
+
+    def printed(tag: Column) -> Column:
+        escaped = tag
+        for character, escape in _ESCAPES:
+            escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+        return (
+            F.when(tag.isNull(), "None")
+            .when(~tag.contains("'"), F.concat(F.lit("'"), tag, F.lit("'")))
+            .when(~tag.contains('"'), F.concat(F.lit('"'), tag, F.lit('"')))
+            .otherwise(F.concat(F.lit("e'"), escaped, F.lit("'")))
+        )
+
+    return F.concat(F.lit("["), F.array_join(F.transform(tags, printed), ", "), F.lit("]"))
 
 
 def quoted_tags(printed: Column) -> Column:
@@ -27,12 +41,18 @@ def quoted_tags(printed: Column) -> Column:
     return F.regexp_extract_all(printed, F.lit(QUOTED_TAG), 0)
 
 
+def read_tag(quoted: Column) -> Column:
+    """One of the `quoted_tags`, exactly as it was before `print_tags`."""
+    unescaped = F.substring(quoted, 3, F.length(quoted) - 3)
+    for character, escape in reversed(_ESCAPES):
+        unescaped = F.replace(unescaped, F.lit(escape), F.lit(character))
+    plain = F.substring(quoted, 2, F.length(quoted) - 2)
+    return F.when(quoted.startswith("e"), unescaped).otherwise(plain)
+
+
 def tag_set(printed: Column) -> Column:
     """The tags of a printed list, trimmed and in lower case, each once and none empty."""
-    tags = F.transform(
-        quoted_tags(printed),
-        lambda quoted: F.lower(F.trim(F.substring(quoted, 2, F.length(quoted) - 2))),
-    )
+    tags = F.transform(quoted_tags(printed), lambda quoted: F.lower(F.trim(read_tag(quoted))))
     return F.array_remove(F.array_distinct(tags), "")
 
 

@@ -1,76 +1,142 @@
 """Fill a landing folder from what a fetcher leaves behind: its call log and its CSV snapshots.
 
-The fetcher needs no knowledge of Parquet or of the answers' contents. It logs one JSON line per
-call, with the fields of `schemas.CALL` and the body exactly as it was received.
+The fetcher needs no knowledge of the answers' contents. It logs each call with the fields of
+`schemas.CALL` and the body exactly as it was received.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelstats.schemas import CALL, CHANNEL_ITEM, LANDED_TABLES, PLAYLIST_ITEM
-from reelstats.sources.landing import append_table
+from reelstats.operators.joins import stage_lookup
+from reelstats.operators.repeats import one_row_per_key
+from reelstats.schemas import CHANNEL_ITEM, LANDED_TABLES, PLAYLIST_ITEM
+from reelstats.sources.landing import append_table, has_table, read_table
 from reelstats.sources.pages import body_items
 from reelstats.sources.snapshot_csv import read_snapshot
-from reelstats.storage.scratch import scratch_scope, stage_and_measure
+from reelstats.storage.scratch import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
+# The table that takes each endpoint's answers.
+PAGE_TABLES = {
+    "channels": "channel_pages",
+    "playlistItems": "playlist_pages",
+    "videos": "video_pages",
+    "commentThreads": "comment_pages",
+}
+REJECTS = "rejected_calls"
 
-def land_calls(spark: SparkSession, log: str, landing: str) -> dict[str, int]:
-    """Append the calls in `log` to the page tables. Return each table's new rows and the `skipped`.
 
-    Landing a log twice only repeats its pages, which every job ignores.
-    """
-    with scratch_scope(spark):
-        lines = spark.read.schema(CALL).json(log)
-        calls, (logged,) = stage_and_measure(lines, "calls", F.count("*"))
-        counts = {}
-        for name, pages in page_tables(calls).items():
-            written = Observation()
-            append_table(pages.observe(written, F.count("*").alias(name)), landing, name)
-            counts |= written.get
-    counts["skipped"] = logged - sum(counts.values())
-    logger.info("landed %s in %s: %s", log, landing, counts)
-    return counts
+class CallCount(NamedTuple):
+    """Calls to one endpoint, None if unknown, that were rejected for one reason, None if landed."""
+
+    endpoint: str | None
+    reason: str | None
+    calls: int
 
 
-def page_tables(calls: DataFrame) -> dict[str, DataFrame]:
-    """The rows that logged calls give each page table.
+def land_calls(log: DataFrame, landing: str) -> list[CallCount]:
+    """Add each call of a stored log to its page table, or with a `reason` to `rejected_calls`.
 
     Video and comment answers keep their body, failed ones too, so that failures can be reported. A
-    failed channel or playlist call gives no row, because it must not supersede a sound answer.
-    Neither does a line that lacks its ids.
+    failed channel or playlist call is 'unreadable', because it must not supersede a sound answer.
+    A call is 'incomplete' if its request does not say what it was for. Rows that lack their id, run
+    or time are only counted, as 'unidentified'.
+
+    Calls that a table already has are passed over. So landing a log again changes nothing, and a
+    job that failed halfway is finished by running it again.
     """
-    identified = calls.dropna(subset=["page_id", "run_id", "landed_at"]).withColumns(
-        {
-            "playlist_id": F.col("request.playlistId"),
-            "page_token": F.col("request.pageToken"),
-            "next_page_token": F.get_json_object("body", "$.nextPageToken"),
-            "video_id": F.col("request.videoId"),
-        }
+    spark = log.sparkSession
+    with scratch_scope(spark):
+        calls = stage(_classified(one_row_per_key(log, "call_id")), "calls")
+        reason = F.col("reason")
+        for endpoint, name in PAGE_TABLES.items():
+            pages = calls.where(reason.isNull() & (F.col("endpoint") == endpoint))
+            renamed = {"call_id": "page_id", f"{name}_items": "page_items"}
+            _append_new(pages.select("*", "request.*").withColumnsRenamed(renamed), landing, name)
+        _append_new(calls.where(reason != "unidentified"), landing, REJECTS)
+
+        known_endpoint = F.when(F.col("endpoint").isin(*PAGE_TABLES), F.col("endpoint"))
+        totals = calls.groupBy(known_endpoint, reason).count().collect()
+    counts = sorted((CallCount(*row) for row in totals), key=str)
+    logger.info("landed calls in %s: %s", landing, counts)
+    return counts
+
+
+def landed_calls(spark: SparkSession, landing: str) -> DataFrame:
+    """One row per call in a landing folder: its `page_table` or `reason`, and what its page holds."""
+    answer = ["http_status", F.length("body").alias("body_length")]
+    details = F.col("page_items.content_details")
+    described = {
+        "playlist_pages": [
+            "playlist_id",
+            "page_token",
+            "next_page_token",
+            details["video_id"].alias("item_ids"),
+        ],
+        "comment_pages": ["video_id", *answer],
+        "video_pages": answer,
+        "channel_pages": [details["related_playlists"]["uploads"].alias("item_ids")],
+    }
+    pages = [
+        read_table(spark, landing, name).select(
+            F.col("page_id").alias("call_id"), "run_id", F.lit(name).alias("page_table"), *columns
+        )
+        for name, columns in described.items()
+    ]
+    tables = F.map_from_arrays(F.lit([*PAGE_TABLES]), F.lit([*PAGE_TABLES.values()]))
+    rejected = read_table(spark, landing, REJECTS).select(
+        "call_id", "run_id", tables[F.col("endpoint")].alias("page_table"), "reason"
     )
+    calls = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pages, rejected)
+    tokens = ["playlist_id", "page_token", "video_id", "next_page_token"]
+    return calls.select(*rejected.columns, *tokens, "http_status", "body_length", "item_ids")
+
 
-    def answers(endpoint: str) -> DataFrame:
-        return identified.where(F.col("endpoint") == endpoint)
+def _classified(calls: DataFrame) -> DataFrame:
+    """Calls with the decoded items of channel and playlist answers, and any `reason` to reject."""
 
-    def decoded(endpoint: str, item: StructType, table: str) -> DataFrame:
+    def to(endpoint: str) -> Column:
+        return F.col("endpoint").eqNullSafe(endpoint)
+
+    decoded = {}
+    for endpoint, item in (("channels", CHANNEL_ITEM), ("playlistItems", PLAYLIST_ITEM)):
+        name = PAGE_TABLES[endpoint]
         # Structs are cast by position, which respells their keys in snake case.
-        items = body_items(F.col("body"), item).cast(LANDED_TABLES[table]["page_items"].dataType)
-        if_readable = F.explode(F.array_compact(F.array(items)))
-        return answers(endpoint).withColumn("page_items", if_readable)
-
-    playlist_pages = decoded("playlistItems", PLAYLIST_ITEM, "playlist_pages")
-    return {
-        "channel_pages": decoded("channels", CHANNEL_ITEM, "channel_pages"),
-        "playlist_pages": playlist_pages.dropna(subset=["playlist_id"]),
-        "video_pages": answers("videos"),
-        "comment_pages": answers("commentThreads").dropna(subset=["video_id"]),
-    }
+        items = body_items(F.col("body"), item).cast(LANDED_TABLES[name]["page_items"].dataType)
+        decoded[f"{name}_items"] = F.when(to(endpoint), items)
+
+    reason = (
+        F.when(F.isnull("call_id") | F.isnull("run_id") | F.isnull("landed_at"), "unidentified")
+        .when(to("playlistItems") & F.isnull("request.playlist_id"), "incomplete")
+        .when(to("commentThreads") & F.isnull("request.video_id"), "incomplete")
+        .when(to("channels") & F.isnull("channel_pages_items"), "unreadable")
+        .when(to("playlistItems") & F.isnull("playlist_pages_items"), "unreadable")
+        .when(F.col("endpoint").isin(*PAGE_TABLES), None)
+        .otherwise("unknown_endpoint")
+    )
+    next_token = F.when(to("playlistItems"), F.get_json_object("body", "$.nextPageToken"))
+    return calls.withColumns(decoded).withColumns({"reason": reason, "next_page_token": next_token})
+
+
+def _append_new(rows: DataFrame, landing: str, name: str) -> None:
+    """Append the rows whose id, the table's first column, is not there yet."""
+    spark, key = rows.sparkSession, LANDED_TABLES[name].names[0]
+    if has_table(spark, landing, name):
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        # Ids grow with time, so file statistics rule out nearly all of the earlier logs.
+        present = read_table(spark, landing, name).where(F.col(key).between(lowest, highest))
+        new = stage_lookup(rows.select(key).join(present, key, "left_anti"), "new-calls")
+        if not new.row_count:
+            return
+        rows = rows.join(new.join_side, key, "left_semi")
+    append_table(rows, landing, name)
 
 
 def land_snapshot(spark: SparkSession, folder: str, landing: str, run_id: int) -> None:

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.measures import zero_if_null
-from reelstats.operators.joins import lookup_join
+from reelstats.operators.joins import lookup_join, stage_lookup
 from reelstats.plans.fetch.channels import uploads_playlists
 from reelstats.plans.fetch.comments import latest_comment_lists
-from reelstats.plans.fetch.playlists import Quota, listed_ids, quota_picks
+from reelstats.plans.fetch.playlists import listed_ids
 from reelstats.plans.fetch.videos import item_faults, wide_rows
 from reelstats.sources.landing import read_table
 from reelstats.sources.pages import VIDEO_FIELDS, drop_repeated_pages, video_entries, video_items
-from reelstats.sources.snapshot_csv import write_snapshot
+from reelstats.sources.snapshot_csv import EmptySnapshotError, write_snapshot
 from reelstats.storage.files import check_replaceable
 from reelstats.storage.table_set import replace_table
 
@@ -51,13 +51,14 @@ def fetch_snapshot(
     run_id: int | None = None,
     *,
     listed_only: bool = True,
-    quota: Quota | None = None,
+    allow_empty: bool = False,
 ) -> FetchReport:
     """Turn one run's pages into the CSV snapshot at `destination`, replacing the previous one.
 
     The run defaults to the newest that has video pages. With `listed_only`, the snapshot holds the
-    videos that the visited channels' playlists list, or that `quota` picks from them. Otherwise it
-    holds every video that was answered. Unreadable pages and values are counted and stop nothing.
+    videos that the visited channels' playlists list, and otherwise every video that was answered.
+    Unreadable pages and values are counted and stop nothing. A run that has no pages or yields no
+    rows raises `EmptySnapshotError` and leaves the snapshot as it was, unless `allow_empty` is set.
     """
     if run_id is None:
         run_id = read_table(spark, landing, "video_pages").agg(F.max("run_id")).first()[0]
@@ -65,10 +66,13 @@ def fetch_snapshot(
     def pages(name: str) -> DataFrame:
         return read_table(spark, landing, name).where(F.col("run_id") == run_id)
 
+    if not allow_empty and pages("video_pages").isEmpty():
+        raise EmptySnapshotError(f"{landing} has no video pages of run {run_id}")
     entries = video_entries(drop_repeated_pages(pages("video_pages")))
     if listed_only:
-        wanted = _wanted_ids(pages("channel_pages"), pages("playlist_pages"), quota)
-        entries = lookup_join(entries, wanted, ["video_id"], "left")
+        listed = listed_ids(visited_playlist_pages(pages("channel_pages"), pages("playlist_pages")))
+        wanted = listed.select("video_id", F.lit(True).alias("wanted")).distinct()
+        entries = lookup_join(entries, stage_lookup(wanted, "listed").join_side, ["video_id"], "left")
     else:
         entries = entries.withColumn("wanted", F.lit(True))
 
@@ -84,19 +88,17 @@ def fetch_snapshot(
         F.count("*").alias("rows_written"),
         zero_if_null(F.sum("unreadable_values")).alias("unreadable_values"),
     )
-    write_snapshot(rows, destination)
+    write_snapshot(rows, destination, run_id, allow_empty=allow_empty)
     report = FetchReport(run_id=run_id, **left_out.get, **written.get)
     logger.info("wrote snapshot %s: %s", destination, report)
     return report
 
 
-def _wanted_ids(
-    channel_pages: DataFrame, playlist_pages: DataFrame, quota: Quota | None
-) -> DataFrame:
-    visited = uploads_playlists(channel_pages).select("playlist_id").distinct()
-    pages = lookup_join(playlist_pages, visited, ["playlist_id"], "left_semi")
-    listed = quota_picks(pages, quota) if quota else listed_ids(pages)
-    return listed.select("video_id").distinct().withColumn("wanted", F.lit(True))
+def visited_playlist_pages(channel_pages: DataFrame, playlist_pages: DataFrame) -> DataFrame:
+    """The pages of the playlists that each run chose for its channel titles."""
+    keys = ["run_id", "playlist_id"]
+    visited = uploads_playlists(channel_pages).select(*keys).distinct()
+    return lookup_join(playlist_pages, visited, keys, "left_semi")
 
 
 def store_video_details(video_pages: DataFrame, destination: str) -> tuple[DataFrame, int]:

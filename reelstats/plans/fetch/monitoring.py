@@ -9,7 +9,7 @@ from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.plans.fetch.channels import uploads_playlists
 from reelstats.plans.fetch.playlists import listed_ids
 from reelstats.schemas import STRING, struct
-from reelstats.sources.pages import body_items, comment_texts, drop_repeated_pages, video_items
+from reelstats.sources.pages import body_items, comment_texts, video_items
 from reelstats.storage.scratch import stage
 
 
@@ -76,7 +76,7 @@ def call_failures(video_pages: DataFrame, comment_pages: DataFrame) -> DataFrame
 
 def _count_calls(pages: DataFrame, *keys: str) -> DataFrame:
     item_count = F.array_size(body_items(F.col("body"), struct(id=STRING)))
-    calls = drop_repeated_pages(pages.select("page_id", *keys, item_count.alias("items")))
+    calls = pages.select("page_id", *keys, item_count.alias("items")).distinct()
     return calls.groupBy(*keys).agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("items").isNull()).alias("failed_calls"),

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.parsing import parse_page_time, parse_snapshot_time
-from reelstats.plans.fetch import channels, comments, jobs, monitoring, playlists, videos
+from reelstats.operators.joins import lookup_join
+from reelstats.plans.fetch import (
+    channels,
+    comments,
+    intake,
+    jobs,
+    monitoring,
+    playlists,
+    refetch,
+    videos,
+)
 from reelstats.sources.landing import read_table, read_tables
 from reelstats.sources.pages import channel_items, drop_repeated_pages, video_items
 from reelstats.sources.snapshot_csv import read_snapshot
@@ -15,21 +25,38 @@ from reelstats.storage.scratch import scratch_path
 
 def fetch_snapshot_job(spark: SparkSession, landing: str) -> DataFrame:
     """Build the newest run's CSV snapshot from its pages and read it back."""
-    return _fetch_and_read_back(spark, landing, quota=None)
+    snapshot, _ = _fetch_and_read_back(spark, landing)
+    return snapshot
 
 
 def fetch_quota_snapshot_job(spark: SparkSession, landing: str) -> DataFrame:
-    """The same snapshot for a fetcher on a request quota: only the videos that the quota picks."""
-    return _fetch_and_read_back(spark, landing, quota=playlists.Quota())
+    """The same whole snapshot, marking the videos that a fetcher on a request quota would get."""
+    snapshot, run_id = _fetch_and_read_back(spark, landing)
+    tables = read_tables(spark, landing, "channel_pages", "playlist_pages")
+    pages = jobs.visited_playlist_pages(*[rows.where(F.col("run_id") == run_id) for rows in tables])
+    picks = playlists.quota_picks(pages, playlists.Quota())
+    picked = picks.select("video_id", F.lit(True).alias("in_quota")).distinct()
+    return lookup_join(snapshot, picked, ["video_id"], "left").fillna(False, ["in_quota"])
 
 
-def _fetch_and_read_back(
-    spark: SparkSession, landing: str, quota: playlists.Quota | None
-) -> DataFrame:
+def _fetch_and_read_back(spark: SparkSession, landing: str) -> tuple[DataFrame, int | None]:
     folder = scratch_path(spark, "snapshot")
-    jobs.fetch_snapshot(spark, landing, folder, quota=quota)
-    snapshot = read_snapshot(spark, folder)
-    return snapshot.withColumn("published_at", parse_snapshot_time(F.col("published_at")))
+    report = jobs.fetch_snapshot(spark, landing, folder, allow_empty=True)
+    published_at = parse_snapshot_time(F.col("published_at"))
+    return read_snapshot(spark, folder).withColumn("published_at", published_at), report.run_id
+
+
+def call_log_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """Land the raw call log as page tables, and read back where each call ended."""
+    destination = scratch_path(spark, "landing")
+    intake.land_calls(read_table(spark, landing, "call_log"), destination)
+    return intake.landed_calls(spark, destination)
+
+
+def detail_refetch_job(spark: SparkSession, landing: str) -> DataFrame:
+    """How each requested video fared, and the new request that asks for it if it is still owed."""
+    calls = read_table(spark, landing, "call_log")
+    return refetch.plan_refetch(calls, scratch_path(spark, "requests"))
 
 
 def fetch_comments_job(spark: SparkSession, landing: str) -> DataFrame:

@@ -63,27 +63,80 @@ _FEATURES = f"""{VIDEO_ITEMS}, features AS (
                  coalesce(len(tags), 0)::INT AS tags_count, length(title)::INT AS title_length
           FROM video_items))"""
 
+_PRINTED_TAG = r"""
+    CASE WHEN tag IS NULL THEN 'None'
+         WHEN NOT contains(tag, '''') THEN '''' || tag || ''''
+         WHEN NOT contains(tag, '"') THEN '"' || tag || '"'
+         ELSE 'e''' || replace(replace(tag, '\', '\x5c'), '''', '\x27') || '''' END"""
 
-def _snapshot_of(listed: str) -> str:
-    return rf"""
-    WITH RECURSIVE {_WORK_LIST}, {_PICKS}, {_FEATURES}
-    SELECT nullif(video_id, '') AS video_id, nullif(channel_title, '') AS channel_title,
-           nullif(title, '') AS title, nullif(description, '') AS description,
-           replace(replace(to_json(tags)::VARCHAR, '\\', '\u005c'), '\"', '\u0022') AS tags,
-           date_trunc('second', published_at) AS published_at,
-           view_count, like_count, favourite_count, comment_count, nullif(duration, '') AS duration,
-           nullif(definition, '') AS definition, caption, publish_day_name, duration_secs,
-           tags_count, like_ratio, comment_ratio, title_length
-    FROM features
-    SEMI JOIN (SELECT run_id, video_id FROM {listed} JOIN work_list USING (run_id, playlist_id))
-        USING (run_id, video_id)
-    WHERE run_id = (SELECT max(run_id) FROM video_pages)
-    """
-
-
-FETCHED_SNAPSHOT = _snapshot_of("listings")
-
-FETCHED_QUOTA_SNAPSHOT = _snapshot_of("picks")
+FETCHED_SNAPSHOT = f"""
+WITH {_WORK_LIST}, {_LISTINGS}, {_FEATURES}
+SELECT nullif(video_id, '') AS video_id, nullif(channel_title, '') AS channel_title,
+       nullif(title, '') AS title, nullif(description, '') AS description,
+       CASE WHEN len(tags) = 0 THEN '[]'
+            ELSE '[' || array_to_string([{_PRINTED_TAG} FOR tag IN tags], ', ') || ']' END AS tags,
+       date_trunc('second', published_at) AS published_at,
+       view_count, like_count, favourite_count, comment_count, nullif(duration, '') AS duration,
+       nullif(definition, '') AS definition, caption, publish_day_name, duration_secs,
+       tags_count, like_ratio, comment_ratio, title_length
+FROM features
+SEMI JOIN (SELECT run_id, video_id FROM listings JOIN work_list USING (run_id, playlist_id))
+    USING (run_id, video_id)
+WHERE run_id = (SELECT max(run_id) FROM video_pages)
+"""
+
+FETCHED_QUOTA_SNAPSHOT = f"""
+SELECT *, coalesce(video_id IN (
+    WITH RECURSIVE {_WORK_LIST}, {_PICKS}
+    SELECT video_id FROM picks JOIN work_list USING (run_id, playlist_id)
+    WHERE run_id = (SELECT max(run_id) FROM video_pages)), false) AS in_quota
+FROM ({FETCHED_SNAPSHOT})
+"""
+
+LANDED_CALLS = f"""
+WITH routed AS (
+    SELECT *, CASE endpoint WHEN 'channels' THEN 'channel_pages' WHEN 'videos' THEN 'video_pages'
+                            WHEN 'playlistItems' THEN 'playlist_pages'
+                            WHEN 'commentThreads' THEN 'comment_pages' END AS page_table,
+           CASE WHEN page_table IS NULL THEN 'unknown_endpoint'
+                WHEN endpoint = 'playlistItems' AND request.playlist_id IS NULL
+                  OR endpoint = 'commentThreads' AND request.video_id IS NULL THEN 'incomplete'
+                WHEN endpoint IN ('channels', 'playlistItems') AND items IS NULL THEN 'unreadable'
+           END AS reason,
+           CASE WHEN reason IS NULL THEN endpoint END AS landed
+    FROM {answers("call_log")})
+SELECT call_id, run_id, page_table, reason,
+       CASE landed WHEN 'playlistItems' THEN request.playlist_id END AS playlist_id,
+       CASE landed WHEN 'playlistItems' THEN request.page_token END AS page_token,
+       CASE landed WHEN 'commentThreads' THEN request.video_id END AS video_id,
+       CASE landed WHEN 'playlistItems' THEN document ->> '$.nextPageToken' END AS next_page_token,
+       CASE WHEN landed IN ('videos', 'commentThreads') THEN http_status END AS http_status,
+       CASE WHEN landed IN ('videos', 'commentThreads') THEN length(body)::INT END AS body_length,
+       CASE landed
+           WHEN 'channels' THEN [i ->> '$.contentDetails.relatedPlaylists.uploads' FOR i IN items]
+           WHEN 'playlistItems' THEN [i ->> '$.contentDetails.videoId' FOR i IN items]
+       END AS item_ids
+FROM routed
+"""
+
+REFETCH_PLAN = f"""
+WITH asked AS (
+    SELECT call_id, run_id, unnest(list_distinct(request.ids)) AS video_id,
+           [item ->> '$.id' FOR item IN items] AS answered
+    FROM {answers("call_log")} WHERE endpoint = 'videos'
+), outcomes AS (
+    SELECT run_id, video_id, count(*) AS attempts,
+           count(*) FILTER (answered IS NULL) AS failed_attempts,
+           min(call_id) FILTER (list_contains(answered, video_id)) AS answer_call_id,
+           CASE WHEN answer_call_id = min(call_id) THEN 'fetched'
+                WHEN answer_call_id IS NOT NULL THEN 'recovered'
+                WHEN failed_attempts = attempts THEN 'pending' ELSE 'unavailable' END AS outcome
+    FROM asked GROUP BY run_id, video_id)
+SELECT *, CASE WHEN outcome = 'pending'
+               THEN (row_number() OVER (PARTITION BY run_id, outcome ORDER BY video_id) + 49) // 50
+          END AS batch_no
+FROM outcomes
+"""
 
 COMMENT_SAMPLE = f"""
 WITH {_WORK_LIST}, {_LISTINGS}, {_LAST_PAGES}, {COMMENT_ANSWERS}, newest AS (

@@ -28,7 +28,7 @@ def snapshot_csv_rejects(spark: SparkSession, landing: str) -> DataFrame:
 def snapshot_csv_export(spark: SparkSession, landing: str, folder: str | None = None) -> DataFrame:
     """Export the wide table as the CSV snapshot in `folder`, over any earlier one; read it back."""
     folder = folder or scratch_path(spark, "snapshot")
-    write_snapshot(read_table(spark, landing, "video_snapshot"), folder)
+    write_snapshot(read_table(spark, landing, "video_snapshot"), folder, allow_empty=True)
     return read_snapshot(spark, folder)
 
 

@@ -64,11 +64,20 @@ def load_snapshot_folder(
 
 
 def fetch_and_load(
-    spark: SparkSession, landing: str, folder: str, destination: str, run_id: int | None = None
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    destination: str,
+    run_id: int | None = None,
+    *,
+    allow_empty: bool = False,
 ) -> tuple[FetchReport, list[LoadedTable]]:
     """Write all of a run's answered videos as the CSV snapshot in `folder`, then load it.
 
     The stages share nothing but that folder, so `load_snapshot_folder` can be run again alone.
+    A run without videos is an error that changes nothing, unless `allow_empty` is set.
     """
-    fetched = fetch_snapshot(spark, landing, folder, run_id, listed_only=False)
+    fetched = fetch_snapshot(
+        spark, landing, folder, run_id, listed_only=False, allow_empty=allow_empty
+    )
     return fetched, load_snapshot_folder(spark, folder, destination, fetched.run_id)

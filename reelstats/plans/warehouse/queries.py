@@ -25,7 +25,7 @@ def star_load_job(spark: SparkSession, landing: str) -> DataFrame:
 def pages_to_star_job(spark: SparkSession, landing: str) -> DataFrame:
     """Take the newest run from pages to warehouse; return `count`, marking the videos in `info`."""
     folder, destination = scratch_path(spark, "snapshot"), scratch_path(spark, "warehouse")
-    jobs.fetch_and_load(spark, landing, folder, destination)
+    jobs.fetch_and_load(spark, landing, folder, destination, allow_empty=True)
     loaded = TableSet(spark, destination).read_all()
     named = loaded["info"].select("video_id", F.lit(True).alias("in_info")).dropna().distinct()
     return lookup_join(loaded["count"], named, ["video_id"], "left").fillna(False, ["in_info"])

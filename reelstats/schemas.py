@@ -64,6 +64,18 @@ _LANDED_CHANNEL = struct(
 
 _LANDED_LISTING = struct(content_details=struct(video_id=STRING))
 
+# One call in a fetcher's log. The endpoint is channels, playlistItems, videos or commentThreads,
+# and the request holds those of its parameters that the answer does not repeat.
+CALL = struct(
+    call_id=BIGINT,
+    run_id=BIGINT,
+    landed_at=TIMESTAMP,
+    endpoint=STRING,
+    request=struct(ids=ArrayType(STRING), playlist_id=STRING, page_token=STRING, video_id=STRING),
+    http_status=INT,
+    body=STRING,
+)
+
 # The tables of a landing folder, by name.
 LANDED_TABLES = {
     "video_snapshot": SNAPSHOT,
@@ -80,18 +92,10 @@ LANDED_TABLES = {
     ),
     "video_pages": struct(**_PAGE, http_status=INT, body=STRING),
     "comment_pages": struct(**_PAGE, video_id=STRING, http_status=INT, body=STRING),
+    "call_log": CALL,
+    "rejected_calls": StructType([*CALL, *struct(reason=STRING)]),
 }
 
-# One line of a fetcher's call log. The endpoint is channels, playlistItems, videos or
-# commentThreads, and the request holds those of its parameters that the answer does not repeat.
-CALL = struct(
-    **_PAGE,
-    endpoint=STRING,
-    request=struct(playlistId=STRING, pageToken=STRING, videoId=STRING),
-    http_status=INT,
-    body=STRING,
-)
-
 # The keys kept from one item of each kind of answer, as the service spells them in its JSON.
 CHANNEL_ITEM = struct(
     id=STRING,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.schemas import LANDED_TABLES
+from reelstats.storage.files import exists
 
 
 def read_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
@@ -12,6 +13,11 @@ def read_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_TABLES[name]).parquet(f"{landing}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, landing: str, name: str) -> bool:
+    """Whether anything has been landed in a table."""
+    return exists(spark, f"{landing}/{name}.parquet")
+
+
 def read_tables(spark: SparkSession, landing: str, *names: str) -> list[DataFrame]:
     """Several landed tables, in the order named."""
     return [read_table(spark, landing, name) for name in names]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reelstats.functions.parsing import parse_number
-from reelstats.schemas import BOOLEAN, COMMENT_THREAD, STRING, VIDEO_ITEM, struct
+from reelstats.operators.repeats import one_row_per_key
+from reelstats.schemas import COMMENT_THREAD, STRING, VIDEO_ITEM, struct
 
 # Column name -> (object, key) in a video item. The column is the key in snake case.
 VIDEO_FIELDS = {
@@ -24,6 +25,8 @@ VIDEO_FIELDS = {
     for key in part.dataType.names
 }
 
+# A key that no body holds, so that none can pass for the envelope that it is decoded in.
+_SEAL = "seal_4d1c9be07a6f"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,8 +35,8 @@ _STRICT_JSON = {
 
 
 def drop_repeated_pages(pages: DataFrame) -> DataFrame:
-    """Each page once. Copies of a page collapse before the shuffle."""
-    return pages.dropDuplicates(["page_id"])
+    """Each page of a stored table once. Only the ids and the repeated pages are shuffled."""
+    return one_row_per_key(pages, "page_id")
 
 
 def body_items(body: Column, item: StructType) -> Column:
@@ -49,15 +52,16 @@ def body_items(body: Column, item: StructType) -> Column:
 def _decode_items(body: Column, item: DataType) -> Column:
     # Spark stops reading after the first JSON value. Reaching a seal behind the body proves that
     # the body is neither cut off nor followed by anything else.
-    sealed = F.concat(F.lit('{"page":'), body, F.lit(',"sealed":true}'))
-    envelope = struct(page=struct(items=ArrayType(item)), sealed=BOOLEAN, fault=STRING)
-    # The lambda names the decoded value, which is used three times but must be computed once.
-    return F.transform(
-        F.array(F.from_json(sealed, envelope, _STRICT_JSON)),
-        lambda decoded: F.when(
-            decoded["sealed"] & decoded["fault"].isNull(), decoded["page"]["items"]
-        ),
-    )[0]
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    part = struct(items=ArrayType(item), **{_SEAL: STRING})
+    envelope = struct(**{_SEAL: ArrayType(part)}, fault=STRING)
+
+    def items(decoded: Column) -> Column:
+        page, seal = F.get(decoded[_SEAL], 0), F.get(decoded[_SEAL], 1)
+        return F.when(seal[_SEAL].isNotNull() & decoded["fault"].isNull(), page["items"])
+
+    # The function names the decoded value, which is used three times but must be computed once.
+    return F.transform(F.array(F.from_json(sealed, envelope, _STRICT_JSON)), items)[0]
 
 
 def channel_items(channel_pages: DataFrame) -> DataFrame:

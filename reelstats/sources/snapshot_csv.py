@@ -2,22 +2,31 @@
 
 A snapshot is a folder of files, each with a header and records of the 19 snapshot columns. Fields
 may span lines, so a file cannot be split. The writers here keep files short for that reason.
+
+They also keep two snapshots under one path, as a `TableSet` does: a new one is written beside the
+current one and takes its place only when it is complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.measures import finite
 from reelstats.functions.parsing import parse_as
 from reelstats.schemas import BIGINT, DOUBLE, SNAPSHOT, STRING, struct
 from reelstats.storage import files
+from reelstats.storage.table_set import SIDES, TableLoadError, TableSet
 
 # About one input split of typical records.
 RECORDS_PER_FILE = 200_000
+# The parser sets room aside for this many fields in a record of a file that was written elsewhere.
+MAX_FOREIGN_FIELDS = 250_000
 
-_FILE_NAMES = ("part-*.csv", "part-*.txt")
+_TABLE = "snapshot"
+_RAW = "raw_record"
 
 # The header of a snapshot file: the file format's names for the snapshot columns, in their order.
 HEADER = (
@@ -59,26 +68,37 @@ _OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 _CUT_OFF_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
+_DECLARED_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(HEADER) - 1}}}+"
+
+
+class EmptySnapshotError(ValueError):
+    """There were no rows to export. Loading such a snapshot would empty the warehouse."""
 
 
-def read_snapshot(spark: SparkSession, folder: str, with_file_id: bool = False) -> DataFrame:
-    """Read a snapshot folder under the declared schema, matching fields by position.
+def read_snapshot(spark: SparkSession, path: str, with_file_id: bool = False) -> DataFrame:
+    """Read a snapshot under the declared schema, matching fields by position.
 
-    An empty, missing or unreadable field is null and extra fields are ignored, so a bad record
-    stops nothing. Set `with_file_id` for a folder that `unpack_files` wrote with that option.
+    `path` is a folder that this module wrote, or any CSV file or folder of them, whose records may
+    end in LF or CRLF. An empty, missing or unreadable field is null and extra fields are ignored,
+    so a bad record stops nothing. Set `with_file_id` if `unpack_files` wrote with that option.
 
-    A folder that Spark has begun to write and has not committed is refused. It would read as an
-    empty snapshot, and loading that would empty the warehouse.
+    A path without a finished snapshot raises `FileNotFoundError`.
     """
-    begun = files.exists(spark, f"{folder}/_temporary")
-    if begun and not files.exists(spark, f"{folder}/_SUCCESS"):
-        raise ValueError(f"the snapshot in {folder} has not been written completely")
     lead = {"file_id": BIGINT} if with_file_id else {}
-    fields = (
-        spark.read.schema(struct(**lead, **dict.fromkeys(HEADER, STRING)))
-        .options(**_DIALECT, multiLine=True, mode="PERMISSIVE", charToEscapeQuoteEscaping='"')
-        .csv(folder)
+    columns = {**lead, **dict.fromkeys(HEADER, STRING)}
+    reader = spark.read.options(
+        **_DIALECT, multiLine=True, mode="PERMISSIVE", charToEscapeQuoteEscaping='"'
     )
+    stored = TableSet(spark, path)
+    if stored.release():
+        fields = reader.csv(stored.location(_TABLE), struct(**columns))
+    elif _holds_finished_files(spark, path):
+        reader = reader.options(
+            maxColumns=MAX_FOREIGN_FIELDS, columnNameOfCorruptRecord=_RAW, columnPruning=False
+        )
+        fields = _without_crlf(reader.csv(path, struct(**columns, **{_RAW: STRING})))
+    else:
+        raise FileNotFoundError(f"{path} holds no finished snapshot")
     typed = [
         parse_as(F.col(name), column.dataType).alias(column.name)
         for name, column in zip(HEADER, SNAPSHOT, strict=True)
@@ -86,25 +106,52 @@ def read_snapshot(spark: SparkSession, folder: str, with_file_id: bool = False)
     return fields.select(*lead, *typed)
 
 
-def write_snapshot(snapshot: DataFrame, folder: str) -> None:
-    """Write wide rows as the snapshot in `folder`, replacing the previous one whole.
+def write_snapshot(
+    snapshot: DataFrame, path: str, run_id: int | None = None, *, allow_empty: bool = False
+) -> None:
+    """Write wide rows as the snapshot under `path`, replacing the previous one whole.
 
-    The format has no spelling for NaN and the infinities, so they are written as missing.
+    If the write fails, or has no rows and `allow_empty` is not set, the previous one stays. The
+    format has no spelling for NaN and the infinities, so they are written as missing.
     """
-    files.check_replaceable(snapshot.sparkSession, folder, *_FILE_NAMES)
+
+    def overwrite(records: DataFrame, folder: str) -> None:
+        written = Observation()
+        writer = records.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
+        writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+        if not (allow_empty or written.get["rows"]):
+            raise EmptySnapshotError(f"there are no rows to replace the snapshot in {path} with")
+
     fields = [
         finite(F.col(column.name)) if column.dataType == DOUBLE else F.col(column.name)
         for column in SNAPSHOT
     ]
-    writer = snapshot.select(*fields).toDF(*HEADER).write.mode("overwrite")
-    writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    _replace(snapshot.select(*fields).toDF(*HEADER), path, run_id, overwrite)
+
+
+def export_run(feed: DataFrame, run_id: int, path: str) -> None:
+    """`write_snapshot` for one run of the snapshot feed. A run without rows touches no file."""
+    rows = feed.where(F.col("run_id") == run_id)
+    if rows.isEmpty():
+        raise EmptySnapshotError(f"the feed has no rows of run {run_id}")
+    write_snapshot(rows, path, run_id)
 
 
 def split_records(snapshot_files: DataFrame) -> DataFrame:
-    """The raw `record`s of files that were landed as table rows; no headers or blank lines."""
+    """The raw `record`s of files that were landed as table rows; no headers or blank lines.
+
+    A file's records end in CRLF if its header does.
+    """
     records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
-    numbered = snapshot_files.select("file_id", records.alias("record_no", "record"))
-    return numbered.where(F.col("record_no") > 0)
+    crlf = F.substring_index("csv_text", "\n", 1).endswith("\r").alias("crlf")
+    record = F.col("record")
+    return (
+        snapshot_files.select("file_id", "csv_text", crlf)
+        .select("file_id", "crlf", records.alias("record_no", "record"))
+        .withColumn("record", F.when(F.col("crlf"), _without_final_return(record)).otherwise(record))
+        .where((F.col("record_no") > 0) & (record != ""))
+        .drop("crlf")
+    )
 
 
 def split_fields(record: Column) -> Column:
@@ -118,22 +165,67 @@ def field_text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def unpack_files(snapshot_files: DataFrame, folder: str, with_file_id: bool = False) -> None:
-    """Turn files that were landed as table rows back into a snapshot folder.
+def unpack_files(snapshot_files: DataFrame, path: str, with_file_id: bool = False) -> None:
+    """Turn files that were landed as table rows back into a snapshot, replacing the previous one.
 
-    Records are copied as they are, faults included, but into files of an even size: millions of
-    small files would cost more to list than to read, and a huge one would be read by one task.
-    With `with_file_id`, each record is led by the id of the file that it came from.
+    The declared fields of each record are copied as they are, faults included, but into files of an
+    even size: millions of small files would cost more to list than to read, and a huge one would be
+    read by one task. With `with_file_id`, each record is led by the id of the file it came from.
     """
-    files.check_replaceable(snapshot_files.sparkSession, folder, *_FILE_NAMES)
+
+    def overwrite(lines: DataFrame, folder: str) -> None:
+        lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+
     lead = ["file_id"] if with_file_id else []
+    records = split_records(snapshot_files).withColumn(
+        "record", F.regexp_extract("record", _DECLARED_FIELDS, 0)
+    )
     record = F.col("record")
     # A file that was cut off inside quotes must not swallow the records that now follow it.
     closed = F.when(record.rlike(_CUT_OFF_RECORD), F.concat(record, F.lit('"'))).otherwise(record)
     # The lower 33 bits of this id count the rows of a task.
     opens_file = F.monotonically_increasing_id() % (1 << 33) % RECORDS_PER_FILE == 0
     header = F.when(opens_file, ",".join([*lead, *HEADER]))
-    lines = split_records(snapshot_files).select(
-        F.concat_ws("\n", header, F.concat_ws(",", *lead, closed))
+    lines = records.select(F.concat_ws("\n", header, F.concat_ws(",", *lead, closed)))
+    _replace(lines, path, None, overwrite)
+
+
+def _replace(
+    content: DataFrame, path: str, run_id: int | None, overwrite: Callable[[DataFrame, str], None]
+) -> None:
+    files.check_replaceable(content.sparkSession, path, *SIDES)
+    try:
+        TableSet(content.sparkSession, path).replace({_TABLE: content}, run_id, overwrite=overwrite)
+    except TableLoadError as error:
+        raise error.failures[_TABLE] from None
+
+
+def _holds_finished_files(spark: SparkSession, path: str) -> bool:
+    """Whether a writer committed the folder, or it has data files and no writer is at work."""
+    if files.exists(spark, f"{path}/_SUCCESS") or files.any_match(spark, path):
+        return True
+    begun = files.exists(spark, f"{path}/_temporary")
+    return not begun and files.any_match(spark, f"{path}/[!_.]*")
+
+
+def _without_crlf(parsed: DataFrame) -> DataFrame:
+    """Remove the carriage return that a CRLF line end leaves in a record's last field.
+
+    In a short record that field may be text, which can also end in one inside its quotes. The
+    parser keeps such a record raw, and only that tells the two apart.
+    """
+    raw = F.regexp_replace(_RAW, r"\A[\r\n]++|\r?\n?\z", "")
+    is_blank_line = F.col(HEADER[0]).eqNullSafe("\r") & F.col(_RAW).eqNullSafe("")
+    marked = parsed.withColumn(_RAW, raw).where(~is_blank_line)
+    *leading, last = HEADER
+    fields = {
+        name: F.when(F.col(_RAW).isNull(), F.col(name)).otherwise(field_text(F.get(_RAW, position)))
+        for position, name in enumerate(leading)
+    }
+    return marked.withColumn(_RAW, split_fields(F.col(_RAW))).withColumns(
+        {**fields, last: _without_final_return(F.col(last))}
     )
-    lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+
+
+def _without_final_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob matches a file. Folders do not count."""
+    file_system, location = _resolve(spark, pattern)
+    return any(status.isFile() for status in file_system.globStatus(location) or ())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in the absolute form that means the same to every client."""
     file_system, location = _resolve(spark, path)

@@ -8,14 +8,14 @@ between two tables leaves them on different snapshots. A table set therefore has
 
 Readers use the side with the higher release number. A refresh overwrites the other side and writes
 its `release.json` last. One job at a time may write a set. A reader's files stay in place until
-the second refresh after it started. `publish` gives the tables fixed names for SQL clients.
+the second refresh after it started. `attach` and `publish` give the tables fixed names for SQL.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -28,7 +28,7 @@ from reelstats.storage import files
 
 logger = logging.getLogger(__name__)
 
-_SIDES = ("blue", "green")
+SIDES = ("blue", "green")
 
 
 class TableLoadError(RuntimeError):
@@ -49,6 +49,10 @@ class Release:
     sizes: dict[str, int]
 
 
+def _overwrite_parquet(table: DataFrame, folder: str) -> None:
+    table.write.mode("overwrite").parquet(folder)
+
+
 class TableSet:
     """The named tables under one path."""
 
@@ -59,7 +63,7 @@ class TableSet:
 
     def release(self) -> Release | None:
         """The release that readers see, or None before the first."""
-        releases = filter(None, map(self._read_release, _SIDES))
+        releases = filter(None, map(self._read_release, SIDES))
         return max(releases, key=lambda release: release.number, default=None)
 
     def location(self, name: str) -> str:
@@ -75,20 +79,41 @@ class TableSet:
         release = self._current()
         return {name: self._read_table(release, name) for name in release.schemas}
 
+    def attach(self) -> None:
+        """Let this session query the current tables by their plain names. It needs no catalog."""
+        for name, table in self.read_all().items():
+            table.createOrReplaceTempView(_quoted(name))
+
     def publish(self, database: str) -> None:
-        """Expose each table as the catalog view `<database>.<name>`, which follows refreshes."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        """Expose each table as the catalog view `<database>.<name>`, which follows refreshes.
+
+        Other applications see the views only if they share a persistent catalog with this one.
+        """
         self._point_views(database)
         files.write_text(self.spark, self._database_file, database)
+        in_memory = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if in_memory and self.spark.catalog.getDatabase(database).catalog == "spark_catalog":
+            logger.warning(
+                "the catalog is kept in memory, so the views in %s end with this application; "
+                "others must attach %s themselves",
+                database,
+                self.path,
+            )
 
     def replace(
-        self, tables: Mapping[str, DataFrame], run_id: int | None = None, *, resume: bool = False
+        self,
+        tables: Mapping[str, DataFrame],
+        run_id: int | None = None,
+        *,
+        resume: bool = False,
+        overwrite: Callable[[DataFrame, str], None] = _overwrite_parquet,
     ) -> None:
         """Write the tables side by side and release them.
 
         Every table is tried. If any fails, nothing is released and `TableLoadError` names the
         failed ones; the same call can then simply be made again. With `resume`, it keeps the tables
         that the failed call completed for the same run, so that run's rows must not have changed.
+        `overwrite` may fill a table's folder in another format, which is then read from `location`.
         """
         previous = self.release()
         number = previous.number + 1 if previous else 0
@@ -100,7 +125,7 @@ class TableSet:
             if resume and receipt and files.read_text(self.spark, receipt_file) == receipt:
                 logger.info("keeping %s from the earlier attempt", folder)
             else:
-                tables[name].write.mode("overwrite").parquet(folder)
+                overwrite(tables[name], folder)
                 if receipt:
                     files.write_text(self.spark, receipt_file, receipt)
             return files.total_bytes(self.spark, folder)
@@ -128,6 +153,7 @@ class TableSet:
 
     def _point_views(self, database: str) -> None:
         release = self._current()
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         for name in release.schemas:
             view = f"{database}.{_quoted(name)}"
             folder = _quoted(files.qualified(self.spark, self._table_folder(release.number, name)))
@@ -164,7 +190,7 @@ class TableSet:
 
 
 def _side(number: int) -> str:
-    return _SIDES[number % len(_SIDES)]
+    return SIDES[number % len(SIDES)]
 
 
 def _quoted(name: str) -> str:

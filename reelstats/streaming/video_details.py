@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.parsing import parse_number
-from reelstats.sources.pages import drop_repeated_pages, video_entries
+from reelstats.sources.pages import video_entries
 from reelstats.storage.merged_table import MergedTable
 from reelstats.streaming.live_table import LiveTable
 
@@ -21,7 +21,7 @@ class LiveVideoDetails(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.quarantine = MergedTable(spark, f"{path}/quarantine", drop_repeated_pages)
+        self.quarantine = MergedTable(spark, f"{path}/quarantine", lambda pages: pages.distinct())
         self._videos = MergedTable(spark, f"{path}/videos", _last_items)
 
     def prepare(self, rows: DataFrame) -> DataFrame:

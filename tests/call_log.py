@@ -10,22 +10,22 @@ def write_call_log(path: Path) -> str:
     """Write the log as JSON lines, the last of them cut off, and return its path."""
     calls = [
         _call("channels", [_channel("Cooks", "cooks"), _channel("Cooks", "hidden twin")]),
-        _call("playlistItems", _listings("abcdef"), {"playlistId": "cooks"}, nextPageToken="2"),
-        _call("playlistItems", _listings("g"), {"playlistId": "cooks", "pageToken": "2"}),
-        _failed("playlistItems", {"playlistId": "cooks", "pageToken": "2"}),
-        _call("playlistItems", _listings("z"), {"playlistId": "hidden twin"}),
+        _call("playlistItems", _listings("abcdef"), {"playlist_id": "cooks"}, nextPageToken="2"),
+        _call("playlistItems", _listings("g"), {"playlist_id": "cooks", "page_token": "2"}),
+        _failed("playlistItems", {"playlist_id": "cooks", "page_token": "2"}),
+        _call("playlistItems", _listings("z"), {"playlist_id": "hidden twin"}),
         _call("videos", [_video("a"), _video("b", "12K", "P1M"), _video("f"), _video("z")]),
         _call("videos", [_video("g", "0")]),
         _failed("videos", {}),
-        _call("commentThreads", [_thread(f"text {at}") for at in range(12)], {"videoId": "a"}),
-        _failed("commentThreads", {"videoId": "b"}),
-        _call("commentThreads", [], {"videoId": "c"}),
+        _call("commentThreads", [_thread(f"text {at}") for at in range(12)], {"video_id": "a"}),
+        _failed("commentThreads", {"video_id": "b"}),
+        _call("commentThreads", [], {"video_id": "c"}),
     ]
     lines = [
-        json.dumps({"page_id": number, "run_id": RUN, "landed_at": "2024-06-02T23:00:01Z"} | call)
+        json.dumps({"call_id": number, "run_id": RUN, "landed_at": "2024-06-02T23:00:01Z"} | call)
         for number, call in enumerate(calls)
     ]
-    path.write_text("\n".join([*lines, '{"page_id": 99, "run_']))
+    path.write_text("\n".join([*lines, '{"call_id": 99, "run_']))
     return str(path)
 
 
@@ -58,7 +58,7 @@ def _video(video_id, views="2000", duration="PT10M5S"):
             "channelTitle": "Cooks",
             "title": "Soup \U0001f372",
             "description": 'Stir, then\n"taste"',
-            "tags": ["soup", "cook's"],
+            "tags": ["soup", "cook's", '12" vinyl', "a\\b\tc", "6' 2\""],
             "publishedAt": "2024-01-01T02:00:00.5+05:30",
         },
         "statistics": {"viewCount": views, "likeCount": "50", "favoriteCount": "0"},

@@ -43,6 +43,11 @@ def land(folder: Path, name: str, records: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file under a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result as sorted tuples, nulls first and times as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -84,6 +84,7 @@ BROKEN_BODIES = [
     '{"items": [{"id": "v1"}, {"id": "v',
     '{"items": [{"id": "v1"}]',
     '{"items": [{"id": "v1"}]} and more',
+    '{"items": [{"id": "v1"}]}, "more": 1',
     "{'items': [{'id': 'v1'}]}",
 ]
 
@@ -109,6 +110,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "playlist_pages": _pages(random, 260, _playlist_page),
         "video_pages": _pages(random, 70, _video_page),
         "comment_pages": _pages(random, 150, _comment_page),
+        "call_log": _with_copies(random, [_call(random, number) for number in range(150)]),
     }
 
 
@@ -256,3 +258,20 @@ def _comment_page(random):
 
     threads = [thread() for _ in range(random.choice([0, 1, 3, 10, 14]))]
     return {"video_id": random.choice(PAGE_VIDEO_IDS[1:])} | _answer(random, threads)
+
+
+def _call(random, call_id):
+    def item():
+        uploads = _json_object(random, uploads=PLAYLISTS)
+        details = _json_object(random, videoId=PAGE_VIDEO_IDS, relatedPlaylists=[uploads])
+        return _json_object(random, id=PAGE_VIDEO_IDS, contentDetails=[details])
+
+    endpoints = [None, "Videos", "channels", "playlistItems", "commentThreads", *["videos"] * 3]
+    request = {
+        "ids": _items(random, 9, lambda: random.choice(VIDEO_IDS[:50])),
+        "playlist_id": _mostly(random, random.choice(PLAYLISTS)),
+        "page_token": random.choice([None, "a"]),
+        "video_id": _mostly(random, random.choice(PAGE_VIDEO_IDS)),
+    }
+    call = {"call_id": call_id, "endpoint": random.choice(endpoints)} | _arrival(random, RUNS[-2:])
+    return call | {"request": _mostly(random, request)} | _answer(random, _items(random, 20, item))

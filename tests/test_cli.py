@@ -29,7 +29,10 @@ def test_a_call_log_becomes_dashboards_and_a_live_series(spark, tmp_path):
     ]
     for command in commands:
         main([word.replace("@", str(tmp_path)) for word in command.split()])
+    statement = "SELECT count(*) AS videos FROM info JOIN count USING (video_id)"
+    main(["sql", "--tables", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/sql", statement])
 
+    assert rows(spark.read.parquet(f"{tmp_path}/sql")) == [(4,)]
     assert rows(spark.table("dashboards.average_views")) == [("Cooks", 4, 3, 4000 / 3, 1)]
     series = LiveChannelViews(spark, f"{tmp_path}/series").read()
     assert rows(series) == [(RUN, "Cooks", 4, 4000, 4000 / 3)]

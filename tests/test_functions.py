@@ -1,6 +1,5 @@
 """The text forms and column expressions, against values worked out by hand."""
 
-import json
 import math
 from datetime import datetime
 
@@ -114,12 +113,11 @@ def test_tags_of_a_printed_list(spark):
     assert_gives(spark, text.tag_set, cases)
 
 
-def test_printed_tags_can_be_restored_and_counted(spark):
-    tags = ["b's", 'say "hi"', "end\\", '\\"', "c, d", "", "line\nbreak", "\U0001f680"]
-    printed = text.print_tags(F.col("tags"))
-    lists = frame(spark, [(tags,)], "tags ARRAY<STRING>")
-    written, pieces = lists.select(printed, F.size(text.quoted_tags(printed))).first()
-    assert (json.loads(written), pieces) == (tags, len(tags))
+def test_printed_tags_can_be_restored(spark):
+    tags = ["b's", 'say "hi"', "end\\", "e", "'\"\\x27\\", "\\x27", "c, d", "", "a\nb", "\U0001f680"]
+    pieces = text.quoted_tags(text.print_tags(F.col("tags")))
+    lists = frame(spark, [(tags,), ([],), (None,)], "tags ARRAY<STRING>")
+    assert rows(lists.select(F.transform(pieces, text.read_tag))) == rows(lists)
 
 
 def test_words_keep_their_combining_marks(spark):

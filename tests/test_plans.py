@@ -1,17 +1,23 @@
 """The physical plans keep the properties that large inputs depend on."""
 
+import math
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import lookup_join
 from reelstats.plans.fetch import queries as fetch
+from reelstats.plans.grains import TaggedVideos
 from reelstats.plans.insights import queries as insights
 from reelstats.plans.snapshots.cleaning import clean_rows
-from reelstats.plans.warehouse.star import build_star
+from reelstats.plans.warehouse.jobs import load_snapshot
+from reelstats.plans.warehouse.star import build_star, reassemble
+from reelstats.schemas import SNAPSHOT
 from reelstats.sources.landing import read_table
-from tests.helpers import executed_plan
+from reelstats.sources.pages import drop_repeated_pages
+from tests.helpers import executed_plan, rows
 
 
 @pytest.fixture(autouse=True)
@@ -45,16 +51,46 @@ def test_info_is_shuffled_only_to_remove_duplicates(spark, sample_landing):
     assert "description" not in set().union(*scanned_columns(plan))
 
 
-def test_tag_reports_aggregate_the_videos_once(spark, sample_landing):
-    assert "ReusedExchange" in executed_plan(insights.tag_performance(spark, sample_landing))
+def test_only_the_further_tags_of_disputed_videos_are_shuffled_again(spark, sample_landing):
+    tagged = TaggedVideos(read_table(spark, sample_landing, "video_snapshot"), ["view_count"])
+    plan = executed_plan(tagged.tags())
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan)) == [
+        "video_id, view_count, tag"
+    ]
 
 
-def test_bodies_are_decoded_in_one_place_and_in_the_jvm(spark, sample_landing):
+def test_only_the_bodies_of_repeated_pages_are_shuffled(spark, sample_landing):
+    plan = executed_plan(drop_repeated_pages(read_table(spark, sample_landing, "video_pages")))
+    single, repeated = plan.split("LeftAnti")
+    assert "Exchange hashpartitioning" not in single
+    assert repeated.count("Exchange hashpartitioning") == 1
+    assert repeated.index("Exchange hashpartitioning") < repeated.index("LeftSemi")
+
+
+def test_a_body_is_decoded_in_one_place_and_in_the_jvm(spark, sample_landing):
     plan = executed_plan(fetch.video_features(spark, sample_landing))
-    assert sum("from_json" in node for node in plan.splitlines()) == 1
+    body_scans = sum("body" in columns for columns in scanned_columns(plan))
+    assert sum("from_json" in node for node in plan.splitlines()) == body_scans
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "variants",
+    [{"title": 60_000}, {"description": 60_000}, {"title": 40, "description": 40, "view_count": 40}],
+    ids=["info", "description", "product"],
+)
+def test_a_heavy_video_is_spread_over_the_tasks_of_the_wide_view(spark, tmp_path, settings, variants):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    video = {"video_id": F.lit("hot"), "definition": F.lit("hd"), "caption": F.lit(True)}
+    varied = {name: F.col("id") % count for name, count in variants.items()}
+    snapshot = spark.range(max(variants.values())).withColumns(video | varied).to(SNAPSHOT)
+    wide = reassemble(load_snapshot(snapshot, str(tmp_path)).read_all())
+    result = wide.withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(set(rows(result, *variants))) == len(result) == math.prod(variants.values())
+    assert max(Counter(rows(result, "task")).values()) < 0.3 * len(result)
+
+
 def test_the_hot_key_of_a_join_to_its_own_summary_is_split(spark, settings):
     settings(
         {

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from reelstats.operators import chains, groups, joins, pairs
+from reelstats.operators import chains, groups, joins, pairs, products
 from reelstats.plans.fetch import queries as fetch
 from reelstats.plans.fetch import sql as fetch_sql
 from reelstats.plans.history import queries as history
@@ -20,6 +20,8 @@ from reelstats.streaming import sql as streaming_sql
 from tests.helpers import assert_matches_sql
 
 STATEMENTS = {
+    fetch.call_log_landing: fetch_sql.LANDED_CALLS,
+    fetch.detail_refetch_job: fetch_sql.REFETCH_PLAN,
     fetch.fetch_snapshot_job: fetch_sql.FETCHED_SNAPSHOT,
     fetch.fetch_quota_snapshot_job: fetch_sql.FETCHED_QUOTA_SNAPSHOT,
     fetch.fetch_comments_job: fetch_sql.COMMENT_SAMPLE,
@@ -108,6 +110,9 @@ def test_query_matches_its_sql(spark, sample_landing, messy_landing, empty_landi
 
 
 SIZE_AWARE_QUERIES = [
+    fetch.call_log_landing,
+    fetch.detail_refetch_job,
+    fetch.fetch_snapshot_job,
     fetch.channel_uploads_playlist,
     fetch.playlist_page_walk,
     snapshots.duplicate_video_audit,
@@ -133,4 +138,5 @@ def test_query_matches_its_sql_when_everything_counts_as_large(
     monkeypatch.setattr(groups, "LIGHT_GROUP_ROWS", 2)
     monkeypatch.setattr(chains, "SHORT_CHAIN_LINKS", 2)
     monkeypatch.setattr(pairs, "BLOCK_ITEMS", 2)
+    monkeypatch.setattr(products, "ROWS_PER_CELL", 3)
     assert_matches_sql(query(spark, messy_landing), STATEMENTS[query], messy_landing)

@@ -7,10 +7,19 @@ from random import Random
 import pytest
 
 from reelstats.plans.snapshots.quality import validate_files
-from reelstats.schemas import LANDED_TABLES, SNAPSHOT
+from reelstats.plans.warehouse.jobs import load_snapshot_folder
+from reelstats.schemas import LANDED_TABLES, SNAPSHOT, SNAPSHOT_FEED
 from reelstats.sources import snapshot_csv
-from reelstats.sources.snapshot_csv import HEADER, read_snapshot, unpack_files, write_snapshot
-from tests.helpers import frame, rows
+from reelstats.sources.snapshot_csv import (
+    HEADER,
+    EmptySnapshotError,
+    export_run,
+    read_snapshot,
+    unpack_files,
+    write_snapshot,
+)
+from reelstats.storage.table_set import TableSet
+from tests.helpers import failing, files_under, frame, rows
 
 HEADER_LINE = ",".join(HEADER) + "\n"
 
@@ -40,7 +49,7 @@ def test_another_csv_reader_finds_the_same_text(spark, tmp_path):
     snapshot = frame(spark, [{"title": text} for text in texts], SNAPSHOT)
     write_snapshot(snapshot, str(tmp_path))
     titles = []
-    for path in tmp_path.glob("*.csv"):
+    for path in tmp_path.rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             titles += [record["title"] for record in csv.DictReader(file)]
     assert sorted(titles, key=str) == texts
@@ -68,12 +77,76 @@ def test_an_export_never_replaces_what_it_did_not_write(spark, tmp_path, destina
     assert (tmp_path / "notes.csv").read_text() == "keep me"
 
 
-def test_an_uncommitted_snapshot_is_refused_until_it_is_written_again(spark, tmp_path):
-    (tmp_path / "_temporary").mkdir()
-    with pytest.raises(ValueError, match="not been written completely"):
-        read_snapshot(spark, str(tmp_path))
-    write_snapshot(frame(spark, [{}], SNAPSHOT), str(tmp_path))
-    assert read_snapshot(spark, str(tmp_path)).count() == 1
+def test_a_failed_or_empty_export_leaves_the_snapshot_and_the_warehouse_whole(spark, tmp_path):
+    folder, warehouse = f"{tmp_path}/snapshot", f"{tmp_path}/warehouse"
+    video = {"definition": "hd", "caption": True}
+    runs = [video | {"run_id": 1, "video_id": "old"}, video | {"run_id": 2, "video_id": "new"}]
+    feed = frame(spark, runs, SNAPSHOT_FEED)
+
+    def reloaded():
+        load_snapshot_folder(spark, folder, warehouse)
+        return {name: rows(table) for name, table in TableSet(spark, warehouse).read_all().items()}
+
+    export_run(feed, 1, folder)
+    before = reloaded()
+    assert [len(table) for table in before.values()] == [1] * 6
+
+    with pytest.raises(Exception, match="made-up outage"):
+        write_snapshot(feed.unionByName(failing(spark, "title"), allowMissingColumns=True), folder)
+    assert rows(read_snapshot(spark, folder), "video_id") == [("old",)] and reloaded() == before
+    with pytest.raises(EmptySnapshotError):
+        write_snapshot(feed.where("run_id = 3"), folder)
+    untouched = files_under(tmp_path)
+    with pytest.raises(EmptySnapshotError):
+        export_run(feed, 3, folder)
+    assert files_under(tmp_path) == untouched and reloaded() == before
+
+    export_run(feed, 2, folder)
+    assert reloaded()["info"] == [("new", None, None, 0, 0)]
+
+
+def test_a_folder_without_a_finished_snapshot_is_refused(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "uncommitted" / "_temporary").mkdir(parents=True)
+    (tmp_path / "uncommitted" / "part-0.csv").write_text(HEADER_LINE)
+    with pytest.raises(Exception, match="made-up outage"):
+        write_snapshot(failing(spark, "title").to(SNAPSHOT), f"{tmp_path}/failed")
+    for name in ("missing", "empty", "uncommitted", "failed"):
+        with pytest.raises(FileNotFoundError, match="no finished snapshot"):
+            read_snapshot(spark, f"{tmp_path}/{name}")
+
+
+def test_line_ends_do_not_matter_and_returns_inside_quotes_stay(spark, tmp_path):
+    def field(text):
+        quoted = '"' + text.replace('"', '""') + '"'
+        return quoted if any(mark in text for mark in ',"\r\n') else text
+
+    texts = [text for text in awkward_texts() if len(text) < 100]
+    lines = [",".join(HEADER)]
+    for text in texts:
+        whole = f"whole,{field(text)}" + "," * 17 + "7"
+        lines += [whole, "", f"short,{field(text)}", f"{whole},extra"]
+    files = ["".join(line + end for line in lines) for end in ("\n", "\r\n")]
+    (tmp_path / "foreign").mkdir()
+    for number, content in enumerate(files):
+        (tmp_path / "foreign" / f"{number}.csv").write_bytes(content.encode())
+    unpack_files(landed_files(spark, *files), f"{tmp_path}/unpacked")
+
+    shapes = [("whole", 7), ("whole", 7), ("short", None)] * 2
+    expected = sorted((name, text, length) for name, length in shapes for text in texts)
+    for folder in ("foreign", "unpacked"):
+        snapshot = read_snapshot(spark, f"{tmp_path}/{folder}")
+        assert rows(snapshot.select("video_id", "channel_title", "title_length")) == expected
+        assert snapshot.count() == len(expected)
+
+
+def test_a_record_of_21000_fields_loads_with_its_neighbours(spark, tmp_path):
+    text = HEADER_LINE + "a\nb" + ",1" * 21_000 + "\nc\n"
+    (tmp_path / "data.csv").write_text(text)
+    unpack_files(landed_files(spark, text), f"{tmp_path}/unpacked")
+    for name in ("data.csv", "unpacked"):
+        loaded = rows(read_snapshot(spark, f"{tmp_path}/{name}"), "video_id", "title_length")
+        assert loaded == [("a", None), ("b", 1), ("c", None)]
 
 
 def test_a_bad_field_costs_only_itself(spark, tmp_path):

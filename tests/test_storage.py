@@ -73,6 +73,21 @@ def test_published_views_follow_every_refresh(spark, tmp_path):
     assert f"file:{tmp_path}" in spark.sql("SHOW CREATE TABLE followed.count").first()[0]
 
 
+def test_a_refresh_and_a_new_reader_do_without_the_publishers_catalog(spark, tmp_path, caplog):
+    TableSet(spark, str(tmp_path)).replace({"count": spark.range(1)})
+    TableSet(spark, str(tmp_path)).publish("forgotten")
+    assert "end with this application" in caplog.text
+    spark.sql("DROP DATABASE forgotten CASCADE")
+
+    reader = spark.newSession()
+    TableSet(reader, str(tmp_path)).attach()
+    assert reader.sql("SELECT * FROM count").count() == 1
+
+    TableSet(spark.newSession(), str(tmp_path)).replace({"count": spark.range(2)})
+    TableSet(reader, str(tmp_path)).attach()
+    assert reader.table("count").count() == reader.table("forgotten.count").count() == 2
+
+
 def test_a_merged_table_ignores_order_and_repeats_and_stays_compact(spark, tmp_path):
     def newest(records):
         return records.groupBy("key").agg(F.max("version").alias("version"))
