@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.corpus import identified, text_or_empty
-from reelstats.llm.tasks import PIECE_BYTES, arrow_schema, map_texts, record_batch, supply_package
+from reelstats.llm.tasks import PIECE_BYTES, arrow_schema, map_texts, record_batch
 from reelstats.operators.joins import salted_join, stage_lookup, summary_join
 from reelstats.storage.files import change_suffixes
 from reelstats.storage.scratch import stage
+from reelstats.workers import supply_package
 
 # A shorter payload takes less room than the headers that would refer to it.
 MIN_REVISIT_BYTES = 100
