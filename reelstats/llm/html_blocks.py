@@ -1,305 +1,101 @@
-"""Cut one page into blocks of text, hash its subtrees, and leave out what its markup disowns.
-
-The scan is linear and keeps its own stack, so neither broken nor deeply nested markup stops it.
-"""
+"""Decide which blocks of a page are its article: by its markup, then by its site's template."""
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from dataclasses import dataclass, field
-from enum import Enum, auto
-from functools import lru_cache
-from html import unescape
+from collections.abc import Collection, Iterable
 from itertools import accumulate, compress
 from typing import NamedTuple
 
-from xxhash import xxh3_64_digest
-
-
-class Role(Enum):
-    """What an element's tag and attributes say that it holds."""
-
-    PLAIN = auto()
-    ARTICLE = auto()
-    MAIN = auto()
-    LIKELY_CONTENT = auto()
-    HEADER = auto()
-    FURNITURE = auto()
-    LIKELY_FURNITURE = auto()
+from reelstats.llm.html_outline import CONTAINERS, HEADINGS, STRUCTURE, Element, Outline, Role
 
 
-def _names(text: str) -> frozenset[str]:
-    return frozenset(text.split())
+class Subtree(NamedTuple):
+    """The hash of an element with all that it holds, which are the blocks `first` up to `end`."""
 
-
-# HTML's elements by how they are parsed and shown.
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_UNPARSED = _names("script style title textarea noscript iframe noembed noframes")
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_PARTS = _HEADINGS | _names("li dt dd td th tr thead caption")
-_BLOCKS = _PARTS | _names(
-    """address article aside blockquote body center details dialog div dl fieldset figcaption figure
-    footer form header hgroup html legend main menu nav ol p pre section summary table tbody tfoot ul"""
-)
-# Elements whose end tag may be left out: the siblings that they end, and the parents they do so in.
-_ENDS_SIBLINGS = {
-    "li": (("li",), ("ul", "ol", "menu")),
-    "dt": (("dt", "dd"), ("dl",)),
-    "dd": (("dt", "dd"), ("dl",)),
-    "td": (("td", "th"), ("table",)),
-    "th": (("td", "th"), ("table",)),
-    "tr": (("tr",), ("table",)),
-}
-# Tags and ARIA roles, then words in class names and ids.
-_STATED_ROLES = {
-    Role.FURNITURE: _names(
-        """nav aside footer menu dialog button select svg template object video audio canvas
-        navigation complementary contentinfo menubar search alert alertdialog toolbar"""
-    ),
-    Role.HEADER: _names("header banner"),
-    Role.LIKELY_FURNITURE: _names("form"),
-    Role.ARTICLE: _names("article"),
-    Role.MAIN: _names("main"),
-}
-_NAMED_ROLES = {
-    Role.FURNITURE: _names("comment comments commentlist replies respond disqus"),
-    Role.LIKELY_FURNITURE: _names(
-        """ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo
-        banner nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar footer
-        copyright sidebar aside widget related recommended share sharing social newsletter subscribe
-        signup login cookie cookies consent gdpr notice popup modal"""
-    ),
-    Role.HEADER: _names("header masthead"),
-    Role.LIKELY_CONTENT: _names("article content entry main post story"),
-}
-
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
-    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))",
-    re.DOTALL,
-)
-_END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _UNPARSED}
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Class names such as `has-sidebar` and `tag-social` describe an element's surroundings or subject.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
-_LANDMARKS = (Role.ARTICLE, Role.MAIN)
-_DISOWNED = (Role.HEADER, Role.FURNITURE, Role.LIKELY_FURNITURE)
+    hash: int
+    first: int
+    end: int
 
 
 class PageText(NamedTuple):
-    """A page's blocks, its subtrees as (hash, first block, end), and if it marks its article."""
+    """What the markup leaves of a page, and whether an article element holds it.
+
+    If the markup does not say where the content is, the page also has its `containers`, hashed by
+    style and inner ones first, and the numbers of its `headlines`.
+    """
 
     blocks: list[str]
-    subtrees: list[tuple[int, int, int]]
+    subtrees: list[Subtree]
     has_article: bool
-
-
-@dataclass(slots=True)
-class _Element:
-    name: str
-    role: Role
-    first: int
-    end: int = 0
-    digest: bytes = b""
-    wraps: bool = False
-    children: list[bytes] = field(default_factory=list)
+    containers: list[Subtree]
+    headlines: list[int]
 
 
 def read_page(html: str) -> PageText:
     """The blocks that may belong to a page's article, as far as this one page can tell."""
-    outline = _Outline(html)
-    kept, has_article = _choose_blocks(outline)
+    outline = Outline(html)
+    kept, marked_by = _choose_blocks(outline)
+    has_article = marked_by is Role.ARTICLE
     before = list(accumulate(kept, initial=0))
-    # Recurring headings, items and cells are an article's structure, and go only with a parent.
-    subtrees = [
-        (int.from_bytes(element.digest, signed=True), before[element.first], before[element.end])
-        for element in outline.elements
-        if before[element.first] < before[element.end]
-        if not (has_article and element.name in _PARTS)
-    ]
-    return PageText(list(compress(outline.blocks, kept)), subtrees, has_article)
-
-
-class _Outline:
-    """All blocks of a page, and its block elements in the order in which they end."""
-
-    def __init__(self, html: str) -> None:
-        self.blocks: list[str] = []
-        self.mostly_links: list[bool] = []
-        self.elements: list[_Element] = []
-        self._open = [_Element("", Role.PLAIN, 0)]
-        self._block_depths = [0]
-        self._depths: defaultdict[str, list[int]] = defaultdict(list)
-        self._pending: list[str] = []
-        self._link_characters = self._muted = 0
-
-        position = 0
-        while tag := _MARKUP.search(html, position):
-            if tag.start() > position:
-                self._text(html[position : tag.start()])
-            position = tag.end()
-            closing, name, attributes = tag.groups("")
-            name = name.lower()
-            if closing:
-                self._end(name)
-            elif name in _UNPARSED:
-                position = _END_TAGS[name].search(html, position).start()
-            elif name:
-                self._start(name, attributes)
-        self._text(html[position:])
-        self._close_from(1)
-        self._flush()
-
-    def _text(self, text: str) -> None:
-        if self._muted:
-            return
-        if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
-        self._pending.append(text)
-        if self._depths["a"]:
-            self._link_characters += len(text.strip())
-
-    def _start(self, name: str, attributes: str) -> None:
-        if name in _VOID:
-            if name == "br":
-                self._text(" ")
-            elif name == "hr":
-                self._flush()
-            return
-        role = _role(name, attributes)
-        if name in _BLOCKS:
-            self._end_implied(name)
-            self._flush()
-            self._block_depths.append(len(self._open))
-        elif attributes.endswith("/") and name != "a":
-            return
-        else:
-            if name == "a":
-                self._end(name)
-            self._muted += role in _DISOWNED
-        self._depths[name].append(len(self._open))
-        self._open.append(_Element(name, role, len(self.blocks)))
-
-    def _end_implied(self, starting: str) -> None:
-        if self._depths["p"]:
-            self._close_from(self._depths["p"][-1])
-        if starting in _ENDS_SIBLINGS:
-            sibling, parent = map(self._innermost, _ENDS_SIBLINGS[starting])
-            if sibling > parent:
-                self._close_from(sibling)
-
-    def _end(self, name: str) -> None:
-        depth = self._innermost(_HEADINGS if name in _HEADINGS else (name,))
-        # A misplaced `</b>` must not cut a block in two.
-        ends_blocks = name in _BLOCKS or name == "a" or self._muted
-        if depth and (ends_blocks or depth > self._block_depths[-1]):
-            self._close_from(depth)
-        elif name == "p":
-            self._flush()
-        elif name == "br":
-            self._text(" ")
-
-    def _innermost(self, names: frozenset[str] | tuple[str, ...]) -> int:
-        return max([depths[-1] for name in names if (depths := self._depths[name])], default=0)
-
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            element = self._open[-1]
-            if element.name in _BLOCKS:
-                self._flush(sole_child=not element.children)
-                self._block_depths.pop()
-                if element.children:
-                    self._record(element)
-            else:
-                self._muted -= element.role in _DISOWNED
-            self._depths[self._open.pop().name].pop()
-
-    def _flush(self, sole_child: bool = False) -> None:
-        """End the current block. Text that stands beside other blocks is a subtree of its own."""
-        if not self._pending:
-            return
-        text = " ".join("".join(self._pending).split())
-        if text:
-            self.blocks.append(text)
-            self.mostly_links.append(2 * self._link_characters > len(text))
-            if sole_child:
-                self._open[-1].children.append(text.encode())
-            else:
-                self._record(_Element("", Role.PLAIN, len(self.blocks) - 1, children=[text.encode()]))
-        self._pending, self._link_characters = [], 0
-
-    def _record(self, element: _Element) -> None:
-        element.end = len(self.blocks)
-        element.digest = xxh3_64_digest(b" ".join([element.name.encode(), *element.children]))
-        parent = self._open[self._block_depths[-1]]
-        parent.children.append(element.digest)
-        parent.wraps |= element.wraps or element.name == "h1" or element.role in _LANDMARKS
-        self.elements.append(element)
-
-
-@lru_cache(maxsize=4096)
-def _role(name: str, attributes: str) -> Role:
-    if name in ("html", "body"):
-        return Role.PLAIN
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return Role.FURNITURE
-    # The id of a heading or anchor usually repeats its text.
-    own_id = "" if name in _HEADINGS or name not in _BLOCKS else values.get("id", "")
-    labels = _DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {own_id}")
-    stated = _first_role(_STATED_ROLES, {name, values.get("role", "").lower()})
-    named = _first_role(_NAMED_ROLES, {word.lower() for word in _NAME_WORD.findall(labels)})
-    overrules = named in (Role.FURNITURE, Role.LIKELY_FURNITURE) and stated is Role.ARTICLE
-    return named if stated is Role.PLAIN or overrules else stated
-
-
-def _first_role(roles: dict[Role, frozenset[str]], words: set[str]) -> Role:
-    return next((role for role, names in roles.items() if not names.isdisjoint(words)), Role.PLAIN)
-
-
-def _choose_blocks(outline: _Outline) -> tuple[list[bool], bool]:
-    """Which blocks stay, and whether an article element holds them."""
+    page = PageText(list(compress(outline.blocks, kept)), [], has_article, [], [])
+    for element in outline.elements:
+        first, end = before[element.first], before[element.end]
+        if first == end:
+            continue
+        # Recurring headings, items and cells are an article's structure, and go only with a parent.
+        if not (has_article and element.name in STRUCTURE):
+            page.subtrees.append(Subtree(int.from_bytes(element.digest, signed=True), first, end))
+        if marked_by is None and element.name in CONTAINERS:
+            page.containers.append(Subtree(element.style, first, end))
+        if marked_by is None and element.name == "h1":
+            page.headlines.append(first)
+    return page
+
+
+def finish_page(page: PageText, template: Collection[int]) -> tuple[list[str], int]:
+    """The article's blocks once the subtrees of `template` are gone, and how many those held."""
+    doomed = [tree for tree in page.subtrees if tree.hash in template]
+    recurring = _covered(len(page.blocks), doomed)
+    sizes = [0 if gone else len(block) for block, gone in zip(page.blocks, recurring, strict=True)]
+    wanted = _body_of_text(page, sizes) if page.containers else range(len(sizes))
+    return [page.blocks[number] for number in wanted if sizes[number]], sum(recurring)
+
+
+def _choose_blocks(outline: Outline) -> tuple[list[bool], Role | None]:
+    """Which blocks stay, and the role that marks them as the content, if any does."""
     sizes = [len(block) for block in outline.blocks]
-    by_role, by_name = defaultdict(list), defaultdict(list)
+    elements = defaultdict(list)
     for element in outline.elements:
-        by_role[element.role].append(element)
-        by_name[element.name].append(element)
+        elements[element.role].append(element)
+        elements[element.name].append(element)
 
-    def covered(elements: list[_Element]) -> list[bool]:
-        steps = [0] * (len(sizes) + 1)
-        for element in elements:
-            steps[element.first] += 1
-            steps[element.end] -= 1
-        return [depth > 0 for depth in accumulate(steps[:-1])]
+    def under(*kinds: Role | str) -> list[bool]:
+        return _covered(len(sizes), (element for kind in kinds for element in elements[kind]))
 
     # A form or a layout class may wrap the whole article, which its headline and size give away.
-    headline, certain = covered(by_name["h1"]), covered(by_role[Role.FURNITURE])
-    before = [0, *accumulate(size * (not gone) for size, gone in zip(sizes, certain))]
-    likely = [
+    before = [0, *accumulate(size * (not gone) for size, gone in zip(sizes, under(Role.FURNITURE)))]
+    elements[Role.FURNITURE] += [
         element
-        for element in by_role[Role.LIKELY_FURNITURE]
+        for element in elements[Role.LIKELY_FURNITURE]
         if not (element.wraps and 2 * (before[element.end] - before[element.first]) > before[-1])
     ]
-    furniture = covered(by_role[Role.FURNITURE] + likely)
-    header = covered(by_role[Role.HEADER])
+    furniture, header, headline = under(Role.FURNITURE), under(Role.HEADER), under("h1")
     prose = [
         size * (not (gone or on_top or links))
         for size, gone, on_top, links in zip(sizes, furniture, header, outline.mostly_links)
     ]
 
     for role in (Role.ARTICLE, Role.MAIN, Role.LIKELY_CONTENT):
-        within = [held and not gone for held, gone in zip(covered(by_role[role]), furniture)]
-        titled = role is not Role.LIKELY_CONTENT and any(compress(headline, within))
-        if titled or 2 * sum(compress(prose, within)) > sum(prose):
+        within = [held and not gone for held, gone in zip(under(role), furniture)]
+        titled = any(compress(headline, within))
+        stated = titled and role is not Role.LIKELY_CONTENT
+        if stated or 2 * sum(compress(prose, within)) > sum(prose):
             break
     else:
-        return [size > 0 for size in prose], False
+        return [size > 0 for size in prose], None
 
-    heading = covered([element for name in _HEADINGS for element in by_name[name]])
+    heading = under(*HEADINGS)
 
     def stays(block: int) -> bool:
         if not within[block]:
@@ -308,4 +104,47 @@ def _choose_blocks(outline: _Outline) -> tuple[list[bool], bool]:
             return heading[block]
         return role is Role.ARTICLE or heading[block] or prose[block] > 0
 
-    return [stays(block) for block in range(len(sizes))], role is Role.ARTICLE
+    return [stays(block) for block in range(len(sizes))], role
+
+
+def _body_of_text(page: PageText, sizes: list[int]) -> range:
+    """Find an unmarked article among what differs from page to page, such as comments and teasers.
+
+    It is the first container after the headline that holds, outside inner containers, at least half
+    as much text as any does. It begins at the headline and runs on through neighbours of its style.
+    A page without a headline stays whole, unless that gives several blocks with most of its text.
+    """
+    before = list(accumulate(sizes, initial=0))
+    headline = next((number for number in page.headlines if sizes[number]), None)
+    finished: list[Subtree] = []
+    candidates: list[tuple[Subtree, int]] = []
+    families: dict[Subtree, list[Subtree]] = {}
+    for container in [*page.containers, Subtree(0, 0, len(sizes))]:
+        children = []
+        while finished and finished[-1].first >= container.first:
+            children.append(finished.pop())
+        finished.append(container)
+        families |= dict.fromkeys(children, children)
+        whole, *inner = (before[tree.end] - before[tree.first] for tree in [container, *children])
+        if headline is None or container.end > headline + 1:
+            candidates.append((container, whole - sum(inner)))
+    if not candidates:
+        return range(len(sizes))
+
+    most = max(own for _, own in candidates)
+    ample = [container for container, own in candidates if 2 * own >= most]
+    body = min(ample, key=lambda container: (container.first, -container.end))
+    parts = [tree for tree in families.get(body, [body]) if tree.hash == body.hash]
+    first, end = min(tree.first for tree in parts), max(tree.end for tree in parts)
+    if headline is not None:
+        return range(min(first, headline), end)
+    stands_out = end - first > 1 and 2 * (before[end] - before[first]) > before[-1]
+    return range(first, end) if stands_out else range(len(sizes))
+
+
+def _covered(count: int, spans: Iterable[Element | Subtree]) -> list[bool]:
+    steps = [0] * (count + 1)
+    for span in spans:
+        steps[span.first] += 1
+        steps[span.end] -= 1
+    return [depth > 0 for depth in accumulate(steps[:-1])]

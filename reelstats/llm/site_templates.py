@@ -9,20 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.corpus import identified, valid_text
-from reelstats.llm.html_blocks import read_page
+from reelstats.llm.html_blocks import PageText, Subtree, finish_page, read_page
 from reelstats.llm.tasks import map_texts
 from reelstats.operators.joins import Lookup, salted_join, stage_lookup, summary_join
 from reelstats.storage.scratch import stage
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+_SUBTREES = "array<struct<hash: long, first: int, end: int>>"
 _PARSED = (
-    "page_id long, url string, blocks array<string>, "
-    "subtrees array<struct<hash: long, first: int, end: int>>, has_article boolean"
+    f"page_id long, url string, blocks string, subtrees {_SUBTREES}, has_article boolean, "
+    f"containers {_SUBTREES}, headlines array<int>"
 )
+_EXTRACTED = "page_id long, url string, text string, n_chars long, template_blocks long"
 
 
 class Recurrence(NamedTuple):
-    """On how many of a host's distinct pages, and on what share of them, a template subtree occurs."""
+    """On how many of a host's distinct pages, and on what share of them, a subtree must occur."""
 
     pages: int
     share: float
@@ -51,27 +53,29 @@ def extract_main_text(
     joined = summary_join(parsed, templates, ["host"], "left", weight="rows", spread_by="page_id")
 
     recurring = F.when(F.col("has_article"), F.col("in_article")).otherwise(F.col("anywhere"))
-    doomed = F.filter("subtrees", lambda subtree: F.array_contains(recurring, subtree["hash"]))
-    removed = F.flatten(F.transform(doomed, lambda tree: F.sequence(tree["first"], tree["end"] - 1)))
-    numbers = F.transform("blocks", lambda _, number: number)
-    text = F.array_join(F.transform("kept", lambda number: F.get("blocks", number)), "\n\n")
-    return (
-        joined.withColumn("kept", F.array_except(numbers, removed))
-        .withColumn("text", text)
-        .select(
-            "page_id",
-            "url",
-            "text",
-            F.length("text").cast("long").alias("n_chars"),
-            (F.size("blocks") - F.size("kept")).cast("long").alias("template_blocks"),
+    pages = joined.select("page_id", "url", *PageText._fields, recurring.alias("template"))
+    return map_texts(pages, _finish, _EXTRACTED, text="blocks")
+
+
+def _finish(batch: pa.RecordBatch) -> list:
+    texts, removed = [], []
+    for row in batch.to_pylist():
+        subtrees, containers = ([Subtree(**t) for t in row[n]] for n in ("subtrees", "containers"))
+        page = PageText(
+            row["blocks"].splitlines(), subtrees, row["has_article"], containers, row["headlines"]
         )
-    )
+        blocks, count = finish_page(page, set(row["template"] or ()))
+        texts.append("\n\n".join(blocks))
+        removed.append(count)
+    return [batch["page_id"], batch["url"], texts, [*map(len, texts)], removed]
 
 
 def _parse(pages: DataFrame) -> DataFrame:
+    """Each page as a `PageText` whose blocks are the lines of one text, with its `host`."""
+
     def parse(batch: pa.RecordBatch) -> list:
-        texts = map(read_page, batch["html"].to_pylist())
-        return [batch["page_id"], batch["url"], *zip(*texts, strict=True)]
+        blocks, *structure = zip(*map(read_page, batch["html"].to_pylist()), strict=True)
+        return [batch["page_id"], batch["url"], [*map("\n".join, blocks)], *structure]
 
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), valid_text("html").alias("html")

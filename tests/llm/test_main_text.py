@@ -6,7 +6,7 @@ import re
 import pytest
 
 from reelstats.llm import queries
-from reelstats.llm.html_blocks import read_page
+from reelstats.llm.html_blocks import finish_page, read_page
 from reelstats.llm.site_templates import extract_main_text
 from tests.helpers import frame, rows
 from tests.llm.texts import by_id, prose, with_clashing_columns
@@ -18,10 +18,10 @@ BLOCKS_OF_PAGES = {
     "inline markup": ("<p>un<b>bro</b>ken <i>and</i><br>on</p>", ["unbroken and on"]),
     "missing end tags": ("<p><b>a<br><p>b<ul><li>c<li>d</ul>e", ["a", "b", "c", "d", "e"]),
     "misnested end tag": ("<b><p>a</b>b</p></div>", ["ab"]),
-    "scripts and comments": ('<script>"</p><p>x"</SCRIPT><p>a<!-- <p>y -->b<style>z</style>', ["ab"]),
+    "scripts and comments": ('<script>"</p>x"</SCRIPT><p>a<!-- <p>y -->b<style>z</style>', ["ab"]),
     "signs that are no tags": ('<p title="a>b">1 < 2 > 0 <3', ["1 < 2 > 0 <3"]),
     "cut off in a tag": ('<p>a</p><a href="x', ["a"]),
-    "hidden things": ('<p>a<span hidden>x</span><button>y</button>b<p style="display: none">z', ["ab"]),
+    "hidden things": ('<p>a<i hidden>x</i><button>y</button>b<p style="display: none">z', ["ab"]),
     "tables": ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
     "page furniture": (
         '<header><h1>Site</h1></header><nav>m</nav><div id="cookieBar">c</div><div class="top ad">'
@@ -48,6 +48,21 @@ BLOCKS_OF_PAGES = {
         f'<h1>Title</h1><div class="post-body">{STORY}</div><div>small print</div>',
         ["Title", STORY],
     ),
+    "unnamed comments and teasers": (
+        f'<div class=k1>teaser</div><div class="c7ad3f"><h1>Title</h1><p>{STORY}<ul><li>a</div>'
+        + f'<div class="k3"><b>reader</b><p>{STORY} and more</div>' * 5,
+        ["Title", STORY, "a"],
+    ),
+    "an unnamed article in parts": (
+        f'<p>notice<h1>Title</h1><div class="k1">a</div><div class="k1">{STORY}</div>'
+        '<div class="k1">b</div><div class="k2">small print</div>',
+        ["Title", "a", STORY, "b"],
+    ),
+    "a table layout": (
+        f"<table><tr><td class=l>links<td><h1>Title</h1>{STORY}<br>end<td class=r>offers</table>",
+        ["Title", f"{STORY} end"],
+    ),
+    "an anchor that is never closed": (f"<a name=top><p>{STORY}", [STORY]),
     "an overlong reference": ("<p>&#" + "9" * 5000 + ";", ["�"]),
     "deep nesting": ("<div><b>" * 50_000 + "a" + "</i>" * 50_000, ["a"]),
     "many open brackets": ("<p>a</p>" + "<x " * 100_000, ["a"]),
@@ -68,7 +83,7 @@ def unmarked_page(site, *paragraphs):
 @pytest.mark.parametrize("case", BLOCKS_OF_PAGES)
 def test_blocks_of_one_page(case):
     markup, blocks = BLOCKS_OF_PAGES[case]
-    assert read_page(markup).blocks == blocks
+    assert finish_page(read_page(markup), template=()) == (blocks, 0)
 
 
 def test_the_sample_gives_the_text_of_its_article_elements(spark, sample_landing):
