@@ -18,7 +18,7 @@ from reelstats.llm.tasks import text_function
 from reelstats.llm.words import Words, folded_spans, folded_words, run_hashes
 from reelstats.storage.scratch import stage, stage_and_measure
 
-# An item is hashed in all its windows of the largest of these sizes that it fills.
+# An item is hashed in windows of the largest of these sizes that it fills.
 WINDOW_WORDS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
 
 _MATCHES = "array<struct<edits: long, item_id: long, start: long, end: long>>"
@@ -31,17 +31,29 @@ class LeakRule:
     A passage is a copy if at most `edit_share` of the item's words must be inserted, deleted or
     replaced to obtain it, whatever its case, spacing and punctuation. Unedited copies are always
     found, and those at the limit with a probability of about `recall`. A benchmark with more text
-    than `block_bytes` is searched in several passes, which bounds the index that is broadcast.
+    than `block_bytes` is searched in several passes. That bounds the broadcast index, which takes
+    10 to 40 times the text of its block.
     """
 
-    edit_share: float = 0.15
-    recall: float = 0.98
-    block_bytes: int = 1_000_000
+    edit_share: float = 0.2
+    recall: float = 0.99
+    block_bytes: int = 4_000_000
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_share < 1 and 0 < self.recall < 1):
             raise ValueError("edit_share and recall must lie between 0 and 1")
 
+    def edits_allowed(self, lengths: np.ndarray) -> np.ndarray:
+        """The most edits for items with these numbers of words."""
+        return np.floor(lengths * self.edit_share + 1e-9).astype(np.int64)
+
+    def hasher(self, size: int, lengths: np.ndarray) -> WindowHasher:
+        """Enough walks for the hardest of some items: those with the fewest windows to an edit."""
+        simulated = np.unique(np.minimum(lengths, 2 * size))
+        edits, shortest = np.unique(self.edits_allowed(simulated), return_index=True)
+        cases = zip(simulated[shortest].tolist(), edits.tolist(), strict=True)
+        return hasher_for_recall(size, tuple(cases)[:2], self.recall)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Search every whole text for the items (`item_id`, `text`) of a benchmark, without a shuffle.
@@ -74,7 +86,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The sorted keys of all item windows of one size, and where in the items each window starts."""
+    """The sorted keys of the item windows of one size, and where each of those windows starts."""
 
     hasher: WindowHasher
     most_edits: int
@@ -89,15 +101,17 @@ class ItemIndex:
         words = folded_words(texts)
         self._item_ids, self._hashes, self._bounds = item_ids, words.hashes(), words.bounds
         lengths = np.diff(words.bounds)
-        self._edits = np.floor(lengths * rule.edit_share + 1e-9).astype(np.int64)
+        self._edits = rule.edits_allowed(lengths)
         sizes = np.array([0, *WINDOW_WORDS])[np.searchsorted(WINDOW_WORDS, lengths, "right")]
         symbols, pairs = to_symbols(self._hashes), run_hashes(self._hashes, 2)
 
         self._classes, class_pairs = [], []
         for size in np.unique(sizes[sizes > 0]).tolist():
             items = np.flatnonzero(sizes == size)
-            hasher = hasher_for_recall(size, _hardest(lengths[items], self._edits[items]), rule.recall)
-            windows = ranges(words.bounds[items], lengths[items] - size + 1)
+            hasher = rule.hasher(size, lengths[items])
+            counts = (lengths[items] - size) // hasher.item_stride + 1
+            offsets = ranges(0, counts) * hasher.item_stride
+            windows = np.repeat(words.bounds[items], counts) + offsets
             keys, starts = map(np.concatenate, zip(*hasher.keys(symbols, windows), strict=True))
             order = np.argsort(keys)
             most_edits = int(self._edits[items].max())
@@ -168,11 +182,6 @@ def _possible_starts(word_count: int, known: np.ndarray, size: int, edits: int)
     return np.unique(ranges(earliest[dense], latest[dense] - earliest[dense] + 1))
 
 
-def _hardest(lengths: np.ndarray, edits: np.ndarray) -> tuple[tuple[int, int], ...]:
-    """The shortest item for each of the two least numbers of edits. Longer ones have more windows."""
-    return tuple((int(lengths[edits == count].min()), count) for count in np.unique(edits)[:2].tolist())
-
-
 def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
     """For each block of the benchmark, a column with the matches in `text`."""
     spark = benchmark.sparkSession
@@ -180,7 +189,8 @@ def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
     items, (size,) = stage_and_measure(items.distinct(), "items", F.sum(F.octet_length("text") + 8))
     blocks = math.ceil((size or 0) / rule.block_bytes)
     for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number
+        block = items.where(in_block).toArrow()
         index = ItemIndex(block["item_id"].combine_chunks(), block["text"].combine_chunks(), rule)
         search = text_function(spark, index.search, f"matches {_MATCHES}")
         yield search(valid_text("text"))["matches"]

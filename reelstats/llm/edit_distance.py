@@ -13,15 +13,15 @@ from functools import cache
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reelstats.llm.arrays import GOLDEN, mix, odd_multipliers
+from reelstats.llm.arrays import GOLDEN, equal_keys, mix, odd_multipliers
 
 SAMPLED_COORDINATES = 4
 KEYS_PER_WALK = 8
-# A walk stays on a word for two steps on average. A key that shows fewer words than this is dropped.
+# A walk stays on a word for two steps on average. A key that shows fewer words than this is unused.
 MIN_WORDS_IN_KEY = 3
 MAX_WALKS = 1024
 
-_TRIALS = 500
+_TRIALS = 1_000
 _WALKS_PER_TRIAL_ROUND = 4
 _CELLS_AT_ONCE = 2_000_000
 
@@ -56,9 +56,15 @@ class WindowHasher:
         """The walks with the given numbers. Each is the same whichever others go with it."""
         steps, shape = 2 * size, (KEYS_PER_WALK, SAMPLED_COORDINATES)
         coins = np.stack([odd_multipliers(steps, seed=walk) for walk in walks], axis=1)
-        samples = [np.random.default_rng([size, walk]).integers(steps, size=shape) for walk in walks]
+        streams = [np.random.default_rng([size, walk]) for walk in walks]
+        samples = [stream.integers(steps, size=shape) for stream in streams]
         return cls(size, coins, np.sort(samples))
 
+    @property
+    def item_stride(self) -> int:
+        """Texts are hashed at every word, so an item needs a window only every so many words."""
+        return max(self.size // 8, 1)
+
     def keys(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The keys of the windows at `starts`, and the start of each key's window, in portions.
 
@@ -130,31 +136,38 @@ def _walks_needed(size: int, length: int, edits: int, recall: float) -> int:
         return 1
     random = np.random.default_rng([length, edits])
     originals = to_symbols(random.integers(1 << 32, size=(_TRIALS, length)))
-    copies = np.stack([_edited(original, edits, random) for original in originals])
+    copies = _edited(originals, edits, random)
     walks = 0
     while len(originals) > (1 - recall) * _TRIALS:
         if walks >= MAX_WALKS:
             raise ValueError(f"a recall of {recall} is out of reach at {edits} edits in {length}")
         hasher = WindowHasher.of(size, range(walks, walks + _WALKS_PER_TRIAL_ROUND))
-        (wanted, trials), (offered, _) = _row_keys(hasher, originals), _row_keys(hasher, copies)
-        found = trials[np.isin(wanted, offered)]
+        wanted, trials = _row_keys(hasher, originals, hasher.item_stride)
+        offered, _ = _row_keys(hasher, copies, 1)
+        found = trials[equal_keys(np.sort(offered), wanted)[0]]
         originals, copies = np.delete(originals, found, axis=0), np.delete(copies, found, axis=0)
         walks += _WALKS_PER_TRIAL_ROUND
     return walks
 
 
-def _edited(original: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """A copy with edits at distinct places, and `edits` or more other words on either side."""
-    fresh = to_symbols(random.integers(1 << 32, size=5 * edits)).tolist()
-    copy = original.tolist()
-    places = np.sort(random.choice(len(copy), edits, replace=False))[::-1]
-    for place, (taken, given) in zip(places, random.choice([(0, 1), (1, 0), (1, 1)], edits)):
-        copy[place : place + taken] = [fresh.pop()] * given
-    return np.array((fresh[:edits] + copy + fresh[edits:])[: len(original) + 3 * edits], np.uint32)
+def _edited(originals: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    """Copies with edits at distinct places, and `edits` or more other words on either side."""
+    count, length = originals.shape
+    # An edit adds a word before its place (1), takes the word there away (2), or does both (3).
+    kinds = np.zeros((count, length), np.int64)
+    kinds[:, :edits] = random.integers(1, 4, (count, edits))
+    kinds = random.permuted(kinds, axis=1)
+    slots = to_symbols(random.integers(1 << 32, size=(count, 2 * length + 2 * edits)))
+    added, own = slice(edits, -edits, 2), slice(edits + 1, -edits, 2)
+    slots[:, own] = np.where(kinds < 2, originals, slots[:, own])
+    unused = np.zeros(slots.shape, bool)
+    unused[:, added], unused[:, own] = kinds % 2 == 0, kinds >= 2
+    return np.take_along_axis(slots, unused.argsort(kind="stable"), axis=1)[:, : length + 3 * edits]
 
 
-def _row_keys(hasher: WindowHasher, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _row_keys(hasher: WindowHasher, rows: np.ndarray, stride: int) -> tuple[np.ndarray, ...]:
     count, width = rows.shape
-    starts = (np.arange(count)[:, None] * width + np.arange(width - hasher.size + 1)).ravel()
+    offsets = np.arange(0, width - hasher.size + 1, stride)
+    starts = np.add.outer(np.arange(count) * width, offsets).ravel()
     keys, places = map(np.concatenate, zip(*hasher.keys(rows.ravel(), starts), strict=True))
     return keys, places // width

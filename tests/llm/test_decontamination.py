@@ -61,17 +61,17 @@ def test_one_deletion_moves_every_word_but_little_of_the_embedding():
     assert near < 20 and unrelated > 380
 
 
-@pytest.mark.parametrize("length", [7, 11, 14, 20, 27, 34, 47, 54, 60, 200])
+@pytest.mark.parametrize("length", [5, 6, 10, 12, 15, 16, 20, 25, 32, 35, 47, 50, 60, 200])
 def test_copies_at_the_limit_reach_the_recall_and_nothing_beyond_it_matches(length):
     draw, limit = random.Random(length), int(length * LeakRule().edit_share)
     items = [words(length, f"item{number}") for number in range(20)]
     copies = [edited(item, limit + extra, draw) for extra in [0] * 15 + [1] * 2 for item in items]
-    texts = [words(draw.randrange(9), n) + copy + words(n % 9, "z") for n, copy in enumerate(copies)]
+    texts = [words(n % 7, n) + copy + words(n % 9, "z") for n, copy in enumerate(copies)]
     true = [min(distances(items[n % 20], text, anywhere=True)) for n, text in enumerate(texts)]
     expected = {(n, n % 20, edits) for n, edits in enumerate(true) if edits <= limit}
     matches = enumerate(search(items, texts))
     found = {(n, match["item_id"], match["edits"]) for n, own in matches for match in own}
-    assert found <= expected and len(found) >= 0.96 * len(expected)
+    assert found <= expected and len(found) >= 0.97 * len(expected)
 
 
 def test_unedited_items_of_any_length_or_monotony_are_always_found():
@@ -105,7 +105,7 @@ def test_odd_rows_on_both_sides_in_one_block_or_several(spark, block_bytes):
     one, two = prose(20, seed=1) + " groß", prose(30, seed=2)
     items = benchmark(spark, [(1, one), (1, one), (None, two), (3, None), (4, ""), (5, "?!")])
     long = f"{prose(400_000, seed=3)} {two} {one.upper().replace(' ', ', ')} {one}"
-    docs = documents(spark, [(None, one), (1, None), (2, ""), (3, "clean"), (3, "clean"), (4, long)])
+    docs = documents(spark, [(None, one), (1, None), (2, ""), *[(3, "clean")] * 2, (4, long)])
     rule = LeakRule(block_bytes=block_bytes)
     result = rows(find_leaks(docs, items, rule))
     assert [row[:3] for row in result] == [
@@ -113,7 +113,8 @@ def test_odd_rows_on_both_sides_in_one_block_or_several(spark, block_bytes):
         *[(doc_id, False, 0) for doc_id in (1, 2, 3, 3)],
         (4, True, 2),
     ]
-    assert [long[match["start"] : match["end"]][-5:] for match in result[-1][3]] == [two[-5:], "GROSS"]
+    passages = [long[match["start"] : match["end"]] for match in result[-1][3]]
+    assert passages == [two, one.upper().replace(" ", ", ")]
     kept = drop_leaks(docs, items, rule)
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(1,), (2,), (3,), (3,)]
 
@@ -121,4 +122,5 @@ def test_odd_rows_on_both_sides_in_one_block_or_several(spark, block_bytes):
 def test_no_documents_or_no_items(spark):
     assert rows(find_leaks(documents(spark, []), benchmark(spark, [(1, "a b c")]))) == []
     assert rows(find_leaks(documents(spark, ["a"]), benchmark(spark, []))) == [(0, False, 0, [])]
-    assert rows(drop_leaks(documents(spark, ["a"]), benchmark(spark, [(1, None)])), "text") == [("a",)]
+    kept = drop_leaks(documents(spark, ["a"]), benchmark(spark, [(1, None)]))
+    assert rows(kept, "text") == [("a",)]
