@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 
@@ -28,7 +29,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class Features:
-    """The hashed features of a batch's distinct words. Each row of the two tables is one template."""
+    """The hashed features of a batch's distinct words. The two tables have a row per template."""
 
     word_numbers: np.ndarray
     of_words: np.ndarray
@@ -92,15 +93,16 @@ class ChainModel:
         lexicon: Lexicon,
         *,
         epochs: int = 2,
+        min_steps: int = 32,
         rate: float = 0.05,
     ) -> ChainModel:
-        """Raise the conditional likelihood by AdaGrad. A batch is one chain with a label per word."""
+        """Raise the conditional likelihood by AdaGrad. A batch is one chain of labelled words."""
         weights = np.zeros((1 << FEATURE_BITS, label_count), np.float32)
         model = cls(lexicon, weights, np.zeros((label_count, label_count), np.float32))
         # A word's score adds dozens of weights and a transition's only one, which must go further.
         steps = [(model.weights, rate), (model.transitions, 20 * rate)]
         squares = [np.ones_like(values) for values, _ in steps]
-        for words, labels in list(batches) * epochs:
+        for words, labels in islice(cycle(batches), max(epochs * len(batches), min_steps)):
             slopes = model.gradients(Features.of(words, lexicon), labels)
             for (values, step), square, slope in zip(steps, squares, slopes, strict=True):
                 square += slope**2

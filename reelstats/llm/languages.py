@@ -24,12 +24,14 @@ from reelstats.storage.scratch import stage
 UNDETERMINED = "und"
 # The model is broadcast, and takes half a megabyte for each language.
 MAX_LANGUAGES = 256
+MAX_RUNS = 100_000
 MIN_LEXICON_COUNT = 3
 
 _RUN_OF_WORDS = r"(?:\p{L}{1,40}\P{L}{0,8}){1,10}"
 _RUNS_PER_BATCH = 500
 _MEAN_RUNS_PER_STRETCH = 4
-_VERDICT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_SPANS = "array<struct<start: long, end: long, lang: string>>"
+_PREDICTION = f"lang_pred string, score double, spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     chain: ChainModel
 
-    def judge(self, texts: pa.Array) -> list:
+    def predict(self, texts: pa.Array) -> list:
         """The `lang_pred`, `score` and `spans` of each text."""
         words = _words(texts)
         posteriors = self.chain.posteriors(words)
@@ -62,16 +64,16 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     *,
-    sample_documents: int = 4_000,
-    sample_runs: int = 12_000,
+    documents_per_language: int = 1_000,
+    runs_per_language: int = 3_000,
     lexicon_words: int = 100_000,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a bounded sample. Rows without a label are ignored.
 
-    The sample is about `sample_documents` distinct texts, chosen by their hash, with an equal share
-    for each language. Spark counts its words, of which the `lexicon_words` commonest form the
-    lexicon. The weights are fitted on at most `sample_runs` of its runs of up to ten words. Without
-    any labels the model knows no language.
+    The sample is about `documents_per_language` distinct texts of each language, chosen by their
+    hash. Spark counts its words, of which the `lexicon_words` commonest form the lexicon. The
+    weights are fitted on its runs of up to ten words: `runs_per_language` on average, and at most
+    `MAX_RUNS` in all. Without any labels the model knows no language.
     """
     rows = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), valid_text("text").alias("text")
@@ -81,14 +83,14 @@ def fit_language_model(
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     label = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
     size = F.get(F.lit(list(sizes.values())).cast("array<long>"), label.cast("int"))
-    chosen = F.pmod(F.xxhash64("text"), size) * len(sizes) < sample_documents
+    chosen = F.pmod(F.xxhash64("text"), size) < documents_per_language
     sample = stage(rows.where(chosen).select(label.alias("label"), "text").distinct(), "sample")
 
     runs = (
         sample.select("label", F.explode(F.regexp_extract_all("text", F.lit(_RUN_OF_WORDS), 0)))
         .toDF("label", "run")
         .orderBy(F.xxhash64("run", "label"))
-        .limit(sample_runs)
+        .limit(min(runs_per_language * len(sizes), MAX_RUNS))
         .toArrow()
     )
     chain = ChainModel.fit(_spliced(runs), max(len(sizes), 1), _lexicon(sample, lexicon_words))
@@ -103,23 +105,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and `spans`, the stretches in one language, by code point. A text that is null or has no letter
     gets `und` and 0, as does every text if the model knows no language.
     """
-    verdict = _verdict(docs.sparkSession, model).alias("verdict")
-    return docs.select(F.col("doc_id").cast("long"), verdict).select("doc_id", "verdict.*")
+    prediction = _prediction(docs.sparkSession, model).alias("prediction")
+    return docs.select(F.col("doc_id").cast("long"), prediction).select("doc_id", "prediction.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
     """The rows, with all their columns, whose `score` is at least `min_score`.
 
-    A model that knows no language cannot judge, and keeps every text that has a letter.
+    A model that knows no language keeps every text that has a letter.
     """
     if not model.languages:
         return docs.where(valid_text("text").rlike(r"\p{L}"))
-    return docs.where(_verdict(docs.sparkSession, model)["score"] >= min_score)
+    return docs.where(_prediction(docs.sparkSession, model)["score"] >= min_score)
 
 
-def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
+def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     piece_bytes = 2 * PIECE_BYTES // max(len(model.languages), 2)
-    return text_function(spark, model.judge, _VERDICT, piece_bytes)(valid_text("text"))
+    return text_function(spark, model.predict, _PREDICTION, piece_bytes)(valid_text("text"))
 
 
 def _words(texts: pa.Array) -> Words:

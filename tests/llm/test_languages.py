@@ -62,7 +62,8 @@ def test_gradients_are_the_slopes_of_the_log_likelihood():
     lexicon = crf.Lexicon(np.array([], np.uint64), np.array([], np.int64))
     features = crf.Features.of(Words.of(pa.array(["kra lé kra tok"]), letters), lexicon)
     labels, draw = np.array([0, 1, 0, 0]), np.random.default_rng(2)
-    chain = crf.ChainModel(lexicon, draw.normal(0, 0.1, (1 << crf.FEATURE_BITS, 2)), draw.random((2, 2)))
+    weights = draw.normal(0, 0.1, (1 << crf.FEATURE_BITS, 2))
+    chain = crf.ChainModel(lexicon, weights, draw.random((2, 2)))
 
     def log_likelihood():
         scores = features.scores(chain.weights)[features.word_numbers]
@@ -74,14 +75,15 @@ def test_gradients_are_the_slopes_of_the_log_likelihood():
 
     slopes = chain.gradients(features, labels)
     places = (features.of_bytes[1, 0], 1), (0, 1)
-    for values, slope, place in zip((chain.weights, chain.transitions), slopes, places, strict=True):
+    for values, slope, place in zip((weights, chain.transitions), slopes, places, strict=True):
         before = log_likelihood()
         values[place] += 1e-6
         assert (log_likelihood() - before) / 1e-6 == pytest.approx(slope[place], abs=1e-4)
 
 
 def test_held_out_documents_of_the_sample_are_recognised(spark, sample_landing):
-    truth = dict(rows(queries.read_corpus_table(spark, sample_landing, "documents"), "doc_id", "lang"))
+    docs = queries.read_corpus_table(spark, sample_landing, "documents")
+    truth = dict(rows(docs, "doc_id", "lang"))
     result = by_id(queries.language_id(spark, sample_landing))
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 3 == 1}
     assert {doc_id for doc_id, row in result.items() if row["held_out"]} == held_out
@@ -107,8 +109,8 @@ def test_switches_are_found_and_shared_words_follow_their_context(spark, model):
 
 def test_every_row_gets_a_result_and_long_texts_are_read_to_the_end(spark, model):
     long = speak("soft", 100_000, 1) + " " + speak("hard", 300_000, 2)
-    records = [(None, speak("hard", 30, 0)), (1, None), (2, ""), (3, "12 ?! 😀"), (4, long), (4, long)]
-    result = rows(identify_languages(documents(spark, records), model), "doc_id", "lang_pred", "score")
+    records = [(None, speak("hard", 30, 0)), (1, None), (2, ""), (3, "12 ?! 😀"), *[(4, long)] * 2]
+    result = rows(identify_languages(documents(spark, records), model).drop("spans"))
     assert result == [
         (None, "hard", pytest.approx(1, abs=0.01)),
         *[(doc_id, "und", 0) for doc_id in (1, 2, 3)],
