@@ -43,7 +43,8 @@ class Bm25Index:
 
     def terms_of(self, doc: int) -> np.ndarray:
         """The numbers of the terms that a document shares with others, rarest first."""
-        return self._rarest_first[self._doc_ranks[self._doc_bounds[doc] : self._doc_bounds[doc + 1]]]
+        ranks = self._doc_ranks[self._doc_bounds[doc] : self._doc_bounds[doc + 1]]
+        return self._rarest_first[ranks]
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Every document's BM25 score for a query of term numbers."""

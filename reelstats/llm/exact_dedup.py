@@ -19,7 +19,7 @@ def single_spaced(text: Column) -> Column:
 
 
 def find_exact_copies(docs: DataFrame, *, hash_bytes: int = 16) -> DataFrame:
-    """Group the documents whose texts are equal once `single_spaced`, and keep the least id of each.
+    """Group the documents whose texts are equal once `single_spaced`; the least id of each stays.
 
     Returns one row per document: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`, the
     digest of the single-spaced text. A null text equals the empty one. Rows without an id are left
@@ -34,10 +34,8 @@ def find_exact_copies(docs: DataFrame, *, hash_bytes: int = 16) -> DataFrame:
     digests = stage(texts.select("doc_id", F.unhex(F.sha2(spaced, 256)).alias("digest")), "digests")
     hashed = digests.select("doc_id", F.substring("digest", 1, hash_bytes).alias("hash"))
     groups = stage_lookup(_groups(hashed, "hash").where(F.col("group_size") > 1), "hash-groups")
-    members = stage_lookup(
-        summary_join(hashed, groups, ["hash"], weight="group_size", spread_by="doc_id").drop("hash"),
-        "hash-members",
-    )
+    grouped = summary_join(hashed, groups, ["hash"], weight="group_size", spread_by="doc_id")
+    members = stage_lookup(grouped.drop("hash"), "hash-members")
 
     suspects = texts.join(members.join_side, "doc_id").select(
         "doc_id", F.col("keep_id").alias("hash_group"), spaced.alias("text")

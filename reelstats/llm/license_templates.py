@@ -15,13 +15,14 @@ class Template(NamedTuple):
 
 # Names and opening clauses as the licenses publish them.
 _BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without
-modification, are permitted provided that the following conditions are met: Redistributions of source
-code must retain the above copyright notice, this list of conditions and the following disclaimer.
-Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
-the following disclaimer in the documentation and/or other materials provided with the distribution.
+modification, are permitted provided that the following conditions are met: Redistributions of
+source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution.
 """
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 _NOTICES = (
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
@@ -31,9 +32,9 @@ _NOTICES = (
     Template(
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software""",
     ),
     Template("BSD-2-Clause", "BSD 2-Clause License"),
     Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
@@ -46,10 +47,10 @@ _NOTICES = (
         notice appear in all copies.""",
     ),
     Template("MPL-2.0", "Mozilla Public License Version 2.0", "2.0"),
-    Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public"),
+    Template("MPL-2.0", "the terms of the Mozilla Public License, v. 2.0", "Mozilla Public"),
     Template("EPL-2.0", "Eclipse Public License 2.0"),
     Template("BSL-1.0", "Boost Software License, Version 1.0", "Boost Software"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain"),
     Template("CC0-1.0", "CC0 1.0 Universal"),
 )
 _GNU_LICENSES = {

@@ -18,9 +18,9 @@ def remove_repeated_chunks(
     """Keep only the first occurrence, by id and then line, of every chunk that `line_chunks` cuts.
 
     Returns one row per document: `doc_id`, the remaining `text`, `n_lines` as it came,
-    `removed_chunks` and `removed_lines`. Chunks are equal if their bytes are, and repeats inside one
-    document count too. A null text is empty, as is one that loses every line. Rows without an id
-    are left out, rows that share one count once, and no documents give no rows.
+    `removed_chunks` and `removed_lines`. Chunks are equal if their bytes are, and repeats inside
+    one document count too. A null text is empty, as is one that loses every line. Rows without an
+    id are left out, rows that share one count once, and no documents give no rows.
 
     Hashes are counted first, so that only the chunks with a repeated hash are shuffled as text,
     and those once per task.

@@ -38,8 +38,8 @@ def find_near_copies(
     """Connect the documents that `similarity` links, and keep the least id of each component.
 
     Returns one row per document: `doc_id`, `n_shingles`, `component_id` and `kept`. A text that is
-    null or has no words is linked with nothing. Rows without an id are left out, rows that share one
-    count once, and no documents give no rows. `block_shingles` sizes the work of one task.
+    null or has no words is linked with nothing. Rows without an id are left out, rows that share
+    one count once, and no documents give no rows. `block_shingles` sizes the work of one task.
     """
     texts = text_rows(unique_texts(docs))
     signatures = stage(_signatures(texts, similarity), "signatures")
@@ -78,7 +78,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _twins(signatures: DataFrame) -> Lookup:
-    """Merge documents whose whole sets have one 128-bit hash, so that only one goes into buckets."""
+    """Merge documents whose whole sets have the same 128-bit hash, so that one stands for all."""
     prints = signatures.select("doc_id", "low", "high")
     twins = _with_company(prints, "low", "high").where(F.col("doc_id") != F.col("least"))
     return stage_lookup(twins.select("doc_id", "least").toDF("component", "root"), "twins")
@@ -125,7 +125,7 @@ def _tree_seats(blocks: DataFrame) -> DataFrame:
 
 
 def _open_members(members: DataFrame) -> DataFrame | None:
-    """The members of open buckets, each with its bucket's `area` and heaviest (`major`) component."""
+    """The members of open buckets, with their bucket's `area` and heaviest (`major`) component."""
     shares = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"),
         F.sum("weight").alias("weight"),
@@ -174,7 +174,7 @@ def _paired_seats(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _compare(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Lookup:
-    """Hold the meetings, and return the `root` of every `component` that they merge into another."""
+    """Hold the meetings, and return the `root` of each `component` that they merge into another."""
 
     def meet(guests: pa.Table) -> list:
         guests = guests.sort_by([("side", "ascending"), ("doc_id", "ascending")])

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.arrays import binary_array, bounds_of, reduce_rows, unpack_binary
+from reelstats.llm.arrays import binary_array, reduce_rows, unpack_binary
 from reelstats.llm.bm25 import Bm25Index
 from reelstats.llm.corpus import text_rows, unique_texts
 from reelstats.llm.tasks import map_groups, map_texts
@@ -15,7 +15,7 @@ from reelstats.llm.token_ids import TokenEncoder
 from reelstats.storage.scratch import stage
 
 SHARD_TOKENS = 3_000_000
-# Documents are routed by their least term hash, modulo this prime. The table of routes is broadcast.
+# A document is routed by its least term hash modulo this prime. The table of routes is broadcast.
 ROUTES = 16_381
 
 # Added to each document's weight, so that a shard also has a bounded number of short ones.
@@ -41,8 +41,8 @@ def pack_documents(
 
     Returns one row per piece of a document: `doc_id`, `start` in the document, `length`, `ids` as
     little-endian unsigned 32-bit numbers, `doc_tokens`, `sequence_id` and `offset` in the sequence.
-    A null or empty text is just the closing id. Rows without an id are left out, rows that share one
-    count once, equal scores go to the least id, and no documents give no rows.
+    A null or empty text is just the closing id. Rows without an id are left out, rows that share
+    one count once, equal scores go to the least id, and no documents give no rows.
     """
     if min(sequence_tokens, shard_tokens) < 1:
         raise ValueError("sequence_tokens and shard_tokens must be positive")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from reelstats.workers import supply_package
 
-# The text that a task works on at once, unless one row is longer. Its arrays take some 30 times that.
+# The text that a task works on at once, unless one row is longer. Its arrays take 30 times that.
 PIECE_BYTES = 2 * 1024 * 1024
 
 

@@ -78,7 +78,7 @@ def write_archives(
     and the others revisit it. Captures without an id are left out, those that share one count once,
     and none give a folder without records. Every record is a gzip member of its own.
 
-    Only headers are shuffled by digest. Spark commits the files, so a retried task leaves none twice.
+    Only headers are shuffled by digest. Spark commits the files, so a retried task adds none.
     """
     captures = identified(captures, "page_id", "payload").withColumn(
         "digest", F.sha2("payload", 256)
@@ -155,7 +155,7 @@ def resolve_revisits(stored: DataFrame, *inherited: str) -> DataFrame:
 
 
 def rewrite_archives(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """Deduplicate existing archives into a new folder, and return the revisits that lack a response.
+    """Deduplicate existing archives into a new folder. Return the revisits that lack a response.
 
     Those cannot be rewritten, since their payload is unknown.
     """
@@ -183,6 +183,7 @@ def _record() -> Column:
     """The bytes of a capture's record. Fields that are null are not written."""
     original = F.col("original")
     revisit = original.isNotNull()
+    original_id = _record_id(original.page_id, original.url, original.date)
     block = F.when(revisit, F.col("http_header")).otherwise(F.concat("http_header", "payload"))
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
@@ -192,7 +193,7 @@ def _record() -> Column:
         "WARC-Page-ID": F.col("page_id"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "WARC-Profile": F.when(revisit, REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(revisit, _record_id(original.page_id, original.url, original.date)),
+        "WARC-Refers-To": F.when(revisit, original_id),
         "WARC-Refers-To-Target-URI": original.url,
         "WARC-Refers-To-Date": original.date,
         "Content-Type": F.when(F.length("http_header") > 0, "application/http; msgtype=response"),

@@ -38,7 +38,7 @@ def letters_and_digits(character: str) -> int:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, as byte ranges. Text `i` has words `bounds[i]` to `bounds[i + 1]`."""
+    """The words of some texts as byte ranges. Text `i` has words `bounds[i]` to `bounds[i + 1]`."""
 
     content: np.ndarray
     text_starts: np.ndarray

@@ -75,7 +75,8 @@ def test_every_row_gets_a_result_and_long_texts_are_read_to_the_end(spark):
     records = [(1, None), (2, ""), (None, "CC BY 4.0"), (3, long), (3, long)]
     result = rows(find_licenses(documents(spark, records)))
     both = ["LicenseRef-All-Rights-Reserved", "MIT"]
-    assert [row[:2] for row in result] == [(None, ["CC-BY-4.0"]), (1, []), (2, []), *[(3, both)] * 2]
+    expected = [(None, ["CC-BY-4.0"]), (1, []), (2, []), (3, both), (3, both)]
+    assert [row[:2] for row in result] == expected
     assert [long[match["start"] : match["end"]] for match in result[-1][2]] == [
         "All rights\nreserved",
         "Under the MIT license",

@@ -54,7 +54,8 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark, either_join):
 
 def test_single_lines_and_blank_ones_are_no_chunks(spark):
     texts = ["one line", "one line", "\n\n \n", "\n\n \n", "a\n\n", "a\n\n", "", None]
-    result = rows(remove_repeated_chunks(documents(spark, texts)), "doc_id", "text", "removed_lines")
+    cleaned = remove_repeated_chunks(documents(spark, texts))
+    result = rows(cleaned, "doc_id", "text", "removed_lines")
     assert result == [(number, text or "", 0) for number, text in enumerate(texts)]
 
 

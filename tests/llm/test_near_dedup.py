@@ -4,7 +4,6 @@ import random
 import re
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -84,7 +83,8 @@ def test_a_huge_group_is_spread_and_seated_a_bounded_number_of_times(spark, monk
 def test_the_threshold_itself_links_and_odd_texts_have_their_own_sets(spark):
     base, long = words(22, seed=1), prose(300_000, seed=2)
     texts = [" ".join(base), " ".join(base[:19]), " ".join(base[4:]), None, "", " \n", None]
-    texts += ["One", "one\t", "one two", "ONE  TWO", "É", "é", "a a a a a", "a a a", long, long + " x"]
+    texts += ["One", "one\t", "one two", "ONE  TWO", "É", "é", "a a a a a", "a a a"]
+    texts += [long, long + " x"]
     result = rows(find_near_copies(documents(spark, texts), THREE_WORDS))
     assert result == compare_all_pairs(texts, 3, 85)
     assert [row[2] for row in result] == [0, 0, 2, 3, 4, 5, 6, 7, 7, 9, 9, 11, 12, 13, 13, 15, 15]
@@ -92,7 +92,8 @@ def test_the_threshold_itself_links_and_odd_texts_have_their_own_sets(spark):
 
 def test_repeated_ids_count_once_and_missing_ones_not_at_all(spark):
     records = [(None, "a b"), (3, "a b"), (3, "a b"), (-1, "A b")]
-    assert rows(find_near_copies(documents(spark, records))) == [(-1, 1, -1, True), (3, 1, -1, False)]
+    result = find_near_copies(documents(spark, records))
+    assert rows(result) == [(-1, 1, -1, True), (3, 1, -1, False)]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -12,7 +12,7 @@ from tests.llm.texts import with_clashing_columns
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, sample_landing):
     sample = read_corpus_table(spark, sample_landing, "documents")
-    (english,) = sample.where("lang = 'en' AND n_chars > 3000").orderBy("doc_id").select("text").first()
+    english = sample.where("lang = 'en' AND n_chars > 3000").orderBy("doc_id").first().text
     (item,) = read_corpus_table(spark, sample_landing, "benchmark").select("text").first()
     clean, other = " ".join(english.split()[::-1]), " ".join(english.split()[::2])
     planted = {
@@ -21,8 +21,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, sample_landi
         "near_dedup": {-5: f"{clean} and one more"},
         "decontamination": {-6: f"{other} {item.upper()}"},
     }
-    texts = [(-9, clean), (-9, clean), *(row for cases in planted.values() for row in cases.items())]
-    extra = frame(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in texts], sample.schema)
+    texts = [(-9, clean)] * 2 + [row for cases in planted.values() for row in cases.items()]
+    extra = frame(spark, [{"doc_id": key, "text": text} for key, text in texts], sample.schema)
     docs = with_clashing_columns(sample.union(extra))
 
     for name, apply in corpus_pipeline.STAGES[:-1]:

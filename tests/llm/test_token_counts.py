@@ -41,7 +41,8 @@ def test_the_automaton_counts_what_greedy_matching_would(starting, continuing, w
 
 
 def test_the_sample_matches_a_word_piece_tokenizer(spark, sample_landing, sample_texts):
-    tokenizer = word_piece_tokenizer(Vocabulary.load(queries.tokenizer_path(queries.WORD_PIECE_FILE)))
+    path = queries.tokenizer_path(queries.WORD_PIECE_FILE)
+    tokenizer = word_piece_tokenizer(Vocabulary.load(path))
     encodings = zip(sample_texts, tokenizer.encode_batch(list(sample_texts.values())), strict=True)
     result = queries.token_counts(spark, sample_landing)
     assert rows(result) == sorted(

@@ -17,7 +17,8 @@ CLASHING_COLUMNS = (
 def words(count: int, seed: int | str) -> list[str]:
     """Random words, which hardly ever repeat."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(4, 11))) for _ in range(count)]
+    letters = "abcdefghilmnoprstu"
+    return ["".join(draw.choices(letters, k=draw.randint(4, 11))) for _ in range(count)]
 
 
 def prose(count: int, seed: int | str) -> str:
