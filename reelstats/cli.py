@@ -105,7 +105,8 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
 
 def _export_run(spark: SparkSession, options: Namespace) -> None:
     """Write one run of the snapshot feed as the CSV snapshot."""
-    export_run(read_table(spark, options.landing, "snapshot_feed"), options.run_id, options.snapshot)
+    feed = read_table(spark, options.landing, "snapshot_feed")
+    export_run(feed, options.run_id, options.snapshot)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:

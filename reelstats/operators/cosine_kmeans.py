@@ -50,13 +50,14 @@ class CosineClusters:
         return F.when(F.size(buckets) > 0, F.arrow_udf(label, "int")(buckets))
 
 
-def fit_cosine_clusters(stored: DataFrame, weights: np.ndarray, k: int) -> CosineClusters:
+def fit_cosine_clusters(stored: DataFrame, key: str, weights: np.ndarray, k: int) -> CosineClusters:
     """Cluster a stored column of `buckets`: sets of indexes into the positive `weights`.
 
-    At least one set must not be empty. Fewer than `k` distinct sets give fewer clusters.
+    At least one set must not be empty. Fewer than `k` distinct sets give fewer clusters. The hash
+    of the unique `key` picks the sample, so the result does not depend on how rows are stored.
     """
     sets = stored.where(F.size("buckets") > 0).select("buckets")
-    sample = sets.orderBy(F.rand(seed=0)).limit(START_SAMPLE_ROWS).toArrow()["buckets"]
+    sample = sets.orderBy(F.xxhash64(key)).limit(START_SAMPLE_ROWS).toArrow()["buckets"]
     centres = _start(sample.combine_chunks(), weights, k)
     for passes in range(1, MAX_PASSES + 1):
         sums, row_count = _cluster_sums(sets, weights, centres)
@@ -94,7 +95,9 @@ class _UnitRows:
         np.add.at(sums.reshape(-1), cells, self.values.astype(sums.dtype))
 
 
-def _cluster_sums(sets: DataFrame, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, int]:
+def _cluster_sums(
+    sets: DataFrame, weights: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, int]:
     """One pass: the sum of each cluster's rows, and the number of rows."""
     supply_package(sets.sparkSession)
     shared = sets.sparkSession.sparkContext.broadcast((weights, centres))

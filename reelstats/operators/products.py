@@ -28,10 +28,9 @@ def product_join(stored: Sequence[DataFrame], key: str) -> DataFrame:
 
     # Small inputs can have a huge product, so the partitions must not be merged by their size.
     partitions = int(stored[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = [
-        _to_cells(table, heavy.join_side, key, axis, len(stored)).repartition(partitions, key, "_cell")
-        for axis, table in enumerate(stored)
-    ]
+    axes = len(stored)
+    placed = [_to_cells(rows, heavy.join_side, key, axis, axes) for axis, rows in enumerate(stored)]
+    dealt = [rows.repartition(partitions, key, "_cell") for rows in placed]
     joined = reduce(lambda left, right: left.join(right.hint("merge"), [key, "_cell"]), dealt)
     return joined.drop("_cell")
 

@@ -70,7 +70,7 @@ def land_calls(log: DataFrame, landing: str) -> list[CallCount]:
 
 
 def landed_calls(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per call in a landing folder: its `page_table` or `reason`, and what its page holds."""
+    """One row per landed call: its `page_table`, and what its page holds or its `reason`."""
     answer = ["http_status", F.length("body").alias("body_length")]
     details = F.col("page_items.content_details")
     described = {

@@ -72,7 +72,8 @@ def fetch_snapshot(
     if listed_only:
         listed = listed_ids(visited_playlist_pages(pages("channel_pages"), pages("playlist_pages")))
         wanted = listed.select("video_id", F.lit(True).alias("wanted")).distinct()
-        entries = lookup_join(entries, stage_lookup(wanted, "listed").join_side, ["video_id"], "left")
+        wanted = stage_lookup(wanted, "listed").join_side
+        entries = lookup_join(entries, wanted, ["video_id"], "left")
     else:
         entries = entries.withColumn("wanted", F.lit(True))
 

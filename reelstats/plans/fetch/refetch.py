@@ -16,7 +16,7 @@ IDS_PER_REQUEST = 50
 
 
 def request_outcomes(log: DataFrame) -> DataFrame:
-    """For each run and requested video, its attempts, the first call to answer it, and an `outcome`.
+    """For each run and requested video: its attempts, its first answering call and an `outcome`.
 
     A retry may ask for only some of a failed call's ids, so calls are matched id by id. A video is
     'fetched' by its first attempt or 'recovered' by a later one. Otherwise it is 'pending' if every
@@ -45,7 +45,7 @@ def request_outcomes(log: DataFrame) -> DataFrame:
 
 
 def plan_refetch(log: DataFrame, destination: str) -> DataFrame:
-    """Write new `requests` for each run's pending videos, fifty at a time in the order of their ids.
+    """Write new `requests` for each run's pending videos, fifty at a time in order of their ids.
 
     Return the `request_outcomes`, with the `batch_no` of each pending video's request.
     """

@@ -79,6 +79,7 @@ def _title_links(named: DataFrame) -> DataFrame:
     id_if_renamed = F.when(F.col("anchor") != F.col("last_title"), F.col("video_id"))
     counted = stage(anchored.groupBy("anchor", id_if_renamed.alias("video_id")).count(), "anchors")
     renamed = broadcast_if_small(counted.dropna().drop("count"))
-    several = lookup_join(named, renamed, ["video_id"]).distinct().groupBy("channel_title", "anchor")
+    several = lookup_join(named, renamed, ["video_id"]).distinct()
     single = counted.where(F.col("video_id").isNull()).select("anchor", "anchor", "count")
-    return several.count().union(single).toDF("channel_title", "anchor", "videos")
+    links = several.groupBy("channel_title", "anchor").count().union(single)
+    return links.withColumnRenamed("count", "videos")

@@ -41,7 +41,8 @@ def assign_topics(videos: DataFrame, topics: int = TOPICS, buckets: int = BUCKET
     )
     topic = F.lit(None).cast("int")
     if worded:
-        clusters = fit_cosine_clusters(documents, _rarity(documents, worded, buckets), topics)
+        rarity = _rarity(documents, worded, buckets)
+        clusters = fit_cosine_clusters(documents, "video_id", rarity, topics)
         logger.info("topics settled in %d passes at cost %.4f", clusters.passes, clusters.cost)
         topic = clusters.nearest(videos.sparkSession, F.col("buckets"))
     assigned = documents.withColumn("topic", topic)

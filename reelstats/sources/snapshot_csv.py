@@ -145,10 +145,11 @@ def split_records(snapshot_files: DataFrame) -> DataFrame:
     records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
     crlf = F.substring_index("csv_text", "\n", 1).endswith("\r").alias("crlf")
     record = F.col("record")
+    unended = F.when(F.col("crlf"), _without_final_return(record)).otherwise(record)
     return (
         snapshot_files.select("file_id", "csv_text", crlf)
         .select("file_id", "crlf", records.alias("record_no", "record"))
-        .withColumn("record", F.when(F.col("crlf"), _without_final_return(record)).otherwise(record))
+        .withColumn("record", unended)
         .where((F.col("record_no") > 0) & (record != ""))
         .drop("crlf")
     )

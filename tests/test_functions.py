@@ -114,7 +114,7 @@ def test_tags_of_a_printed_list(spark):
 
 
 def test_printed_tags_can_be_restored(spark):
-    tags = ["b's", 'say "hi"', "end\\", "e", "'\"\\x27\\", "\\x27", "c, d", "", "a\nb", "\U0001f680"]
+    tags = ["b's", 'say "hi"', "end\\", "e", "'\"\\x27\\", "\\x27", "c, d", "", "a\nb", "🚀"]
     pieces = text.quoted_tags(text.print_tags(F.col("tags")))
     lists = frame(spark, [(tags,), ([],), (None,)], "tags ARRAY<STRING>")
     assert rows(lists.select(F.transform(pieces, text.read_tag))) == rows(lists)

@@ -224,7 +224,8 @@ def test_rare_terms_count_however_many_commoner_ones_there_are(spark, tmp_path):
     common = ["".join(random.choices("abcdefghij", k=9)) for _ in range(21_000)]
     rare = "ферзь ладья пешка конь слон король".split()
     records = [{"description": " ".join(common[part::3])} for part in range(3) for _ in range(20)]
-    records += [{"channel_title": "chess", "title": " ".join(random.sample(rare, 4))} for _ in range(15)]
+    titles = [" ".join(random.sample(rare, 4)) for _ in range(15)]
+    records += [{"channel_title": "chess", "title": title} for title in titles]
     assigned = assign_topics(read_videos(spark, land_videos(tmp_path, records)), topics=4)
     found = rows(assigned, "channel_title", "topic", "top_terms")
     assert None not in {topic for _, topic, _ in found}
@@ -247,7 +248,7 @@ def test_topics_agree_with_the_subjects_that_editors_gave(spark, sample_landing)
     ("operator", "query"),
     [(kmeans, queries.channel_segments), (cosine_kmeans, queries.content_topics)],
 )
-def test_a_clustering_that_has_not_settled_says_so(spark, sample_landing, monkeypatch, operator, query):
+def test_an_unsettled_clustering_says_so(spark, sample_landing, monkeypatch, operator, query):
     monkeypatch.setattr(operator, "MAX_PASSES", 1)
     monkeypatch.setattr(operator, "TOLERANCE", -1)
     with pytest.raises(kmeans.NotSettledError, match="after 1 passes"):

@@ -77,10 +77,14 @@ def test_a_body_is_decoded_in_one_place_and_in_the_jvm(spark, sample_landing):
 
 @pytest.mark.parametrize(
     "variants",
-    [{"title": 60_000}, {"description": 60_000}, {"title": 40, "description": 40, "view_count": 40}],
+    [
+        {"title": 60_000},
+        {"description": 60_000},
+        {"title": 40, "description": 40, "view_count": 40},
+    ],
     ids=["info", "description", "product"],
 )
-def test_a_heavy_video_is_spread_over_the_tasks_of_the_wide_view(spark, tmp_path, settings, variants):
+def test_the_wide_view_spreads_a_heavy_video_over_its_tasks(spark, tmp_path, settings, variants):
     settings({"spark.sql.shuffle.partitions": "32"})
     video = {"video_id": F.lit("hot"), "definition": F.lit("hd"), "caption": F.lit(True)}
     varied = {name: F.col("id") % count for name, count in variants.items()}

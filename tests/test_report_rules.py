@@ -98,8 +98,8 @@ def test_content_types_keep_nulls_and_case_and_pool_their_views(report):
 
 
 def test_peak_slots_stop_at_ten_and_have_no_lift_without_views(report):
-    times = [f"2024-01-0{day} {hour:02}:00:00Z" for day in (1, 5) for hour in range(6)]
-    peaks = report(insights.peak_publish_slots, "published_at view_count", *[(t, 0.0) for t in times])
+    videos = [(f"2024-01-0{day} {hour:02}:00:00Z", 0.0) for day in (1, 5) for hour in range(6)]
+    peaks = report(insights.peak_publish_slots, "published_at view_count", *videos)
     slots = [("Friday", hour) for hour in range(6)] + [("Monday", hour) for hour in range(4)]
     assert peaks == [(place, *slot, 1, 0, None) for place, slot in enumerate(slots, start=1)]
 
@@ -141,7 +141,7 @@ def test_duration_bands_include_their_upper_bound(report):
     ("videos", "likes_and_views", "tags_and_views"),
     [
         ([(1.0, 0, 3.0), (2.0, 0, 2.0), (3.0, 0, 1.0)], (3, approx(-1)), (3, None)),
-        ([(0.1, 1, 1.0), (0.1, 3, 2.0), (None, 2, 3.0), (7.0, 9, None)], (2, None), (3, approx(0.5))),
+        ([(0.1, 1, 1), (0.1, 3, 2), (None, 2, 3), (7.0, 9, None)], (2, None), (3, approx(0.5))),
         ([(1.0, 1, 1.0)], (1, None), (1, None)),
         ([], (0, None), (0, None)),
     ],
@@ -188,7 +188,8 @@ def test_equal_times_give_a_gap_of_zero_and_one_upload_none(report):
     cadence = report(
         insights.channel_upload_cadence, "channel_title published_at", *uploads, (None, MONDAY_TEN)
     )
-    assert [row[:2] + row[4:] for row in cadence] == [(None, 1, None, None, None), ("A", 5, 2, 1, 6)]
+    gaps = [row[:2] + row[4:] for row in cadence]
+    assert gaps == [(None, 1, None, None, None), ("A", 5, 2, 1, 6)]
 
 
 def test_the_moving_mean_spans_three_calendar_months_with_or_without_uploads(report):
