@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import replace
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelstats.llm.arrays import bounds_of, factorize, odd_multipliers, ranges, reduce_rows
@@ -19,8 +21,8 @@ MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 # A worker remembers up to 2^22 words and 2^24 of their ids, in about 100 MB.
 _SLOT_BITS = 22
 _POOL_IDS = 1 << 24
-_TEXTS_PER_CALL = 1_000
-_PROBE = " It's 12  o'clock,\tÉMILE!\n\n(naïve) 世界 x\v-\f\r\n"
+_WORDS_PER_TEXT = 128
+_PROBE = " It's 12  o'clock,\tÉMILE! End.\n\n(naïve) 世界 x\v-\f\r\n"
 
 
 class TokenEncoder:
@@ -37,23 +39,25 @@ class TokenEncoder:
 
         # A tokenizer that marks word ends and drops white space gives a word the same ids anywhere.
         word_end = json.loads(self._definition)["model"].get("end_of_word_suffix") or ""
-        whole, *parts = _id_lists(tokenizer, [_PROBE, *_PROBE.split()])
-        self._by_word = bool(word_end) and whole == list(chain.from_iterable(parts))
+        parts = _split(pa.array([_PROBE])).strings().to_pylist()
+        (whole, _), (pieced, _) = _encode_each(tokenizer, [_PROBE]), _encode_each(tokenizer, parts)
+        self._by_word = bool(word_end) and np.array_equal(whole, pieced)
         self._ends_term = np.zeros(id_count, bool)
         self._ends_term[[n for token, n in vocabulary.items() if token.endswith(word_end)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         if self._by_word:
-            words = Words.of(texts, between_spaces)
+            words = _split(texts)
             ids, per_word = self._memory.ids_of(words)
             lengths = reduce_rows(np.add, per_word, words.bounds)
         else:
-            ids, lengths = _encoded(self._tokenizer, texts, self.dtype)
-        return np.insert(ids, np.cumsum(lengths), self._end_id), bounds_of(lengths + 1)
+            ids, lengths = _encode_each(self._tokenizer, texts.to_pylist())
+        closed = np.insert(ids.astype(self.dtype, copy=False), np.cumsum(lengths), self._end_id)
+        return closed, bounds_of(lengths + 1)
 
     def terms(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encoded texts as 32-bit hashes of their words, or of their tokens if words are unmarked."""
+        """Encoded texts as 32-bit hashes of their words, or of their tokens if none are marked."""
         closing = bounds[1:] - 1
         values, ends = odd_multipliers(len(self._ends_term), seed=2)[ids], self._ends_term[ids]
         values[closing], ends[closing] = 0, False
@@ -69,14 +73,14 @@ class TokenEncoder:
 
     @cached_property
     def _memory(self) -> _WordMemory:
-        return _WordMemory(self._tokenizer, self.dtype)
+        return _WordMemory(self._tokenizer, self._ends_term, self.dtype)
 
 
 class _WordMemory:
     """The ids of recent words by their 64-bit hash. A new word takes the slot of an older one."""
 
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, ends_word: np.ndarray, dtype: np.dtype) -> None:
+        self._tokenizer, self._ends_word = tokenizer, ends_word
         self._slots = np.zeros(1 << _SLOT_BITS, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
         self._pool, self._used = np.empty(_POOL_IDS, dtype), 0
 
@@ -96,16 +100,43 @@ class _WordMemory:
         return self._pool.take(ranges(entries["start"], lengths)), lengths
 
     def _learn(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        ids, lengths = _encoded(self._tokenizer, words, self._pool.dtype)
         entries = np.empty(len(words), self._slots.dtype)
-        entries["hash"], entries["length"] = hashes, lengths
-        entries["start"] = self._used + bounds_of(lengths)[:-1]
-        start, self._used = self._used, self._used + len(ids)
-        if self._used > len(self._pool):
-            self._pool = np.resize(self._pool, self._used)
-        self._pool[start : self._used] = ids
+        entries["hash"] = hashes
+        strings = words.to_numpy(zero_copy_only=False)
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        for chosen, (ids, lengths) in (
+            (plain, self._encode_letters(strings[plain].tolist())),
+            (~plain, _encode_each(self._tokenizer, strings[~plain].tolist())),
+        ):
+            start, self._used = self._used, self._used + len(ids)
+            entries["start"][chosen] = start + bounds_of(lengths)[:-1]
+            entries["length"][chosen] = lengths
+            if self._used > len(self._pool):
+                self._pool = np.resize(self._pool, self._used)
+            self._pool[start : self._used] = ids
         return entries
 
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A text costs more than a word, so words are joined, then parted at their marked ends."""
+        ids, _ = _encode_each(self._tokenizer, [*map(" ".join, batched(words, _WORDS_PER_TEXT))])
+        last = np.flatnonzero(self._ends_word[ids])
+        if len(last) != len(words):
+            return _encode_each(self._tokenizer, words)
+        return ids, np.diff(last, prepend=-1)
+
+
+def _split(texts: pa.Array) -> Words:
+    """Cut at white space, and before a full stop or comma that ends a word after one of a-z."""
+    words = Words.of(texts, between_spaces)
+    last, before = words.content[words.ends - 1], words.content[words.ends - 2]
+    marked = np.isin(last, list(b".,")) & (before >= ord("a")) & (before <= ord("z"))
+    cut = np.flatnonzero(marked & (words.ends - words.starts > 1))
+    places = words.ends[cut] - 1
+    starts, ends = np.insert(words.starts, cut + 1, places), np.insert(words.ends, cut, places)
+    return replace(
+        words, starts=starts, ends=ends, bounds=words.bounds + cut.searchsorted(words.bounds)
+    )
+
 
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
@@ -114,16 +145,7 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _id_lists(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _encoded(tokenizer: Tokenizer, texts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, ...]:
-    strings = texts.to_numpy(zero_copy_only=False).tolist()
-    ids: list[int] = []
-    lengths: list[int] = []
-    for first in range(0, len(strings), _TEXTS_PER_CALL):
-        lists = _id_lists(tokenizer, strings[first : first + _TEXTS_PER_CALL])
-        ids.extend(chain.from_iterable(lists))
-        lengths.extend(map(len, lists))
-    return np.array(ids, dtype), np.array(lengths, np.int64)
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts end to end, and how many each has."""
+    lists = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64)

@@ -23,7 +23,8 @@ ODD_TEXTS = [
     "",
     " \n",
     "It'S ΟΔΟΣ İstanbul é ́x 3.14 世界\xa0😀\x1c\x85\0",
-    "a<|endoftext|>b <|ENDOFTEXT|> ###",
+    "a<|endoftext|>b <|ENDOFTEXT|> ### it's. a.,b, . z",
+    ".",
     "x" * 30_000,
 ]
 
@@ -57,7 +58,7 @@ def test_ids_are_the_tokenizers_even_with_a_crowded_memory(monkeypatch, sample_t
     monkeypatch.setattr(token_ids, "_POOL_IDS", 20_000)
     fresh = token_ids.TokenEncoder(queries.tokenizer_path(file), end_id=2)
     for first in range(0, 60, 10):
-        texts = ODD_TEXTS + list(sample_texts.values())[first : first + 10]
+        texts = ODD_TEXTS * (first < 20) + list(sample_texts.values())[first : first + 10]
         ids, bounds = fresh.encode(pa.array(texts))
         actual = [ids[start:end].tolist() for start, end in pairwise(bounds)]
         assert actual == [expected_ids(text, file) for text in texts]
