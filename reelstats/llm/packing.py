@@ -12,7 +12,7 @@ from reelstats.llm.bm25 import Bm25Index
 from reelstats.llm.corpus import text_rows, unique_texts
 from reelstats.llm.tasks import map_groups, map_texts
 from reelstats.llm.token_ids import TokenEncoder
-from reelstats.storage.scratch import stage
+from reelstats.storage.scratch import stage_and_measure
 
 SHARD_TOKENS = 3_000_000
 # A document is routed by its least term hash modulo this prime. The table of routes is broadcast.
@@ -58,8 +58,14 @@ def pack_documents(
         return _pack_shard(shard.sort_by("doc_id"), shared.value, sequence_tokens)
 
     schema = "doc_id long, route long, weight long, ids binary"
-    encoded = stage(map_texts(text_rows(unique_texts(docs)), encode, schema), "token-ids")
-    return map_groups(_with_shards(encoded, shard_tokens), "shard", pack, _PIECES)
+    encoded, (total,) = stage_and_measure(
+        map_texts(text_rows(unique_texts(docs)), encode, schema), "token-ids", F.sum("weight")
+    )
+    # Shards are of one size, so dealing them in turn loads the tasks more evenly than hashing does.
+    most_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min((total or 0) // shard_tokens + 1, most_tasks)
+    shards = _with_shards(encoded, shard_tokens).repartitionById(tasks, "shard")
+    return map_groups(shards, "shard", pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def _with_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     )
     position = F.col("before") + F.pmod(F.xxhash64("doc_id"), "route_weight")
     return encoded.join(F.broadcast(routes), "route").select(
-        F.floor(position / shard_tokens).alias("shard"), "doc_id", "ids"
+        F.floor(position / shard_tokens).cast("int").alias("shard"), "doc_id", "ids"
     )
 
 
