@@ -3,33 +3,37 @@
 Any two documents that share a band end up connected or are compared, yet pairs are never listed.
 Candidates meet in *blocks* of bounded size, and a block returns only a spanning forest:
 
-1. Each candidate goes to the least document that it shares a bucket with. That settles small groups
-   outright, and connects a huge one through documents that its blocks have in common.
-2. A bucket is still open if it spans several blocks and several components. Its members are dealt
-   into new blocks, which meet two at a time unless both hold just the same component.
+1. Candidates gather around the least document that they share a bucket with, which settles small
+   groups outright. A larger group is dealt into blocks, and its most central member sits in all.
+2. A bucket stays open while it spans several blocks and several components. If open buckets form a
+   *crowd* of many blocks, their members are dealt anew while that joins the pieces of split groups.
+3. What is left of a crowd is re-bucketed by its rarest shingles. Then the blocks of every open
+   bucket meet two at a time, unless both hold just the same component.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm import seating
 from reelstats.llm.arrays import list_array, mix, reduce_rows
 from reelstats.llm.corpus import text_rows, unique_texts
 from reelstats.llm.shingles import Similarity
+from reelstats.llm.stars import join_stars
 from reelstats.llm.tasks import map_groups, map_texts
-from reelstats.operators.components import connected_components
-from reelstats.operators.joins import Lookup, lookup_join, salted_join, stage_lookup, summary_join
+from reelstats.operators.joins import Lookup, lookup_join, stage_lookup, summary_join
 from reelstats.storage.scratch import stage
 
 BLOCK_SHINGLES = 400_000
 
 # Added to each document's weight, so that a block also has a bounded number of short ones.
 _DOCUMENT_WEIGHT = 200
-# The blocks of one group form a tree, in which each lends this many children that part of itself.
-_FAN_OUT = 16
 
 
 def find_near_copies(
@@ -49,14 +53,23 @@ def find_near_copies(
         filled.join(twins.join_side, F.col("doc_id") == F.col("component"), "left_anti")
     )
 
-    homes = members.groupBy("doc_id").agg(F.min("least").alias("home"), _largest("weight"))
-    blocks = _deal(homes, "home", block_shingles)
-    merges = [twins, _compare(texts, _tree_seats(blocks.table), similarity)]
-
-    placed = _relabel(blocks.table.withColumn("component", F.col("doc_id")), merges[-1])
-    open_members = _open_members(members.select("bucket", "doc_id").join(placed, "doc_id"))
-    if open_members is not None:
-        merges.append(_compare(texts, _paired_seats(open_members, block_shingles), similarity))
+    merges, earlier_pieces = [twins], math.inf
+    for seed in count():
+        blocks = seating.gather(members, block_shingles, seed)
+        merges.append(_compare(texts, seating.block_seats(blocks), similarity))
+        placed = _relabel(blocks, merges[-1]).drop("company", "parts", "hub")
+        members = seating.open_members(members.select("bucket", "doc_id"), placed)
+        if members is None:
+            break
+        crowds = seating.find_crowds(members, block_shingles)
+        pieces = crowds.table.agg(F.max("pieces")).first()[0] if crowds.row_count else 0
+        if not seating.CROWD_BLOCKS < pieces < earlier_pieces / 2:
+            seats = seating.remaining_seats(
+                members, crowds, placed, texts, similarity, block_shingles
+            )
+            merges.append(_compare(texts, seats, similarity))
+            break
+        earlier_pieces = pieces
 
     labelled = signatures.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
     for merge in merges:
@@ -87,90 +100,15 @@ def _twins(signatures: DataFrame) -> Lookup:
 def _bucket_members(signatures: DataFrame) -> DataFrame:
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     entries = signatures.select("doc_id", weight, F.explode("buckets").alias("bucket"))
-    return stage(_with_company(entries, "bucket"), "bucket-members")
+    members = stage(_with_company(entries, "bucket"), "bucket-members")
+    return members.withColumnRenamed("least", "area").withColumn("component", F.col("doc_id"))
 
 
 def _with_company(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key occurs more than once, with the `least` id under that key."""
+    """The rows whose key occurs more than once, with its `size` and the `least` id under it."""
     groups = rows.groupBy(*keys).agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
     shared = stage_lookup(groups.where(F.col("size") > 1), "shared-keys")
-    return summary_join(rows, shared, keys, weight="size", spread_by="doc_id").drop("size")
-
-
-def _deal(docs: DataFrame, group: str, block_shingles: int) -> Lookup:
-    """Split each group by hash into as many `parts` as its weight needs, each a `block`."""
-    needed = F.least(F.ceil(F.sum("weight") / block_shingles), F.ceil(F.count("*") / 2))
-    groups = docs.groupBy(group).agg(needed.alias("parts"), F.count("*").alias("size"))
-    dealt = (
-        salted_join(docs, groups, [group], weight="size", spread_by="doc_id")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-        .withColumn("block", F.xxhash64(group, "part"))
-    )
-    return stage_lookup(dealt.drop("size"), "blocks")
-
-
-def _tree_seats(blocks: DataFrame) -> DataFrame:
-    """Seat each document in its block's `meeting`, and a few also in those of its children."""
-    part, parts = F.col("part"), F.col("parts")
-    children = F.sequence(part * _FAN_OUT + 1, (part + 1) * _FAN_OUT)
-    lent = F.pmod(F.xxhash64("doc_id", "home"), F.lit(_FAN_OUT)) == 0
-    visited = F.array_append(F.filter(children, lambda child: lent & (child < parts)), part)
-    meetings = F.transform(visited, lambda number: F.xxhash64("home", number))
-    return blocks.select(
-        "doc_id",
-        F.col("doc_id").alias("component"),
-        F.explode(meetings).alias("meeting"),
-        F.lit(0).alias("side"),
-    )
-
-
-def _open_members(members: DataFrame) -> DataFrame | None:
-    """The members of open buckets, with their bucket's `area` and heaviest (`major`) component."""
-    shares = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"),
-        F.sum("weight").alias("weight"),
-        F.min("home").alias("home"),
-        F.min("block").alias("first_block"),
-        F.max("block").alias("last_block"),
-    )
-    buckets = shares.groupBy("bucket").agg(
-        ((F.count("*") > 1) & (F.min("first_block") < F.max("last_block"))).alias("is_open"),
-        F.sum("size").alias("size"),
-        F.min("home").alias("area"),
-        F.max(F.struct("weight", "component")).alias("major"),
-    )
-    open_buckets = stage_lookup(buckets.where("is_open").drop("is_open"), "open-buckets")
-    if not open_buckets.row_count:
-        return None
-    joined = summary_join(members, open_buckets, ["bucket"], weight="size", spread_by="doc_id")
-    columns = ["bucket", "doc_id", "weight", "component", "area", "major"]
-    return stage(joined.select(*columns), "open-members")
-
-
-def _paired_seats(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat the members of open buckets so that any two of different components meet."""
-    in_major = F.col("component") == F.col("major.component")
-    heavy = F.bool_or(in_major & (F.col("major.weight") > block_shingles))
-    group = F.xxhash64(heavy, F.when(heavy, F.col("component")).otherwise(F.min("area")))
-    docs = members.groupBy("doc_id", "component").agg(group.alias("group"), _largest("weight"))
-    blocks = _deal(docs, "group", block_shingles)
-    members = members.join(blocks.join_side.select("doc_id", "block"), "doc_id")
-
-    sole = F.when(F.min("component") == F.max("component"), F.min("component"))
-    cells = members.groupBy("bucket", "block").agg(
-        sole.alias("sole"), F.bool_and(in_major).alias("all_major")
-    )
-    cells = stage(cells, "bucket-blocks")
-    minor = cells.where(~F.col("all_major")).drop("all_major").toDF("bucket", "other", "other_sole")
-    both = F.array_distinct(F.sort_array(F.array("block", "other")))
-    invitations = (
-        lookup_join(cells, minor, ["bucket"])
-        .where(F.coalesce(F.col("sole") != F.col("other_sole"), F.lit(True)))
-        .select("bucket", F.xxhash64(both).alias("meeting"), F.explode(both).alias("block"))
-        .distinct()
-    )
-    seats = lookup_join(members, invitations, ["bucket", "block"])
-    return seats.select("doc_id", "component", "meeting", F.col("block").alias("side")).distinct()
+    return summary_join(rows, shared, keys, weight="size", spread_by="doc_id")
 
 
 def _compare(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Lookup:
@@ -187,25 +125,9 @@ def _compare(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Look
 
     guests = texts.join(stage_lookup(seats, "seats").join_side, "doc_id")
     stars = stage(map_groups(guests, "meeting", meet, "component long, root long"), "stars")
-    return stage_lookup(_join_stars(stars).where(F.col("component") != F.col("root")), "merges")
-
-
-def _join_stars(stars: DataFrame) -> DataFrame:
-    """The least root of each connected set of stars. Only stars that overlap form a graph."""
-    firsts = stars.groupBy("component").agg(F.min("root").alias("node"))
-    overlaps = lookup_join(stars, firsts, ["component"]).select("root", "node").toDF("a", "b")
-    clusters = stage(connected_components(overlaps).toDF("node", "cluster"), "star-clusters")
-    least = clusters.groupBy("cluster").agg(F.min("node").alias("root"))
-    roots = lookup_join(clusters, least, ["cluster"])
-    return lookup_join(firsts, roots, ["node"], "left").select(
-        "component", F.coalesce("root", "node").alias("root")
-    )
+    return stage_lookup(join_stars(stars).where(F.col("component") != F.col("root")), "merges")
 
 
 def _relabel(rows: DataFrame, merge: Lookup) -> DataFrame:
     joined = lookup_join(rows, merge.join_side, ["component"], "left")
     return joined.withColumn("component", F.coalesce("root", "component")).drop("root")
-
-
-def _largest(name: str) -> Column:
-    return F.max(name).alias(name)

@@ -43,6 +43,11 @@ class Similarity:
         if min(self.shingle_words, self.band_rows) < 1:
             raise ValueError("shingle_words and band_rows must be positive")
 
+    @property
+    def fraction(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, so that rounding cannot decide a link."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     @property
     def bands(self) -> int:
         """The least even number of bands that meets the miss rate."""
@@ -50,7 +55,7 @@ class Similarity:
         return 2 * math.ceil(math.log(self.miss_rate, band_misses) / 2)
 
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's set as 64-bit hashes, and the bounds of the sets."""
+        """Each text's set as sorted 64-bit hashes, and the bounds of the sets."""
         words = Words.of(pc.ascii_lower(texts), between_spaces)
         spaced, places, counts = self._spaced(words.hashes(), words.bounds)
         return _distinct_in_rows(run_hashes(spaced, self.shingle_words)[places], bounds_of(counts))
@@ -92,7 +97,7 @@ class Similarity:
         shared = reduce_rows(np.add, marks[shingles], bounds).astype(np.int64)
         shingles, bounds = shingles[marks[shingles] > 0], bounds_of(shared)
         marks[:] = 0
-        part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        part, whole = self.fraction
 
         def enough(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
             return whole * common >= part * (sizes[one] + sizes[others] - common)

@@ -2,15 +2,16 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 
-from reelstats.llm import near_dedup, queries, sql
+from reelstats.llm import near_dedup, queries, seating, sql
 from reelstats.llm.near_dedup import find_near_copies
 from reelstats.llm.shingles import Similarity, min_max_signatures
-from tests.helpers import assert_matches_sql, rows
+from reelstats.llm.stars import join_stars
+from tests.helpers import assert_matches_sql, frame, rows
 from tests.llm.texts import documents, prose, words
 
 THREE_WORDS = Similarity(shingle_words=3, threshold=0.85)
@@ -54,7 +55,22 @@ def test_the_sample_matches_sql(spark, sample_landing):
     assert_matches_sql(result, sql.NEAR_COPY_COMPONENTS, sample_landing)
 
 
-def test_small_blocks_lose_no_link(spark, either_join):
+@pytest.fixture
+def meeting_sizes(monkeypatch):
+    """Collects the number of documents in every meeting."""
+    sizes, compare = [], near_dedup._compare
+
+    def watched(texts, seats, similarity):
+        sizes.extend(count for _, count in rows(seats.groupBy("meeting").count()))
+        return compare(texts, seats, similarity)
+
+    monkeypatch.setattr(near_dedup, "_compare", watched)
+    return sizes
+
+
+@pytest.mark.parametrize("crowd_blocks", [3, 1000], ids=["crowds", "paired blocks"])
+def test_small_blocks_lose_no_link(spark, either_join, monkeypatch, crowd_blocks):
+    monkeypatch.setattr(seating, "CROWD_BLOCKS", crowd_blocks)
     texts = tangled_corpus()
     result = find_near_copies(documents(spark, texts), THREE_WORDS, block_shingles=4_000)
     assert rows(result) == compare_all_pairs(texts, 3, 85)
@@ -65,19 +81,34 @@ def test_the_default_is_five_words_and_eighty_percent(spark):
     assert rows(find_near_copies(documents(spark, texts))) == compare_all_pairs(texts, 5, 80)
 
 
-def test_a_huge_group_is_spread_and_seated_a_bounded_number_of_times(spark, monkeypatch):
-    draw, original, seated = random.Random(6), words(200, seed=1), []
-    compare = near_dedup._compare
-
-    def watched(texts, seats, similarity):
-        seated.extend(count for _, count in rows(seats.groupBy("meeting").count()))
-        return compare(texts, seats, similarity)
-
-    monkeypatch.setattr(near_dedup, "_compare", watched)
+def test_a_huge_group_is_spread_and_seated_a_bounded_number_of_times(spark, meeting_sizes):
+    draw, original = random.Random(6), words(200, seed=1)
     docs = documents(spark, [" ".join(changed(original, 1, draw)) for _ in range(4000)])
     result = find_near_copies(docs, THREE_WORDS, block_shingles=80_000)
     assert set(rows(result, "component_id")) == {(0,)}
-    assert max(seated) < 300 and sum(seated) < 4500
+    assert max(meeting_sizes) < 300 and sum(meeting_sizes) < 4500
+
+
+def test_two_huge_groups_that_share_buckets_are_not_compared_in_full(spark, meeting_sizes):
+    draw, shared = random.Random(8), words(170, seed=1)
+    originals = [shared + words(30, seed) for seed in (2, 3)]
+    texts = [" ".join(changed(originals[number % 2], 1, draw)) for number in range(3000)]
+    result = find_near_copies(documents(spark, texts), THREE_WORDS, block_shingles=8_000)
+    assert rows(result, "doc_id", "component_id") == [(n, n % 2) for n in range(3000)]
+    assert sum(meeting_sizes) < 5 * len(texts)
+
+
+def test_a_crowd_on_both_sides_of_the_threshold_is_not_compared_in_full(spark, meeting_sizes):
+    draw, original = random.Random(7), words(100, seed=1)
+    variants = [original[: -draw.randrange(1, 40) if n % 100 == 0 else None] for n in range(1500)]
+    for variant in variants:
+        for place in draw.sample(range(len(variant)), draw.randrange(8)):
+            variant[place] = f"filler{draw.randrange(30)}"
+    texts = [" ".join(variant) for variant in variants]
+    result = find_near_copies(documents(spark, texts), THREE_WORDS, block_shingles=6_000)
+    assert rows(result) == compare_all_pairs(texts, 3, 85)
+    blocks = len(texts) // 20
+    assert sum(meeting_sizes) < len(texts) * blocks / 8
 
 
 def test_the_threshold_itself_links_and_odd_texts_have_their_own_sets(spark):
@@ -100,6 +131,13 @@ def test_no_documents_give_no_rows(spark):
     assert rows(find_near_copies(documents(spark, []))) == []
 
 
+def test_stars_that_overlap_in_long_chains_get_their_least_root(spark):
+    chains = [random.Random(9).sample(range(first, first + 200), 200) for first in (0, 500)]
+    stars = [(end, min(pair)) for chain in chains for pair in pairwise(chain) for end in pair]
+    joined = join_stars(frame(spark, stars, "component long, root long"))
+    assert rows(joined) == sorted((node, min(chain)) for chain in chains for node in chain)
+
+
 def test_minima_and_maxima_agree_as_often_as_the_sets_overlap():
     split = words(12, seed=1)
     texts = pa.array([" ".join(split[:9]), " ".join(split[3:])])
