@@ -13,20 +13,21 @@ from reelstats.storage.scratch import stage
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, *, window_lines: int = 2, mean_lines: int = 3, min_lines: int = 2
+    docs: DataFrame, *, window_lines: int = 2, min_lines: int = 2, keep_first: bool = True
 ) -> DataFrame:
-    """Keep only the first occurrence, by id and then line, of every chunk that `line_chunks` cuts.
+    """Remove every repeated chunk of `line_chunks`, but for its first occurrence if `keep_first`.
 
     Returns one row per document: `doc_id`, the remaining `text`, `n_lines` as it came,
-    `removed_chunks` and `removed_lines`. Chunks are equal if their bytes are, and repeats inside
-    one document count too. A null text is empty, as is one that loses every line. Rows without an
-    id are left out, rows that share one count once, and no documents give no rows.
+    `removed_chunks` and `removed_lines`. Chunks are equal if their bytes are, also inside one
+    document, and are ordered by id and then line. A null text is empty, as is one that loses every
+    line. Rows without an id are left out, rows that share one count once, and no documents give no
+    rows.
 
     Hashes are counted first, so that only the chunks with a repeated hash are shuffled as text,
     and those once per task.
     """
     texts = unique_texts(docs)
-    chunks = stage(line_chunks(texts, window_lines, mean_lines, min_lines), "line-chunks")
+    chunks = stage(line_chunks(texts, window_lines, min_lines), "line-chunks")
     counts = chunks.groupBy("hash").agg(F.count("*").alias("copies"))
     repeated = stage_lookup(counts.where(F.col("copies") > 1), "repeated-hashes")
     place = F.struct("doc_id", "first", "size")
@@ -41,7 +42,8 @@ def remove_repeated_chunks(
         .select("doc_id", "lines", F.inline_outer("chunks"))
         .select(place.alias("place"), F.array_join(_chunk_lines(), "\n").alias("content"))
         .groupBy(F.xxhash64("content"), "content")
-        .agg(F.min("place").alias("place"))
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+        .where(F.lit(keep_first) | (F.col("copies") == 1))
         .select("place.*")
     )
     repeats = suspects.table.select("doc_id", F.inline("chunks")).join(
@@ -51,20 +53,25 @@ def remove_repeated_chunks(
     return _cut_out(texts.join(removals.join_side, "doc_id", "left"))
 
 
-def line_chunks(texts: DataFrame, window_lines: int, mean_lines: int, min_lines: int) -> DataFrame:
+def line_chunks(texts: DataFrame, window_lines: int = 2, min_lines: int = 2) -> DataFrame:
     """Cut texts into chunks: `doc_id`, `first` line from 0, `size` in lines and `hash`.
 
-    A chunk ends where the rolling hash of the last `window_lines` lines is a multiple of
-    `mean_lines`, so text added elsewhere does not move it. Only chunks with at least `min_lines`
+    A chunk ends where the rolling hash of the last `window_lines` lines is less than at all lines
+    under `min_lines` away (Bjørner, Blass and Gurevich, 2010). Text added elsewhere does not move
+    such an end, and chunks have `2 * min_lines - 1` lines on average. Only those with `min_lines`
     lines that are not blank are returned.
     """
-    if min(window_lines, mean_lines, min_lines) < 1:
-        raise ValueError("window_lines, mean_lines and min_lines must be positive")
-    hashes, ends = F.col("hashes"), F.col("ends")
+    if window_lines < 1 or min_lines < 2:
+        raise ValueError("a window needs at least one line, and a chunk two")
+    hashes, rolled, ends = F.col("hashes"), F.col("rolled"), F.col("ends")
+
+    def roll(_: Column, line: Column) -> Column:
+        return _rolling_hash(hashes, line, window_lines)
 
     def ends_chunk(count: Column) -> Column:
-        rolled = _rolling_hash(hashes, count - 1, window_lines)
-        return (count == F.size(hashes)) | (F.pmod(rolled, F.lit(mean_lines)) == 0)
+        near = [F.get(rolled, count - 1 + step) for step in range(1 - min_lines, min_lines) if step]
+        leaves_room = count.between(min_lines, F.size(rolled) - min_lines)
+        return (count == F.size(rolled)) | leaves_room & (F.get(rolled, count - 1) < F.least(*near))
 
     def chunk(end: Column, number: Column) -> Column:
         first = F.coalesce(F.get(ends, number - 1), F.lit(0))
@@ -74,6 +81,7 @@ def line_chunks(texts: DataFrame, window_lines: int, mean_lines: int, min_lines:
     return (
         texts.select("doc_id", _lines().alias("lines"))
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+        .withColumn("rolled", F.transform(hashes, roll))
         .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(hashes)), ends_chunk))
         .select("doc_id", "lines", "hashes", F.inline_outer(F.transform(ends, chunk)))
         .where(filled_lines >= min_lines)

@@ -2,21 +2,23 @@
 
 from collections import defaultdict
 
-from reelstats.llm import queries
+from pyspark.sql import functions as F
+
+from reelstats.llm import line_dedup, queries
 from reelstats.llm.line_dedup import line_chunks, remove_repeated_chunks
 from tests.helpers import rows
 from tests.llm.texts import by_id, documents, words
 
 
-def chunks_by_document(texts, min_lines):
+def chunks_by_document(texts):
     chunks = defaultdict(list)
-    for doc_id, first, size in rows(line_chunks(texts, 2, 3, min_lines), "doc_id", "first", "size"):
+    for doc_id, first, size in rows(line_chunks(texts), "doc_id", "first", "size"):
         chunks[doc_id].append(range(first, first + size))
     return chunks
 
 
 def test_the_sample_matches_one_pass_over_all_chunks(spark, sample_landing, sample_texts):
-    chunks = chunks_by_document(documents(spark, sample_texts.items()), min_lines=2)
+    chunks = chunks_by_document(documents(spark, sample_texts.items()))
     result, seen = by_id(queries.line_dedup(spark, sample_landing)), set()
     for doc_id, text in sorted(sample_texts.items()):
         lines, removed = text.split("\n"), set()
@@ -33,11 +35,11 @@ def test_the_sample_matches_one_pass_over_all_chunks(spark, sample_landing, samp
 def test_chunks_cover_a_text_and_do_not_move_with_what_stands_before(spark):
     passage = words(300, seed=1)
     texts = ["\n".join(words(shift, seed=-shift) + passage) for shift in range(2, 7)]
-    chunks = chunks_by_document(documents(spark, texts), min_lines=1)
+    chunks = chunks_by_document(documents(spark, texts))
     assert [line for chunk in chunks[0] for line in chunk] == list(range(302))
     ends = [{chunk.stop - 2 - shift for chunk in chunks[shift]} for shift in range(5)]
-    assert len({frozenset(end for end in own if end >= 2) for own in ends}) == 1
-    assert 70 < len(ends[0]) < 130
+    assert len({frozenset(end for end in own if end > 2) for own in ends}) == 1
+    assert 85 < len(ends[0]) < 115 and min(map(len, chunks[0])) == 2
 
 
 def test_a_shared_passage_stays_only_in_the_first_document(spark, either_join):
@@ -49,7 +51,7 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark, either_join):
     for number in range(1, 12):
         left = result[number]["text"].split("\n")
         assert [line for line in left if line not in passage] == own[number]
-        assert result[number]["removed_lines"] >= 45
+        assert result[number]["removed_lines"] >= 50
 
 
 def test_single_lines_and_blank_ones_are_no_chunks(spark):
@@ -64,14 +66,28 @@ def test_a_very_long_text_loses_its_own_repeats(spark):
     ((text, removed),) = rows(
         remove_repeated_chunks(documents(spark, ["\n".join(half * 2)])), "text", "removed_lines"
     )
-    assert text.startswith("\n".join(half)) and 40_000 < removed < 50_000
+    assert text.startswith("\n".join(half)) and 49_980 < removed <= 50_000
 
 
 def test_repeated_ids_count_once_and_missing_ones_not_at_all(spark):
     records = [(None, "a\nb"), (1, "a\nb"), (1, "a\nb"), (2, "a\nb")]
-    result = remove_repeated_chunks(documents(spark, records), mean_lines=10**9)
+    result = remove_repeated_chunks(documents(spark, records))
     assert rows(result) == [(1, "a\nb", 2, 0, 0), (2, "", 2, 1, 2)]
 
 
+def test_the_first_occurrence_can_go_too(spark):
+    result = remove_repeated_chunks(documents(spark, ["a\nb", "a\nb", "a\nB"]), keep_first=False)
+    assert rows(result, "doc_id", "text") == [(0, ""), (1, ""), (2, "a\nB")]
+
+
+def test_chunks_whose_hashes_collide_stay(spark, monkeypatch):
+    def colliding(*arguments):
+        return line_chunks(*arguments).withColumn("hash", F.lit(0))
+
+    monkeypatch.setattr(line_dedup, "line_chunks", colliding)
+    result = remove_repeated_chunks(documents(spark, ["a\nb", "c\nd", "a\nb"]))
+    assert rows(result, "doc_id", "text") == [(0, "a\nb"), (1, "c\nd"), (2, "")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(remove_repeated_chunks(documents(spark, []))) == []
