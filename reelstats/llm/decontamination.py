@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from reelstats.llm.corpus import valid_text
 from reelstats.llm.edit_distance import WindowHasher, closest_match, hasher_for_recall, to_symbols
 from reelstats.llm.tasks import text_function
 from reelstats.llm.words import Words, folded_spans, folded_words, run_hashes
+from reelstats.operators.joins import lookup_join, stage_lookup
 from reelstats.storage.scratch import stage, stage_and_measure
 
 # An item is hashed in windows of the largest of these sizes that it fills.
@@ -56,19 +59,15 @@ class LeakRule:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Search every whole text for the items (`item_id`, `text`) of a benchmark, without a shuffle.
+    """Search every whole text for the items (`item_id`, `text`) of a benchmark.
 
     Returns one row per input row, whatever its id: `doc_id`, `contaminated`, `n_items` and
     `matches`. Those are the closest copy of each item, the earliest of equally close ones, with its
     `edits` and its range of code points; the closest come first. Texts and items that are null or
     have no words match nothing, and a repeated item counts once.
     """
-    rows = docs.select(
-        F.col("doc_id").cast("long"), "text", F.array().cast(_MATCHES).alias("matches")
-    )
-    for number, search in enumerate(_searches(benchmark, rule)):
-        rows = stage(rows, "searched") if number else rows
-        rows = rows.withColumn("matches", F.concat("matches", search))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = _with_matches(texts, "matches", benchmark, rule)
     return rows.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -79,9 +78,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds nothing."""
-    for number, search in enumerate(_searches(benchmark, rule)):
-        docs = (stage(docs, "searched") if number else docs).where(F.size(search) == 0)
-    return docs
+    matches = f"matches_{uuid.uuid4().hex}"
+    return _with_matches(docs, matches, benchmark, rule).where(F.size(matches) == 0).drop(matches)
 
 
 @dataclass(frozen=True)
@@ -114,7 +112,8 @@ class ItemIndex:
             windows = np.repeat(words.bounds[items], counts) + offsets
             keys, starts = map(np.concatenate, zip(*hasher.keys(symbols, windows), strict=True))
             order = np.argsort(keys)
-            most_edits = int(self._edits[items].max())
+            # A much longer item's edits cannot crowd into all of its windows at once.
+            most_edits = int(rule.edits_allowed(np.minimum(lengths[items], 1.5 * size)).max())
             self._classes.append(
                 _SizeClass(hasher, most_edits, keys[order], starts[order].astype(np.int32))
             )
@@ -182,15 +181,28 @@ def _possible_starts(word_count: int, known: np.ndarray, size: int, edits: int)
     return np.unique(ranges(earliest[dense], latest[dense] - earliest[dense] + 1))
 
 
-def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
-    """For each block of the benchmark, a column with the matches in `text`."""
-    spark = benchmark.sparkSession
+def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add the matches in `text` as a column. Of several passes, only the hits are written down."""
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text"))
     items, (size,) = stage_and_measure(items.distinct(), "items", F.sum(F.octet_length("text") + 8))
-    blocks = math.ceil((size or 0) / rule.block_bytes)
+    blocks = math.ceil((size or 1) / rule.block_bytes)
+    if blocks == 1:
+        return docs.withColumn(name, _search(items, rule))
+
+    key, digest = f"{name}_key", F.sha2(valid_text("text"), 256)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    passes = []
     for number in range(blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number
-        block = items.where(in_block).toArrow()
-        index = ItemIndex(block["item_id"].combine_chunks(), block["text"].combine_chunks(), rule)
-        search = text_function(spark, index.search, f"matches {_MATCHES}")
-        yield search(valid_text("text"))["matches"]
+        match = F.explode_outer(_search(items.where(block == number), rule))
+        passes.append(stage(docs.select(digest.alias(key), match.alias(name)).dropna(), "hits"))
+    hits = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set(name).alias(name))
+    found = stage_lookup(hits, "leaks").join_side
+    joined = lookup_join(docs.withColumn(key, digest), found, [key], "left").drop(key)
+    return joined.withColumn(name, F.coalesce(name, F.array()))
+
+
+def _search(block: DataFrame, rule: LeakRule) -> Column:
+    item_ids, texts = (column.combine_chunks() for column in block.toArrow().columns)
+    index = ItemIndex(item_ids, texts, rule)
+    search = text_function(block.sparkSession, index.search, f"matches {_MATCHES}")
+    return search(valid_text("text"))["matches"]

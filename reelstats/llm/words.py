@@ -31,7 +31,8 @@ def letters(character: str) -> int:
 
 def letters_and_digits(character: str) -> int:
     """Words are runs of letters, marks and digits. East Asian characters count one by one."""
-    if unicodedata.category(character)[0] not in "LMN":
+    # A character that is newer than Python's tables (Cn) may have a lower case that is not.
+    if not unicodedata.category(character).startswith(("L", "M", "N", "Cn")):
         return GAP
     return ALONE if unicodedata.east_asian_width(character) == "W" else PART
 

@@ -61,7 +61,7 @@ def test_one_deletion_moves_every_word_but_little_of_the_embedding():
     assert near < 20 and unrelated > 380
 
 
-@pytest.mark.parametrize("length", [5, 6, 10, 12, 15, 16, 20, 25, 32, 35, 47, 50, 60, 200])
+@pytest.mark.parametrize("length", [5, 6, 10, 12, 15, 16, 20, 25, 32, 35, 47, 50, 60, 90, 200])
 def test_copies_at_the_limit_reach_the_recall_and_nothing_beyond_it_matches(length):
     draw, limit = random.Random(length), int(length * LeakRule().edit_share)
     items = [words(length, f"item{number}") for number in range(20)]

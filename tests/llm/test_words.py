@@ -7,7 +7,13 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelstats.llm.words import Words, between_spaces, folded_spans, folded_words
+from reelstats.llm.words import (
+    Words,
+    between_spaces,
+    folded_spans,
+    folded_words,
+    letters_and_digits,
+)
 
 TEXTS = st.lists(st.text("ab \t\n\0é世😀\xa0.", max_size=40), max_size=6)
 quick = settings(deadline=None, database=None)
@@ -34,6 +40,11 @@ def test_hashes_are_equal_just_for_equal_words(texts):
     assert len(set(strings)) == len(set(hashes)) == len(set(zip(strings, hashes, strict=True)))
 
 
+def test_folding_keeps_the_number_of_words_for_every_character():
+    texts = pa.array([f"a {chr(code)}b {chr(code)}" for code in range(0xD800)])
+    assert np.array_equal(folded_words(texts).bounds, Words.of(texts, letters_and_digits).bounds)
+
+
 def test_folding_ignores_case_and_punctuation_but_spans_refer_to_the_given_text():
     texts = pa.array(["«Straße» — ΟΔΌΣ, 世界!", "STRASSE οδός 世 界"])
     split = folded_words(texts)
