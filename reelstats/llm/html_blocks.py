@@ -67,20 +67,24 @@ def _choose_blocks(outline: Outline) -> tuple[list[bool], Role | None]:
     sizes = [len(block) for block in outline.blocks]
     elements = defaultdict(list)
     for element in outline.elements:
-        elements[element.role].append(element)
         elements[element.name].append(element)
 
     def under(*kinds: Role | str) -> list[bool]:
         return _covered(len(sizes), (element for kind in kinds for element in elements[kind]))
 
+    headline, heading = under("h1"), under(*HEADINGS)
+    _pick_article(elements["article"], headline, heading)
+    for element in outline.elements:
+        elements[element.role].append(element)
+
     # A form or a layout class may wrap the whole article, which its headline and size give away.
     before = [0, *accumulate(size * (not gone) for size, gone in zip(sizes, under(Role.FURNITURE)))]
     elements[Role.FURNITURE] += [
         element
         for element in elements[Role.LIKELY_FURNITURE]
-        if not (element.wraps and 2 * (before[element.end] - before[element.first]) > before[-1])
+        if not (element.wraps and 2 * _inside(before, element) > before[-1])
     ]
-    furniture, header, headline = under(Role.FURNITURE), under(Role.HEADER), under("h1")
+    furniture, header = under(Role.FURNITURE), under(Role.HEADER)
     prose = [
         size * (not (gone or on_top or links))
         for size, gone, on_top, links in zip(sizes, furniture, header, outline.mostly_links)
@@ -95,8 +99,6 @@ def _choose_blocks(outline: Outline) -> tuple[list[bool], Role | None]:
     else:
         return [size > 0 for size in prose], None
 
-    heading = under(*HEADINGS)
-
     def stays(block: int) -> bool:
         if not within[block]:
             return headline[block] and not titled and prose[block] > 0
@@ -107,6 +109,14 @@ def _choose_blocks(outline: Outline) -> tuple[list[bool], Role | None]:
     return [stays(block) for block in range(len(sizes))], role
 
 
+def _pick_article(articles: list[Element], headline: list[bool], heading: list[bool]) -> None:
+    """Beside an article with a headline and text, those without one are teasers or comments."""
+    headlines, texts = [0, *accumulate(headline)], [0, *accumulate(not one for one in heading)]
+    if any(_inside(headlines, article) and _inside(texts, article) for article in articles):
+        for article in articles:
+            article.role = Role.ARTICLE if _inside(headlines, article) else Role.FURNITURE
+
+
 def _body_of_text(page: PageText, sizes: list[int]) -> range:
     """Find an unmarked article among what differs from page to page, such as comments and teasers.
 
@@ -125,7 +135,7 @@ def _body_of_text(page: PageText, sizes: list[int]) -> range:
             children.append(finished.pop())
         finished.append(container)
         families |= dict.fromkeys(children, children)
-        whole, *inner = (before[tree.end] - before[tree.first] for tree in [container, *children])
+        whole, *inner = (_inside(before, tree) for tree in [container, *children])
         if headline is None or container.end > headline + 1:
             candidates.append((container, whole - sum(inner)))
     if not candidates:
@@ -142,6 +152,10 @@ def _body_of_text(page: PageText, sizes: list[int]) -> range:
     return range(first, end) if stands_out else range(len(sizes))
 
 
+def _inside(running_total: list[int], span: Element | Subtree) -> int:
+    return running_total[span.end] - running_total[span.first]
+
+
 def _covered(count: int, spans: Iterable[Element | Subtree]) -> list[bool]:
     steps = [0] * (count + 1)
     for span in spans:

@@ -124,6 +124,7 @@ class Outline:
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pending: list[str] = []
         self._link_characters = self._muted = 0
+        self._after_break = False
 
         position = 0
         while tag := _MARKUP.search(html, position):
@@ -148,13 +149,14 @@ class Outline:
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
         self._pending.append(text)
+        self._after_break &= text.isspace()
         if self._depths["a"]:
             self._link_characters += len(text.strip())
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _VOID:
             if name == "br":
-                self._text(" ")
+                self._line_break()
             elif name == "hr":
                 self._flush()
             return
@@ -190,7 +192,14 @@ class Outline:
         elif name == "p":
             self._flush()
         elif name == "br":
-            self._text(" ")
+            self._line_break()
+
+    def _line_break(self) -> None:
+        """One is white space, and two in a row part blocks."""
+        if self._after_break:
+            self._flush()
+        self._text(" ")
+        self._after_break = not self._muted
 
     def _innermost(self, names: Iterable[str]) -> int:
         return max([depths[-1] for name in names if (depths := self._depths[name])], default=0)
@@ -247,6 +256,9 @@ def _role(name: str, attributes: dict[str, str]) -> Role:
     words = {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", labels))}
     stated = _first_role(_STATED_ROLES, {name, attributes.get("role", "").lower()})
     named = _first_role(_NAMED_ROLES, words)
+    if named is Role.FURNITURE and name not in _BLOCKS:
+        # Inside a block, a comment is one in highlighted code.
+        return stated
     overrules = named in (Role.FURNITURE, Role.LIKELY_FURNITURE) and stated is Role.ARTICLE
     return named if stated is Role.PLAIN or overrules else stated
 

@@ -58,6 +58,13 @@ BLOCKS_OF_PAGES = {
         '<div class="k1">b</div><div class="k2">small print</div>',
         ["Title", "a", STORY, "b"],
     ),
+    "two line breaks": ("<div>a<br> <br>b<br>c<br>d</div>", ["a", "b c d"]),
+    "a comment in code": ('<pre>a <span class="comment"># b</span></pre>', ["a # b"]),
+    "articles that are comments": (
+        f'<article class="comments-open"><h1>Title</h1>a<article>{STORY}</article></article>'
+        f"<article>{STORY}</article>",
+        ["Title", "a"],
+    ),
     "a table layout": (
         f"<table><tr><td class=l>links<td><h1>Title</h1>{STORY}<br>end<td class=r>offers</table>",
         ["Title", f"{STORY} end"],
