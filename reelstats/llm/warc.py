@@ -69,7 +69,7 @@ def write_archives(
     folder: str,
     *,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
-    records_per_file: int = 2_000,
+    records_per_file: int = 10_000,
     gzip_level: int = 1,
 ) -> None:
     """Write one record per capture into `.warc.gz` files in a new folder, under fresh headers.
@@ -138,7 +138,7 @@ def resolve_revisits(stored: DataFrame, *inherited: str) -> DataFrame:
     )
     originals = (
         stored.where(~is_revisit)
-        .join(digests, ["page_id", "stated_digest"])
+        .join(stage_lookup(digests, "revisited-digests").join_side, ["page_id", "stated_digest"])
         .dropDuplicates(["page_id", "stated_digest"])
         .select("stated_digest", "_revisits", F.col("page_id").alias("refers_to"), *inherited)
     )
