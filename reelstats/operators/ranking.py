@@ -1,7 +1,8 @@
 """Top-k, row numbers, running totals and medians that never sort a whole group in one task.
 
-Apart from top-k they share one scheme. The ordered rows are cut into slices, a window over the
-slices' totals tells each slice what lies before it, and the slices then proceed independently.
+Apart from top-k they share one scheme. The ordered rows are cut into one slice per shuffle
+partition, a window over the slices' totals tells each what lies before it, and the slices then
+proceed independently.
 """
 
 from __future__ import annotations
@@ -16,11 +17,6 @@ from reelstats.operators.groups import split_heavy_groups
 from reelstats.operators.joins import broadcast_if_small, lookup_join
 from reelstats.storage.scratch import stage
 
-# Numbers are sliced by their logarithm, which suits heavy tails and takes no pass over the data.
-# A slice spans a hundredth of its values. Counts below ten billion make about 2,300 slices, and all
-# finite doubles fewer than 150,000.
-SLICES_PER_LOG_UNIT = 100
-
 _SLICE = "_slice"
 
 
@@ -67,10 +63,11 @@ def number_rows(
 def running_totals(frame: DataFrame, order: Column, measures: Sequence[str]) -> DataFrame:
     """Add `<measure>_through`, the sum up to and including each row, and `<measure>_total`.
 
-    `order` is a finite number without ties, so aggregate the rows by it first.
+    `order` must have no ties, so aggregate the rows by it first.
     """
-    sliced = frame.withColumn(_SLICE, _magnitude_slice(order))
-    return _accumulate(sliced, _slice_offsets(sliced, [], measures), [], order, measures)
+    sliced = _slice_evenly(frame, order)
+    offsets = F.broadcast(_slice_offsets(sliced, [], measures))
+    return _accumulate(sliced, offsets, [], order, measures)
 
 
 def exact_medians(
@@ -92,7 +89,7 @@ def exact_medians(
     )
     if heavy is not None:
         levels = heavy.groupBy(*groups, value).agg(F.sum("n").alias("n"))
-        sliced = levels.withColumn(_SLICE, _magnitude_slice(F.col(value)))
+        sliced = _slice_evenly(levels, *groups, value)
         middle_slices = _slice_offsets(sliced, groups, ["n"]).where(
             _holds_middle(F.col("n_before"), F.col("n_before") + F.col("n_inside"))
         )
@@ -108,8 +105,9 @@ def _holds_middle(before: Column, through: Column) -> Column:
     return F.col("n_total").between(2 * before, 2 * through)
 
 
-def _magnitude_slice(value: Column) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * SLICES_PER_LOG_UNIT)
+def _slice_evenly(frame: DataFrame, *order: Column | str) -> DataFrame:
+    sliced = frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    return stage(sliced, "slices")
 
 
 def _sum_before(measure: str, ordered: WindowSpec) -> Column:

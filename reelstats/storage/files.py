@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -82,12 +84,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a writer just left in `folder` the suffix of their real format."""
     file_system, pattern = _resolve(spark, f"{folder}/part-*{old}")
-    for status in file_system.globStatus(pattern):
+
+    def rename(status: JavaObject) -> None:
         written = status.getPath()
         _, renamed = _resolve(spark, written.toString().removesuffix(old) + new)
         if not file_system.rename(written, renamed):
             raise OSError(f"could not rename {written.toString()}")
 
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, file_system.globStatus(pattern)))
+
 
 class OwnFolder:
     """A folder that this process made, which is the only kind that it may remove."""

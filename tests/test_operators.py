@@ -71,7 +71,8 @@ def test_row_numbers_do_not_depend_on_partitioning(spark, settings, partitions):
     ]
 
 
-def test_running_totals_within_and_across_slices(spark):
+def test_running_totals_within_and_across_slices(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
     values = [-1e300, -5.0, -1e-9, 0.0, 1e-9, 2.0, *[1e9 + step for step in range(30)], 1e300]
     weights = range(1, len(values) + 1)
     levels = frame(spark, zip(values, weights, strict=True), "value DOUBLE, n BIGINT")
@@ -82,8 +83,16 @@ def test_running_totals_within_and_across_slices(spark):
     ]
 
 
+def test_many_values_in_a_narrow_range_are_spread_over_the_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    totals = ranking.running_totals(spark.range(5_000), 1e9 + F.col("id") / 1000, ["id"])
+    tasks = rows(totals.withColumn("task", F.spark_partition_id()), "task")
+    assert max(Counter(tasks).values()) < len(tasks) / 5
+
+
 @pytest.mark.parametrize("light_group_rows", [10_000, 1])
-def test_medians_are_exact(spark, monkeypatch, light_group_rows):
+def test_medians_are_exact(spark, settings, monkeypatch, light_group_rows):
+    settings({"spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(groups, "LIGHT_GROUP_ROWS", light_group_rows)
     random = Random(2)
     samples = {
@@ -91,7 +100,7 @@ def test_medians_are_exact(spark, monkeypatch, light_group_rows):
         "two far apart": [1.0, 1e12],
         "tied middle": [0.0, 5.0, 5.0, 9.0],
         "mostly zero": [0.0] * 50 + [7.0] * 49,
-        "one slice": [1e9 + step for step in range(40)],
+        "narrow range": [1e9 + step for step in range(40)],
         "with nulls": [None, None, None, -4.0, 2.0],
         **{
             f"random {size}": [round(random.lognormvariate(2, 2)) * 1.0 for _ in range(size)]
