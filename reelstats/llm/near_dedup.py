@@ -27,7 +27,7 @@ from reelstats.llm.corpus import text_rows, unique_texts
 from reelstats.llm.shingles import Similarity
 from reelstats.llm.stars import join_stars
 from reelstats.llm.tasks import map_groups, map_texts
-from reelstats.operators.joins import Lookup, lookup_join, stage_lookup, summary_join
+from reelstats.operators.joins import lookup_join, salted_join, stage_lookup
 from reelstats.storage.scratch import stage
 
 BLOCK_SHINGLES = 400_000
@@ -49,9 +49,10 @@ def find_near_copies(
     signatures = stage(_signatures(texts, similarity), "signatures")
     filled = signatures.where(F.col("n_shingles") > 0)
     twins = _twins(filled)
-    members = _bucket_members(
-        filled.join(twins.join_side, F.col("doc_id") == F.col("component"), "left_anti")
-    )
+    is_twin = F.col("doc_id") == F.col("component")
+    members = _bucket_members(filled.join(twins, is_twin, "left_anti"))
+    candidates = stage_lookup(members.select("doc_id").distinct(), "candidates")
+    texts = stage(texts.join(candidates.join_side, "doc_id", "left_semi"), "candidate-texts")
 
     merges, earlier_pieces = [twins], math.inf
     for seed in count():
@@ -90,11 +91,11 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, sign, schema)
 
 
-def _twins(signatures: DataFrame) -> Lookup:
+def _twins(signatures: DataFrame) -> DataFrame:
     """Merge documents whose whole sets have the same 128-bit hash, so that one stands for all."""
     prints = signatures.select("doc_id", "low", "high")
     twins = _with_company(prints, "low", "high").where(F.col("doc_id") != F.col("least"))
-    return stage_lookup(twins.select("doc_id", "least").toDF("component", "root"), "twins")
+    return stage(twins.select("doc_id", "least").toDF("component", "root"), "twins")
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
@@ -107,11 +108,11 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
 def _with_company(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs more than once, with its `size` and the `least` id under it."""
     groups = rows.groupBy(*keys).agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
-    shared = stage_lookup(groups.where(F.col("size") > 1), "shared-keys")
-    return summary_join(rows, shared, keys, weight="size", spread_by="doc_id")
+    shared = stage(groups.where(F.col("size") > 1), "shared-keys")
+    return salted_join(rows, shared, keys, weight="size", spread_by="doc_id")
 
 
-def _compare(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Lookup:
+def _compare(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Hold the meetings, and return the `root` of each `component` that they merge into another."""
 
     def meet(guests: pa.Table) -> list:
@@ -123,11 +124,11 @@ def _compare(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Look
         components, examples = np.unique(before[merged], return_index=True)
         return [components, after[merged][examples]]
 
-    guests = texts.join(stage_lookup(seats, "seats").join_side, "doc_id")
+    guests = lookup_join(seats, texts, ["doc_id"])
     stars = stage(map_groups(guests, "meeting", meet, "component long, root long"), "stars")
-    return stage_lookup(join_stars(stars).where(F.col("component") != F.col("root")), "merges")
+    return stage(join_stars(stars).where(F.col("component") != F.col("root")), "merges")
 
 
-def _relabel(rows: DataFrame, merge: Lookup) -> DataFrame:
-    joined = lookup_join(rows, merge.join_side, ["component"], "left")
+def _relabel(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, merge, ["component"], "left")
     return joined.withColumn("component", F.coalesce("root", "component")).drop("root")

@@ -25,16 +25,16 @@ def gather(members: DataFrame, block_shingles: int, seed: int) -> DataFrame:
         F.min("area").alias("home"), _largest("weight"), F.sum("size").alias("company")
     )
     hub = F.max(F.struct("company", "doc_id"))["doc_id"].alias("hub")
-    return _deal(docs, "home", block_shingles, seed, hub).table
+    return _deal(docs, "home", block_shingles, seed, hub)
 
 
-def _deal(docs: DataFrame, group: str, block_shingles: int, seed: int, *extra: Column) -> Lookup:
+def _deal(docs: DataFrame, group: str, block_shingles: int, seed: int, *extra: Column) -> DataFrame:
     """Split each group by hash into as many `parts` as its weight needs, each a `block`."""
     needed = F.least(F.ceil(F.sum("weight") / block_shingles), F.ceil(F.count("*") / 2))
     groups = docs.groupBy(group).agg(needed.alias("parts"), F.count("*").alias("size"), *extra)
     dealt = salted_join(docs, groups, [group], weight="size", spread_by="doc_id")
     part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), "parts")
-    return stage_lookup(dealt.withColumn("block", F.xxhash64(group, part)).drop("size"), "blocks")
+    return stage(dealt.withColumn("block", F.xxhash64(group, part)).drop("size"), "blocks")
 
 
 def block_seats(blocks: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def _paired_seats(members: DataFrame, block_shingles: int) -> DataFrame:
     group = F.xxhash64(heavy, inviting, F.when(heavy, F.col("component")).otherwise(F.min("area")))
     docs = members.groupBy("doc_id", "component").agg(group.alias("group"), _largest("weight"))
     blocks = _deal(docs, "group", block_shingles, seed=0)
-    members = members.join(blocks.join_side.select("doc_id", "block"), "doc_id")
+    members = members.join(blocks.select("doc_id", "block"), "doc_id")
 
     sole = F.when(F.min("component") == F.max("component"), F.min("component"))
     cells = members.groupBy("bucket", "block").agg(sole.alias("sole"), inviting.alias("inviting"))
