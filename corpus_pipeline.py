@@ -28,31 +28,40 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or have no language with half of their words.
 
     The languages are learned from the rows that have a `lang`. If none has, only the texts without
-    a letter go.
+    a letter go. Ids play no part, so rows with a null or repeated one are treated like any other.
     """
     return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SHARE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id among equal texts. Rows without an id go, as do repeats of an id."""
+    """Keep the least id among equal texts, a null text being equal to the empty one.
+
+    Rows without an id go. Of rows that share one, that with the greatest text counts.
+    """
     docs = identified(docs)
     return without_ids(docs, find_exact_copies(docs).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, and every text without words."""
+    """Keep the least id of each group of near copies, and every text that is null or has no words.
+
+    Rows without an id go. Of rows that share one, that with the greatest text counts.
+    """
     docs = identified(docs)
     return without_ids(docs, find_near_copies(docs, NEAR_COPIES).where(~F.col("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item. Null and empty texts stay."""
+    """Drop the rows that hold a copy of a benchmark item, whatever their id. Null texts stay."""
     return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a sequence of 4,096."""
-    return pack_documents(docs, training_encoder())
+    """One row per piece of a document: its place in a sequence of 4,096, its ids and a checksum.
+
+    A null or empty text is just the closing id. Rows without an id go, as do repeats of an id.
+    """
+    return pack_documents(docs, training_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
