@@ -49,8 +49,9 @@ def remove_repeated_chunks(
     repeats = suspects.table.select("doc_id", F.inline("chunks")).join(
         originals, ["doc_id", "first"], "left_anti"
     )
-    removals = stage_lookup(_by_document(repeats), "removed-chunks")
-    return _cut_out(texts.join(removals.join_side, "doc_id", "left"))
+    # The removals are among the suspects. If those are many, both joins share one shuffle of texts.
+    removals = F.broadcast(_by_document(repeats)) if suspects.small else _by_document(repeats)
+    return _cut_out(texts.join(removals, "doc_id", "left"))
 
 
 def line_chunks(texts: DataFrame, window_lines: int = 2, min_lines: int = 2) -> DataFrame:

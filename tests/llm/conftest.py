@@ -18,3 +18,4 @@ def either_join(request, monkeypatch, settings):
         monkeypatch.setattr(joins, "SMALL_BYTES", -1)
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return request.param

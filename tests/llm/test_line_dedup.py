@@ -1,12 +1,13 @@
 """Repeated chunks of lines."""
 
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from reelstats.llm import line_dedup, queries
 from reelstats.llm.line_dedup import line_chunks, remove_repeated_chunks
-from tests.helpers import rows
+from tests.helpers import executed_plan, rows
 from tests.llm.texts import by_id, documents, words
 
 
@@ -54,6 +55,14 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark, either_join):
         assert result[number]["removed_lines"] >= 50
 
 
+def test_texts_are_shuffled_at_most_once(spark, sample_landing, either_join):
+    plan = executed_plan(queries.line_dedup(spark, sample_landing))
+    if either_join == "salted":
+        assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", plan)
+    else:
+        assert re.search(r"BroadcastHashJoin \[doc_id.*LeftOuter", plan)
+
+
 def test_single_lines_and_blank_ones_are_no_chunks(spark):
     texts = ["one line", "one line", "\n\n \n", "\n\n \n", "a\n\n", "a\n\n", "", None]
     cleaned = remove_repeated_chunks(documents(spark, texts))
