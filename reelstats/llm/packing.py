@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.llm.arrays import binary_array, reduce_rows, unpack_binary
 from reelstats.llm.bm25 import Bm25Index
 from reelstats.llm.corpus import text_rows, unique_texts
-from reelstats.llm.tasks import map_groups, map_texts
+from reelstats.llm.tasks import PIECE_BYTES, map_groups, map_texts
 from reelstats.llm.token_ids import TokenEncoder
 from reelstats.storage.scratch import stage_and_measure
 
@@ -46,21 +46,21 @@ def pack_documents(
     """
     if min(sequence_tokens, shard_tokens) < 1:
         raise ValueError("sequence_tokens and shard_tokens must be positive")
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    # Each step has its own copy, so that workers drop the remembered words before they pack.
+    encoding, packing = (docs.sparkSession.sparkContext.broadcast(encoder) for _ in range(2))
 
     def encode(batch: pa.RecordBatch) -> list:
-        ids, bounds = shared.value.encode(batch["text"])
-        routes = reduce_rows(np.minimum, *shared.value.terms(ids, bounds)) % ROUTES
+        ids, bounds = encoding.value.encode(batch["text"])
+        routes = reduce_rows(np.minimum, *encoding.value.terms(ids, bounds)) % ROUTES
         weights = np.diff(bounds) + _DOCUMENT_WEIGHT
         return [batch["doc_id"], routes, weights, binary_array(ids, bounds)]
 
     def pack(shard: pa.Table) -> list:
-        return _pack_shard(shard.sort_by("doc_id"), shared.value, sequence_tokens)
+        return _pack_shard(shard.sort_by("doc_id"), packing.value, sequence_tokens)
 
     schema = "doc_id long, route long, weight long, ids binary"
-    encoded, (total,) = stage_and_measure(
-        map_texts(text_rows(unique_texts(docs)), encode, schema), "token-ids", F.sum("weight")
-    )
+    rows = map_texts(text_rows(unique_texts(docs)), encode, schema, piece_bytes=PIECE_BYTES // 2)
+    encoded, (total,) = stage_and_measure(rows, "token-ids", F.sum("weight"))
     # Shards are of one size, so dealing them in turn loads the tasks more evenly than hashing does.
     most_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min((total or 0) // shard_tokens + 1, most_tasks)

@@ -41,7 +41,8 @@ def extract_main_text(
     Scripts, menus, headers, footers, sidebars, notices, adverts, forms and reader comments go if
     the markup names them. Any other element goes if its subtree recurs on the host as often as
     `template` says, or `template_in_article` on a page that marks its article. Pages with the same
-    text count as one, so that copies of an article do not erase it.
+    text count as one, so that copies of an article do not erase it. Where no markup names the
+    content, the body of text after the headline is then taken for it.
 
     Returns one row per page: `page_id`, `url`, `text`, `n_chars` and `template_blocks`, the number
     of blocks that went for recurring. White space in a block becomes one space, and a blank line

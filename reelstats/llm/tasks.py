@@ -20,7 +20,11 @@ PIECE_BYTES = 2 * 1024 * 1024
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, text: str = "text"
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    text: str = "text",
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Map pieces of `rows` to the columns of `schema`, which `compute` returns in order."""
     supply_package(rows.sparkSession)
@@ -28,7 +32,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _pieces(batch[text], PIECE_BYTES):
+            for piece in _pieces(batch[text], piece_bytes):
                 yield record_batch(compute(batch[piece]), fields)
 
     return rows.mapInArrow(run, schema)

@@ -18,9 +18,9 @@ from reelstats.llm.arrays import bounds_of, factorize, odd_multipliers, ranges,
 from reelstats.llm.words import Words, between_spaces
 
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
-# A worker remembers up to 2^22 words and 2^24 of their ids, in about 100 MB.
-_SLOT_BITS = 22
-_POOL_IDS = 1 << 24
+# A worker remembers up to 2^21 words and 2^23 of their ids, in about 50 MB.
+_SLOT_BITS = 21
+_POOL_IDS = 1 << 23
 _WORDS_PER_TEXT = 128
 _PROBE = " It's 12  o'clock,\tÉMILE! End.\n\n(naïve) 世界 x\v-\f\r\n"
 
