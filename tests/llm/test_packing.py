@@ -118,7 +118,7 @@ def test_many_copies_are_spread_over_bounded_shards(spark, encoder):
 
 def test_odd_rows_come_back_from_the_assembled_sequences(spark, encoder):
     texts = [*ODD_TEXTS, None, prose(100_000, seed=3), "twice"]
-    docs = documents(spark, [*enumerate(texts), (7, "twice"), (None, "no id")])
+    docs = documents(spark, [*enumerate(texts), (len(texts) - 1, "twice"), (None, "no id")])
     pieces = pack_documents(docs, encoder, sequence_tokens=1000, shard_tokens=50_000)
     assert max(sequence_lengths(pieces)) == 1000
     restored = defaultdict(list)
