@@ -17,6 +17,17 @@ from reelstats.workers import supply_package
 
 # The text that a task works on at once, unless one row is longer. Its arrays take 30 times that.
 PIECE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package, and limit Arrow batches to a few pieces unless the session has a limit.
+
+    A batch is held in the JVM and again in Python, both outside the executor's heap.
+    """
+    supply_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * PIECE_BYTES)
 
 
 def map_texts(
@@ -27,7 +38,7 @@ def map_texts(
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Map pieces of `rows` to the columns of `schema`, which `compute` returns in order."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +59,7 @@ def text_function(
 
     `compute` is broadcast, so it may be the method of a model whose size the caller has bounded.
     """
-    supply_package(spark)
+    prepare_workers(spark)
     fields, shared = arrow_schema(schema), spark.sparkContext.broadcast(compute)
 
     def run(texts: pa.Array) -> pa.Array:
@@ -62,7 +73,7 @@ def map_groups(
     rows: DataFrame, key: str, compute: Callable[[pa.Table], Sequence], schema: str
 ) -> DataFrame:
     """Map each group, whose size the caller has bounded, to the columns of `schema`."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
