@@ -18,11 +18,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm import seating
-from reelstats.llm.arrays import list_array, mix, reduce_rows
+from reelstats.llm.arrays import list_array
 from reelstats.llm.corpus import text_rows, unique_texts
 from reelstats.llm.shingles import Similarity
 from reelstats.llm.stars import join_stars
@@ -48,7 +48,7 @@ def find_near_copies(
     texts = text_rows(unique_texts(docs))
     signatures = stage(_signatures(texts, similarity), "signatures")
     filled = signatures.where(F.col("n_shingles") > 0)
-    twins = _twins(filled)
+    twins = _twins(filled, texts)
     is_twin = F.col("doc_id") == F.col("component")
     members = _bucket_members(filled.join(twins, is_twin, "left_anti"))
     candidates = stage_lookup(members.select("doc_id").distinct(), "candidates")
@@ -82,20 +82,32 @@ def find_near_copies(
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batch: pa.RecordBatch) -> list:
         hashes, bounds = similarity.hashed_sets(batch["text"])
-        sums = [reduce_rows(np.add, part, bounds).view(np.int64) for part in (hashes, mix(hashes))]
         keys = similarity.band_keys(hashes, bounds).view(np.int64)
         buckets = list_array(keys.ravel(), np.arange(len(bounds)) * similarity.bands)
-        return [batch["doc_id"], np.diff(bounds), *sums, buckets]
+        return [batch["doc_id"], batch["text_hash"], np.diff(bounds), buckets]
 
-    schema = "doc_id long, n_shingles long, low long, high long, buckets array<long>"
-    return map_texts(texts, sign, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, buckets array<long>"
+    return map_texts(texts.withColumn("text_hash", _text_hash()), sign, schema)
 
 
-def _twins(signatures: DataFrame) -> DataFrame:
-    """Merge documents whose whole sets have the same 128-bit hash, so that one stands for all."""
-    prints = signatures.select("doc_id", "low", "high")
-    twins = _with_company(prints, "low", "high").where(F.col("doc_id") != F.col("least"))
-    return stage(twins.select("doc_id", "least").toDF("component", "root"), "twins")
+def _text_hash() -> Column:
+    return F.xxhash64("text")
+
+
+def _twins(signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """Merge documents whose texts are equal byte for byte, so that one stands for all.
+
+    The texts under a repeated hash are compared by an aggregation, which collapses each task's
+    copies before the shuffle. If they differ, they are left to meet like any other candidates.
+    """
+    repeated = _with_company(signatures.select("doc_id", "text_hash"), "text_hash")
+    suspects = stage_lookup(repeated.select("doc_id", F.col("least").alias("root")), "twins")
+    twins = suspects.table.where(F.col("doc_id") != F.col("root"))
+    if suspects.row_count:
+        variants = texts.join(suspects.join_side, "doc_id").select("root", "text").distinct()
+        mixed = variants.groupBy("root").count().where(F.col("count") > 1)
+        twins = twins.join(stage_lookup(mixed, "collided-hashes").join_side, "root", "left_anti")
+    return twins.select(F.col("doc_id").alias("component"), "root")
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.llm import near_dedup, queries, seating, sql
 from reelstats.llm.near_dedup import find_near_copies
@@ -121,6 +122,19 @@ def test_the_threshold_itself_links_and_odd_texts_have_their_own_sets(spark):
     assert [row[2] for row in result] == [0, 0, 2, 3, 4, 5, 6, 7, 7, 9, 9, 11, 12, 13, 13, 15, 15]
 
 
+def test_equal_texts_need_no_meeting(spark, meeting_sizes):
+    result = find_near_copies(documents(spark, [prose(50, number % 2) for number in range(600)]))
+    assert rows(result, "doc_id", "component_id") == [(n, n % 2) for n in range(600)]
+    assert meeting_sizes == []
+
+
+def test_texts_with_the_same_hash_are_linked_only_by_their_words(spark, either_join, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_text_hash", lambda: F.length("text"))
+    texts = ["a b c", "d e f", "a b c", "D E F", "g h i", "one two", "one two", "one  two"]
+    result = rows(find_near_copies(documents(spark, texts), THREE_WORDS))
+    assert [row[2] for row in result] == [0, 1, 0, 1, 4, 5, 5, 5]
+
+
 def test_repeated_ids_count_once_and_missing_ones_not_at_all(spark):
     records = [(None, "a b"), (3, "a b"), (3, "a b"), (-1, "A b")]
     result = find_near_copies(documents(spark, records))
