@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import broadcast_if_small, lookup_join
-from reelstats.storage.scratch import stage_and_measure
+from reelstats.operators.joins import lookup_join, stage_lookup
 
 # The most rows of one group that are sorted or gathered by one task.
 LIGHT_GROUP_ROWS = 10_000
@@ -23,11 +22,10 @@ def split_heavy_groups(
     """
     sizes = stored.groupBy(*keys).agg(F.count("*").alias("_rows"))
     oversized = sizes.where(F.col("_rows") > (most_rows or LIGHT_GROUP_ROWS))
-    heavy, (found,) = stage_and_measure(oversized, "heavy-groups", F.count("*"))
-    if not found:
+    heavy = stage_lookup(oversized, "heavy-groups")
+    if not heavy.row_count:
         return stored, None
-    heavy = broadcast_if_small(heavy)
     return (
-        lookup_join(stored, heavy, keys, "left_anti"),
-        lookup_join(stored, heavy, keys, "left_semi"),
+        lookup_join(stored, heavy.join_side, keys, "left_anti"),
+        lookup_join(stored, heavy.join_side, keys, "left_semi"),
     )

@@ -7,6 +7,7 @@ its own. Filter the lookup where nulls must not match.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,10 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Measure a stored table, uncompressed and in a job of its own, against `SMALL_BYTES`."""
-    return (stored.agg(_total_bytes()).first()[0] or 0) <= SMALL_BYTES
+def is_small(*stored: DataFrame) -> bool:
+    """Measure stored tables together, uncompressed and in an extra job, against `SMALL_BYTES`."""
+    sizes = reduce(DataFrame.union, [table.select(_row_bytes().alias("size")) for table in stored])
+    return (sizes.agg(F.sum("size")).first()[0] or 0) <= SMALL_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -61,8 +63,14 @@ class Lookup(NamedTuple):
 
 def stage_lookup(frame: DataFrame, label: str) -> Lookup:
     """Stage the narrow side of a join, and measure it against `SMALL_BYTES` in the same pass."""
-    table, (row_count, size) = stage_and_measure(frame, label, F.count("*"), _total_bytes())
-    return Lookup(table, row_count, (size or 0) <= SMALL_BYTES)
+    return stage_with_lookup(frame, label, F.lit(True))[1]
+
+
+def stage_with_lookup(frame: DataFrame, label: str, chosen: Column) -> tuple[DataFrame, Lookup]:
+    """Stage a table of any size, and measure its `chosen` rows as a lookup in the same pass."""
+    measures = F.count_if(chosen), F.sum(F.when(chosen, _row_bytes()))
+    table, (row_count, size) = stage_and_measure(frame, label, *measures)
+    return table, Lookup(table.where(chosen), row_count, (size or 0) <= SMALL_BYTES)
 
 
 def salted_join(
@@ -110,5 +118,5 @@ def summary_join(
     return salted_join(facts, summary.table, keys, how, weight=weight, spread_by=spread_by)
 
 
-def _total_bytes() -> Column:
-    return F.sum(F.octet_length(F.to_json(F.struct("*"))))
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.measures import zero_if_null
 from reelstats.operators.groups import split_heavy_groups
-from reelstats.operators.joins import broadcast_if_small, lookup_join
+from reelstats.operators.joins import lookup_join, stage_lookup
 from reelstats.storage.scratch import stage
 
 _SLICE = "_slice"
@@ -54,7 +54,7 @@ def number_rows(
     rows_before = _sum_before("_rows", Window.partitionBy(*groups).orderBy(_SLICE))
     shifts = slices.select(*groups, _SLICE, (rows_before - F.col("_first_row")).alias("_shift"))
     # Without groups there is one row per shuffle partition, and so no size to check.
-    shifts = broadcast_if_small(stage(shifts, "slice-shifts")) if groups else F.broadcast(shifts)
+    shifts = stage_lookup(shifts, "slice-shifts").join_side if groups else F.broadcast(shifts)
     return lookup_join(sliced, shifts, [*groups, _SLICE]).select(
         *frame.columns, (F.col("_row") + F.col("_shift") + start).alias(name)
     )
@@ -63,9 +63,13 @@ def number_rows(
 def running_totals(frame: DataFrame, order: Column, measures: Sequence[str]) -> DataFrame:
     """Add `<measure>_through`, the sum up to and including each row, and `<measure>_total`.
 
-    `order` must have no ties, so aggregate the rows by it first.
+    `order` must have no ties, so aggregate the rows by it first. That often leaves so few that
+    they measure small, and then they are one slice.
     """
-    sliced = _slice_evenly(frame, order)
+    levels = stage_lookup(frame, "levels")
+    if levels.small:
+        return _with_totals(levels.table.coalesce(1), Window.orderBy(order), measures)
+    sliced = _slice_evenly(levels.table, order)
     offsets = F.broadcast(_slice_offsets(sliced, [], measures))
     return _accumulate(sliced, offsets, [], order, measures)
 
@@ -83,10 +87,7 @@ def exact_medians(
         *groups, value, (F.col(weight) if weight else F.lit(1)).alias("n")
     )
     light, heavy = split_heavy_groups(observed, groups)
-    by_value = Window.partitionBy(*groups).orderBy(value)
-    placed = light.withColumns(
-        {"n_through": _sum_through("n", by_value), "n_total": _sum_of_all("n", by_value)}
-    )
+    placed = _with_totals(light, Window.partitionBy(*groups).orderBy(value), ["n"])
     if heavy is not None:
         levels = heavy.groupBy(*groups, value).agg(F.sum("n").alias("n"))
         sliced = _slice_evenly(levels, *groups, value)
@@ -123,6 +124,14 @@ def _sum_of_all(measure: str, ordered: WindowSpec) -> Column:
     return F.sum(measure).over(everything)
 
 
+def _with_totals(frame: DataFrame, ordered: WindowSpec, measures: Sequence[str]) -> DataFrame:
+    return frame.select(
+        "*",
+        *[_sum_through(name, ordered).alias(f"{name}_through") for name in measures],
+        *[_sum_of_all(name, ordered).alias(f"{name}_total") for name in measures],
+    )
+
+
 def _slice_offsets(sliced: DataFrame, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """For each slice, every measure's sum inside it, before it and over its whole group."""
     by_slice = Window.partitionBy(*groups).orderBy(_SLICE)

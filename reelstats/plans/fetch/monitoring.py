@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import broadcast_if_small, lookup_join
+from reelstats.operators.joins import lookup_join, stage_lookup
 from reelstats.plans.fetch.channels import uploads_playlists
 from reelstats.plans.fetch.playlists import listed_ids
 from reelstats.schemas import STRING, struct
 from reelstats.sources.pages import body_items, comment_texts, video_items
-from reelstats.storage.scratch import stage
 
 
 def run_progress(
@@ -41,7 +40,7 @@ def run_progress(
             F.count("commented").alias("commented_videos"),
         )
     )
-    walked_runs = broadcast_if_small(stage(playlist_pages.select("run_id").distinct(), "runs"))
+    walked_runs = stage_lookup(playlist_pages.select("run_id").distinct(), "runs").join_side
     channels = uploads_playlists(channel_pages.join(walked_runs, "run_id", "left_semi"))
     measures = ["listed_videos", "detailed_videos", "commented_videos"]
     return (

@@ -16,10 +16,9 @@ from reelstats.functions.measures import engagement, finite
 from reelstats.functions.parsing import parse_snapshot_time
 from reelstats.functions.text import tag_set
 from reelstats.functions.times import day_name, utc_date, utc_hour
-from reelstats.operators.joins import broadcast_if_small, lookup_join
+from reelstats.operators.joins import lookup_join, stage_with_lookup
 from reelstats.schemas import DOUBLE
 from reelstats.sources.landing import read_table
-from reelstats.storage.scratch import stage
 
 SLOT = ("day_name", "publish_hour")
 
@@ -65,7 +64,11 @@ class TaggedVideos:
         videos = videos_of(snapshot, (F.min("tags") != F.max("tags")).alias("lists_differ"))
         self._columns = ["video_id", *columns]
         self._lists = snapshot.select("video_id", F.col("tags").alias("other_tags")).dropna()
-        self.videos = stage(videos.select(*self._columns, "tags", "lists_differ"), "tagged-videos")
+        self.videos, self._disputed = stage_with_lookup(
+            videos.select(*self._columns, "tags", "lists_differ"),
+            "tagged-videos",
+            F.col("lists_differ"),
+        )
 
     def tags(self, with_null_tag: bool = False) -> DataFrame:
         """One row per video and `tag`, with the video's columns.
@@ -76,8 +79,7 @@ class TaggedVideos:
         A video's greatest list is unpacked in place, and for nearly every video that is all. Only
         the further tags of videos whose rows disagree are shuffled to remove repeats.
         """
-        disputed = broadcast_if_small(self.videos.where("lists_differ"))
-        other_lists = lookup_join(self._lists, disputed, ["video_id"])
+        other_lists = lookup_join(self._lists, self._disputed.join_side, ["video_id"])
         own_tags = tag_set(F.coalesce("tags", F.lit("[]")))
         further_tags = F.array_except(tag_set(F.col("other_tags")), own_tags)
         if with_null_tag:

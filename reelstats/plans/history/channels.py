@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.components import connected_components
-from reelstats.operators.joins import broadcast_if_small, lookup_join, salted_join
+from reelstats.operators.joins import lookup_join, salted_join, stage_with_lookup
 from reelstats.sources.pages import channel_items
 from reelstats.storage.scratch import stage
 
@@ -77,9 +77,9 @@ def _title_links(named: DataFrame) -> DataFrame:
         F.min("channel_title").alias("anchor"), F.max("channel_title").alias("last_title")
     )
     id_if_renamed = F.when(F.col("anchor") != F.col("last_title"), F.col("video_id"))
-    counted = stage(anchored.groupBy("anchor", id_if_renamed.alias("video_id")).count(), "anchors")
-    renamed = broadcast_if_small(counted.dropna().drop("count"))
-    several = lookup_join(named, renamed, ["video_id"]).distinct()
+    counts = anchored.groupBy("anchor", id_if_renamed.alias("video_id")).count()
+    counted, renamed = stage_with_lookup(counts, "anchors", F.col("video_id").isNotNull())
+    several = lookup_join(named, renamed.join_side.drop("count"), ["video_id"]).distinct()
     single = counted.where(F.col("video_id").isNull()).select("anchor", "anchor", "count")
     links = several.groupBy("channel_title", "anchor").count().union(single)
     return links.withColumnRenamed("count", "videos")

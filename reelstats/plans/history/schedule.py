@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.measures import zero_if_null
 from reelstats.functions.times import seconds_between
-from reelstats.operators.joins import broadcast_if_small
+from reelstats.operators.joins import stage_lookup
 from reelstats.plans.grains import readings_of
-from reelstats.storage.scratch import stage
 
 REFRESH_SECONDS = 300
 
@@ -29,7 +28,7 @@ def audit_schedule(
         .select("run_id", F.min("first_landed_at").over(later_runs).alias("overtaken_at"))
     )
     landed = (
-        feed.join(broadcast_if_small(stage(deadlines, "run-deadlines")), "run_id")
+        feed.join(stage_lookup(deadlines, "run-deadlines").join_side, "run_id")
         .groupBy("run_id")
         .agg(
             F.count("*").alias("row_count"),

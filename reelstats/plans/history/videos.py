@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import fingerprint, names_where
 from reelstats.functions.times import SECONDS_PER_HOUR, seconds_between
-from reelstats.operators.joins import broadcast_if_small, lookup_join
+from reelstats.operators.joins import broadcast_if_small, lookup_join, stage_lookup
 from reelstats.plans.grains import readings_of
-from reelstats.storage.scratch import stage
 from reelstats.storage.table_set import replace_table
 
 TRACKED_COLUMNS = (
@@ -38,11 +37,11 @@ def changes_between_runs(feed: DataFrame) -> DataFrame:
     run = F.col("run_id")
     by_run = Window.orderBy("run_id")
     adjacent = {"run_before": F.lag(run).over(by_run), "run_after": F.lead(run).over(by_run)}
-    runs = stage(feed.select("run_id").distinct().withColumns(adjacent), "runs")
+    runs = stage_lookup(feed.select("run_id").distinct().withColumns(adjacent), "runs")
     readings = readings_of(feed, TRACKED_COLUMNS).withColumns(
         {name: fingerprint(F.col(name)) for name in ("description", "tags")}
     )
-    compared = lookup_join(readings, broadcast_if_small(runs), ["run_id"]).withColumns(
+    compared = lookup_join(readings, runs.join_side, ["run_id"]).withColumns(
         {
             "was_there": _previous("run_id").eqNullSafe(F.col("run_before")),
             "stays": F.lead(run).over(_video_history()).eqNullSafe(F.col("run_after")),

@@ -12,11 +12,10 @@ from pyspark.sql.types import StructField
 from reelstats.functions.measures import zero_if_null
 from reelstats.functions.parsing import parse_as
 from reelstats.functions.text import fingerprint, names_where
-from reelstats.operators.joins import broadcast_if_small, lookup_join
+from reelstats.operators.joins import lookup_join, stage_lookup
 from reelstats.plans.snapshots.cleaning import fill_missing
 from reelstats.schemas import SNAPSHOT, STRING
 from reelstats.sources.snapshot_csv import field_text, split_fields, split_records
-from reelstats.storage.scratch import stage
 from reelstats.storage.table_set import replace_table
 
 logger = logging.getLogger(__name__)
@@ -77,10 +76,10 @@ def duplicate_videos(snapshot: DataFrame) -> DataFrame:
     rows = fill_missing(snapshot).where(F.col("video_id").isNotNull())
     compared = [name for name in rows.columns if name != "video_id"]
     # The ids alone tell which videos repeat. Only those videos' wide rows need comparing.
-    repeated = stage(
+    repeated = stage_lookup(
         rows.groupBy("video_id").count().where(F.col("count") > 1).drop("count"), "repeated-videos"
     )
-    suspects = lookup_join(rows, broadcast_if_small(repeated), ["video_id"], "left_semi")
+    suspects = lookup_join(rows, repeated.join_side, ["video_id"], "left_semi")
     versions = suspects.groupBy(*rows.columns).count()
 
     def varies(name: str) -> Column:

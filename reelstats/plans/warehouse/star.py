@@ -13,12 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import broadcast_if_small, is_small, lookup_join
+from reelstats.operators.joins import is_small, lookup_join, stage_lookup
 from reelstats.operators.products import product_join
 from reelstats.operators.ranking import number_rows
 from reelstats.plans.grains import greatest_values, with_engagement
 from reelstats.schemas import SNAPSHOT, STAR_TABLES
-from reelstats.storage.scratch import stage
 
 Star = Mapping[str, DataFrame]
 
@@ -46,14 +45,13 @@ def build_info(clean: DataFrame, keep_unknown: bool = False) -> dict[str, DataFr
     """
     info = clean if keep_unknown else clean.dropna(subset=list(DIMENSIONS))
     # One pass finds the members of both dimensions. Free text in a column can make them many.
-    found = stage(clean.select(*DIMENSIONS).distinct(), "dimension-members")
-    few_members = is_small(found)
+    found = stage_lookup(clean.select(*DIMENSIONS).distinct(), "dimension-members")
     dimensions = {}
     for name in DIMENSIONS:
-        members, key = found.select(name), f"{name}_id"
-        if few_members:
+        members, key = found.table.select(name), f"{name}_id"
+        if found.small:
             place = F.dense_rank().over(Window.orderBy(name))
-            dimension = members.withColumn(key, place - 1).distinct()
+            dimension = members.coalesce(1).withColumn(key, place - 1).distinct()
             info = lookup_join(info, F.broadcast(dimension), [name])
         else:
             dimension = number_rows(members.distinct(), [name], key)
@@ -69,9 +67,10 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 def resolve_info(star: Star) -> DataFrame:
     """`info` with the `definition` and `caption` that its ids stand for."""
-    info = star["info"]
+    info, few_members = star["info"], is_small(*[star[name] for name in DIMENSIONS])
     for name in DIMENSIONS:
-        info = lookup_join(info, broadcast_if_small(star[name]), [f"{name}_id"])
+        dimension = F.broadcast(star[name]) if few_members else star[name]
+        info = lookup_join(info, dimension, [f"{name}_id"])
     return info
 
 

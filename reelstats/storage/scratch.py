@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from reelstats.storage.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Only the job that wrote a staged table reads it, so it needs no file that marks it as finished.
+_SUCCESS_MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -46,7 +48,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a DataFrame now and return it as a scan of the written rows."""
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path, compression=compression)
+    frame.write.option(_SUCCESS_MARK_SETTING, False).parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -40,6 +40,16 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, settings, monkey
     assert not is_broadcast(2_000)
 
 
+def test_only_the_chosen_rows_count_towards_a_lookup(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 1_000)
+    names = frame(spark, [(1, "x" * 600), (2, "x" * 600), (None, "x")], "id BIGINT, name STRING")
+    table, one = joins.stage_with_lookup(names, "names", F.col("id") == 1)
+    _, two = joins.stage_with_lookup(names, "names", F.col("id") > 0)
+    assert rows(table) == rows(names) and rows(one.table, "id") == [(1,)]
+    assert (one.row_count, one.small, two.row_count, two.small) == (1, True, 2, False)
+    assert joins.is_small(one.table) and not joins.is_small(one.table, one.table)
+
+
 def test_salted_join_spreads_a_hot_key_and_keeps_each_fact_once(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
@@ -71,8 +81,10 @@ def test_row_numbers_do_not_depend_on_partitioning(spark, settings, partitions):
     ]
 
 
-def test_running_totals_within_and_across_slices(spark, settings):
+@pytest.mark.parametrize("small_bytes", [joins.SMALL_BYTES, 0])
+def test_running_totals_within_and_across_slices(spark, settings, monkeypatch, small_bytes):
     settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "SMALL_BYTES", small_bytes)
     values = [-1e300, -5.0, -1e-9, 0.0, 1e-9, 2.0, *[1e9 + step for step in range(30)], 1e300]
     weights = range(1, len(values) + 1)
     levels = frame(spark, zip(values, weights, strict=True), "value DOUBLE, n BIGINT")
@@ -83,8 +95,9 @@ def test_running_totals_within_and_across_slices(spark, settings):
     ]
 
 
-def test_many_values_in_a_narrow_range_are_spread_over_the_tasks(spark, settings):
+def test_many_values_in_a_narrow_range_are_spread_over_the_tasks(spark, settings, monkeypatch):
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
     totals = ranking.running_totals(spark.range(5_000), 1e9 + F.col("id") / 1000, ["id"])
     tasks = rows(totals.withColumn("task", F.spark_partition_id()), "task")
     assert max(Counter(tasks).values()) < len(tasks) / 5
