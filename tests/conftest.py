@@ -7,7 +7,7 @@ import pytest
 
 from reelstats.schemas import LANDED_TABLES
 from reelstats.session import build_session
-from tests.helpers import land
+from tests.helpers import land, rows
 from tests.messy_tables import messy_tables
 
 
@@ -69,3 +69,26 @@ def empty_landing(tmp_path_factory):
 @pytest.fixture(params=["sample", "messy", "empty"])
 def any_landing(request):
     return request.getfixturevalue(f"{request.param}_landing")
+
+
+@pytest.fixture
+def table(tmp_path):
+    """Land tuples in a table, under the columns that a space-separated text names."""
+
+    def add(name, columns, *records):
+        named = [dict(zip(columns.split(), record, strict=True)) for record in records]
+        land(tmp_path, name, [{"video_id": f"v{n}"} | row for n, row in enumerate(named)])
+
+    return add
+
+
+@pytest.fixture
+def report(spark, tmp_path, table):
+    """Run a query, after landing any tuples as the snapshot. Videos are v0, v1, ... by default."""
+
+    def run(query, columns=None, *records):
+        if columns:
+            table("video_snapshot", columns, *records)
+        return rows(query(spark, str(tmp_path)))
+
+    return run

@@ -11,35 +11,11 @@ from reelstats.plans.history import queries as history
 from reelstats.plans.insights import queries as insights
 from reelstats.plans.snapshots import queries as snapshots
 from reelstats.plans.warehouse import queries as warehouse
-from tests.helpers import land, rows
 
 MONDAY_TEN = "2024-01-01 10:00:00Z"
 START = datetime(2024, 6, 2, 23, tzinfo=UTC)
 
 
-@pytest.fixture
-def table(tmp_path):
-    """Land tuples in a table, under the columns that a space-separated text names."""
-
-    def add(name, columns, *records):
-        named = [dict(zip(columns.split(), record, strict=True)) for record in records]
-        land(tmp_path, name, [{"video_id": f"v{n}"} | row for n, row in enumerate(named)])
-
-    return add
-
-
-@pytest.fixture
-def report(spark, tmp_path, table):
-    """Run a query, after landing any tuples as the snapshot. Videos are v0, v1, ... by default."""
-
-    def run(query, columns=None, *records):
-        if columns:
-            table("video_snapshot", columns, *records)
-        return rows(query(spark, str(tmp_path)))
-
-    return run
-
-
 def test_average_views_skip_unknown_counts_and_ties_share_a_rank(report):
     assert report(
         insights.channel_avg_views,
@@ -336,3 +312,74 @@ def test_titles_are_grouped_through_chains_of_renamed_videos(report, table):
         *[(title, "A", 4, 3) for title in "ABCD"],
         ("c", "c", 1, 1),
     ]
+
+
+def test_a_null_member_has_an_id_but_no_info_rows(report):
+    assert report(
+        warehouse.star_dimensions,
+        "video_id definition caption",
+        *[("a", "hd", True), ("a", "hd", True), (None, "hd", False), ("b", "HD", None)],
+    ) == [
+        *[("caption", None, 0, 0), ("caption", "false", 1, 1), ("caption", "true", 2, 1)],
+        *[("definition", "HD", 0, 0), ("definition", "hd", 1, 2)],
+    ]
+
+
+def test_video_keys_follow_code_points_also_beyond_the_basic_plane(report):
+    ordered = ["", " a", "B", "a", "\uff5e", "\U0001f600"]
+    keys = report(warehouse.video_surrogate_keys, "video_id", *zip([*ordered[::-1], "a", None]))
+    assert keys == [(video_id, key) for key, video_id in enumerate(ordered)]
+
+
+def test_new_channels_get_their_keys_by_first_run_and_then_by_title(report, table):
+    titles = (7, "a"), (7, "z"), (3, "z"), (3, "m"), (3, "Z"), (3, None)
+    table("snapshot_feed", "run_id channel_title", *titles)
+    keys = report(warehouse.channel_keys_incremental, "channel_title", ("m",), (None,))
+    assert keys == [("Z", 1, 3), ("a", 3, 7), ("m", 0, None), ("z", 2, 3)]
+
+
+def test_cleaning_leaves_blank_text_and_missing_views_and_parses_times_last(report):
+    cleaned = report(
+        snapshots.snapshot_clean,
+        "video_id description tags published_at like_count duration",
+        *[("a", "", None, MONDAY_TEN, math.nan, "PT1S"), ("a", None, "", MONDAY_TEN, None, None)],
+        ("a", None, None, "2024-01-01 11:00:00+01:00", 0.0, None),
+        (None, " ", "[]", "2024-01-01 10:00:00.5Z", 2.0, None),
+    )
+    assert [(row[0], *row[3:8]) for row in cleaned] == [
+        (None, " ", "[]", None, None, 2),
+        *[("a", "N/A", "N/A", datetime(2024, 1, 1, 10), None, 0)] * 2,
+    ]
+
+
+def test_the_profile_counts_nulls_nans_and_empty_texts_apart_from_values(report):
+    values = (None, None), ("", math.nan), (" ", math.inf), ("a", 1.0), ("a", 1.0), ("A", None)
+    result = report(snapshots.snapshot_column_profile, "title view_count", *values)
+    profile = {name: counts for name, *counts in result}
+    assert len(profile) == 19
+    assert profile["title"] == [6, 1, 0, 1, 3]
+    assert profile["view_count"] == [6, 2, 1, 0, 2]
+    assert profile["caption"] == [6, 6, 0, 0, 0]
+
+
+def test_a_repair_needs_a_millionth_of_difference_and_erases_nothing(report):
+    assert report(
+        snapshots.derived_column_repair,
+        "view_count like_count like_ratio tags tags_count published_at",
+        *[(1000.0, 2.0, 2.000001, None, 0, None), (1000.0, 2.0, 2.00001, None, 0, "junk")],
+        (0.0, 2.0, 7.0, "['a', 'a', '']", 2, "2024-01-01 02:00:00+05:30"),
+    ) == [
+        ("v1", None, None, 0, 2, None, None, "like_ratio"),
+        ("v2", "Monday", None, 3, 7, None, None, "publish_day_name,tags_count"),
+    ]
+
+
+def test_the_newest_reading_replaces_a_video_whole_even_with_nulls(report, table):
+    readings = ("a", 2, None, 1.0), ("a", 2, None, math.inf), ("a", 1, "x", 9.0)
+    table("snapshot_feed", "video_id run_id title view_count", *readings, ("c", 1, "x", None))
+    state = report(history.video_state_upsert, "video_id title", ("a", "old"), ("b", "old"))
+    assert [(*row[:2], *row[3:5], row[7]) for row in state] == [
+        ("a", 2, None, 1, "updated"),
+        ("b", None, "old", None, "kept"),
+        ("c", 1, "x", None, "inserted"),
+    ]
