@@ -7,6 +7,9 @@ columns. An empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,10 @@ from reelstats.llm.near_dedup import find_near_copies
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.queries import read_corpus_table, training_encoder
 from reelstats.llm.shingles import Similarity
-from reelstats.storage.scratch import stage
+from reelstats.storage.files import read_text, write_text
+from reelstats.storage.scratch import scratch_path, scratch_scope
+
+logger = logging.getLogger(__name__)
 
 MIN_LANGUAGE_SHARE = 0.5
 NEAR_COPIES = Similarity(shingle_words=5, threshold=0.8)
@@ -73,9 +79,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a corpus folder's documents, writing each one's result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a corpus folder's documents, writing each one's result as Parquet.
+
+    The results go to `work_dir`, or to a new folder in scratch space, and a stage's intermediate
+    tables are removed when it ends. A run that stopped is resumed by naming its `work_dir` again.
+    The stages that finished are then kept, so the corpus must not have changed in between.
+    """
+    work_dir = work_dir or scratch_path(spark, "pipeline")
+    source = f"{sf_dir}/documents.parquet"
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+        # A receipt is written last, and names the stage's result and what that was made from.
+        receipt = f"{work_dir}/{name}.txt"
+        result, _, made_from = (read_text(spark, receipt) or "").partition("\n")
+        if made_from != source:
+            result = f"{work_dir}/{name}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                apply(spark, spark.read.parquet(source), sf_dir).write.parquet(result)
+            write_text(spark, receipt, f"{result}\n{source}")
+        logger.info("the result of %s is in %s", name, result)
+        source = result
+    return spark.read.parquet(source)
