@@ -1,13 +1,19 @@
 """The five stages together. The planted documents are made up for the test."""
 
+import re
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelstats.llm.line_dedup import remove_repeated_chunks
 from reelstats.llm.queries import read_corpus_table
+from reelstats.operators import joins
+from reelstats.storage.files import exists
 from reelstats.storage.scratch import stage
-from tests.helpers import frame, rows
-from tests.llm.texts import with_clashing_columns
+from tests.helpers import executed_plan, frame, rows
+from tests.llm.texts import documents, with_clashing_columns
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, sample_landing):
@@ -43,6 +49,48 @@ def test_run_packs_distinct_texts(spark, sample_landing, sample_texts):
     assert pieces.agg(F.max(F.col("offset") + F.col("length"))).first()[0] == 4096
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    outages, calls, intermediate_files = {"second"}, [], []
+
+    def step(name):
+        def apply(_, docs, folder):
+            calls.append(name)
+            staged = stage(docs, name)
+            intermediate_files.extend(staged.inputFiles())
+            mark = F.raise_error("made-up outage") if name in outages else F.lit(name)
+            return staged.withColumn("text", F.concat_ws(" ", "text", mark))
+
+        return name, apply
+
+    def run(corpus):
+        result = corpus_pipeline.run(spark, f"{tmp_path}/{corpus}", work_dir=f"{tmp_path}/work")
+        return rows(result, "text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [step("first"), step("second")])
+    for corpus, texts in {"one": ["a"], "empty": []}.items():
+        documents(spark, texts).write.parquet(f"{tmp_path}/{corpus}/documents.parquet")
+    with pytest.raises(PySparkException, match="made-up outage"):
+        run("one")
+    outages.clear()
+    assert run("one") == run("one") == [("a first second",)]
+    assert calls == ["first", "second", "second"]
+    assert run("empty") == [] and calls[3:] == ["first", "second"]
+    assert intermediate_files and not any(exists(spark, path) for path in intermediate_files)
+
+
+def test_texts_that_are_bucketed_by_id_are_not_shuffled_to_meet_large_lookups(
+    spark, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "SMALL_BYTES", -1)
+    documents(spark, ["a\nb", "c", "a\nb"]).write.bucketBy(8, "doc_id").saveAsTable("bucketed")
+    docs = spark.table("bucketed")
+    unique = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    for result in (unique, remove_repeated_chunks(docs)):
+        above_the_texts = re.split(r"FileScan parquet \S+bucketed", executed_plan(result))[0]
+        assert "SortMergeJoin" in above_the_texts and "Exchange" not in above_the_texts
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, sample_landing, name):
     empty = frame(spark, [], read_corpus_table(spark, sample_landing, "documents").schema)
