@@ -7,6 +7,8 @@ a load that failed is recovered by running it again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,11 @@ from reelstats.storage.table_set import TableSet
 
 logger = logging.getLogger(__name__)
 
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+# What a CSV file counts beyond its length when files are dealt to tasks. It limits a split of
+# 128 MB to about 2,000 files, however short they are.
+CSV_OPEN_COST_BYTES = 64 * 1024
+
 
 @dataclass(frozen=True)
 class LoadedTable:
@@ -56,7 +63,8 @@ def load_snapshot_folder(
     """`load_snapshot` for the CSV snapshot in `folder`. Report the sizes of the loaded tables."""
     with scratch_scope(spark):
         # The text is parsed once. Each table then reads only its own columns of the staged rows.
-        snapshot = stage(read_snapshot(spark, folder).drop(*UNUSED_COLUMNS), "snapshot")
+        with _packing_small_files(spark):
+            snapshot = stage(read_snapshot(spark, folder).drop(*UNUSED_COLUMNS), "snapshot")
         warehouse = load_snapshot(snapshot, destination, run_id, resume=resume)
     sizes = [LoadedTable(*row) for row in table_sizes(warehouse.read_all()).collect()]
     logger.info("loaded %s: %s", destination, sizes)
@@ -81,3 +89,20 @@ def fetch_and_load(
         spark, landing, folder, run_id, listed_only=False, allow_empty=allow_empty
     )
     return fetched, load_snapshot_folder(spark, folder, destination, fetched.run_id)
+
+
+@contextmanager
+def _packing_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let short files share a task within the block, unless the session has its own open cost.
+
+    By default Spark counts 4 MB for opening a file. A folder of short files would then be staged
+    as a great many tiny ones, which every table's scan has to open again.
+    """
+    if spark.conf.get(OPEN_COST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_COST_SETTING, CSV_OPEN_COST_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_COST_SETTING)

@@ -96,6 +96,41 @@ def test_a_failed_reload_is_recovered_by_running_it_again(spark, tmp_path, monke
     assert shown(warehouse) == [("new", "hd")]
 
 
+def test_short_files_are_staged_together_and_load_like_one(spark, tmp_path, monkeypatch):
+    def watched(clean):
+        staged_files.extend(clean.inputFiles())
+        return build_star(clean)
+
+    def loaded(source, name):
+        jobs.load_snapshot_folder(session, str(source), f"{tmp_path}/{name}")
+        tables = TableSet(session, f"{tmp_path}/{name}").read_all()
+        return {name: rows(table) for name, table in tables.items()}
+
+    session, staged_files = spark.newSession(), []
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    header, texts = ",".join(HEADER) + "\n", [RECORDS, "", "," * 18 + "\n", "short,C\n"]
+    (tmp_path / "one.csv").write_text(header + "".join(texts))
+    (tmp_path / "many").mkdir()
+    for number, text in enumerate(texts * 25):
+        (tmp_path / "many" / f"{number}.csv").write_text(header + text)
+
+    expected = loaded(tmp_path / "one.csv", "from-one")
+    monkeypatch.setattr(jobs, "build_star", watched)
+    assert loaded(tmp_path / "many", "from-many") == expected
+    assert len(staged_files) == 2
+
+
+@pytest.mark.parametrize("own_cost", [None, "1m"])
+def test_a_refused_load_leaves_the_open_cost_as_it_was(spark, tmp_path, own_cost):
+    session = spark.newSession()
+    if own_cost:
+        session.conf.set(jobs.OPEN_COST_SETTING, own_cost)
+    with pytest.raises(FileNotFoundError):
+        jobs.load_snapshot_folder(session, f"{tmp_path}/missing", f"{tmp_path}/warehouse")
+    assert session.conf.get(jobs.OPEN_COST_SETTING, None) == own_cost
+
+
 def test_large_dimensions_get_the_same_ids_as_small_ones(spark, folder, monkeypatch):
     def tables():
         built = build_info(clean_rows(read_snapshot(spark, folder)), keep_unknown=True)
