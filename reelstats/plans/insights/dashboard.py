@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +66,11 @@ def filter_totals(videos: DataFrame) -> DataFrame:
     `rolled_up` has one bit for each of `FILTERS`, the first being the highest. A set bit means that
     the filter is off, which tells it from a filter on null.
     """
-    # Videos are summed to the finest cells first, so the cube multiplies cells and not videos.
-    cells = videos.groupBy(*FILTERS).agg(
+    channel, *others = FILTERS
+    # Videos are summed to the finest cells first, so rolling up multiplies cells and not videos.
+    # All channels together get cells of their own, and are then treated as one more channel.
+    cells = videos.groupingSets([FILTERS, others], *FILTERS).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
         F.count("*").alias("videos"),
         F.count("view_count").alias("viewed"),
         F.sum("view_count").alias("views"),
@@ -81,11 +84,26 @@ def filter_totals(videos: DataFrame) -> DataFrame:
         "total_likes": zero_if_null(F.sum("likes")),
         "total_comments": zero_if_null(F.sum("comments")),
     }
+    # A task will hold its totals twice, as partial and as final sums, so it gets half the cells.
+    partitions = 2 * int(videos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A channel has one cell per combination of the other filters, however many videos it has, so
+    # one task can finish all its totals.
     return (
-        cells.cube(*FILTERS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *[total.alias(name) for name, total in totals.items()],
-        )
-        .select("rolled_up", *FILTERS, *totals)
+        _roll_up(cells.repartition(partitions, channel), others)
+        .groupBy("rolled_up", *FILTERS)
+        .agg(*[total.alias(name) for name, total in totals.items()])
     )
+
+
+def _roll_up(cells: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Each cell once per subset of `filters`, with the rest null and their bits set in `rolled_up`.
+
+    `cube` does the same, but forgets how its rows are partitioned and so shuffles all the copies.
+    """
+    level = F.col("rolled_up")
+    levels = F.explode(F.sequence(level, level + 2 ** len(filters) - 1))
+    values = {
+        name: F.when(F.getbit(level, F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(filters))
+    }
+    return cells.withColumn("rolled_up", levels).withColumns(values)

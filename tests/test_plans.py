@@ -29,6 +29,11 @@ def scanned_columns(plan):
     return [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan \w+ \[(.*?)]", plan)]
 
 
+def shuffle_keys(plan):
+    """The keys of each shuffle that ran, the last first."""
+    return re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, sample_landing):
     plan = executed_plan(insights.views_by_day_hour(spark, sample_landing))
     assert scanned_columns(plan) == [{"video_id", "published_at", "view_count"}]
@@ -60,6 +65,14 @@ def test_only_the_further_tags_of_disputed_videos_are_shuffled_again(spark, samp
     ]
 
 
+def test_the_totals_of_a_channel_are_rolled_up_after_its_last_shuffle(spark, sample_landing):
+    plan = executed_plan(insights.dashboard_filter_totals(spark, sample_landing))
+    last, _, first = shuffle_keys(plan)
+    assert (first, last) == ("video_id", "channel_title")
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert len(scanned_columns(plan)) == 1 and "Broadcast" not in plan
+
+
 def test_only_the_bodies_of_repeated_pages_are_shuffled(spark, sample_landing):
     plan = executed_plan(drop_repeated_pages(read_table(spark, sample_landing, "video_pages")))
     single, repeated = plan.split("LeftAnti")

@@ -206,6 +206,38 @@ def test_filter_totals_tell_a_null_value_from_a_rolled_up_one(report):
     assert totals == [(level, *[None] * 4, 1, None, None, 0, 0) for level in range(16)]
 
 
+def test_filter_totals_count_a_video_once_at_every_level(report):
+    totals = report(
+        insights.dashboard_filter_totals,
+        "video_id channel_title definition caption publish_day_name view_count like_count",
+        *[("a", "A", "hd", True, "Monday", 10.0, 1.0)] * 2,
+        ("a", "A", "hd", False, "Monday", math.inf, 2.0),
+        ("b", "A", None, True, "Friday", math.nan, None),
+        ("c", None, "hd", None, "Monday", 20.0, 4.0),
+        (None, "A", "hd", True, "Monday", 99.0, 9.0),
+    )
+
+    def level(number):
+        return [row[1:] for row in totals if row[0] == number]
+
+    assert [sum(row[4] for row in level(number)) for number in range(16)] == [3] * 16
+    assert level(3) == [
+        (None, "hd", None, None, 1, 20, 20, 4, 0),
+        ("A", None, None, None, 1, None, None, 0, 0),
+        ("A", "hd", None, None, 1, 10, 10, 2, 0),
+    ]
+    assert level(5) == [(*[None] * 4, 1, 20, 20, 4, 0), ("A", None, True, None, 2, 10, 10, 2, 0)]
+    assert level(14) == [
+        (None, None, None, "Friday", 1, None, None, 0, 0),
+        (None, None, None, "Monday", 2, 30, 15, 6, 0),
+    ]
+    assert level(15) == [(*[None] * 4, 3, 30, 15, 6, 0)]
+
+
+def test_filter_totals_without_videos_have_no_grand_total(report):
+    assert report(insights.dashboard_filter_totals, "video_id view_count", (None, 1.0)) == []
+
+
 def test_videos_without_both_dimensions_are_lost_or_point_to_the_null_member(report, table):
     table(
         "video_snapshot",
