snapshot_changes: shuffle the feed once, by video

Symptom: The query shuffled about four times the size of its input.
Evidence: On 0.02 GB of input the feed went through one shuffle by run and video (49 MB), which removed only 3% of its rows, and then through another by video (38 MB).
Fix: Shuffle by video once, and let one sort serve both the readings and their comparison. The scan that lists the runs also finds videos with far more rows than runs, and only those still collapse in a shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 177 -> 185 s, shuffle 0.88 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 105 -> 67 MB; at 6 GB of input CPU 391 -> 298 s, shuffle 5.34 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 252 -> 69 MB; with hot keys, at 1 GB of input CPU 165 -> 252 s, shuffle 0.72 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -54,7 +54,9 @@ def read_videos(spark: SparkSession, landing: str) -> DataFrame:
 
 def readings_of(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per run and video, with the given columns."""
-    return greatest_values(feed.select("run_id", "video_id", *columns), ["run_id", "video_id"])
+    rows = feed.select("run_id", "video_id", *columns)
+    # Rows that are sorted to be grouped in this order need no second sort for a video's history.
+    return greatest_values(rows, ["video_id", "run_id"]).select(*rows.columns)
 
 
 class TaggedVideos:

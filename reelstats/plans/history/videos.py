@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import fingerprint, names_where
 from reelstats.functions.times import SECONDS_PER_HOUR, seconds_between
-from reelstats.operators.joins import broadcast_if_small, lookup_join, stage_lookup
+from reelstats.operators import groups
+from reelstats.operators.joins import Lookup, broadcast_if_small, lookup_join, stage_lookup
 from reelstats.plans.grains import readings_of
+from reelstats.storage.scratch import stage
 from reelstats.storage.table_set import replace_table
 
 TRACKED_COLUMNS = (
@@ -31,13 +33,42 @@ TRACKED_COLUMNS = (
 def changes_between_runs(feed: DataFrame) -> DataFrame:
     """The videos that each run 'added', 'removed' or 'changed' since the run before it.
 
+    One shuffle by video serves both to make the readings and to compare them. Only the rows of a
+    heavy video take two, so that they collapse into readings before they meet in one task.
+    """
+    runs, heavy = _runs_and_heavy_videos(feed)
+    if not heavy.row_count:
+        return _changes(_by_video(feed), runs)
+    if not heavy.small:
+        # Setting so many videos apart would itself shuffle the feed.
+        return _changes(feed, runs)
+    light_rows = lookup_join(feed, heavy.join_side, ["video_id"], "left_anti")
+    heavy_rows = lookup_join(feed, heavy.join_side, ["video_id"], "left_semi")
+    return _changes(_by_video(light_rows), runs).union(_changes(heavy_rows, runs))
+
+
+def _runs_and_heavy_videos(feed: DataFrame) -> tuple[Lookup, Lookup]:
+    """Each run with its neighbours, and the videos with far more rows than runs, from one scan."""
+    sizes = feed.groupingSets([["run_id"], ["video_id"]], "run_id", "video_id").agg(
+        F.count("*").alias("rows"), (F.grouping("video_id") == 1).alias("is_run")
+    )
+    run, rows, is_run = F.col("run_id"), F.col("rows"), F.col("is_run")
+    found = stage(sizes.where(is_run | (rows > groups.LIGHT_GROUP_ROWS)), "feed-sizes")
+    by_run = Window.orderBy("run_id")
+    adjacent = {"run_before": F.lag(run).over(by_run), "run_after": F.lead(run).over(by_run)}
+    runs = stage_lookup(found.where(is_run).select("run_id").withColumns(adjacent), "runs")
+    # A video's task gets a row for each run either way, so a long history is not heavy.
+    heavy = found.where(rows > runs.row_count + groups.LIGHT_GROUP_ROWS).select("video_id").dropna()
+    return runs, stage_lookup(heavy, "heavy-videos")
+
+
+def _changes(feed: DataFrame, runs: Lookup) -> DataFrame:
+    """The changes of the videos in `feed`, which must hold all their rows.
+
     Each reading looks back for what changed and ahead for whether it is about to vanish, so the
     runs are never joined to each other.
     """
     run = F.col("run_id")
-    by_run = Window.orderBy("run_id")
-    adjacent = {"run_before": F.lag(run).over(by_run), "run_after": F.lead(run).over(by_run)}
-    runs = stage_lookup(feed.select("run_id").distinct().withColumns(adjacent), "runs")
     readings = readings_of(feed, TRACKED_COLUMNS).withColumns(
         {name: fingerprint(F.col(name)) for name in ("description", "tags")}
     )
@@ -114,6 +145,12 @@ def store_title_history(feed: DataFrame, destination: str) -> DataFrame:
     return replace_table(title_history(feed), destination, "title_history")
 
 
+def _by_video(feed: DataFrame) -> DataFrame:
+    # A video's repeated texts compress well, so partitions merged by size would be large to sort.
+    partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return feed.repartition(partitions, "video_id")
+
+
 def _video_history() -> WindowSpec:
     return Window.partitionBy("video_id").orderBy("run_id")
 

@@ -7,14 +7,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators import groups
 from reelstats.operators.joins import lookup_join
 from reelstats.plans.fetch import queries as fetch
 from reelstats.plans.grains import TaggedVideos
+from reelstats.plans.history.videos import changes_between_runs
 from reelstats.plans.insights import queries as insights
 from reelstats.plans.snapshots.cleaning import clean_rows
 from reelstats.plans.warehouse.jobs import load_snapshot
 from reelstats.plans.warehouse.star import build_star, reassemble
-from reelstats.schemas import SNAPSHOT
+from reelstats.schemas import SNAPSHOT, SNAPSHOT_FEED
 from reelstats.sources.landing import read_table
 from reelstats.sources.pages import drop_repeated_pages
 from tests.helpers import executed_plan, rows
@@ -73,6 +75,25 @@ def test_the_totals_of_a_channel_are_rolled_up_after_its_last_shuffle(spark, sam
     assert len(scanned_columns(plan)) == 1 and "Broadcast" not in plan
 
 
+def test_changes_take_one_shuffle_and_one_sort(spark, sample_landing):
+    plan = executed_plan(changes_between_runs(read_table(spark, sample_landing, "snapshot_feed")))
+    assert shuffle_keys(plan) == ["video_id"]
+    assert plan.count("Sort [") == 1
+
+
+@pytest.mark.parametrize(
+    ("runs", "shuffles"),
+    [(2, ["video_id", "video_id", "video_id, run_id"]), (100, ["video_id"])],
+    ids=["copies", "long history"],
+)
+def test_only_a_video_with_many_copies_is_collapsed_first(spark, monkeypatch, runs, shuffles):
+    monkeypatch.setattr(groups, "LIGHT_GROUP_ROWS", 10)
+    number = F.col("id")
+    video = F.when(number < 100, "hot").otherwise(number.cast("string"))
+    feed = spark.range(200).withColumns({"video_id": video, "run_id": number % runs})
+    assert shuffle_keys(executed_plan(changes_between_runs(feed.to(SNAPSHOT_FEED)))) == shuffles
+
+
 def test_only_the_bodies_of_repeated_pages_are_shuffled(spark, sample_landing):
     plan = executed_plan(drop_repeated_pages(read_table(spark, sample_landing, "video_pages")))
     single, repeated = plan.split("LeftAnti")

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pytest import approx
 
+from reelstats.operators import groups, joins
 from reelstats.plans.fetch import queries as fetch
 from reelstats.plans.history import queries as history
 from reelstats.plans.insights import queries as insights
@@ -314,6 +315,34 @@ def test_changes_and_versions_of_a_video_that_vanishes_and_returns(report, table
     ]
 
 
+@pytest.mark.parametrize(
+    ("light_rows", "small_bytes"),
+    [(groups.LIGHT_GROUP_ROWS, joins.SMALL_BYTES), (2, joins.SMALL_BYTES), (2, 0)],
+    ids=["no heavy videos", "few", "too many to broadcast"],
+)
+def test_changes_among_repeats_and_nulls(report, table, monkeypatch, light_rows, small_bytes):
+    monkeypatch.setattr(groups, "LIGHT_GROUP_ROWS", light_rows)
+    monkeypatch.setattr(joins, "SMALL_BYTES", small_bytes)
+    low, high = "x" * 80 + "a", "x" * 80 + "b"
+    table(
+        "snapshot_feed",
+        "video_id run_id description view_count",
+        *[("hot", 1, low, 5.0), ("hot", 1, high, math.inf)] * 5,
+        *[("hot", 2, high, 5.0), ("hot", 3, low, 6.0)],
+        *[("a", 1, None, math.nan), ("a", 2, None, None), *[("a", 3, "", None)] * 2],
+        *[("b", 2, low, 1.0), ("b", 2, high, None), ("b", 3, high, 1.0)],
+        ("c", None, None, None),
+        *[(None, 4, low, 1.0)] * 10,
+    )
+    assert report(history.snapshot_changes) == [
+        (1, "c", None, "removed", None),
+        (2, "b", 1, "added", None),
+        (3, "a", 2, "changed", "description"),
+        (3, "hot", 2, "changed", "description,view_count"),
+        *[(4, video, 3, "removed", None) for video in ("a", "b", "hot")],
+    ]
+
+
 def test_snapshot_health_compares_each_run_with_the_one_before(report, table):
     table(
         "snapshot_feed",
